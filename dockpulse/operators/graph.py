@@ -1,0 +1,71 @@
+"""Connected components of a graph of any size."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dockpulse.operators.skew import salted_lookup
+from dockpulse.sources.workspace import materialize
+
+# A graph with no more edges than this takes a task a fraction of a second and a few megabytes.
+TASK_EDGE_LIMIT = 250_000
+
+
+def _label_small_graph(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over arrays: hook the larger root of each edge to the smaller, then flatten."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
+    encoded = ends.dictionary_encode()
+    nodes, edges = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[edges[0]] != root[edges[1]]).any():
+        np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+
+
+def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``leader``: whichever of itself and its neighbours has the smallest hash."""
+    candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, leader)")
+    ballot = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
+    return candidates.groupBy("node").agg(F.min(ballot)["leader"].alias("leader"))
+
+
+def connected_components(
+    edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT, seed: int = 0
+) -> DataFrame:
+    """Label the nodes that ``edges``, two columns of ids, link to another: (``node``, ``component``).
+
+    The label is one of the component's nodes. The graph is contracted by merging every node into
+    a randomly ranked neighbour, which shrinks it by a constant factor per pass whatever its shape
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once a count
+    shows that at most ``task_limit`` edges are left, one task finishes them.
+    """
+    pairs = edges.toDF("one", "other").where("one != other")
+    edges = materialize(
+        pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct()
+    )
+    if edges.count() <= task_limit:
+        labels = edges.toDF("node", "component").schema
+        return materialize(edges.coalesce(1).mapInArrow(_label_small_graph, labels))
+
+    leaders = materialize(_elect_leaders(edges, seed))
+    half_moved = salted_lookup(edges, leaders.toDF("a", "leader_a"), ["a"], spread_by="b")
+    moved = salted_lookup(
+        materialize(half_moved), leaders.toDF("b", "leader_b"), ["b"], spread_by="a"
+    )
+    merged = connected_components(moved.select("leader_a", "leader_b"), task_limit, seed + 1)
+    labelled = with_component(leaders, merged, "leader", spread_by="node")
+    return materialize(labelled.select("node", "component"))
+
+
+def with_component(rows: DataFrame, components: DataFrame, node: str, spread_by: str) -> DataFrame:
+    """Add the ``component`` of each row's ``node``. A node without links is its own component."""
+    labelled = salted_lookup(rows, components.toDF(node, "component"), [node], spread_by)
+    return labelled.withColumn("component", F.coalesce("component", node))

@@ -1,0 +1,77 @@
+"""Ranks and running aggregates over sequences too long for one task.
+
+The rows are cut into ordered slices. A window runs within each slice, and what the earlier slices
+contribute is worked out from one summary row per slice.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from dockpulse.functions.columns import ColumnOrName
+from dockpulse.sources.workspace import materialize
+
+
+class Fold(NamedTuple):
+    """An aggregate of ``value``, and how to combine its results over two stretches of rows."""
+
+    value: ColumnOrName
+    aggregate: Callable[[ColumnOrName], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def total(value: ColumnOrName) -> Fold:
+    """The sum; 0 over no rows."""
+    return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+
+
+def highest(value: ColumnOrName) -> Fold:
+    """The greatest non-null value."""
+    return Fold(value, F.max, F.greatest)
+
+
+def lowest(value: ColumnOrName) -> Fold:
+    """The least non-null value."""
+    return Fold(value, F.min, F.least)
+
+
+def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add a ``slice`` number that never falls along ``order`` and divides the rows evenly.
+
+    Spark picks the boundaries from a sample, so the result is stored to keep them fixed.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **folds: Fold
+) -> DataFrame:
+    """Add each fold, taken over all rows with the same ``keys`` that come earlier in ``order``.
+
+    ``rows`` needs non-null keys and a ``slice`` column that never falls along ``order``. It is
+    read twice, so it should be stored or cheap.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(*earlier)
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*earlier)
+
+    summaries = rows.groupBy(*keys, "slice").agg(
+        *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+    )
+    carried = summaries.withColumns(
+        {name: fold.aggregate(name).over(earlier_slices) for name, fold in folds.items()}
+    )
+    return rows.join(carried, [*keys, "slice"], "left").withColumns(
+        {
+            name: fold.combine(F.col(name), fold.aggregate(fold.value).over(earlier_rows))
+            for name, fold in folds.items()
+        }
+    )
+
+
+def ranked(rows: DataFrame, order: Sequence[ColumnOrName], **folds: Fold) -> DataFrame:
+    """Add ``rank``, from 1 along a total ``order``, and any folds over the earlier ranks."""
+    counted = with_preceding(range_slices(rows, order), [], order, rank=total(F.lit(1)), **folds)
+    return counted.withColumn("rank", F.col("rank") + 1).drop("slice")

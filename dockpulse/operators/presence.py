@@ -1,0 +1,45 @@
+"""Which stations reported in which bins, packed into bitmaps.
+
+Exact distinct counts over (station, bin) would shuffle about one row per snapshot. Here a station's
+48 bins of a four-hour block are the bits of one integer, which Spark merges before the shuffle.
+Repeats fall on the same bit, so bitmaps of overlapping batches can be merged too.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dockpulse.functions.clock import BIN
+
+SLOTS = 48
+BLOCK = SLOTS * BIN
+
+_SLOT = f"(pmod(unix_micros(time_bin), {BLOCK}) div {BIN})"
+
+
+def block_start() -> Column:
+    """Slot 0 of the block of ``time_bin``. A bin off the five-minute grid keeps its offset."""
+    return F.expr(f"timestamp_micros(unix_micros(time_bin) - {_SLOT} * {BIN}) AS block_start")
+
+
+def seen_slots() -> Column:
+    """The aggregate ``seen``: a bit for each ``time_bin`` of a block. The null bin is slot 0."""
+    return F.expr(f"bit_or(shiftleft(1L, CAST(coalesce({_SLOT}, 0) AS INT))) AS seen")
+
+
+def presence(rows: DataFrame) -> DataFrame:
+    """One bitmap per ``station_id`` and block of ``time_bin``, null keys included."""
+    return rows.groupBy("station_id", block_start()).agg(seen_slots())
+
+
+def merge_presence(bitmaps: DataFrame) -> DataFrame:
+    """Merge the bitmaps that several batches have for the same station and block."""
+    return bitmaps.groupBy("station_id", "block_start").agg(F.bit_or("seen").alias("seen"))
+
+
+def unpack(bitmaps: DataFrame) -> DataFrame:
+    """One row per bit set in ``seen``, with its ``slot`` and ``time_bin``."""
+    return (
+        bitmaps.withColumn("slot", F.expr(f"explode(sequence(0, {SLOTS - 1}))"))
+        .where("bit_get(seen, slot) = 1")
+        .withColumn("time_bin", F.expr(f"timestamp_micros(unix_micros(block_start) + slot * {BIN}L)"))
+    )

@@ -1,0 +1,190 @@
+"""Exact spatial joins as equi-joins on grid cells.
+
+Placeholder coordinates can put a large share of all stations on one spot, so the searches work on
+distinct spots and keep only as many stations of a spot as can appear in an answer.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from dockpulse.functions.columns import added, all_of
+from dockpulse.functions.geo import AXES, EARTH_RADIUS_M, cell_of, distance_m, squared_chord
+from dockpulse.operators.graph import connected_components, with_component
+from dockpulse.operators.skew import salted_lookup
+from dockpulse.sources.workspace import materialize
+
+# Distances are compared in whole metres, so every search reaches this much further.
+_TOLERANCE_M = 1
+# Cells of 2 ** _TOP_LEVEL metres hold the whole Earth.
+_TOP_LEVEL = math.ceil(math.log2(2 * EARTH_RADIUS_M))
+# Into how many steps per axis ``linked_groups`` divides a cell when it thins out its spots.
+_PATCHES_PER_AXIS = 8
+
+
+def _reaching(rows: DataFrame, reach_m: Column | float, size_m: Column | float) -> DataFrame:
+    """A copy of each row for every ``cell`` that comes within reach of its spot along all axes."""
+    for axis in AXES:
+        centre = F.col(f"spot.{axis}")
+        span = F.sequence(F.floor((centre - reach_m) / size_m), F.floor((centre + reach_m) / size_m))
+        rows = rows.withColumn(axis, F.explode(span))
+    return rows.withColumn("cell", F.struct(*AXES)).drop(*AXES)
+
+
+def _bounding_box() -> list[Column]:
+    """The aggregates ``low`` and ``high``: opposite corners of the box around a group's spots."""
+    return [
+        F.struct(*[extreme(f"spot.{axis}").alias(axis) for axis in AXES]).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def pairs_within(
+    probes: DataFrame, targets: DataFrame, radius_m: float, on: Sequence[str] = ()
+) -> DataFrame:
+    """Each probe with every target that has the same ``on`` columns and lies within the radius.
+
+    Both sides need a ``spot``. The target comes as the struct ``other``, with ``distance_m``.
+    Probes are copied into at most eight cells and targets not at all, so probes should be the
+    smaller side.
+    """
+    reach = radius_m + _TOLERANCE_M
+    filed = targets.select(
+        *on, cell_of("spot", 2 * reach).alias("cell"), F.struct("*").alias("other")
+    )
+    same_cell = all_of(F.expr(f"probe.{key} = target.{key}") for key in (*on, "cell"))
+    is_close = squared_chord("spot", "other.spot") <= reach**2
+    # Size estimates do not see rows being copied, so they must not be trusted with a broadcast.
+    return (
+        _reaching(probes, reach, 2 * reach)
+        .alias("probe")
+        .join(filed.hint("merge").alias("target"), same_cell & is_close)
+        .select("probe.*", "other", distance_m("spot", "other.spot").alias("distance_m"))
+        .where(F.col("distance_m") <= radius_m)
+        .drop("cell")
+    )
+
+
+def nearest_within(
+    probes: DataFrame, stations: DataFrame, radius_m: float, on: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``nearest_id`` and ``distance_m``: the closest of ``stations`` within the radius, if any.
+
+    Ties take the smaller id. ``probes`` needs a ``station_id`` and a ``spot``, and is read more
+    than once.
+    """
+    place = [*on, "spot"]
+    targets = stations.groupBy(*place).agg(F.min("station_id").alias("nearest_id"))
+    answers = (
+        pairs_within(probes.select(*place).distinct(), targets, radius_m, on)
+        .groupBy(*place)
+        .agg(F.min(F.struct("distance_m", "other.nearest_id")).alias("best"))
+        .select(*place, "best.nearest_id", "best.distance_m")
+    )
+    return salted_lookup(probes, answers, place, spread_by="station_id")
+
+
+def _first_of_each_spot(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """Spark applies such a rank limit in every task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy("spot").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def nearest_neighbors(stations: DataFrame, k: int) -> DataFrame:
+    """Each station's ``k`` nearest others, however far: ``rank``, ``neighbor_id``, ``distance_m``.
+
+    Stations are counted in grids of every size from one metre up, doubling. A spot takes the
+    finest grid in which its own cell holds ``k + 1`` stations; they bound how far it must search.
+    Crowded areas so search tiny cells and lonely stations huge ones, and at each size a station is
+    compared with a bounded number of spots. Ties take the smaller id.
+    """
+    size = F.pow(F.lit(2.0), "level")
+    members = materialize(
+        _first_of_each_spot(stations.select("station_id", "spot"), k + 1, "station_id")
+    )
+    filed = members.withColumn("level", F.expr(f"explode(sequence(0, {_TOP_LEVEL}))")).withColumn(
+        "cell", cell_of("spot", size)
+    )
+    crowded = (
+        filed.groupBy("level", "cell")
+        .agg(F.count("*").alias("members"), *_bounding_box())
+        .where(f"members > {k} OR level = {_TOP_LEVEL}")
+    )
+    farthest_corner = F.sqrt(
+        added(F.expr(f"pow(greatest(spot.{a} - low.{a}, high.{a} - spot.{a}), 2)") for a in AXES)
+    )
+    searches = materialize(
+        salted_lookup(filed.where("place = 1"), crowded, ["level", "cell"], spread_by="station_id")
+        .where("members IS NOT NULL")
+        .groupBy("spot")
+        .agg(F.min("level").alias("level"), (F.min(farthest_corner) + _TOLERANCE_M).alias("reach"))
+    )
+
+    probes = _reaching(searches, F.col("reach"), size)
+    targets = filed.selectExpr("level", "cell", "station_id AS neighbor_id", "spot AS target")
+    candidates = (
+        salted_lookup(targets, probes, ["level", "cell"], spread_by="neighbor_id")
+        .where(squared_chord("spot", "target") <= F.col("reach") ** 2)
+        .select("spot", "neighbor_id", distance_m("spot", "target").alias("distance_m"))
+    )
+    shortlists = _first_of_each_spot(candidates, k + 1, "distance_m", "neighbor_id")
+    closest_first = Window.partitionBy("station_id").orderBy("place")
+    return (
+        salted_lookup(stations.select("station_id", "spot"), shortlists, ["spot"], "station_id")
+        .where("neighbor_id != station_id")
+        .withColumn("rank", F.row_number().over(closest_first).cast("long"))
+        .where(F.col("rank") <= k)
+        .select("station_id", "rank", "neighbor_id", "distance_m")
+    )
+
+
+def _touching_cells(spots: DataFrame, radius_m: float, patch_m: float) -> DataFrame:
+    """The pairs of ``clique`` cells that have two spots within the radius of each other.
+
+    One spot stands for each small patch, which bounds the comparisons however dense a cell is.
+    Other spots are compared only where two patches just miss and nothing else links their cells.
+    """
+    spots = spots.withColumn("patch", F.struct("clique", cell_of("spot", patch_m).alias("cell")))
+    patches = (
+        spots.groupBy("patch")
+        .agg(F.min("spot").alias("sample"), *_bounding_box())
+        .select("patch", F.col("sample").alias("spot"), F.sqrt(squared_chord("low", "high")).alias("width"))
+    )
+    widest = math.sqrt(3) * patch_m
+    near = materialize(
+        pairs_within(patches, patches, radius_m + 2 * (widest + _TOLERANCE_M))
+        .where("patch.clique < other.patch.clique")
+        .where(F.expr("distance_m - width - other.width") <= radius_m + 2 * _TOLERANCE_M)
+        .selectExpr(
+            "patch.clique AS a",
+            "other.patch.clique AS b",
+            "patch",
+            "other.patch AS other_patch",
+            f"distance_m <= {radius_m} AS is_sure",
+        )
+    )
+    sure = near.where("is_sure").select("a", "b")
+    members = spots.select("patch", "spot").distinct()
+    doubtful = near.where("NOT is_sure").join(sure, ["a", "b"], "left_anti").join(members, "patch")
+    confirmed = doubtful.join(
+        members.toDF("target_patch", "target"),
+        F.expr("other_patch = target_patch") & (distance_m("spot", "target") <= radius_m),
+        "left_semi",
+    )
+    return sure.unionByName(confirmed.select("a", "b"))
+
+
+def linked_groups(stations: DataFrame, radius_m: float) -> DataFrame:
+    """Add ``component``, the same for stations joined by a chain of hops within the radius.
+
+    The graph's nodes are cells whose diagonal is the radius. All stations in one are linked
+    already, so no pair within a cell is ever formed.
+    """
+    size = radius_m / math.sqrt(3)
+    cell = cell_of("spot", size)
+    placed = stations.withColumn("clique", F.concat_ws(",", *[cell[axis] for axis in AXES]))
+    links = _touching_cells(placed, radius_m, size / _PATCHES_PER_AXIS)
+    labelled = with_component(placed, connected_components(links), "clique", "station_id")
+    return labelled.drop("clique")

@@ -1,0 +1,100 @@
+"""Looking along a station's time series without putting the whole series in one task.
+
+Every window here is partitioned by station and ``slice``, one UTC day by default. A look of bounded
+reach copies the few rows near a slice's edge into the neighbouring slice. A look of unbounded reach
+passes only each slice's first and last row through a second window.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from dockpulse.functions import clock
+from dockpulse.functions.clock import BIN, DAY
+from dockpulse.functions.columns import floor_div
+
+
+def within_slice(time: str = "time_bin") -> WindowSpec:
+    """A station's rows of one slice, in time order."""
+    return Window.partitionBy("station_id", "slice").orderBy(time)
+
+
+def sliced(rows: DataFrame, time: str = "time_bin", width: int = DAY) -> DataFrame:
+    """Add the ``slice`` that each row's time falls in."""
+    return rows.withColumn("slice", clock.period_number(time, width))
+
+
+def overlapped(rows: DataFrame, time: str, back: int, ahead: int, width: int = DAY) -> DataFrame:
+    """Slice the rows so that each finds all those from ``back`` before it to ``ahead`` after it.
+
+    Copies have ``is_own`` false, and are to be dropped once the window has been computed.
+    """
+    micros = F.unix_micros(time)
+    slices = F.sequence(floor_div(micros - ahead, width), floor_div(micros + back, width))
+    copies = rows.withColumn("slice", F.explode(slices))
+    return copies.withColumn("is_own", F.col("slice") == floor_div(micros, width))
+
+
+def with_adjacent(readings: DataFrame, column: str) -> DataFrame:
+    """Add ``slice``, ``previous_<column>`` and ``next_<column>``.
+
+    They are the values of the station's neighbouring readings if those are *consecutive*, exactly
+    five minutes away, and null otherwise.
+    """
+    window = within_slice()
+    follows = clock.elapsed(F.lag("time_bin").over(window), "time_bin") == BIN
+    is_followed = clock.elapsed("time_bin", F.lead("time_bin").over(window)) == BIN
+    neighbours = {
+        f"previous_{column}": F.when(follows, F.lag(column).over(window)),
+        f"next_{column}": F.when(is_followed, F.lead(column).over(window)),
+    }
+    rows = overlapped(readings, "time_bin", back=BIN, ahead=BIN).withColumns(neighbours)
+    return rows.where("is_own").drop("is_own")
+
+
+def with_following(
+    rows: DataFrame, time: str, *columns: str, where: Column | None = None
+) -> DataFrame:
+    """Add ``following``: the time and ``columns`` of the station's next row, however far away.
+
+    ``rows`` must have a ``slice`` and one row per station and time. ``where`` filters the result
+    and may use ``following``; rows that already fail it are spared the second shuffle.
+    """
+    where = F.lit(True) if where is None else where
+    next_row = F.lead(F.struct(time, *columns))
+    window = within_slice(time)
+    inside = rows.withColumns(
+        {"following": next_row.over(window), "is_first": F.row_number().over(window) == 1}
+    )
+    is_edge = F.expr("is_first OR following IS NULL")
+    # The edge rows of a station meet in one partition, and the others stay with their slice.
+    across = Window.partitionBy("station_id", F.when(~is_edge, F.col("slice"))).orderBy(time)
+    return (
+        inside.where(is_edge | where)
+        .withColumn("following", F.coalesce("following", next_row.over(across)))
+        .where(where)
+        .drop("is_first")
+    )
+
+
+def find_runs(labelled: DataFrame, label: str, wanted: Column) -> DataFrame:
+    """Every maximal chain of consecutive readings that share a ``label`` for which ``wanted`` holds.
+
+    Gives ``station_id``, ``first_bin``, ``last_bin``, the label, the number of ``readings``, and
+    as ``next_<label>`` the label of the consecutive reading after the chain, if there is one.
+    Only the two ends of a chain outlive the first window.
+    """
+    after = f"next_{label}"
+    starts = F.expr(f"{label} IS DISTINCT FROM previous_{label}")
+    ends = F.expr(f"{label} IS DISTINCT FROM {after}")
+    marks = with_adjacent(labelled, label).where(wanted & (starts | ends))
+    chains = with_following(marks, "time_bin", after, where=starts).withColumn(
+        "last", F.when(ends, F.struct("time_bin", after)).otherwise(F.col("following"))
+    )
+    return chains.select(
+        "station_id",
+        F.col("time_bin").alias("first_bin"),
+        F.col("last.time_bin").alias("last_bin"),
+        label,
+        (floor_div(clock.elapsed("time_bin", "last.time_bin"), BIN) + 1).alias("readings"),
+        f"last.{after}",
+    )

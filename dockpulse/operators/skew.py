@@ -1,0 +1,34 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from dockpulse.functions.columns import hash_bucket
+
+SALTS = 1024
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Left-join ``lookup``, which has few rows per key, spreading each key over many tasks.
+
+    Rows are salted by the hash of ``spread_by``. A lookup row is repeated only for the salts that
+    occur with its key, so rare keys cost nothing extra. Adaptive execution cannot do this itself
+    when the lookup comes straight out of an aggregate. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("salt", hash_bucket(spread_by, SALTS))
+    answers = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    added = [name for name in lookup.columns if name not in keys]
+    return salted.join(answers, [*keys, "salt"], "left").select(*rows.columns, *added)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], spread_by: str
+) -> DataFrame:
+    """Give every row the aggregates of its group; null where a key is null.
+
+    A window would do the same, but by pulling each group into one task.
+    """
+    return salted_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, spread_by)

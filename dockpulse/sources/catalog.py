@@ -1,0 +1,101 @@
+"""Named databases, tables and views."""
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from dockpulse.functions.columns import quoted
+from dockpulse.sources.filesystem import Location
+from dockpulse.sources.snapshots import read_source
+from dockpulse.sources.versioned import VersionedTable
+from dockpulse.sources.workspace import new_destination
+
+
+class LoadResult(NamedTuple):
+    """What ``load_raw_table`` did, and what the table holds afterwards."""
+
+    table: str
+    action: str
+    row_count: int
+    column_count: int
+
+
+def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
+    """Create a database unless it exists, in ``folder`` or else in the session's warehouse."""
+    statement = f"CREATE DATABASE IF NOT EXISTS {quoted(name)}"
+    if folder:
+        path = str(Location(spark, folder)).replace("\\", "\\\\").replace("'", "\\'")
+        statement += f" LOCATION '{path}'"
+    spark.sql(statement)
+
+
+def new_database(spark: SparkSession, job: str) -> str:
+    """A new, empty database for the tables of a job that was given none; returns its name."""
+    folder = new_destination(spark, job)
+    name = folder.rsplit("/", 1)[-1]
+    create_database(spark, name, folder)
+    return name
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Where the files of ``[database.]table`` belong, whether or not the catalog lists it."""
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{home}/{name.lower()}"
+
+
+def publish_view(rows: DataFrame, name: str) -> DataFrame:
+    """Make ``rows`` available to SQL in this session under ``name``, storing none of them."""
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
+def publish_table(rows: DataFrame, table: str) -> DataFrame:
+    """Store ``rows`` as a named table in place of whatever it held, and return the stored table.
+
+    The explicit path lets a session whose catalog starts out empty replace an earlier run's table.
+    """
+    spark = rows.sparkSession
+    rows.write.saveAsTable(table, "parquet", "overwrite", path=table_folder(spark, table))
+    return spark.table(table)
+
+
+def attach_table(spark: SparkSession, table: str) -> bool:
+    """Whether a table exists. One that is complete on storage but not in the catalog is entered.
+
+    That is how a session without a metastore finds the tables of an earlier one.
+    """
+    if spark.catalog.tableExists(table):
+        return True
+    folder = table_folder(spark, table)
+    loaded = VersionedTable(spark, folder).folders()
+    if not loaded and not Location(spark, f"{folder}/_SUCCESS").exists():
+        return False
+    spark.catalog.createTable(table, loaded[0] if loaded else folder, "parquet")
+    return True
+
+
+def load_raw_table(spark: SparkSession, source: str, table: str) -> LoadResult:
+    """Copy a source into a raw table with the source's own schema, unless that table exists.
+
+    An existing table, even an empty one, is never appended to or replaced. The table exists only
+    once its copy is complete, so an interrupted load is simply done again.
+    """
+    action = "skipped"
+    if not attach_table(spark, table):
+        VersionedTable(spark, table_folder(spark, table)).replace(read_source(spark, source))
+        attach_table(spark, table)
+        action = "created"
+    stored = spark.table(table)
+    return LoadResult(table, action, stored.count(), len(stored.columns))
+
+
+def report_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A job's few report rows as a DataFrame; ``columns`` gives their names and SQL types."""
+    schema = StructType.fromDDL(columns)
+    rows = list(rows)
+    values = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)

@@ -1,0 +1,76 @@
+"""Small file operations on any storage that the session can write to."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on the cluster's storage, resolved with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+
+    def __str__(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def _matches(self) -> list:
+        return self._files.globStatus(self._path) or []
+
+    def count(self) -> int:
+        """How many files and folders the path matches; it may hold wildcards."""
+        return len(self._matches())
+
+    def exists(self) -> bool:
+        return self.count() > 0
+
+    def names(self) -> list[str]:
+        """The last part of every path that this one matches."""
+        return [match.getPath().getName() for match in self._matches()]
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def new_folder(self, prefix: str, keep: bool = True) -> "Location":
+        """Create a uniquely named folder in this one. Unless kept, it goes when Spark exits."""
+        folder = self / f"{prefix}_{uuid.uuid4().hex}"
+        folder.make_folder()
+        if not keep:
+            self._files.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """A new folder in this one that is removed again when the block ends."""
+        folder = self.new_folder("scratch")
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a file that appears whole or not at all, and never in place of another."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"{self} was created by another writer")

@@ -1,0 +1,166 @@
+"""Parquet tables that take each batch of changes exactly once.
+
+Overwriting Parquet in place can lose rows if the job stops half way, and leaves no record of which
+batches are in. Here each batch is written by Spark to a new folder. It takes effect when a small
+commit file is created, which lists the folders that now make up each partition and the batches
+applied so far. A stop before that changes nothing, and a batch that comes again is ignored.
+
+A table must have one writer at a time. Nothing is ever deleted; see ``unused_folders``.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dockpulse.functions.columns import all_of
+from dockpulse.sources.filesystem import Location
+
+NULL_PARTITION = "none"
+
+_PARTITION = "partition_key"
+_WHOLE_TABLE = "all"
+
+
+@dataclass
+class _Commit:
+    schema: dict | None = None
+    batches: list[str] = field(default_factory=list)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    properties: dict[str, int | str] = field(default_factory=dict)
+
+
+class VersionedTable:
+    """A table in a folder, divided by the value of ``partition_by``: a date or a bucket number."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+        self._spark = spark
+        self._root = Location(spark, path)
+        self._is_divided = partition_by is not None
+        self.partition_key = (
+            F.coalesce(partition_by.cast("string"), F.lit(NULL_PARTITION))
+            if self._is_divided
+            else F.lit(_WHOLE_TABLE)
+        )
+
+    def exists(self) -> bool:
+        """Whether any batch has been applied."""
+        return bool(self.applied_batches())
+
+    def applied_batches(self) -> list[str]:
+        """The ids of the batches in the table, oldest first."""
+        return self._latest().batches
+
+    def partitions(self) -> set[str]:
+        """The values of ``partition_key`` that the table has rows for."""
+        return set(self._latest().folders)
+
+    def properties(self) -> dict[str, int | str]:
+        """Small values that were committed together with the rows."""
+        return self._latest().properties
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows, for tools that read Parquet directly."""
+        return self._paths(self._latest())
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or interrupted batches, for a retention policy to remove."""
+        pattern = f"{_PARTITION}=*"
+        found = [f"{self._root}/{name}" for name in (self._root / "batch_*").names()]
+        if self._is_divided:
+            found = [
+                f"{batch}/{name}"
+                for batch in found
+                for name in Location(self._spark, f"{batch}/{pattern}").names()
+            ]
+        return sorted(set(found) - set(self.folders()))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, optionally only those of some partitions."""
+        commit = self._latest()
+        if commit.schema is None:
+            raise FileNotFoundError(f"no batch has been committed to {self._root}")
+        schema = StructType.fromJson(commit.schema)
+        return self._spark.read.schema(schema).parquet(*self._paths(commit, partitions))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong to: at most one value per date or bucket."""
+        return {row[0] for row in rows.select(self.partition_key).distinct().collect()}
+
+    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Add ``rows``. Without a ``batch_id``, here and below, the batch counts as a new one."""
+        self.replace(rows, batch_id, partitions=())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        batch_id: str | None = None,
+        partitions: Collection[str] | None = None,
+        properties: Mapping[str, int | str] | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the whole table, or of the given partitions only."""
+        commit = self._latest()
+        if batch_id in commit.batches:
+            return
+        replaced = commit.folders if partitions is None else partitions
+        folders = {key: kept for key, kept in commit.folders.items() if key not in replaced}
+        for key, folder in self._write(rows).items():
+            folders.setdefault(key, []).append(folder)
+        batches = [*commit.batches, batch_id or uuid.uuid4().hex]
+        properties = {**commit.properties, **(properties or {})}
+        self._commit_file(len(batches)).create_text(
+            json.dumps(asdict(_Commit(rows.schema.jsonValue(), batches, folders, properties)))
+        )
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: str | None = None,
+    ) -> None:
+        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
+        applied = self.applied_batches()
+        if not applied:
+            self.replace(combine(changes.limit(0), changes), batch_id)
+        elif batch_id not in applied:
+            touched = self.partitions_of(changes)
+            self.replace(combine(self.read(touched), changes), batch_id, touched)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
+        """Insert ``changes``, one row per key, in place of stored rows with the same keys."""
+
+        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            same = all_of(F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys)
+            unchanged = stored.alias("old").join(changed.alias("new"), same, "left_anti")
+            return changed.unionByName(unchanged)
+
+        self.merge(changes, combine, batch_id)
+
+    def _commit_file(self, number: int) -> Location:
+        return self._root / f"commits/{number:010d}.json"
+
+    def _latest(self) -> _Commit:
+        number = (self._root / "commits/*.json").count()
+        return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
+
+    def _paths(self, commit: _Commit, partitions: Collection[str] | None = None) -> list[str]:
+        root = str(self._root)
+        wanted = commit.folders if partitions is None else partitions
+        return [f"{root}/{folder}" for key in wanted for folder in commit.folders.get(key, [])]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write to a new folder and return where in it each partition went."""
+        batch = f"batch_{uuid.uuid4().hex}"
+        target = self._root / batch
+        if not self._is_divided:
+            rows.write.parquet(str(target))
+            return {_WHOLE_TABLE: batch}
+        # Rebalancing avoids one small file per task and partition, and splits a large partition.
+        divided = rows.withColumn(_PARTITION, self.partition_key).hint("rebalance", _PARTITION)
+        divided.write.partitionBy(_PARTITION).parquet(str(target))
+        names = (target / f"{_PARTITION}=*").names()
+        return {name.removeprefix(f"{_PARTITION}="): f"{batch}/{name}" for name in names}

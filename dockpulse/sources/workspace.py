@@ -1,0 +1,54 @@
+"""Working storage that every executor can reach and that outlives any one of them."""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockpulse.sources.filesystem import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a single-machine session that names none falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dockpulse-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
+
+
+def new_destination(spark: SparkSession, job: str) -> str:
+    """A new, empty folder for the output of a job that was given no destination of its own."""
+    return str(shared_folder(spark).new_folder(job))
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table that lasts until the application ends.
+
+    This cuts the lineage and survives the loss of executors. It also tells the optimizer the
+    table's real size, so that a join broadcasts it only if it is in fact small.
+    """
+    return _stored(rows, shared_folder(rows.sparkSession).new_folder("scratch", keep=False))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table goes when the block ends; for jobs that never exit."""
+    with shared_folder(rows.sparkSession).temporary_folder() as folder:
+        yield _stored(rows, folder)
