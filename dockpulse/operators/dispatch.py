@@ -126,7 +126,8 @@ def _match_one_hour(waiting: pa.Table, lanes: pa.Table) -> pa.Table:
         pa.array([match[index] for match in matches], kind)
         for index, kind in enumerate((id_type, id_type, pa.int64(), pa.int64()))
     ]
-    return pa.table([waiting["time_bin"][: len(matches)], *found], names=_MATCH_COLUMNS)
+    hour = waiting["time_bin"][: len(matches)].cast(pa.timestamp("us", "UTC"))
+    return pa.table([hour, *found], names=_MATCH_COLUMNS)
 
 
 def _largest_hour(waiting: DataFrame, lanes: DataFrame) -> int:

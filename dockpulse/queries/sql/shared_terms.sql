@@ -183,7 +183,7 @@ missing_values (column_name, missing_count) AS (
         UNPIVOT (
             SELECT
                 count() - count(COLUMNS(* EXCLUDE (lat, lon, temp_C, precip_mm, wind_mps))),
-                count() - count(nullif(isnan(COLUMNS('^(lat|lon|temp_C|precip_mm|wind_mps)$')), true))
+                count_if(isnan(COLUMNS('^(lat|lon|temp_C|.*_mm|.*_mps)$')) IS NOT FALSE)::BIGINT
             FROM station_snapshots
         ) ON COLUMNS(*)
     )
