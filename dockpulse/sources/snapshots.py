@@ -16,12 +16,12 @@ from dockpulse.schema import RAW_COLUMNS, RAW_SCHEMA, TIME_COLUMNS
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file, folder or glob with its own column names and types.
+    """Read a Parquet file, a glob or all files below a folder, with their own names and types.
 
     Spark has no nanosecond timestamps and refuses such files unless told to read them as integers.
     """
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path, recursiveFileLookup=True)
 
 
 def _conforming_sql(field: StructField) -> str:
