@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from dockpulse.queries import with_shared_terms
 from dockpulse.sources.data_folder import TABLES, table_path
 
 
@@ -18,6 +19,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def exact(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that builds on the terms shared by the SQL definitions."""
+    rows = run_sql(with_shared_terms(statement), data_dir)
+    return list(zip(*(column.to_pylist() for column in rows.columns)))
+
+
 def _canonical(table: pa.Table) -> pa.Table:
     """The rows in a fixed order, with instants as UTC wall-clock times."""
     columns = [

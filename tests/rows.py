@@ -67,6 +67,15 @@ def snapshot(station_id=1, minute=0, bikes=5, start=START, second=10, **changes)
     }
 
 
+def sound_rows(stations=3, bins=30):
+    """A complete panel without any fault, in which stations run empty and full."""
+    return [
+        snapshot(station_id, 5 * number, (station_id + number) % 11)
+        for station_id in range(stations)
+        for number in range(bins)
+    ]
+
+
 def delivered(deliveries, start=START):
     """Feed rows from a mapping of minute of arrival to the raw rows that arrived then."""
     rows = [
@@ -138,3 +147,13 @@ def write_data_folder(folder, history=(), feed=(), district=(), offers=(), objec
     for name, rows in tables.items():
         pq.write_table(rows, data_folder.table_path(str(folder), name))
     return str(folder)
+
+
+def stored_rows(data_dir, name):
+    """One table of a data folder as dictionaries."""
+    return pq.read_table(data_folder.table_path(data_dir, name)).to_pylist()
+
+
+def files_under(folder):
+    """Every file below a folder with its time of change, to tell whether anything was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
