@@ -13,6 +13,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,21 +22,24 @@ Query = Callable[[SparkSession, str], DataFrame]
 _SQL_FOLDER = Path(__file__).parent / "sql"
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of this package's modules, by name."""
-    modules = [
-        importlib.import_module(f"{__name__}.{found.name}")
-        for found in pkgutil.iter_modules(__path__)
-        if not found.name.startswith("_")
-    ]
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: query
-        for module in modules
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """The queries of all this package's modules, by name."""
+    queries = {}
+    for found in pkgutil.iter_modules(__path__):
+        if not found.name.startswith("_"):
+            queries |= queries_of(importlib.import_module(f"{__name__}.{found.name}"))
+    return queries
+
+
 def with_shared_terms(statement: str) -> str:
     """A DuckDB statement made complete by the definitions of the common terms."""
     return f"{(_SQL_FOLDER / 'shared_terms.sql').read_text()}\nSELECT * FROM (\n{statement}\n)"
