@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.operators.skew import salted_lookup
-from dockpulse.sources.workspace import materialize
+from dockpulse.algorithms.skew import salted_lookup
+from dockpulse.storage.workspace import materialize
 
 # A graph with no more edges than this takes a task a fraction of a second and a few megabytes.
 TASK_EDGE_LIMIT = 250_000
@@ -40,7 +40,7 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def connected_components(
     edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT, seed: int = 0
 ) -> DataFrame:
-    """Label the nodes that ``edges``, two columns of ids, link to another: (``node``, ``component``).
+    """The ``component`` of every ``node`` that ``edges``, two columns of ids, link to another.
 
     The label is one of the component's nodes. The graph is contracted by merging every node into
     a randomly ranked neighbour, which shrinks it by a constant factor per pass whatever its shape

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.columns import ColumnOrName
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 
 class Fold(NamedTuple):

@@ -8,7 +8,7 @@ Repeats fall on the same bit, so bitmaps of overlapping batches can be merged to
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.functions.clock import BIN
+from dockpulse.functions.clock import BIN, shifted
 
 SLOTS = 48
 BLOCK = SLOTS * BIN
@@ -21,9 +21,14 @@ def block_start() -> Column:
     return F.expr(f"timestamp_micros(unix_micros(time_bin) - {_SLOT} * {BIN}) AS block_start")
 
 
+def slots_where(condition: str) -> Column:
+    """An aggregate over a block: a bit for each bin in which a row meets the SQL ``condition``."""
+    return F.expr(f"bit_or(if({condition}, shiftleft(1L, CAST(coalesce({_SLOT}, 0) AS INT)), 0L))")
+
+
 def seen_slots() -> Column:
     """The aggregate ``seen``: a bit for each ``time_bin`` of a block. The null bin is slot 0."""
-    return F.expr(f"bit_or(shiftleft(1L, CAST(coalesce({_SLOT}, 0) AS INT))) AS seen")
+    return slots_where("true").alias("seen")
 
 
 def presence(rows: DataFrame) -> DataFrame:
@@ -36,10 +41,10 @@ def merge_presence(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy("station_id", "block_start").agg(F.bit_or("seen").alias("seen"))
 
 
-def unpack(bitmaps: DataFrame) -> DataFrame:
-    """One row per bit set in ``seen``, with its ``slot`` and ``time_bin``."""
+def unpack(bitmaps: DataFrame, bits: str = "seen") -> DataFrame:
+    """One row per bit set in the SQL expression ``bits``, with its ``slot`` and ``time_bin``."""
     return (
         bitmaps.withColumn("slot", F.expr(f"explode(sequence(0, {SLOTS - 1}))"))
-        .where("bit_get(seen, slot) = 1")
-        .withColumn("time_bin", F.expr(f"timestamp_micros(unix_micros(block_start) + slot * {BIN}L)"))
+        .where(f"bit_get({bits}, slot) = 1")
+        .withColumn("time_bin", shifted("block_start", F.expr(f"slot * {BIN}L")))
     )

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.graph import connected_components, with_component
+from dockpulse.algorithms.skew import salted_lookup
 from dockpulse.functions.columns import added, all_of
 from dockpulse.functions.geo import AXES, EARTH_RADIUS_M, cell_of, distance_m, squared_chord
-from dockpulse.operators.graph import connected_components, with_component
-from dockpulse.operators.skew import salted_lookup
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 # Distances are compared in whole metres, so every search reaches this much further.
 _TOLERANCE_M = 1
@@ -28,8 +28,8 @@ def _reaching(rows: DataFrame, reach_m: Column | float, size_m: Column | float)
     """A copy of each row for every ``cell`` that comes within reach of its spot along all axes."""
     for axis in AXES:
         centre = F.col(f"spot.{axis}")
-        span = F.sequence(F.floor((centre - reach_m) / size_m), F.floor((centre + reach_m) / size_m))
-        rows = rows.withColumn(axis, F.explode(span))
+        first, last = F.floor((centre - reach_m) / size_m), F.floor((centre + reach_m) / size_m)
+        rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
     return rows.withColumn("cell", F.struct(*AXES)).drop(*AXES)
 
 
@@ -149,8 +149,9 @@ def _touching_cells(spots: DataFrame, radius_m: float, patch_m: float) -> DataFr
     spots = spots.withColumn("patch", F.struct("clique", cell_of("spot", patch_m).alias("cell")))
     patches = (
         spots.groupBy("patch")
-        .agg(F.min("spot").alias("sample"), *_bounding_box())
-        .select("patch", F.col("sample").alias("spot"), F.sqrt(squared_chord("low", "high")).alias("width"))
+        .agg(F.min("spot").alias("delegate"), *_bounding_box())
+        .withColumn("width", F.sqrt(squared_chord("low", "high")))
+        .selectExpr("patch", "delegate AS spot", "width")
     )
     widest = math.sqrt(3) * patch_m
     near = materialize(

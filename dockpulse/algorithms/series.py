@@ -12,10 +12,12 @@ from dockpulse.functions import clock
 from dockpulse.functions.clock import BIN, DAY
 from dockpulse.functions.columns import floor_div
 
+SLICE_KEYS = ("station_id", "slice")
 
-def within_slice(time: str = "time_bin") -> WindowSpec:
+
+def within_slice(time: str = "time_bin", *ties: str) -> WindowSpec:
     """A station's rows of one slice, in time order."""
-    return Window.partitionBy("station_id", "slice").orderBy(time)
+    return Window.partitionBy(*SLICE_KEYS).orderBy(time, *ties)
 
 
 def sliced(rows: DataFrame, time: str = "time_bin", width: int = DAY) -> DataFrame:
@@ -23,19 +25,25 @@ def sliced(rows: DataFrame, time: str = "time_bin", width: int = DAY) -> DataFra
     return rows.withColumn("slice", clock.period_number(time, width))
 
 
-def overlapped(rows: DataFrame, time: str, back: int, ahead: int, width: int = DAY) -> DataFrame:
+def overlapped(
+    rows: DataFrame, time: str = "time_bin", back: int = BIN, ahead: int = BIN, width: int = DAY
+) -> DataFrame:
     """Slice the rows so that each finds all those from ``back`` before it to ``ahead`` after it.
 
-    Copies have ``is_own`` false, and are to be dropped once the window has been computed.
+    The copies this takes are to be dropped with ``in_own_slice`` once the window is computed.
     """
     micros = F.unix_micros(time)
     slices = F.sequence(floor_div(micros - ahead, width), floor_div(micros + back, width))
-    copies = rows.withColumn("slice", F.explode(slices))
-    return copies.withColumn("is_own", F.col("slice") == floor_div(micros, width))
+    return rows.withColumn("slice", F.explode(slices))
+
+
+def in_own_slice(time: str = "time_bin", width: int = DAY) -> Column:
+    """False for the copies that ``overlapped`` made."""
+    return F.col("slice") == clock.period_number(time, width)
 
 
-def with_adjacent(readings: DataFrame, column: str) -> DataFrame:
-    """Add ``slice``, ``previous_<column>`` and ``next_<column>``.
+def with_adjacent(series: DataFrame, column: str) -> DataFrame:
+    """Add ``previous_<column>`` and ``next_<column>`` to ``overlapped`` readings, less the copies.
 
     They are the values of the station's neighbouring readings if those are *consecutive*, exactly
     five minutes away, and null otherwise.
@@ -47,8 +55,7 @@ def with_adjacent(readings: DataFrame, column: str) -> DataFrame:
         f"previous_{column}": F.when(follows, F.lag(column).over(window)),
         f"next_{column}": F.when(is_followed, F.lead(column).over(window)),
     }
-    rows = overlapped(readings, "time_bin", back=BIN, ahead=BIN).withColumns(neighbours)
-    return rows.where("is_own").drop("is_own")
+    return series.withColumns(neighbours).where(in_own_slice())
 
 
 def with_following(
@@ -76,8 +83,8 @@ def with_following(
     )
 
 
-def find_runs(labelled: DataFrame, label: str, wanted: Column) -> DataFrame:
-    """Every maximal chain of consecutive readings that share a ``label`` for which ``wanted`` holds.
+def find_runs(series: DataFrame, label: str, wanted: Column) -> DataFrame:
+    """In ``overlapped`` readings, every maximal consecutive chain with one ``wanted`` label.
 
     Gives ``station_id``, ``first_bin``, ``last_bin``, the label, the number of ``readings``, and
     as ``next_<label>`` the label of the consecutive reading after the chain, if there is one.
@@ -86,7 +93,7 @@ def find_runs(labelled: DataFrame, label: str, wanted: Column) -> DataFrame:
     after = f"next_{label}"
     starts = F.expr(f"{label} IS DISTINCT FROM previous_{label}")
     ends = F.expr(f"{label} IS DISTINCT FROM {after}")
-    marks = with_adjacent(labelled, label).where(wanted & (starts | ends))
+    marks = with_adjacent(series, label).where(wanted & (starts | ends))
     chains = with_following(marks, "time_bin", after, where=starts).withColumn(
         "last", F.when(ends, F.struct("time_bin", after)).otherwise(F.col("following"))
     )

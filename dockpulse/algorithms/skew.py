@@ -1,13 +1,32 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Staying balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from dockpulse.functions.columns import hash_bucket
 
 SALTS = 1024
 
+# A group with more rows than this is worth treating apart from the others.
+HOT_GROUP_ROWS = 20_000
+# Any group that is not among this many largest holds less than one such part of all rows.
+MAX_HOT_GROUPS = 10_000
+# Enough to tell a group's size to within a tenth once it is near HOT_GROUP_ROWS.
+_COUNTED_SHARE = 0.01
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The keys of the groups that are too large to be sent to one task as they are.
+
+    Sizes are estimated, as they are for Spark's range partitioning. The answer only chooses
+    between two exact plans, so a misjudged group costs time and never changes a result.
+    """
+    sizes = rows.select(*keys).sample(_COUNTED_SHARE, seed=0).groupBy(*keys).count()
+    hot = sizes.where(F.col("count") > HOT_GROUP_ROWS * _COUNTED_SHARE)
+    return hot.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
+
 
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str

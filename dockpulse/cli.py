@@ -7,17 +7,22 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import SparkSession
 
 from dockpulse.functions.columns import union_all
+from dockpulse.operators.audit import raw_quality_report
+from dockpulse.operators.profiling import profile_source
 from dockpulse.plans import backfill, build, incremental, screening
 from dockpulse.queries import all_queries
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import build_session
-from dockpulse.sources import catalog, lake
-from dockpulse.sources.files import InvalidSourceError
+from dockpulse.sources import lake
+from dockpulse.sources.files import InvalidSourceError, profile_source_files
+from dockpulse.sources.raw_table import load_raw_table
 from dockpulse.sources.snapshots import scan_snapshots
+from dockpulse.storage import catalog
 from dockpulse.streaming import aggregates, alerts, rows
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+MAX_SHOWN_ROWS = 200
 REFRESHED_TABLES = {
     "readings": incremental.CurrentReadings,
     "station_mart": incremental.StationMart,
@@ -58,9 +63,24 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         raise
 
 
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Describe a source before loading it: its largest files, its coverage and its faults."""
+    source_files = profile_source_files(spark, args.source)
+    source_files.orderBy("size_bytes", ascending=False).show(truncate=False, vertical=True)
+    profile = profile_source(scan_snapshots(spark, args.source))
+    profile.orderBy("section", "item").show(MAX_SHOWN_ROWS, truncate=False)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count a source's missing values, impossible counts, statuses and repeats."""
+    raw_quality_report(scan_snapshots(spark, args.source)).show(vertical=True)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a source and land it in the lake."""
-    landed = lake.land_raw(spark, args.source, args.lake, args.object_name, args.tag, args.overwrite)
+    landed = lake.land_raw(
+        spark, args.source, args.lake, args.object_name, args.tag, args.overwrite
+    )
     print(f"{landed.action}: {landed.row_count} rows in {landed.path}")
 
 
@@ -73,7 +93,7 @@ def _land_offers(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a source into a raw table, unless that table exists."""
     catalog.create_database(spark, args.database, args.database_folder)
-    loaded = catalog.load_raw_table(spark, args.source, f"{args.database}.{args.table}")
+    loaded = load_raw_table(spark, args.source, f"{args.database}.{args.table}")
     print(f"{loaded.action}: {loaded.table} has {loaded.row_count} rows")
 
 
@@ -90,7 +110,7 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a source into a trusted table and a quarantine."""
     catalog.create_database(spark, args.database, args.database_folder)
     quarantine = screening.quarantine_snapshots(scan_snapshots(spark, args.source), args.database)
-    quarantine.groupBy("reasons").count().orderBy("reasons").show(64, truncate=False)
+    quarantine.groupBy("reasons").count().orderBy("reasons").show(MAX_SHOWN_ROWS, truncate=False)
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +123,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add one batch of snapshots to a table that is kept current."""
     target = REFRESHED_TABLES[args.table](spark, args.folder)
     target.apply(scan_snapshots(spark, args.source), args.batch_id or args.source)
-    print(f"{len(target.table.applied_batches())} batches applied")
+    print(f"{target.table.version()} batches applied")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,10 +143,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.history and isinstance(job, rows.BaselineDeviation):
         job.learn(scan_snapshots(spark, args.history))
     if args.every:
-        job.start(args.inbox, args.every)
+        job.start(args.inbox, args.every, args.files_per_batch)
         spark.streams.awaitAnyTermination()
     else:
-        job.catch_up(args.inbox)
+        job.catch_up(args.inbox, args.files_per_batch)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("build", _build, *_LANDING, *_DATABASE)
+    command("profile", _profile, "--source")
+    command("audit", _audit, "--source")
     command("land", _land, *_LANDING)
     command("land-offers", _land_offers, "--source", "--lake")
     command("load", _load, "--source", *_DATABASE).add_argument("--table", default=build.RAW_TABLE)
@@ -174,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "--source", "--folder")
     refresh.add_argument("table", choices=REFRESHED_TABLES)
-    refresh.add_argument("--batch-id", help="counts once however often it is given; default: --source")
+    refresh.add_argument("--batch-id", help="a batch counts once per id; default: --source")
 
     days = command("backfill", _backfill, "--source", "--folder")
     days.add_argument("--arrived", help="the late or new rows, which are not in --source yet")
@@ -183,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="the folder that feed files arrive in")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     stream.add_argument("--history", help="the snapshots that baseline_deviation learns from")
 
     query = command("query", _query)

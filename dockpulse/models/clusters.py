@@ -1,5 +1,7 @@
 """Types of station, by how their fill level moves through the day."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,10 +10,14 @@ from pyspark.sql import functions as F
 from dockpulse.functions import clock
 from dockpulse.functions.clock import LOCAL_ZONE
 from dockpulse.functions.conditions import occupancy
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 HOURS = 24
 MAX_ITERATIONS = 500
+# A run ends when no centre moves further than this.
+TOLERANCE = 1e-4
+# A run can leave a cluster empty, and is then repeated with up to this many seeds.
+MAX_SEEDS = 50
 
 
 def daily_profiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -23,24 +29,25 @@ def daily_profiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .where("fill IS NOT NULL")
     )
     profile = F.sort_array(F.collect_list(F.struct("local_hour", "fill")))["fill"]
-    return hours.groupBy("station_id").agg(profile.alias("profile")).where(F.size("profile") == HOURS)
+    profiles = hours.groupBy("station_id").agg(profile.alias("profile"))
+    return profiles.where(F.size("profile") == HOURS)
 
 
 def _labelled(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
-    """Add a cluster ``label``: by the best of several k-means runs, each taken to convergence."""
+    """Add a cluster ``label``, by the best of several k-means runs that fill all ``k`` clusters."""
     if profiles.select("profile").distinct().count() <= k:
         return profiles.withColumn("label", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=k, predictionCol="label", tol=0, maxIter=MAX_ITERATIONS)
-    models = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
-    best = min(models, key=lambda model: (0 in model.summary.clusterSizes, model.summary.trainingCost))
-    return best.transform(points)
+    kmeans = KMeans(k=k, predictionCol="label", initSteps=k, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+    runs = (kmeans.setSeed(seed).fit(points) for seed in range(MAX_SEEDS))
+    filled = islice((run for run in runs if all(run.summary.clusterSizes)), restarts)
+    return min(filled, key=lambda run: run.summary.trainingCost).transform(points)
 
 
 def station_usage_clusters(
     readings: DataFrame, k: int = 4, restarts: int = 2, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Each station's cluster, named after its smallest station id, and its distance to the centre."""
+    """Each station's cluster, named after its smallest station, and its distance to the centre."""
     members = _labelled(materialize(daily_profiles(readings, zone)), k, restarts)
     clusters = members.groupBy("label").agg(
         F.min("station_id").alias("cluster_id"),

@@ -8,16 +8,16 @@ score is the most spreads by which any of its symptoms exceeds the median.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.presence import seen_slots
+from dockpulse.algorithms.skew import with_group_totals
 from dockpulse.functions import clock, conditions
 from dockpulse.functions.clock import BIN, HOUR
 from dockpulse.functions.columns import is_finite, summed
 from dockpulse.functions.geo import cell_of
 from dockpulse.operators.directory import locate_stations
-from dockpulse.operators.presence import seen_slots
 from dockpulse.operators.readings import placed_rows
-from dockpulse.operators.skew import with_group_totals
 from dockpulse.schema import RAW_COLUMNS
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 NEIGHBORHOOD_M = 2000
 SUSPECT_SCORE = 6.0
@@ -40,7 +40,7 @@ SYMPTOMS = {
 
 
 def _station_days(raw: DataFrame) -> DataFrame:
-    """What the symptoms are made from, per station and UTC date; hours are the unit of stillness."""
+    """What the symptoms are made from, per station and UTC date. Stillness is counted in hours."""
     impossible = (
         f"{conditions.NEGATIVE_COUNT} OR {conditions.OVER_CAPACITY}"
         f" OR {conditions.INCONSISTENT_TOTAL} OR {conditions.UNEXPECTED_STATUS}"

@@ -8,20 +8,27 @@ over. Each forecast comes with what then happened, where that is known.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.series import SLICE_KEYS, in_own_slice
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.functions.conditions import ISSUE, is_operational, is_valid
 from dockpulse.models import least_squares
 from dockpulse.models.rhythm import evidence, usual_levels
-from dockpulse.operators.series import overlapped
-from dockpulse.sources.workspace import materialize
+from dockpulse.operators.readings import reading_series
+from dockpulse.storage.workspace import materialize
 
 # About this much of a stock's departure from its rhythm is still there an hour later.
 CARRY_OVER = 0.5
 
+# Stated in SQL, where a frame can be an interval, so that the readings' order is reused.
+_AN_HOUR_ON = (
+    "(PARTITION BY station_id, slice ORDER BY time_bin"
+    " RANGE BETWEEN INTERVAL 1 HOUR FOLLOWING AND INTERVAL 1 HOUR FOLLOWING)"
+)
+
 
 def _hour_start() -> Column:
     return clock.floor_to("time_bin", HOUR).alias("hour_start_utc")
@@ -35,17 +42,8 @@ def _hour_ahead_examples(
     series: DataFrame, measures: Sequence[str], cutoff: datetime, zone: str
 ) -> DataFrame:
     """Each reading with every measure an hour later, and its usual level now and then."""
-    an_hour_on = (
-        Window.partitionBy("station_id", "slice")
-        .orderBy(F.unix_micros("time_bin"))
-        .rangeBetween(HOUR, HOUR)
-    )
-    examples = materialize(
-        overlapped(series, "time_bin", back=0, ahead=HOUR)
-        .withColumns({f"{name}_later": F.first(name).over(an_hour_on) for name in measures})
-        .where("is_own")
-        .drop("slice", "is_own")
-    )
+    outcomes = {f"{name}_later": F.expr(f"first({name}) OVER {_AN_HOUR_ON}") for name in measures}
+    examples = materialize(series.withColumns(outcomes).where(in_own_slice()).drop("slice"))
 
     # The hour after a station's last reading has no evidence, but needs a usual level too.
     reported = examples.groupBy("station_id", _hour_start()).agg(
@@ -63,20 +61,23 @@ def _hour_ahead_examples(
     return examples.select("*", _hour_start()).join(now.join(later, keys), keys, "left")
 
 
-def _learned_change(examples: DataFrame, features: Sequence[str], measure: str, cutoff: datetime) -> Column:
-    """The predicted change of a measure, fitted on the examples that had ended before the cutoff."""
+def _learned_change(
+    examples: DataFrame, features: Sequence[str], measure: str, cutoff: datetime
+) -> Column:
+    """The predicted change of a measure, fitted on the examples that ended before the cutoff."""
     finished = examples.where(clock.shifted("time_bin", HOUR) < cutoff)
     labelled = finished.withColumn("change", F.expr(f"{measure}_later - {measure}"))
     weights = least_squares.fit(labelled.where("change IS NOT NULL"), features, "change")
     return least_squares.prediction(weights)
 
 
-def forecast_station_bikes(readings: DataFrame, cutoff: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
+def forecast_station_bikes(raw: DataFrame, cutoff: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
     """For each valid reading from the cutoff on, the bikes expected an hour later.
 
     A station without history is expected to keep its stock.
     """
-    series = readings.where(is_valid()).select("station_id", "time_bin", "bikes", "capacity")
+    readings = reading_series(raw, back=0, ahead=HOUR)
+    series = readings.where(is_valid()).select(*SLICE_KEYS, "time_bin", "bikes", "capacity")
     features = {
         "usual_change": F.expr("coalesce(usual_bikes_later - usual_bikes, 0)"),
         "departure": F.expr("coalesce(bikes - usual_bikes, 0)"),
@@ -98,13 +99,14 @@ def _nearness_to_limit(stock: Column) -> Column:
     return F.when(stock.isNull(), F.col("issue")).otherwise(1 / (spare + 1.0))
 
 
-def predict_station_issues(readings: DataFrame, cutoff: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
+def predict_station_issues(raw: DataFrame, cutoff: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
     """For each operational reading from the cutoff on, the chance of an issue an hour later.
 
     The model minimises the squared error of that chance, the Brier score, directly.
     """
+    readings = reading_series(raw, back=0, ahead=HOUR)
     series = readings.where(is_operational()).select(
-        "station_id",
+        *SLICE_KEYS,
         "time_bin",
         "capacity",
         F.when(is_valid(), F.col("bikes")).alias("stock"),
@@ -138,12 +140,13 @@ def predict_station_issues(readings: DataFrame, cutoff: datetime, zone: str = LO
 def forecast_day_ahead_stock(
     readings: DataFrame, cutoff: datetime, hours: int = 24, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """The mean bikes of every station with history, in each of the ``hours`` from a full hour on."""
+    """The mean bikes of every station with history, for ``hours`` from a cutoff on the hour."""
     start = F.lit(cutoff)
     reported = materialize(
         readings.where(is_valid())
-        .groupBy("station_id", _hour_start())
+        .groupBy(*SLICE_KEYS, _hour_start())
         .agg(F.avg("bikes").alias("actual_bikes"), *evidence(["bikes"], F.col("time_bin") < start))
+        .drop("slice")
     )
     coming = (
         reported.where("bikes_count > 0")

@@ -16,7 +16,7 @@ def column_pairs(names: Sequence[str]) -> list[tuple[str, str]]:
 
 
 def symmetric_matrix(triangle: Sequence[float | None], size: int) -> np.ndarray:
-    """The matrix whose upper triangle is given in the order of ``column_pairs``; null counts as 0."""
+    """The matrix with this upper triangle, in the order of ``column_pairs``; null counts as 0."""
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = [value or 0.0 for value in triangle]
     return matrix + np.triu(matrix, 1).T

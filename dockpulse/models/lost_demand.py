@@ -9,12 +9,12 @@ cancel out unseen, so the figures are lower bounds.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.ordering import ranked
 from dockpulse.functions import clock
 from dockpulse.functions.clock import BIN_MINUTES, LOCAL_ZONE
 from dockpulse.functions.rates import state_counts
 from dockpulse.operators.flows import VAN_JUMP, stock_changes
-from dockpulse.operators.ordering import ranked
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 # For how many observed steps the expectation from the rest of the network counts.
 PRIOR_STEPS = 12
@@ -46,10 +46,10 @@ def _demand_per_step(kind: str) -> Column:
     return (trips + busyness * network * PRIOR_STEPS) / (steps + PRIOR_STEPS)
 
 
-def estimate_lost_demand(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def estimate_lost_demand(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Every station's lost rentals and returns, ranked by their sum, ``riders_affected``."""
     hours = materialize(
-        stock_changes(readings)
+        stock_changes(raw)
         .groupBy("station_id", clock.hour_of("time_bin", zone).alias("local_hour"))
         .agg(*state_counts(), *_trip_counts())
     )

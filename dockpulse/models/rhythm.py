@@ -18,7 +18,7 @@ _LEVELS = {
 
 
 def evidence(measures: Sequence[str], is_known: Column) -> list[Column]:
-    """The aggregates that ``usual_levels`` needs per hour, over the rows that may be learned from."""
+    """The hourly aggregates that ``usual_levels`` needs, over the rows that may be learned from."""
     known = {name: F.when(is_known, F.col(name).cast("double")) for name in measures}
     return [
         aggregate(value).alias(f"{name}_{part}")

@@ -11,7 +11,7 @@ from dockpulse.functions.conditions import ISSUE, is_operational
 from dockpulse.functions.statistics import RELATIVE_NOISE
 from dockpulse.models.least_squares import column_pairs, symmetric_matrix
 from dockpulse.schema import WEATHER_COLUMNS
-from dockpulse.sources.catalog import report_table
+from dockpulse.storage.catalog import report_table
 
 FACTORS = ("temperature", "precipitation", "wind")
 
@@ -20,7 +20,7 @@ _COLLINEAR = 1e-10
 
 
 def _slopes(moments: np.ndarray, magnitudes: np.ndarray) -> list[float | None]:
-    """Solve the normal equations, or give nulls if a factor is constant or the others explain it."""
+    """Solve the normal equations; nulls if a factor is constant or the others explain it."""
     factors, outcome = moments[:-1, :-1], moments[:-1, -1]
     spread = np.sqrt(np.abs(np.diag(factors)))
     if (spread > RELATIVE_NOISE * magnitudes).all():

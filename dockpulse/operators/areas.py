@@ -8,18 +8,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.graph import connected_components
+from dockpulse.algorithms.proximity import linked_groups, nearest_within, pairs_within
+from dockpulse.algorithms.skew import salted_lookup, with_group_totals
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.functions.columns import summed
 from dockpulse.functions.geo import cell_of
 from dockpulse.functions.rates import HIGH, STATE_COUNTS, issue_rates_by_kind
-from dockpulse.operators.graph import connected_components
 from dockpulse.operators.neighbors import NEARBY_M
 from dockpulse.operators.outages import state_runs
 from dockpulse.operators.patterns import station_hours
-from dockpulse.operators.proximity import linked_groups, nearest_within, pairs_within
-from dockpulse.operators.skew import salted_lookup, with_group_totals
-from dockpulse.sources.workspace import materialize
+from dockpulse.operators.readings import reading_series
+from dockpulse.storage.workspace import materialize
 
 SHORT_WALK_M = 300
 
@@ -110,7 +111,7 @@ def _overlapping_spells(spells: DataFrame, radius_m: float) -> DataFrame:
     Spells are cut into pieces by hour. Equal pieces on one spot are linked to one of them, which
     alone takes part in the spatial join, and an hour has only so many distinct pieces.
     """
-    hours = F.sequence(clock.period_number("first_bin", HOUR), clock.period_number("last_bin", HOUR))
+    hours = F.sequence(*[clock.period_number(end, HOUR) for end in ("first_bin", "last_bin")])
     pieces = spells.withColumn("hour", F.explode(hours)).select(
         "spell",
         "hour",
@@ -128,13 +129,14 @@ def _overlapping_spells(spells: DataFrame, radius_m: float) -> DataFrame:
 
 
 def outage_spread_events(
-    readings: DataFrame, stations: DataFrame, radius_m: float = NEARBY_M
+    raw: DataFrame, stations: DataFrame, radius_m: float = NEARBY_M
 ) -> DataFrame:
     """Area-wide shortages: empty spells joined by overlapping at nearby stations, lone ones too.
 
     Each is named after the station and bin where it began; ties take the smaller station id.
     """
-    located = state_runs(readings, ["empty"]).join(stations.select("station_id", "spot"), "station_id")
+    runs = state_runs(reading_series(raw), ["empty"])
+    located = runs.join(stations.select("station_id", "spot"), "station_id")
     spells = materialize(located.withColumn("spell", F.monotonically_increasing_id()))
     events = connected_components(_overlapping_spells(spells, radius_m)).toDF("spell", "event")
     origin = F.min(F.struct("first_bin", "station_id"))

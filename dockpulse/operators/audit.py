@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.presence import block_start, seen_slots
 from dockpulse.functions import clock, conditions
 from dockpulse.functions.columns import sum_or_zero, summed, union_all
-from dockpulse.operators.presence import block_start, seen_slots
 from dockpulse.schema import RAW_COLUMNS
 
 _MISSING = {

@@ -239,7 +239,10 @@ def run_checks(staged: DataFrame, stations: DataFrame, hourly: DataFrame) -> Dat
         "hourly": evaluate(hourly, HOURLY),
     }
     totals = reconcile_marts(staged, stations, hourly).selectExpr(
-        "relation", "'totals' AS kind", f"'{WHOLE_ROW}' AS subject", "if(passed, 0L, 1L) AS failures"
+        "relation",
+        "'totals' AS kind",
+        f"'{WHOLE_ROW}' AS subject",
+        "if(passed, 0L, 1L) AS failures",
     )
     results = [found.withColumn("relation", F.lit(name)) for name, found in suites.items()]
     return union_all([totals, *results]).withColumn("passed", F.col("failures") == 0)

@@ -55,7 +55,8 @@ def priority_after_cleaning(raw: DataFrame) -> DataFrame:
         score = percent(issue_rate()).alias(f"{name}_score")
         return counts.select("station_id", F.col("total").alias(f"{name}_rows"), score)
 
-    clean = latest_readings(raw).where(f"{conditions.VALID} AND NOT {conditions.INCONSISTENT_TOTAL}")
+    is_faultless = f"{conditions.VALID} AND NOT {conditions.INCONSISTENT_TOTAL}"
+    clean = latest_readings(raw).where(is_faultless)
     raw_level, clean_level = level_of("raw_score"), level_of("clean_score")
     return (
         scores(raw.where("station_id IS NOT NULL"), "raw")

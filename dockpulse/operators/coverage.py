@@ -1,16 +1,16 @@
 """Where snapshots are missing, and regular series that bridge the holes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.ordering import total, with_preceding
+from dockpulse.algorithms.presence import presence, unpack
+from dockpulse.algorithms.series import SLICE_KEYS, sliced, with_following, within_slice
 from dockpulse.functions import clock
 from dockpulse.functions.clock import BIN, BIN_MINUTES, HOUR, MINUTE
 from dockpulse.functions.columns import floor_div, summed
-from dockpulse.operators.ordering import total, with_preceding
-from dockpulse.operators.presence import presence, unpack
-from dockpulse.operators.readings import placed_rows, precedence
-from dockpulse.operators.series import sliced, with_following
-from dockpulse.sources.workspace import materialize
+from dockpulse.operators.readings import STATE_PRECEDENCE, latest_readings, placed_rows
+from dockpulse.storage.workspace import materialize
 
 _CARRIED = ("status", "bikes", "capacity")
 
@@ -82,23 +82,31 @@ def bin_completeness(raw: DataFrame) -> DataFrame:
     )
 
 
-def fill_short_gaps(readings: DataFrame, max_bins: int = 6) -> DataFrame:
+def fill_short_gaps(raw: DataFrame, max_bins: int = 6) -> DataFrame:
     """The readings, each also carried into up to ``max_bins`` missing bins after it.
 
     The rest of a longer gap stays absent, and nothing is added after a station's last reading.
     """
-    series = readings.select("station_id", "time_bin", *_CARRIED)
-    wait = clock.elapsed("time_bin", "following.time_bin")
-    missing_bins = F.least(floor_div(wait - 1, BIN), F.lit(max_bins))
-    fills = with_following(sliced(series), "time_bin", where=wait > BIN).select(
-        *series.columns, F.explode(F.sequence(F.lit(1), missing_bins)).alias("age")
+    # The join is on the keys that the readings are partitioned by, so it moves none of them.
+    by_slice = Window.partitionBy("station_id").orderBy("slice")
+    resumptions = (
+        sliced(placed_rows(raw))
+        .groupBy(*SLICE_KEYS)
+        .agg(F.lead(F.min("time_bin")).over(by_slice).alias("resumes_at"))
     )
-    return fills.unionByName(series.withColumn("age", F.lit(0))).select(
-        "station_id",
-        clock.shifted("time_bin", F.col("age") * BIN).alias("time_bin"),
-        F.col("time_bin").alias("source_bin"),
-        *_CARRIED,
-        F.expr("age > 0 AS is_filled"),
+    readings = latest_readings(raw).join(resumptions, list(SLICE_KEYS), "left")
+    next_bin = F.coalesce(F.lead("time_bin").over(within_slice()), "resumes_at")
+    missing_bins = F.zeroifnull(floor_div(clock.elapsed("time_bin", next_bin) - 1, BIN))
+    return (
+        readings.withColumn("fills", F.least(missing_bins, F.lit(max_bins)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "fills")))
+        .select(
+            "station_id",
+            clock.shifted("time_bin", F.col("age") * BIN).alias("time_bin"),
+            F.col("time_bin").alias("source_bin"),
+            *_CARRIED,
+            F.expr("age > 0 AS is_filled"),
+        )
     )
 
 
@@ -113,7 +121,7 @@ def network_state_as_of(raw: DataFrame, stale_after: int = 30 * MINUTE) -> DataF
     first_known = clock.period_start(clock.next_period_number(clock.observed_at(), HOUR), HOUR)
     known = (
         observed.groupBy(first_known.alias("known_from"), "station_id")
-        .agg(F.max(F.struct(*precedence("status"))).alias("newest"))
+        .agg(F.max(F.struct(*STATE_PRECEDENCE)).alias("newest"))
         .select("station_id", "known_from", "newest.*")
     )
     spans = with_following(sliced(known, "known_from"), "known_from").withColumns(

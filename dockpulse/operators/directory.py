@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.ordering import total, with_preceding
+from dockpulse.algorithms.series import SLICE_KEYS, with_following, within_slice
 from dockpulse.functions.columns import all_of, summed
 from dockpulse.functions.geo import has_coordinates, spot_at
 from dockpulse.functions.rates import STATE_COUNTS, issue_rate, level_of, percent, state_counts
-from dockpulse.operators.ordering import total, with_preceding
-from dockpulse.operators.readings import latest_readings
-from dockpulse.operators.series import sliced, with_following, within_slice
+from dockpulse.operators.readings import NAME_PRECEDENCE, latest_readings
 from dockpulse.operators.staging import standardize_columns
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 _DESCRIPTION = ("station_name", "latitude", "longitude", "capacity")
 
@@ -48,34 +48,32 @@ def station_attribute_history(raw: DataFrame) -> DataFrame:
     Only readings with all four attributes count. A gap starts no version; going back to earlier
     values does. ``valid_to`` is where the next version starts, and null for the current one.
     """
-    readings = standardize_columns(latest_readings(raw, through="name"))
+    readings = standardize_columns(latest_readings(raw, NAME_PRECEDENCE))
     described = readings.where(all_of(F.isnotnull(name) for name in _DESCRIPTION)).select(
-        "station_id", "time_bin", F.struct(*_DESCRIPTION).alias("description")
+        *SLICE_KEYS, "time_bin", F.struct(*_DESCRIPTION).alias("description")
     )
 
     # A stretch is the part of a version that lies in one slice.
     window = within_slice()
     whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        "place": F.row_number().over(window),
+        "end_place": F.count("*").over(whole_slice) + 1,
+        "before": F.lag("description").over(window),
+    }
+    next_place = F.coalesce(F.lead("place").over(window), "end_place")
     stretches = (
-        sliced(described)
-        .withColumns(
-            {
-                "place": F.row_number().over(window),
-                "end_place": F.count("*").over(whole_slice) + 1,
-                "before": F.lag("description").over(window),
-            }
-        )
+        described.withColumns(places)
         .where("description IS DISTINCT FROM before")
-        .withColumn("readings", F.coalesce(F.lead("place").over(window), "end_place") - F.col("place"))
+        .withColumn("readings", next_place - F.col("place"))
     )
     linked = materialize(
         with_following(stretches, "time_bin", "description").selectExpr(
-            "station_id",
-            "slice",
+            *SLICE_KEYS,
             "time_bin",
             "description",
             "readings",
-            "CASE WHEN description != following.description THEN following.time_bin END AS valid_to",
+            "if(description != following.description, following.time_bin, NULL) AS valid_to",
         )
     )
     ended = total(F.isnotnull("valid_to").cast("long"))
@@ -89,3 +87,26 @@ def station_attribute_history(raw: DataFrame) -> DataFrame:
         )
         .select("station_id", "version", "description.*", "valid_from", "valid_to", "readings")
     )
+
+
+def canonical_station_names(raw: DataFrame) -> DataFrame:
+    """Each named station's latest name, in the spelling that it was most often given.
+
+    Terminals vary a name's case, padding and Unicode form. ``spellings`` counts all of those, and
+    ``names`` only those that differ by more. Blank names are left out; ties take the greatest.
+    """
+    spellings = (
+        raw.where("station_id IS NOT NULL AND trim(name) != ''")
+        .groupBy("station_id", "name")
+        .agg(F.count("*").alias("uses"), F.max("ts_utc").alias("last_used"))
+    )
+    names = spellings.groupBy("station_id", F.collate(F.trim("name"), "UNICODE_CI")).agg(
+        F.max(F.struct("last_used", "name")).alias("recency"),
+        F.trim(F.max(F.struct("uses", "name"))["name"]).alias("usual_spelling"),
+        F.count("*").alias("spellings"),
+    )
+    return names.groupBy("station_id").agg(
+        F.max_by("usual_spelling", "recency").alias("station_name"),
+        F.count("*").alias("names"),
+        F.sum("spellings").alias("spellings"),
+    )

@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.proximity import pairs_within
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR
 from dockpulse.functions.columns import union_all
 from dockpulse.functions.conditions import is_valid
-from dockpulse.operators.proximity import pairs_within
-from dockpulse.sources.workspace import materialize
+from dockpulse.operators.readings import STATE_PRECEDENCE, newest_per_bin, placed_rows
+from dockpulse.storage.workspace import materialize
 
 MAX_TRIP_M = 1500
 DONOR_FILL = 0.75
@@ -31,12 +32,13 @@ TASK_ROW_LIMIT = 250_000
 _MATCH_COLUMNS = ("time_bin", "receiver_id", "donor_id", "distance_m", "bikes_to_move")
 
 
-def _candidates(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def _candidates(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """Receivers and donors at each full hour, with how far each is from half full (``amount``)."""
-    on_the_hour = F.col("time_bin") == clock.floor_to("time_bin", HOUR)
+    on_the_hour = placed_rows(raw).where(F.col("time_bin") == clock.floor_to("time_bin", HOUR))
     is_donor = F.col("bikes") >= F.col("capacity") * DONOR_FILL
     return (
-        readings.where(on_the_hour & is_valid() & F.expr("capacity >= 2"))
+        newest_per_bin(on_the_hour, STATE_PRECEDENCE)
+        .where(is_valid() & F.expr("capacity >= 2"))
         .where(is_donor | F.expr("bikes = 0"))
         .join(stations.select("station_id", "spot"), "station_id")
         .select(
@@ -59,7 +61,8 @@ def _queued(candidates: DataFrame) -> DataFrame:
 def _lanes(waiting: DataFrame, radius_m: float) -> DataFrame:
     """Every receiver queue with every donor queue in reach."""
     heads = waiting.where("place = 1").select("time_bin", "is_donor", "head", "spot")
-    pairs = pairs_within(heads.where("NOT is_donor"), heads.where("is_donor"), radius_m, ["time_bin"])
+    receivers, donors = heads.where("NOT is_donor"), heads.where("is_donor")
+    pairs = pairs_within(receivers, donors, radius_m, on=["time_bin"])
     return pairs.selectExpr("time_bin", "head AS receiver", "other.head AS donor", "distance_m")
 
 
@@ -80,7 +83,11 @@ def _settle_first_choices(waiting: DataFrame, lanes: DataFrame) -> DataFrame:
 
     def members(side: str) -> DataFrame:
         return waiting.selectExpr(
-            "time_bin", "place", f"head AS {side}", f"station_id AS {side}_id", f"amount AS {side}_amount"
+            "time_bin",
+            "place",
+            f"head AS {side}",
+            f"station_id AS {side}_id",
+            f"amount AS {side}_amount",
         )
 
     return (
@@ -136,7 +143,7 @@ def _largest_hour(waiting: DataFrame, lanes: DataFrame) -> int:
 
 
 def match_surplus_to_empty(
-    readings: DataFrame,
+    raw: DataFrame,
     stations: DataFrame,
     radius_m: float = MAX_TRIP_M,
     task_limit: int = TASK_ROW_LIMIT,
@@ -146,7 +153,7 @@ def match_surplus_to_empty(
     A donor is at least three quarters full. A move takes neither station past half full.
     """
     settled = []
-    unmatched = _candidates(readings, stations)
+    unmatched = _candidates(raw, stations)
     while True:
         waiting = materialize(_queued(unmatched))
         lanes = materialize(_lanes(waiting, radius_m))

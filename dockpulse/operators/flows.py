@@ -1,32 +1,33 @@
 """Bikes taken, returned and moved, as far as changes in a station's stock reveal them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.ordering import lowest, with_preceding
+from dockpulse.algorithms.series import SLICE_KEYS, with_adjacent, within_slice
 from dockpulse.functions import clock
-from dockpulse.functions.clock import HOUR
+from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.functions.conditions import is_issue, is_valid
-from dockpulse.operators.ordering import lowest, with_preceding
-from dockpulse.operators.series import with_adjacent, within_slice
-from dockpulse.sources.workspace import materialize
+from dockpulse.operators.readings import reading_series
+from dockpulse.storage.workspace import materialize
 
 # Riders rarely change a stock by this many bikes within five minutes; a van does.
 VAN_JUMP = 8
 
 
-def stock_changes(readings: DataFrame) -> DataFrame:
-    """Add the ``change`` in bikes since the consecutive reading before; null unless both are valid."""
-    stocks = readings.withColumn("stock", F.when(is_valid(), F.col("bikes")))
+def stock_changes(raw: DataFrame) -> DataFrame:
+    """The readings, with the ``change`` in bikes since the bin before if both are valid."""
+    stocks = reading_series(raw).withColumn("stock", F.when(is_valid(), F.col("bikes")))
     return with_adjacent(stocks, "stock").withColumn("change", F.expr("stock - previous_stock"))
 
 
-def station_hourly_flows(readings: DataFrame) -> DataFrame:
-    """Bikes in and out per station and UTC hour. Nothing is inferred across gaps or bad readings."""
+def station_hourly_flows(raw: DataFrame) -> DataFrame:
+    """Bikes in and out per station and UTC hour. Nothing is inferred across a gap or a fault."""
     return (
-        stock_changes(readings)
+        stock_changes(raw)
         .where("change IS NOT NULL")
         # An hour lies within one slice, so grouping by both needs no further shuffle.
-        .groupBy("station_id", "slice", clock.floor_to("time_bin", HOUR).alias("hour_start_utc"))
+        .groupBy(*SLICE_KEYS, clock.floor_to("time_bin", HOUR).alias("hour_start_utc"))
         .agg(
             F.expr("count(*) AS steps"),
             F.expr("sum(greatest(change, 0)) AS bikes_in"),
@@ -37,16 +38,16 @@ def station_hourly_flows(readings: DataFrame) -> DataFrame:
     )
 
 
-def rebalancing_visits(readings: DataFrame, min_jump: int = VAN_JUMP) -> DataFrame:
+def rebalancing_visits(raw: DataFrame, min_jump: int = VAN_JUMP) -> DataFrame:
     """Likely van visits, and when the station next ran empty or full after each."""
-    steps = stock_changes(readings.withColumn("is_issue", is_issue()))
+    steps = stock_changes(raw).withColumn("is_issue", is_issue())
     events = steps.withColumn("is_visit", F.abs("change") >= min_jump).where("is_visit OR is_issue")
     # Only an issue that opens its slice or comes right after a visit can be some visit's next one.
     may_be_next = F.lag("is_visit", default=True).over(within_slice())
     marks = materialize(
         events.withColumn("may_be_next", may_be_next)
         .where("is_visit OR may_be_next")
-        .select("station_id", "slice", "time_bin", "is_visit", "is_issue", "previous_stock", "stock")
+        .select(*SLICE_KEYS, "time_bin", "is_visit", "is_issue", "previous_stock", "stock")
     )
     backwards = with_preceding(
         marks.withColumn("slice", -F.col("slice")),
@@ -62,3 +63,59 @@ def rebalancing_visits(readings: DataFrame, min_jump: int = VAN_JUMP) -> DataFra
         "stock AS bikes_after",
         "next_issue_bin",
     )
+
+
+def _daily_swings(raw: DataFrame, zone: str) -> DataFrame:
+    """Per station and local date, how far riders took the stock below and above midnight's."""
+    hours = (
+        stock_changes(raw)
+        .where(F.abs("change") < VAN_JUMP)
+        .groupBy(*SLICE_KEYS, clock.floor_to("time_bin", HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("steps"),
+            F.sum("change").alias("change"),
+            F.max("capacity").alias("capacity"),
+        )
+        .withColumn("local_date", clock.date_of("hour", zone))
+    )
+    since_midnight = Window.partitionBy("station_id", "local_date").orderBy("hour")
+    return (
+        hours.withColumn("drift", F.sum("change").over(since_midnight))
+        .groupBy("station_id", "local_date", clock.is_weekend("hour", zone).alias("is_weekend"))
+        .agg(
+            F.expr("sum(steps) AS steps"),
+            F.expr("max_by(capacity, hour) AS capacity"),
+            F.expr("greatest(-min(drift), 0) AS fall"),
+            F.expr("greatest(max(drift), 0) AS rise"),
+        )
+    )
+
+
+def target_stock_levels(raw: DataFrame, min_steps: int = 144, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The bikes that the night shift should leave at each station, on weekdays and at weekends.
+
+    On an average day riders take out ``bikes_needed`` more than they have brought, and at another
+    hour bring ``docks_needed`` more than they have taken. ``target_bikes`` leaves equal room on
+    both sides. Van visits are left out, as are days with fewer than ``min_steps``, half a day.
+    """
+    centred = "(capacity * days + falls - rises) div (2 * days)"
+    return (
+        _daily_swings(raw, zone)
+        .where(F.col("steps") >= min_steps)
+        .groupBy("station_id", "is_weekend")
+        .agg(
+            F.count("*").alias("days"),
+            F.max_by("capacity", "local_date").alias("capacity"),
+            F.sum("fall").alias("falls"),
+            F.sum("rise").alias("rises"),
+        )
+        .selectExpr(
+            "station_id",
+            "is_weekend",
+            "days",
+            "capacity",
+            "falls / days AS bikes_needed",
+            "rises / days AS docks_needed",
+            f"greatest(0, least(capacity, {centred})) AS target_bikes",
+        )
+    )

@@ -3,19 +3,26 @@
 ``stations`` is the result of ``directory.locate_stations`` throughout.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.functions.columns import stacked
-from dockpulse.functions.conditions import is_issue, is_valid, station_state
+from dockpulse.algorithms.presence import block_start, seen_slots, slots_where, unpack
+from dockpulse.algorithms.proximity import nearest_neighbors, pairs_within
+from dockpulse.algorithms.series import SLICE_KEYS
+from dockpulse.algorithms.skew import salted_lookup
+from dockpulse.functions.conditions import EMPTY, FULL, VALID, is_valid
 from dockpulse.functions.statistics import correlation
-from dockpulse.operators.presence import SLOTS, block_start, seen_slots
-from dockpulse.operators.proximity import nearest_neighbors, nearest_within, pairs_within
-from dockpulse.operators.skew import salted_lookup
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 NEARBY_M = 500
 
+# For each kind of issue, the readings that have it and the readings that can relieve it.
+_RELIEF = {
+    "empty": (EMPTY, f"{VALID} AND bikes > 0"),
+    "full": (FULL, f"{VALID} AND bikes < capacity"),
+}
+_PLACE = ("block_start", "kind", "spot")
+
 
 def nearest_stations(stations: DataFrame, k: int = 3) -> DataFrame:
     """Each station's ``k`` nearest neighbours and their priority level, whatever their status."""
@@ -24,19 +31,55 @@ def nearest_stations(stations: DataFrame, k: int = 3) -> DataFrame:
     return salted_lookup(neighbors, levels, ["neighbor_id"], spread_by="station_id")
 
 
+def _relief_bitmaps(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station, block and kind of issue, the bins in which it ``needs`` relief or ``helps``."""
+    kinds = [
+        F.struct(
+            F.lit(kind).alias("kind"),
+            slots_where(needs).alias("needs"),
+            slots_where(helps).alias("helps"),
+        )
+        for kind, (needs, helps) in _RELIEF.items()
+    ]
+    return (
+        readings.groupBy(*SLICE_KEYS, block_start())
+        .agg(F.array(*kinds).alias("kinds"))
+        .join(stations.select("station_id", "spot"), "station_id")
+        .select("station_id", "block_start", "spot", F.inline("kinds"))
+    )
+
+
+def _first_to_help(helpers: DataFrame, *order: str) -> DataFrame:
+    """Give each bin of a place to its first helper in ``order``, which leaves 48 rows at most."""
+    before = Window.partitionBy(*_PLACE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    uncovered = F.bitwise_not(F.zeroifnull(F.bit_or("helps").over(before)))
+    return helpers.withColumn("helps", F.col("helps").bitwiseAND(uncovered)).where("helps != 0")
+
+
 def nearest_alternative(
     readings: DataFrame, stations: DataFrame, radius_m: float = NEARBY_M
 ) -> DataFrame:
-    """For every empty or full reading, the nearest station with a bike or a free dock in that bin."""
-    located = readings.join(stations.select("station_id", "spot"), "station_id")
-    place = ("station_id", "time_bin", "spot")
-    stranded = located.where(is_issue()).select(*place, station_state().alias("kind"))
-    relief = {"empty": F.expr("bikes > 0"), "full": F.expr("bikes < capacity")}
-    # A station never relieves its own kind of issue, so it cannot come up as its own alternative.
-    helpers = located.where(is_valid()).select(*place, stacked("kind", "helps", relief))
-    found = nearest_within(stranded, helpers.where("helps"), radius_m, on=["time_bin", "kind"])
-    return found.selectExpr(
-        "station_id", "time_bin", "kind", "nearest_id AS alternative_id", "distance_m"
+    """For every empty or full reading, the nearest station with a bike or a free dock in that bin.
+
+    The search runs on bitmaps, so the spatial join sees one row per four hours and not per bin. A
+    station never relieves its own kind of issue, so it cannot come up as its own alternative.
+    """
+    blocks = materialize(_relief_bitmaps(readings, stations))
+    stranded = blocks.where("needs != 0")
+    wants = stranded.groupBy(*_PLACE).agg(F.bit_or("needs").alias("needs"))
+    helpers = blocks.groupBy(*_PLACE, "helps").agg(F.min("station_id").alias("alternative_id"))
+    offers = pairs_within(
+        wants, _first_to_help(helpers, "alternative_id"), radius_m, on=["block_start", "kind"]
+    ).selectExpr(*_PLACE, "other.alternative_id", "distance_m", "needs & other.helps AS helps")
+    answers = (
+        _first_to_help(offers.where("helps != 0"), "distance_m", "alternative_id")
+        .groupBy(*_PLACE)
+        .agg(F.collect_list(F.struct("helps", "alternative_id", "distance_m")).alias("answers"))
+    )
+    return (
+        unpack(salted_lookup(stranded, answers, _PLACE, spread_by="station_id"), "needs")
+        .withColumn("nearest", F.expr("get(filter(answers, a -> bit_get(a.helps, slot) = 1), 0)"))
+        .select("station_id", "time_bin", "kind", "nearest.alternative_id", "nearest.distance_m")
     )
 
 
@@ -58,22 +101,18 @@ def neighbor_correlation(
     in_bin_order = F.sort_array(F.collect_list(F.struct("time_bin", "bikes")))["bikes"]
     blocks = materialize(
         readings.where(is_valid())
-        .groupBy("station_id", block_start())
+        .groupBy(*SLICE_KEYS, block_start())
         .agg(seen_slots(), in_bin_order.alias("stocks"))
+        .drop("slice")
     )
     theirs = blocks.toDF("neighbor_id", "block_start", "their_seen", "their_stocks")
-    shared = (
-        pairs.join(blocks, "station_id")
-        .join(theirs, ["neighbor_id", "block_start"])
-        .withColumn("slot", F.expr(f"explode(sequence(0, {SLOTS - 1}))"))
-        .where("bit_get(seen & their_seen, slot) = 1")
-        # A slot's place in the array is the number of bits set below it.
-        .selectExpr(
-            "station_id",
-            "neighbor_id",
-            "stocks[bit_count(seen & (shiftleft(1L, slot) - 1))] AS ours",
-            "their_stocks[bit_count(their_seen & (shiftleft(1L, slot) - 1))] AS theirs",
-        )
+    paired = pairs.join(blocks, "station_id").join(theirs, ["neighbor_id", "block_start"])
+    # A slot's place in the array is the number of bits set below it.
+    shared = unpack(paired, "seen & their_seen").selectExpr(
+        "station_id",
+        "neighbor_id",
+        "stocks[bit_count(seen & (shiftleft(1L, slot) - 1))] AS ours",
+        "their_stocks[bit_count(their_seen & (shiftleft(1L, slot) - 1))] AS theirs",
     )
     measures = shared.groupBy("station_id", "neighbor_id").agg(
         F.expr("count(*) AS shared_bins"),

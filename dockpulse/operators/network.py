@@ -8,11 +8,11 @@ form one bin and one hour of their own.
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.presence import presence, unpack
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.functions.columns import summed
 from dockpulse.functions.rates import percent
-from dockpulse.operators.presence import presence, unpack
 from dockpulse.operators.staging import HAS_USABLE_STOCK, STATE_CONDITIONS
 
 _STATES = tuple(f"{state}_stations" for state in STATE_CONDITIONS)

@@ -5,40 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.series import SLICE_KEYS, find_runs, with_adjacent
 from dockpulse.functions.clock import BIN_MINUTES
 from dockpulse.functions.conditions import ISSUE_STATES, STATES, is_valid, station_state
-from dockpulse.operators.series import find_runs, with_adjacent
+from dockpulse.operators.readings import reading_series
 
 
-def _states(readings: DataFrame) -> DataFrame:
-    return readings.select("station_id", "time_bin", station_state().alias("state"))
+def _states(series: DataFrame) -> DataFrame:
+    return series.select(*SLICE_KEYS, "time_bin", station_state().alias("state"))
 
 
-def state_runs(readings: DataFrame, states: Sequence[str]) -> DataFrame:
-    """The unbroken chains of readings in any one of ``states``; see ``find_runs``."""
-    return find_runs(_states(readings), "state", F.col("state").isin(*states))
+def state_runs(series: DataFrame, states: Sequence[str]) -> DataFrame:
+    """The unbroken chains of a ``reading_series`` in any one of ``states``; see ``find_runs``."""
+    return find_runs(_states(series), "state", F.col("state").isin(*states))
 
 
-def outage_episodes(
-    readings: DataFrame, states: Sequence[str] = (*ISSUE_STATES, "closed")
-) -> DataFrame:
+def outage_episodes(raw: DataFrame, states: Sequence[str] = (*ISSUE_STATES, "closed")) -> DataFrame:
     """Every unbroken stretch in one of ``states``, and the state that ended it.
 
     A reading lasts five minutes. A missing bin ends an episode and leaves ``next_state`` null.
     """
     minutes = (F.col("readings") * BIN_MINUTES).alias("minutes")
-    return state_runs(readings, states).select(
+    return state_runs(reading_series(raw), states).select(
         "station_id", "first_bin", "last_bin", "state", minutes, "next_state"
     )
 
 
-def outage_durations(readings: DataFrame) -> DataFrame:
+def outage_durations(raw: DataFrame) -> DataFrame:
     """How long each station's empty and full spells last, typically and at worst.
 
     The quantiles are exact. They come from a count per distinct length, not from a list of spells.
     """
     keys = ("station_id", "state")
-    lengths = outage_episodes(readings, ISSUE_STATES).groupBy(*keys, "minutes").count()
+    lengths = outage_episodes(raw, ISSUE_STATES).groupBy(*keys, "minutes").count()
     spells = Window.partitionBy(*keys)
     cumulative = lengths.withColumns(
         {
@@ -58,7 +57,7 @@ def outage_durations(readings: DataFrame) -> DataFrame:
     )
 
 
-def outage_survival_curve(readings: DataFrame) -> DataFrame:
+def outage_survival_curve(raw: DataFrame) -> DataFrame:
     """The Kaplan-Meier chance that an empty or full spell lasts beyond each length.
 
     A spell cut off by a gap, a closure or an unusable reading is censored: it is only known to
@@ -67,7 +66,7 @@ def outage_survival_curve(readings: DataFrame) -> DataFrame:
     """
     was_seen_to_end = F.col("next_state").isin("normal", *ISSUE_STATES)
     lengths = (
-        outage_episodes(readings, ISSUE_STATES)
+        outage_episodes(raw, ISSUE_STATES)
         .groupBy("state", "minutes")
         .agg(F.count("*").alias("spells"), F.count_if(was_seen_to_end).alias("ended"))
     )
@@ -83,21 +82,22 @@ def outage_survival_curve(readings: DataFrame) -> DataFrame:
     )
 
 
-def frozen_counters(readings: DataFrame, min_readings: int = 72) -> DataFrame:
-    """Chains of at least ``min_readings`` (six hours) in which a working station's counts stood still.
+def frozen_counters(raw: DataFrame, min_readings: int = 72) -> DataFrame:
+    """Chains of ``min_readings`` (six hours) or more in which a station's counts stood still.
 
     Empty and full stations are left out, since their counts have a reason not to move.
     """
     could_move = is_valid() & F.expr("bikes > 0 AND bikes < capacity")
     counts = F.when(could_move, F.struct("bikes", "mechanical", "ebike")).alias("counts")
-    runs = find_runs(readings.select("station_id", "time_bin", counts), "counts", F.isnotnull("counts"))
+    series = reading_series(raw).select(*SLICE_KEYS, "time_bin", counts)
+    runs = find_runs(series, "counts", wanted=F.isnotnull("counts"))
     return runs.where(F.col("readings") >= min_readings).select(
         "station_id", "first_bin", "last_bin", "readings", "counts.bikes"
     )
 
 
 def _chance_of_reaching(target: str, steps: int) -> Column:
-    """For each origin in a station's ``chain``, the chance of being in ``target`` after ``steps``."""
+    """For each origin in a station's ``chain``, the chance of ``target`` after ``steps``."""
 
     def one_more_step(reach: Column, _: Column) -> Column:
         def from_origin(origin: Column) -> Column:
@@ -110,7 +110,7 @@ def _chance_of_reaching(target: str, steps: int) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), steps), already_there, one_more_step)
 
 
-def state_outlook(readings: DataFrame, steps: int = 12) -> DataFrame:
+def state_outlook(raw: DataFrame, steps: int = 12) -> DataFrame:
     """Per station and state, the chance of being empty or full ``steps`` bins later.
 
     Each station is a Markov chain whose step chances are the shares among its consecutive
@@ -124,7 +124,7 @@ def state_outlook(readings: DataFrame, steps: int = 12) -> DataFrame:
         for to in STATES
     ]
     origins = (
-        with_adjacent(_states(readings), "state")
+        with_adjacent(_states(reading_series(raw)), "state")
         .groupBy("station_id", "state")
         .agg(F.count("next_state").alias("transitions"), F.array(*step_chances).alias("chances"))
         .withColumn("number", F.expr(f"CAST(array_position(array{STATES}, state) - 1 AS INT)"))

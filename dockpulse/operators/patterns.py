@@ -7,6 +7,7 @@ holds as many rows as the calendar has, however many snapshots the station sent.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.series import SLICE_KEYS, in_own_slice, overlapped
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.functions.conditions import ISSUE_STATES, occupancy
@@ -18,7 +19,6 @@ from dockpulse.functions.rates import (
     state_counts,
 )
 from dockpulse.operators.readings import placed_rows
-from dockpulse.operators.series import overlapped
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and its cut-off for outliers.
 MAD_SCALE = 0.6745
@@ -35,28 +35,28 @@ def station_days(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def rolling_issue_rate(readings: DataFrame, hours: int = 24) -> DataFrame:
-    """Each station's issue rate over the trailing clock ``hours``, for every hour it reported in."""
+    """Each station's issue rate over the trailing clock ``hours``, for each hour it reported."""
     hour = clock.floor_to("time_bin", HOUR).alias("hour_start_utc")
-    counts = readings.groupBy("station_id", hour).agg(*state_counts())
+    counts = readings.groupBy(*SLICE_KEYS, hour).agg(*state_counts())
     reach = (hours - 1) * HOUR
     trailing = (
-        Window.partitionBy("station_id", "slice")
+        Window.partitionBy(*SLICE_KEYS)
         .orderBy(F.unix_micros("hour_start_utc"))
         .rangeBetween(-reach, 0)
     )
     # Slices ten windows wide keep the copied rows to a tenth.
+    width = 10 * hours * HOUR
     return (
-        overlapped(counts, "hour_start_utc", back=reach, ahead=0, width=10 * hours * HOUR)
+        overlapped(counts, "hour_start_utc", back=reach, ahead=0, width=width)
         .select(
-            "station_id",
+            *SLICE_KEYS,
             "hour_start_utc",
-            "is_own",
             F.count("*").over(trailing).alias("hours_present"),
             F.sum("operational").over(trailing).alias("operational_readings"),
             F.sum(F.col("empty") + F.col("full")).over(trailing).alias("issue_readings"),
         )
-        .where("is_own")
-        .drop("is_own")
+        .where(in_own_slice("hour_start_utc", width))
+        .drop("slice")
         .withColumn("issue_rate", F.try_divide("issue_readings", "operational_readings"))
     )
 
@@ -88,7 +88,7 @@ def station_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def station_peak_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The local hour at which each station is most often empty, and full; ties take the earliest."""
+    """The local hour at which each station is most often empty, and full; earliest on a tie."""
     worst_first = Window.partitionBy("station_id", "kind").orderBy(F.desc("peak_rate"), "peak_hour")
     return (
         station_hours(readings, zone)
@@ -108,9 +108,12 @@ def station_peak_hours(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 
 
 def priority_level_changes(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The dates on which a station's priority level differs from that of its last date with rows."""
-    score = percent("issue_rate")
-    days = station_days(placed_rows(raw), zone).withColumns({"score": score, "level": level_of(score)})
+    """The dates on which a station's level differs from that of its last date with rows."""
+    days = (
+        station_days(placed_rows(raw), zone)
+        .withColumn("score", percent("issue_rate"))
+        .withColumn("level", level_of("score"))
+    )
     by_date = Window.partitionBy("station_id").orderBy("local_date")
     return days.select(
         "station_id",

@@ -3,24 +3,27 @@
 Terminals report twice, correct themselves and resend. The reading is the row observed last. Ties go
 to the greatest of the following columns in table order, null being lowest and NaN highest, so the
 choice never depends on row order. It is made whatever the values, valid or not.
+
+Readings come out partitioned by station and ``slice`` and sorted by bin. Windows and aggregates
+over a station's day reuse that, so a whole job shuffles and sorts the snapshots once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.series import SLICE_KEYS, overlapped, sliced, within_slice
+from dockpulse.algorithms.skew import hot_groups
 from dockpulse.functions import clock
+from dockpulse.functions.clock import BIN
 from dockpulse.schema import RAW_COLUMNS
 
+# The columns that rank competing rows. A column only chooses among rows that agree on all before
+# it, so a job need not read or shuffle the columns that come after the last one it uses.
 PRECEDENCE = tuple(name for name in RAW_COLUMNS if name != "station_id")
-
-
-def precedence(through: str) -> tuple[str, ...]:
-    """The columns that rank competing rows, up to ``through``.
-
-    Later columns only choose among rows that agree on all of these, so a job that does not use
-    them need not read or shuffle them.
-    """
-    return PRECEDENCE[: PRECEDENCE.index(through) + 1]
+STATE_PRECEDENCE = PRECEDENCE[: PRECEDENCE.index("status") + 1]
+NAME_PRECEDENCE = PRECEDENCE[: PRECEDENCE.index("name") + 1]
 
 
 def placed_rows(raw: DataFrame) -> DataFrame:
@@ -29,21 +32,53 @@ def placed_rows(raw: DataFrame) -> DataFrame:
     return placed.withColumn("time_bin", clock.time_bin())
 
 
-def latest_readings(raw: DataFrame, through: str = "status") -> DataFrame:
-    """One row per ``station_id`` and ``time_bin``, with the raw columns up to ``through``.
+def newest_per_bin(rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
+    """The greatest of ``placed_rows`` by ``ranking`` per station and bin, and ``rows_merged``.
 
-    ``rows_merged`` counts the rows it was chosen from. The choice is an aggregate, so a terminal
-    that floods its bins is reduced in every task before the shuffle.
+    This is an aggregate, so however many rows a bin has, every task passes on only one of them.
     """
-    newest = F.expr(f"max(struct({', '.join(precedence(through))})) AS newest")
+    newest = F.expr(f"max(struct({', '.join(ranking)})) AS newest")
     return (
-        placed_rows(raw)
-        .groupBy("time_bin", "station_id")
+        rows.groupBy("time_bin", "station_id")
         .agg(newest, F.expr("count(*) AS rows_merged"))
         .selectExpr("station_id", "time_bin", "newest.*", "rows_merged")
     )
 
 
+def _candidates(raw: DataFrame, ranking: Sequence[str]) -> DataFrame:
+    """The placed rows, with those of terminals that flood a day already reduced to one per bin."""
+    rows = placed_rows(raw).selectExpr("station_id", "time_bin", *ranking, "1L AS rows_merged")
+    flooding = {group.station_id for group in hot_groups(sliced(rows), SLICE_KEYS)}
+    if not flooding:
+        return rows
+    floods = F.col("station_id").isin(flooding)
+    return rows.where(~floods).unionByName(newest_per_bin(rows.where(floods), ranking))
+
+
+def _last_of_each_bin(rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
+    same_bin = within_slice().rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        rows.withColumn("bin_after", F.lead("time_bin").over(within_slice("time_bin", *ranking)))
+        .withColumn("rows_merged", F.sum("rows_merged").over(same_bin))
+        .where("bin_after IS DISTINCT FROM time_bin")
+        .drop("bin_after")
+    )
+
+
+def latest_readings(raw: DataFrame, ranking: Sequence[str] = STATE_PRECEDENCE) -> DataFrame:
+    """One row per ``station_id`` and ``time_bin``: the greatest by ``ranking``, with those columns.
+
+    ``rows_merged`` counts the rows it was chosen from.
+    """
+    return _last_of_each_bin(sliced(_candidates(raw, ranking)), ranking)
+
+
+def reading_series(raw: DataFrame, back: int = BIN, ahead: int = BIN) -> DataFrame:
+    """The readings in ``overlapped`` slices, for windows that compare each with its neighbours."""
+    copies = overlapped(_candidates(raw, STATE_PRECEDENCE), back=back, ahead=ahead)
+    return _last_of_each_bin(copies, STATE_PRECEDENCE)
+
+
 def full_readings(raw: DataFrame) -> DataFrame:
     """Readings with all the raw columns, weather included."""
-    return latest_readings(raw, through=PRECEDENCE[-1])
+    return latest_readings(raw, PRECEDENCE)

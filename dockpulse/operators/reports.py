@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.ordering import ranked, total
 from dockpulse.functions import clock
 from dockpulse.functions.clock import LOCAL_ZONE
 from dockpulse.functions.columns import is_finite, stacked, summed
@@ -21,9 +22,8 @@ from dockpulse.functions.rates import (
     state_counts,
 )
 from dockpulse.functions.statistics import correlation
-from dockpulse.operators.ordering import ranked, total
 from dockpulse.operators.staging import HAS_USABLE_STOCK
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 # The metrics that stations are ranked by, and their columns in the station mart.
 METRICS = {"issue": "availability_issue_rate", "empty": "empty_rate", "full": "full_rate"}

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dockpulse.algorithms.skew import with_group_totals
 from dockpulse.functions import clock
 from dockpulse.functions.clock import LOCAL_ZONE
 from dockpulse.functions.conditions import is_valid
 from dockpulse.functions.geo import AXES, cell_of
 from dockpulse.functions.rates import HIGH, state_counts
-from dockpulse.operators.skew import with_group_totals
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -134,8 +134,10 @@ def plan_van_routes(needs: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
     district = ["service_date", "district"]
     placed = materialize(needs.withColumn("district", cell_of("spot", fleet.district_m)))
     crews = [F.ceil(F.count("*") / fleet.stations_per_crew).alias("crews")]
-    assigned = with_group_totals(placed, district, crews, spread_by="station_id").selectExpr(
-        *district, "pmod(hash(station_id), crews) AS crew", "station_id", "spot.*", "surplus", "urgency"
+    assigned = (
+        with_group_totals(placed, district, crews, spread_by="station_id")
+        .withColumn("crew", F.pmod(F.hash("station_id"), "crews"))
+        .select(*district, "crew", "station_id", "spot.*", "surplus", "urgency")
     )
     columns = StructType.fromDDL(
         "service_date date, route_id string, stop_number bigint,"

@@ -29,7 +29,7 @@ _DISTINCT_COUNTS = {
 
 
 def coverage_sketches(raw: DataFrame) -> DataFrame:
-    """Per UTC date, the row count and HyperLogLog sketches of the stations, bins and their pairs."""
+    """Per UTC date, the row count and HyperLogLog sketches of stations, bins and their pairs."""
     sketches = [
         F.hll_sketch_agg(F.xxhash64(*columns), HLL_REGISTER_BITS).alias(name)
         for name, columns in _DISTINCT_COUNTS.items()
@@ -48,7 +48,8 @@ def _coverage_estimates() -> list[Column]:
 
 def coverage_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """The estimates for a range of dates, ends included, from ``coverage_sketches`` alone."""
-    return sketches.where(F.col("observation_date").between(first, last)).agg(*_coverage_estimates())
+    in_range = sketches.where(F.col("observation_date").between(first, last))
+    return in_range.agg(*_coverage_estimates())
 
 
 def coverage_by_date(sketches: DataFrame) -> DataFrame:
@@ -57,7 +58,9 @@ def coverage_by_date(sketches: DataFrame) -> DataFrame:
     return daily.unionByName(sketches.agg(*_coverage_estimates()), allowMissingColumns=True)
 
 
-def _quantiles(value: str, percents: Sequence[int], accuracy: int, suffix: str = "") -> list[Column]:
+def _quantiles(
+    value: str, percents: Sequence[int], accuracy: int, suffix: str = ""
+) -> list[Column]:
     """Quantiles ``p<percent>`` from one sketch, each within ``1 / accuracy`` of its rank."""
     found = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
     return [found[index].alias(f"p{percent}{suffix}") for index, percent in enumerate(percents)]
@@ -72,7 +75,7 @@ def approx_occupancy_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFram
 
 
 def approx_feed_delay(feed: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Seconds from observation to delivery, per hour of delivery: how long to wait for late rows."""
+    """Seconds from observation to delivery, hour by hour: how long to wait for late rows."""
     delays = feed.where("ts_utc IS NOT NULL").select(
         clock.floor_to("delivered_at", HOUR).alias("delivery_hour"),
         (clock.elapsed(clock.observed_at(), "delivered_at") / SECOND).alias("delay"),
@@ -101,26 +104,6 @@ def approx_chatty_stations(raw: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def _lottery_tickets(size: int) -> Column:
-    """An exponential random number for each of a row's ``copies``, or the ``size`` lowest of them.
-
-    The lowest of ``n`` such numbers lie ``1/n``, ``1/(n-1)``, ... of a fresh one apart (Rényi),
-    so a row that was copied a billion times needs only ``size`` draws.
-    """
-
-    def draw(number: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("row_hash", number), 12) + 0.5) / 2**52
-        return -F.log(uniform)
-
-    def next_lowest(lowest: Column, number: Column) -> Column:
-        last = F.zeroifnull(F.try_element_at(lowest, F.lit(-1)))
-        return F.array_append(lowest, last + draw(number) / (F.col("copies") - number))
-
-    numbers = F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)
-    lowest = F.aggregate(numbers, F.array().cast("array<double>"), next_lowest)
-    return F.when(F.col("copies") > size, lowest).otherwise(F.transform(numbers, draw))
-
-
 def _population(raw: DataFrame) -> DataFrame:
     return raw.where(F.isnotnull("station_id") & is_operational())
 
@@ -128,23 +111,24 @@ def _population(raw: DataFrame) -> DataFrame:
 def sample_per_station(raw: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:
     """Draw ``size`` operational rows of each station without replacement, or all if it has fewer.
 
-    Every row is equally likely, and copies are separate rows. The draw depends on the rows and the
-    seed alone, not on their order or partitioning, so a retried task draws the same rows.
+    ``raw`` needs a ``row_id`` that tells copies apart; see ``snapshots.with_row_id``. The rows with
+    the lowest hashes of seed and id are drawn, so every row is equally likely and a retried task
+    draws the same ones. Spark applies the limit in every task before the shuffle.
     """
-    distinct = _population(raw).groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     lowest_first = Window.partitionBy("station_id").orderBy("ticket")
     return (
-        distinct.withColumn("row_hash", F.xxhash64(F.lit(seed), *raw.columns))
-        .withColumn("ticket", F.explode(_lottery_tickets(size)))
+        _population(raw)
+        .withColumn("ticket", F.xxhash64(F.lit(seed), "row_id"))
         .withColumn("place", F.row_number().over(lowest_first))
         .where(F.col("place") <= size)
-        .select(*raw.columns)
+        .drop("row_id", "ticket", "place")
     )
 
 
 def sampled_issue_rates(raw: DataFrame, sample: DataFrame) -> DataFrame:
     """Each station's issue rate as estimated from its ``sample``, with both row counts."""
-    sizes = _population(raw).groupBy("station_id").agg(F.count("*").alias("operational_observations"))
+    stations = _population(raw).groupBy("station_id")
+    sizes = stations.agg(F.count("*").alias("operational_observations"))
     estimates = sample.groupBy("station_id").agg(
         F.count("*").alias("sampled_rows"),
         (F.count_if(is_issue()) / F.count("*")).alias("approx_issue_rate"),

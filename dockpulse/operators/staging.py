@@ -118,7 +118,7 @@ def derive_docks(raw: DataFrame) -> DataFrame:
 
 
 def state_flags(raw: DataFrame) -> DataFrame:
-    """Add ``is_closed``, ``is_empty`` and ``is_full``; null where a missing value leaves it open."""
+    """Add ``is_closed``, ``is_empty`` and ``is_full``; null if a missing value leaves it open."""
     return _extended(raw, _STATE_FLAGS)
 
 

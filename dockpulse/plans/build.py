@@ -14,10 +14,11 @@ from dockpulse.operators.checks import run_checks
 from dockpulse.operators.network import network_hourly
 from dockpulse.operators.staging import create_staging_view
 from dockpulse.operators.stations import station_performance
-from dockpulse.sources.catalog import attach_table, create_database, load_raw_table, publish_table
 from dockpulse.sources.files import InvalidSourceError, validate_source
 from dockpulse.sources.lake import Lake, LandingConflictError
-from dockpulse.sources.workspace import new_destination
+from dockpulse.sources.raw_table import load_raw_table
+from dockpulse.storage.catalog import attach_table, create_database, publish_table
+from dockpulse.storage.workspace import new_destination
 
 RAW_TABLE = "raw_snapshots"
 STAGING_VIEW = "staged_snapshots"
@@ -64,10 +65,11 @@ class BuildFailedError(RuntimeError):
 
 def check_database(spark: SparkSession, database: str) -> DataFrame:
     """The results of all the assertions on what an earlier build left in a database."""
-    raw, stations, hourly = (f"{database}.{name}" for name in (RAW_TABLE, STATION_MART, HOURLY_MART))
-    for table in (raw, stations, hourly):
+    tables = [f"{database}.{name}" for name in (RAW_TABLE, STATION_MART, HOURLY_MART)]
+    for table in tables:
         if not attach_table(spark, table):
             raise FileNotFoundError(f"{table} has not been built")
+    raw, stations, hourly = tables
     staged = create_staging_view(spark, raw, f"{database}.{STAGING_VIEW}")
     return run_checks(staged, spark.table(stations), spark.table(hourly))
 

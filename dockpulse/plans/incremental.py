@@ -8,14 +8,14 @@ their order.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.presence import BLOCK, merge_presence, presence
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.operators import network, stations
-from dockpulse.operators.presence import BLOCK, merge_presence, presence
-from dockpulse.operators.readings import PRECEDENCE, placed_rows
+from dockpulse.operators.readings import PRECEDENCE, latest_readings, placed_rows
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.schema import RAW_COLUMNS
-from dockpulse.sources.versioned import VersionedTable
+from dockpulse.storage.versioned import BatchId, VersionedTable
 
 
 class CurrentReadings:
@@ -30,7 +30,7 @@ class CurrentReadings:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, folder, clock.date_of(clock.time_bin()))
 
-    def apply(self, raw: DataFrame, batch_id: str) -> None:
+    def apply(self, raw: DataFrame, batch_id: BatchId) -> None:
         """Merge in feed rows, or history rows, which are told by their having no ``record_id``.
 
         Rows without a station or bin are ignored.
@@ -40,17 +40,13 @@ class CurrentReadings:
         self.table.merge(placed_rows(raw).select(*self._COLUMNS), self._winners, batch_id)
 
     def read(self) -> DataFrame:
+        """The table as of the last complete batch."""
         return self.table.read()
 
     def _winners(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         observed, *others = PRECEDENCE
-        return (
-            stored.unionByName(arrived)
-            .groupBy(clock.time_bin(), "station_id")
-            .agg(F.max(F.struct(observed, "record_id", *others)).alias("winner"))
-            .select("station_id", "winner.*")
-            .select(*self._COLUMNS)
-        )
+        ranking = (observed, "record_id", *others)
+        return latest_readings(stored.unionByName(arrived), ranking).select(*self._COLUMNS)
 
 
 class StationMart:
@@ -62,7 +58,7 @@ class StationMart:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, folder)
 
-    def apply(self, raw: DataFrame, batch_id: str) -> None:
+    def apply(self, raw: DataFrame, batch_id: BatchId) -> None:
         """Add raw rows, reading only them and the stored mart."""
         totals = stations.station_totals(stage_snapshots(raw))
         if self.table.exists():
@@ -71,6 +67,7 @@ class StationMart:
         self.table.replace(stations.mart_from_totals(totals, *stations.MERGE_COLUMNS), batch_id)
 
     def read(self) -> DataFrame:
+        """The table as of the last complete batch."""
         return self.table.read().drop(*stations.MERGE_COLUMNS)
 
 
@@ -95,9 +92,9 @@ class HourlyMart:
         self._summaries = VersionedTable(spark, f"{folder}/summaries", summary_date)
         self.table = VersionedTable(spark, f"{folder}/mart", clock.date_of("hour_start_utc"))
 
-    def apply(self, raw: DataFrame, batch_id: str) -> None:
-        """Add raw rows. A stop between the two commits is made good by applying the batch again."""
-        if batch_id in self.table.applied_batches():
+    def apply(self, raw: DataFrame, batch_id: BatchId) -> None:
+        """Add raw rows. After a stop between the two commits, apply the batch again."""
+        if self.table.has_batch(batch_id):
             return
         staged = stage_snapshots(raw)
         summary = network.bin_totals(staged).unionByName(presence(staged), allowMissingColumns=True)
@@ -116,6 +113,7 @@ class HourlyMart:
         self.table.replace(mart, batch_id, dates)
 
     def read(self) -> DataFrame:
+        """The table as of the last complete batch."""
         return self.table.read()
 
     def _touched(self, staged: DataFrame) -> tuple[set[int | None], set[str]]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.operators import cleaning
-from dockpulse.sources.catalog import publish_table
-from dockpulse.sources.versioned import VersionedTable
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.catalog import publish_table
+from dockpulse.storage.versioned import VersionedTable
+from dockpulse.storage.workspace import materialize
 
 DEDUPED_TABLE = "deduped_snapshots"
 TRUSTED_TABLE = "trusted_snapshots"
@@ -19,7 +19,7 @@ def dedupe_snapshots(raw: DataFrame, database: str) -> DataFrame:
 
 
 def quarantine_snapshots(raw: DataFrame, database: str) -> DataFrame:
-    """Replace the trusted table and the quarantine, which is returned. Together they are ``raw``."""
+    """Split ``raw`` into a trusted table and a quarantine, replacing both; return the latter."""
     trusted, quarantined = cleaning.split_by_faults(raw)
     publish_table(trusted, f"{database}.{TRUSTED_TABLE}")
     return publish_table(quarantined, f"{database}.{QUARANTINE_TABLE}")

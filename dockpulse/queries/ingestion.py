@@ -1,20 +1,24 @@
 """Queries on source files, the lake and the batch build."""
 
+from collections.abc import Iterable
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.plans.build import Destination, build_steps
+from dockpulse.plans.build import Destination, Step, build_steps
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.sources import files, lake, snapshots
-from dockpulse.sources.catalog import report_table
 from dockpulse.sources.data_folder import (
     DISTRICT,
+    FEED,
     HISTORY,
     SNAPSHOT_TABLES,
     read_lake_objects,
     read_offers,
     table_path,
 )
-from dockpulse.sources.workspace import new_destination
+from dockpulse.storage.catalog import report_table
+from dockpulse.storage.workspace import new_destination
 
 
 def batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +28,35 @@ def batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_table(spark, rows, "step string, action string, row_count bigint")
 
 
+def _report_on_runs(spark: SparkSession, runs: Iterable[Iterable[Step]]) -> DataFrame:
+    rows = [
+        (number, step.step, step.action, step.row_count)
+        for number, steps in enumerate(runs, start=1)
+        for step in steps
+    ]
+    return report_table(spark, rows, "run bigint, step string, action string, row_count bigint")
+
+
+def batch_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a recovery: stop a build after landing, restart it, and then run it once more."""
+    source, destination = table_path(data_dir, DISTRICT), Destination.new(spark)
+    stopped = list(islice(build_steps(spark, source, destination), 2))
+    restarted = list(build_steps(spark, source, destination))
+    repeated = list(build_steps(spark, source, destination))
+    return _report_on_runs(spark, [stopped, restarted, repeated])
+
+
+def batch_build_changed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a change of source: build, then offer other bytes without and with overwrite."""
+    destination, runs = Destination.new(spark), []
+    for table, overwrite in ((DISTRICT, False), (FEED, False), (FEED, True)):
+        steps = list(build_steps(spark, table_path(data_dir, table), destination, table, overwrite))
+        runs.append(steps)
+        if steps[0].action == "failed":
+            break
+    return _report_on_runs(spark, runs)
+
+
 def scan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district export, with its timestamps and narrow integers, as standard raw rows."""
     return snapshots.scan_snapshots(spark, table_path(data_dir, DISTRICT)).select(*RAW_COLUMNS)
@@ -73,6 +106,11 @@ def profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.profile_offers(read_offers(spark, data_dir))
 
 
+def source_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schemas that each provider has sent, to show when an exporter changed."""
+    return files.offered_layouts(read_offers(spark, data_dir))
+
+
 def scan_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all the offered files as one raw table that keeps each row's origin."""
     return files.scan_offers(read_offers(spark, data_dir))

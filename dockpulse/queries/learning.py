@@ -15,13 +15,13 @@ HOLDOUT_START = datetime(2025, 10, 27, tzinfo=UTC)
 
 def predict_station_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a station is empty or full an hour later, beside what happened."""
-    predictions = forecasts.predict_station_issues(history_readings(spark, data_dir), HOLDOUT_START)
+    predictions = forecasts.predict_station_issues(read_history(spark, data_dir), HOLDOUT_START)
     return predictions.where("issue_later IS NOT NULL")
 
 
 def forecast_station_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's stock an hour ahead, beside what it turned out to be."""
-    predictions = forecasts.forecast_station_bikes(history_readings(spark, data_dir), HOLDOUT_START)
+    predictions = forecasts.forecast_station_bikes(read_history(spark, data_dir), HOLDOUT_START)
     return predictions.where("bikes_later IS NOT NULL")
 
 
@@ -42,7 +42,7 @@ def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by the rentals and returns they lost while empty or full."""
-    return lost_demand.estimate_lost_demand(history_readings(spark, data_dir))
+    return lost_demand.estimate_lost_demand(read_history(spark, data_dir))
 
 
 def detect_faulty_terminals(spark: SparkSession, data_dir: str) -> DataFrame:

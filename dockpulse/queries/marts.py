@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockpulse.operators import network, staging, stations
 from dockpulse.plans.build import HOURLY_MART, STAGING_VIEW, STATION_MART
 from dockpulse.queries._inputs import hourly_mart, staged_history, station_mart
-from dockpulse.sources.catalog import new_database, publish_table, publish_view
 from dockpulse.sources.data_folder import read_history
+from dockpulse.storage.catalog import new_database, publish_table, publish_view
 
 
 def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.operators import audit, checks, cleaning, profiling
+from dockpulse.operators import audit, checks, cleaning, directory, feed, profiling
 from dockpulse.plans import screening
 from dockpulse.queries._inputs import hourly_mart, staged_history, station_mart
-from dockpulse.sources.catalog import new_database
 from dockpulse.sources.data_folder import SNAPSHOT_TABLES, read_feed, read_history, table_path
 from dockpulse.sources.snapshots import scan_snapshots
-from dockpulse.sources.workspace import materialize, new_destination
+from dockpulse.storage.catalog import new_database
+from dockpulse.storage.workspace import materialize, new_destination
 
 
 def profile_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,18 @@ def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def priority_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations owe their priority level to repeated or faulty rows."""
     return cleaning.priority_after_cleaning(read_history(spark, data_dir))
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that repeat an earlier one under a new id."""
+    return feed.resent_deliveries(read_feed(spark, data_dir))
+
+
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many of the history's readings the feed adds to, confirms or corrects."""
+    return feed.feed_revisions(read_history(spark, data_dir), read_feed(spark, data_dir))
+
+
+def canonical_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's current name in its usual spelling, and how many names it really had."""
+    return directory.canonical_station_names(read_history(spark, data_dir))

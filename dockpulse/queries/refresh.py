@@ -7,7 +7,7 @@ from dockpulse.plans.incremental import CurrentReadings, HourlyMart, StationMart
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.sources.data_folder import read_feed, read_history
 from dockpulse.sources.deliveries import delivery_batches
-from dockpulse.sources.workspace import new_destination
+from dockpulse.storage.workspace import new_destination
 
 
 def _caught_up(

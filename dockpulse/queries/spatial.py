@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import areas, dispatch, neighbors, routes
 from dockpulse.queries._inputs import history_readings, located_stations
+from dockpulse.sources.data_folder import read_history
 
 
 def map_cell_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +43,13 @@ def priority_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_spread_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-wide shortages of bikes, and where each began."""
     stations = located_stations(spark, data_dir)
-    return areas.outage_spread_events(history_readings(spark, data_dir), stations)
+    return areas.outage_spread_events(read_history(spark, data_dir), stations)
 
 
 def match_surplus_to_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly plan that pairs empty stations with nearby overstocked ones."""
     stations = located_stations(spark, data_dir)
-    return dispatch.match_surplus_to_empty(history_readings(spark, data_dir), stations)
+    return dispatch.match_surplus_to_empty(read_history(spark, data_dir), stations)
 
 
 def plan_van_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.sources.data_folder import read_feed, read_history
-from dockpulse.sources.workspace import new_destination
+from dockpulse.storage.workspace import new_destination
 from dockpulse.streaming import aggregates, alerts, rows
 from dockpulse.streaming.job import StreamJob
 

@@ -10,27 +10,27 @@ from dockpulse.sources.data_folder import read_history
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stretch in which a station was empty, full or closed, and how it ended."""
-    return outages.outage_episodes(history_readings(spark, data_dir))
+    return outages.outage_episodes(read_history(spark, data_dir))
 
 
 def outage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each station's empty and full spells last, typically and at worst."""
-    return outages.outage_durations(history_readings(spark, data_dir))
+    return outages.outage_durations(read_history(spark, data_dir))
 
 
 def outage_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that an empty or full spell lasts beyond each length."""
-    return outages.outage_survival_curve(history_readings(spark, data_dir))
+    return outages.outage_survival_curve(read_history(spark, data_dir))
 
 
 def frozen_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that claim to work while their counts stand still for six hours or more."""
-    return outages.frozen_counters(history_readings(spark, data_dir))
+    return outages.frozen_counters(read_history(spark, data_dir))
 
 
 def state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a station is empty or full an hour after being in a given state."""
-    return outages.state_outlook(history_readings(spark, data_dir))
+    return outages.state_outlook(read_history(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def bin_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-minute series per station, carrying a reading forward for up to half an hour."""
-    return coverage.fill_short_gaps(history_readings(spark, data_dir))
+    return coverage.fill_short_gaps(read_history(spark, data_dir))
 
 
 def network_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +60,17 @@ def station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken and returned per station and hour, from changes in its stock."""
-    return flows.station_hourly_flows(history_readings(spark, data_dir))
+    return flows.station_hourly_flows(read_history(spark, data_dir))
 
 
 def rebalancing_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely van visits, and when the station next ran empty or full."""
-    return flows.rebalancing_visits(history_readings(spark, data_dir))
+    return flows.rebalancing_visits(read_history(spark, data_dir))
+
+
+def target_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes each station should start a weekday and a weekend day with."""
+    return flows.target_stock_levels(read_history(spark, data_dir))
 
 
 def rolling_issue_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: snapshot files, the lake, catalog tables and versioned tables."""
+"""Getting snapshots in: reading, validating, landing and loading source files."""

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from dockpulse.algorithms.skew import with_group_totals
 from dockpulse.functions.columns import sum_or_zero
-from dockpulse.operators.skew import with_group_totals
 from dockpulse.schema import RAW_COLUMNS, RAW_SCHEMA
 from dockpulse.sources import file_tasks
-from dockpulse.sources.filesystem import Location
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.filesystem import Location
+from dockpulse.storage.workspace import materialize
 
 _FOOTER = from_arrow_type(file_tasks.FOOTER_TYPE)
 
@@ -87,16 +87,16 @@ def validate_source(
     Every file must have every column, spelled exactly; extra columns and types do not matter.
     Raises ``FileNotFoundError`` or ``InvalidSourceError``.
     """
-    lacking = _missing_columns(required)
+    incomplete = F.when(F.array_size("lacking") > 0, F.struct("path", "lacking"))
     found = (
         _with_stored_footer(list_source(spark, path))
-        .select("path", *_shape(), lacking.alias("lacking"))
+        .select("path", *_shape(), _missing_columns(required).alias("lacking"))
         .agg(
             F.count("*").alias("files"),
             sum_or_zero("row_count").alias("rows"),
             F.max("column_count").alias("columns"),
             F.min(F.when(F.isnull("row_count"), F.col("path"))).alias("unreadable"),
-            F.min(F.when(F.array_size("lacking") > 0, F.struct("path", "lacking"))).alias("partial"),
+            F.min(incomplete).alias("partial"),
         )
         .first()
     )
@@ -182,6 +182,27 @@ def profile_offers(offers: DataFrame) -> DataFrame:
     return present.select("file_id", size, *_shape(), *_layout())
 
 
+def offered_layouts(offers: DataFrame) -> DataFrame:
+    """Each provider's schemas: when readable files came in them, and what they lack or add."""
+    extra = F.array_sort(F.array_except("footer.column_names", F.lit(list(RAW_COLUMNS))))
+    return (
+        _with_offered_footer(offers.where("content IS NOT NULL"))
+        .groupBy(
+            "source",
+            F.col("footer.schema_text").alias("schema_text"),
+            F.array_join(_missing_columns(RAW_COLUMNS), ",").alias("missing_columns"),
+            F.array_join(extra, ",").alias("extra_columns"),
+        )
+        .agg(
+            F.count("footer.row_count").alias("files"),
+            F.sum("footer.row_count").alias("row_count"),
+            F.min("offered_at").alias("first_offered_at"),
+            F.max("offered_at").alias("last_offered_at"),
+        )
+        .where("files > 0")
+    )
+
+
 def scan_offers(offers: DataFrame) -> DataFrame:
     """The rows of all offered files as one raw table, each with the ``file_id`` it came from.
 

@@ -10,16 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.functions.columns import hash_bucket
-from dockpulse.operators.ordering import highest, lowest, range_slices, with_preceding
-from dockpulse.operators.skew import with_group_totals
+from dockpulse.algorithms.ordering import highest, lowest, range_slices, with_preceding
+from dockpulse.algorithms.skew import with_group_totals
 from dockpulse.sources import file_tasks, files
-from dockpulse.sources.filesystem import Location
-from dockpulse.sources.versioned import VersionedTable
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.filesystem import Location
+from dockpulse.storage.versioned import VersionedTable
+from dockpulse.storage.workspace import materialize
 
 MANIFEST_COLUMNS = ("object_name", "landed_at", "source_sha256", "row_count", "source", "folder")
-MANIFEST_BUCKETS = 8
 SINGLE_FILE_NAME = "data.parquet"
 
 
@@ -27,7 +25,7 @@ class LandingConflictError(FileExistsError):
     """The lake holds different bytes under that name, and overwriting was not allowed."""
 
     def __init__(self, object_name: str, stored_rows: int | None):
-        super().__init__(f"the lake holds other bytes as {object_name!r}; overwrite to replace them")
+        super().__init__(f"the lake holds other bytes as {object_name!r}; overwrite replaces them")
         self.stored_rows = stored_rows
 
 
@@ -113,8 +111,7 @@ class Lake:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._root = str(Location(spark, path))
-        bucket = hash_bucket("object_name", MANIFEST_BUCKETS)
-        self._manifest = VersionedTable(spark, f"{self._root}/manifest", bucket)
+        self._manifest = VersionedTable(spark, f"{self._root}/manifest")
 
     def manifest(self) -> DataFrame:
         """One row per object, with its tags and the ``folder`` of its bytes within the lake."""

@@ -1,6 +1,7 @@
 """Reading snapshot files, whichever exporter wrote them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     FloatType,
     IntegralType,
@@ -49,3 +50,9 @@ def scan_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshots as raw rows with the standard types, ready for any operator."""
     source = read_source(spark, path)
     return source.selectExpr(*conforming_sql(source.schema))
+
+
+def with_row_id(scanned: DataFrame) -> DataFrame:
+    """Add ``row_id``: a row's file and place in it, the same however Spark splits the file."""
+    origin = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return scanned.withColumn("row_id", origin)

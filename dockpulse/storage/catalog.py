@@ -1,26 +1,15 @@
 """Named databases, tables and views."""
 
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockpulse.functions.columns import quoted
-from dockpulse.sources.filesystem import Location
-from dockpulse.sources.snapshots import read_source
-from dockpulse.sources.versioned import VersionedTable
-from dockpulse.sources.workspace import new_destination
-
-
-class LoadResult(NamedTuple):
-    """What ``load_raw_table`` did, and what the table holds afterwards."""
-
-    table: str
-    action: str
-    row_count: int
-    column_count: int
+from dockpulse.storage.filesystem import Location
+from dockpulse.storage.versioned import VersionedTable
+from dockpulse.storage.workspace import new_destination
 
 
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
@@ -78,21 +67,6 @@ def attach_table(spark: SparkSession, table: str) -> bool:
     return True
 
 
-def load_raw_table(spark: SparkSession, source: str, table: str) -> LoadResult:
-    """Copy a source into a raw table with the source's own schema, unless that table exists.
-
-    An existing table, even an empty one, is never appended to or replaced. The table exists only
-    once its copy is complete, so an interrupted load is simply done again.
-    """
-    action = "skipped"
-    if not attach_table(spark, table):
-        VersionedTable(spark, table_folder(spark, table)).replace(read_source(spark, source))
-        attach_table(spark, table)
-        action = "created"
-    stored = spark.table(table)
-    return LoadResult(table, action, stored.count(), len(stored.columns))
-
-
 def report_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A job's few report rows as a DataFrame; ``columns`` gives their names and SQL types."""
     schema = StructType.fromDDL(columns)

@@ -23,27 +23,25 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
-    def _matches(self) -> list:
+    def _statuses(self) -> list:
         return self._files.globStatus(self._path) or []
 
     def count(self) -> int:
         """How many files and folders the path matches; it may hold wildcards."""
-        return len(self._matches())
+        return len(self._statuses())
 
     def exists(self) -> bool:
+        """Whether the path matches anything."""
         return self.count() > 0
 
-    def names(self) -> list[str]:
-        """The last part of every path that this one matches."""
-        return [match.getPath().getName() for match in self._matches()]
-
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
+    def matches(self) -> list[str]:
+        """The full path of everything that this one matches."""
+        return [status.getPath().toString() for status in self._statuses()]
 
     def new_folder(self, prefix: str, keep: bool = True) -> "Location":
         """Create a uniquely named folder in this one. Unless kept, it goes when Spark exits."""
         folder = self / f"{prefix}_{uuid.uuid4().hex}"
-        folder.make_folder()
+        self._files.mkdirs(folder._path)
         if not keep:
             self._files.deleteOnExit(folder._path)
         return folder

@@ -8,6 +8,7 @@ applied so far. A stop before that changes nothing, and a batch that comes again
 A table must have one writer at a time. Nothing is ever deleted; see ``unused_folders``.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockpulse.functions.columns import all_of
-from dockpulse.sources.filesystem import Location
+from dockpulse.storage.filesystem import Location
+
+# Named batches may come in any order. Numbered ones, a stream's, come in order, so only the last
+# number is kept. A batch without an id always counts as new.
+BatchId = str | int | None
 
 NULL_PARTITION = "none"
 
@@ -28,18 +33,31 @@ _WHOLE_TABLE = "all"
 
 @dataclass
 class _Commit:
+    version: int = 0
     schema: dict | None = None
-    batches: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    batch_names: list[str] = field(default_factory=list)
+    last_batch_number: int = -1
     properties: dict[str, int | str] = field(default_factory=dict)
 
+    def after(self, batch_id: BatchId) -> "_Commit":
+        """A copy that is one version on and records the batch."""
+        commit = copy.deepcopy(self)
+        commit.version += 1
+        if isinstance(batch_id, int):
+            commit.last_batch_number = batch_id
+        elif batch_id is not None:
+            commit.batch_names.append(batch_id)
+        return commit
+
 
 class VersionedTable:
-    """A table in a folder, divided by the value of ``partition_by``: a date or a bucket number."""
+    """A table in a folder, optionally divided by ``partition_by``, an expression such as a date."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
         self._spark = spark
         self._root = Location(spark, path)
+        self._known = _Commit()
         self._is_divided = partition_by is not None
         self.partition_key = (
             F.coalesce(partition_by.cast("string"), F.lit(NULL_PARTITION))
@@ -47,13 +65,19 @@ class VersionedTable:
             else F.lit(_WHOLE_TABLE)
         )
 
+    def version(self) -> int:
+        """How many batches have been applied."""
+        return self._latest().version
+
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return bool(self.applied_batches())
+        return self.version() > 0
 
-    def applied_batches(self) -> list[str]:
-        """The ids of the batches in the table, oldest first."""
-        return self._latest().batches
+    def has_batch(self, batch_id: BatchId) -> bool:
+        """Whether this batch has been applied."""
+        if isinstance(batch_id, int):
+            return batch_id <= self._latest().last_batch_number
+        return batch_id in self._latest().batch_names
 
     def partitions(self) -> set[str]:
         """The values of ``partition_key`` that the table has rows for."""
@@ -61,76 +85,65 @@ class VersionedTable:
 
     def properties(self) -> dict[str, int | str]:
         """Small values that were committed together with the rows."""
-        return self._latest().properties
+        return dict(self._latest().properties)
 
-    def folders(self) -> list[str]:
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for tools that read Parquet directly."""
-        return self._paths(self._latest())
+        root, folders = str(self._root), self._latest().folders
+        wanted = folders if partitions is None else partitions
+        return [f"{root}/{folder}" for key in wanted for folder in folders.get(key, [])]
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or interrupted batches, for a retention policy to remove."""
-        pattern = f"{_PARTITION}=*"
-        found = [f"{self._root}/{name}" for name in (self._root / "batch_*").names()]
-        if self._is_divided:
-            found = [
-                f"{batch}/{name}"
-                for batch in found
-                for name in Location(self._spark, f"{batch}/{pattern}").names()
-            ]
-        return sorted(set(found) - set(self.folders()))
+        pattern = f"batch_*/{_PARTITION}=*" if self._is_divided else "batch_*"
+        return sorted(set((self._root / pattern).matches()) - set(self.folders()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, optionally only those of some partitions."""
-        commit = self._latest()
-        if commit.schema is None:
+        schema = self._latest().schema
+        if schema is None:
             raise FileNotFoundError(f"no batch has been committed to {self._root}")
-        schema = StructType.fromJson(commit.schema)
-        return self._spark.read.schema(schema).parquet(*self._paths(commit, partitions))
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to: at most one value per date or bucket."""
-        return {row[0] for row in rows.select(self.partition_key).distinct().collect()}
+        reader = self._spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*self.folders(partitions))
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Add ``rows``. Without a ``batch_id``, here and below, the batch counts as a new one."""
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
+        """Add ``rows``."""
         self.replace(rows, batch_id, partitions=())
 
     def replace(
         self,
         rows: DataFrame,
-        batch_id: str | None = None,
+        batch_id: BatchId = None,
         partitions: Collection[str] | None = None,
         properties: Mapping[str, int | str] | None = None,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the given partitions only."""
-        commit = self._latest()
-        if batch_id in commit.batches:
+        if self.has_batch(batch_id):
             return
-        replaced = commit.folders if partitions is None else partitions
-        folders = {key: kept for key, kept in commit.folders.items() if key not in replaced}
+        commit = self._latest().after(batch_id)
+        for key in list(commit.folders if partitions is None else partitions):
+            commit.folders.pop(key, None)
         for key, folder in self._write(rows).items():
-            folders.setdefault(key, []).append(folder)
-        batches = [*commit.batches, batch_id or uuid.uuid4().hex]
-        properties = {**commit.properties, **(properties or {})}
-        self._commit_file(len(batches)).create_text(
-            json.dumps(asdict(_Commit(rows.schema.jsonValue(), batches, folders, properties)))
-        )
+            commit.folders.setdefault(key, []).append(folder)
+        commit.schema = rows.schema.jsonValue()
+        commit.properties.update(properties or {})
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
+        self._known = commit
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: str | None = None,
+        batch_id: BatchId = None,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
-        applied = self.applied_batches()
-        if not applied:
+        if not self.exists():
             self.replace(combine(changes.limit(0), changes), batch_id)
-        elif batch_id not in applied:
-            touched = self.partitions_of(changes)
+        elif not self.has_batch(batch_id):
+            touched = self._partitions_of(changes)
             self.replace(combine(self.read(touched), changes), batch_id, touched)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: BatchId = None) -> None:
         """Insert ``changes``, one row per key, in place of stored rows with the same keys."""
 
         def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -140,17 +153,20 @@ class VersionedTable:
 
         self.merge(changes, combine, batch_id)
 
-    def _commit_file(self, number: int) -> Location:
-        return self._root / f"commits/{number:010d}.json"
+    def _commit_file(self, version: int) -> Location:
+        return self._root / f"commits/{version:010d}.json"
 
     def _latest(self) -> _Commit:
-        number = (self._root / "commits/*.json").count()
-        return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
+        """The commits are listed only if there is one that this object has not seen."""
+        if self._commit_file(self._known.version + 1).exists():
+            newest = self._commit_file((self._root / "commits/*.json").count())
+            self._known = _Commit(**json.loads(newest.read_text()))
+        return self._known
 
-    def _paths(self, commit: _Commit, partitions: Collection[str] | None = None) -> list[str]:
-        root = str(self._root)
-        wanted = commit.folders if partitions is None else partitions
-        return [f"{root}/{folder}" for key in wanted for folder in commit.folders.get(key, [])]
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        if not self._is_divided:
+            return {_WHOLE_TABLE}
+        return {row[0] for row in rows.select(self.partition_key).distinct().collect()}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder and return where in it each partition went."""
@@ -162,5 +178,5 @@ class VersionedTable:
         # Rebalancing avoids one small file per task and partition, and splits a large partition.
         divided = rows.withColumn(_PARTITION, self.partition_key).hint("rebalance", _PARTITION)
         divided.write.partitionBy(_PARTITION).parquet(str(target))
-        names = (target / f"{_PARTITION}=*").names()
-        return {name.removeprefix(f"{_PARTITION}="): f"{batch}/{name}" for name in names}
+        keys = [path.rpartition("=")[2] for path in (target / f"{_PARTITION}=*").matches()]
+        return {key: f"{batch}/{_PARTITION}={key}" for key in keys}

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.sources.filesystem import Location
+from dockpulse.storage.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

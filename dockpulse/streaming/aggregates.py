@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dockpulse.functions import clock
-from dockpulse.functions.columns import hash_bucket, sum_or_zero
+from dockpulse.functions.columns import sum_or_zero
 from dockpulse.functions.conditions import station_state
 from dockpulse.functions.rates import issue_rate, percent, state_counts
 from dockpulse.operators.network import BIN_COUNTS, row_contributions
@@ -20,7 +20,7 @@ from dockpulse.operators.staging import stage_snapshots
 from dockpulse.operators.stations import priority_level
 from dockpulse.plans.incremental import HourlyMart
 from dockpulse.schema import FEED_SCHEMA
-from dockpulse.sources.versioned import VersionedTable
+from dockpulse.storage.versioned import VersionedTable
 from dockpulse.streaming.job import (
     StreamJob,
     append_to,
@@ -29,8 +29,6 @@ from dockpulse.streaming.job import (
     with_bin_watermark,
 )
 
-STATION_BUCKETS = 4
-
 
 class UpsertJob(StreamJob):
     """A streaming aggregate whose changed rows are upserted by ``keys`` into a stored table."""
@@ -41,9 +39,12 @@ class UpsertJob(StreamJob):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         """The aggregate, one row per key."""
 
-    def partition_by(self) -> Column:
-        """What the stored table is divided by; a batch rewrites only the parts it changes."""
-        return hash_bucket("station_id", STATION_BUCKETS)
+    def partition_by(self) -> Column | None:
+        """What the stored table is divided by, so that a batch rewrites only the parts it changes.
+
+        A table of stations is left whole, since every delivery changes nearly all of them.
+        """
+        return None
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"table": upsert_into(self.aggregate(feed), self._table(), self.keys)}
@@ -88,7 +89,7 @@ class CurrentState(UpsertJob):
 
 
 class SlidingIssueRate(UpsertJob):
-    """Each station's issue rate over on-time rows, in hour-long windows every quarter of an hour."""
+    """Each station's issue rate over on-time rows, in hour-long windows every 15 minutes."""
 
     keys = ("station_id", "window_start")
 
@@ -151,13 +152,13 @@ class NetworkBins(UpsertJob):
 class NetworkHourly(StreamJob):
     """The hourly mart over all feed rows that have a bin, however late.
 
-    Any hour may be revised at any time, so its state is kept in tables and not in executors' memory.
+    Any hour may be revised at any time, so its state is kept in tables, not in executors' memory.
     """
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         mart = HourlyMart(self.spark, self.folder)
         writer = feed.where("tbin_utc IS NOT NULL").writeStream
-        return {"mart": writer.foreachBatch(lambda rows, batch_id: mart.apply(rows, str(batch_id)))}
+        return {"mart": writer.foreachBatch(mart.apply)}
 
     def read(self) -> DataFrame:
         return HourlyMart(self.spark, self.folder).read()

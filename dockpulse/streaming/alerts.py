@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dockpulse.algorithms.series import overlapped, sliced, with_following
 from dockpulse.functions import clock
 from dockpulse.functions.clock import BIN, DAY, MINUTE
 from dockpulse.functions.conditions import ISSUE_STATES
 from dockpulse.operators.outages import state_runs
-from dockpulse.operators.readings import latest_readings, placed_rows
-from dockpulse.operators.series import sliced, with_following
-from dockpulse.sources.versioned import NULL_PARTITION, VersionedTable
+from dockpulse.operators.readings import STATE_PRECEDENCE, newest_per_bin, placed_rows
+from dockpulse.storage.versioned import NULL_PARTITION, VersionedTable
 from dockpulse.streaming.job import ALLOWED_LATENESS, ARRIVAL_JITTER, StreamJob, is_on_time
 
 
@@ -49,7 +49,8 @@ class WatchJob(StreamJob):
         """The findings in the recent bins, given the stored ones that they supersede, if any."""
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": placed_rows(feed.where(is_on_time())).writeStream.foreachBatch(self._apply)}
+        on_time = placed_rows(feed.where(is_on_time()))
+        return {"table": on_time.writeStream.foreachBatch(self._apply)}
 
     def read(self) -> DataFrame:
         return self.findings.read()
@@ -62,10 +63,11 @@ class WatchJob(StreamJob):
         rows = arrived.where(F.col("time_bin") >= _instant(horizon))
         if self.recent.exists():
             rows = self.recent.read().unionByName(rows, allowMissingColumns=True)
-        self.recent.replace(self.remember(rows, horizon), str(batch_id), properties={"horizon": horizon})
-        self._revise(horizon, str(batch_id))
+        remembered = self.remember(rows, horizon)
+        self.recent.replace(remembered, batch_id, properties={"horizon": horizon})
+        self._revise(horizon, batch_id)
 
-    def _revise(self, horizon: int, batch_id: str) -> None:
+    def _revise(self, horizon: int, batch_id: int) -> None:
         since = horizon - self.reach
         is_open = F.isnull(self.end_column) | (F.col(self.end_column) >= _instant(since))
         if not self.findings.exists():
@@ -90,10 +92,12 @@ class OutageAlerts(WatchJob):
 
         A chain that is cut off there and can still grow already has an alert, which has its start.
         """
-        return latest_readings(rows.where(F.col("time_bin") >= _instant(self._cut(horizon))))
+        kept = rows.where(F.col("time_bin") >= _instant(self._cut(horizon)))
+        return newest_per_bin(kept, STATE_PRECEDENCE).drop("rows_merged")
 
     def find(self, recent: DataFrame, unfinished: DataFrame | None, horizon: int) -> DataFrame:
-        chains = state_runs(recent, ISSUE_STATES).where(F.col("readings") >= self.min_readings)
+        runs = state_runs(overlapped(recent), ISSUE_STATES)
+        chains = runs.where(F.col("readings") >= self.min_readings)
         if unfinished is not None:
             cut = self._cut(horizon)
             older = unfinished.where(F.col("first_bin") < _instant(cut))

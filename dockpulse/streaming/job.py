@@ -11,8 +11,8 @@ from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, MINUTE
 from dockpulse.schema import FEED_SCHEMA
 from dockpulse.sources.deliveries import delivery_batches
-from dockpulse.sources.versioned import VersionedTable
-from dockpulse.sources.workspace import materialized
+from dockpulse.storage.versioned import VersionedTable
+from dockpulse.storage.workspace import materialized
 
 # A row is on time if it is delivered at most this long after its bin.
 ALLOWED_LATENESS = 2 * HOUR
@@ -20,13 +20,17 @@ ALLOWED_LATENESS = 2 * HOUR
 ARRIVAL_JITTER = 15 * MINUTE
 
 
-def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The stream of feed rows in the Parquet files that collectors drop into a folder."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of feed rows in the Parquet files that collectors drop into a folder.
+
+    ``files_per_batch`` works off a backlog in steps, oldest first, so that state stays small.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(FEED_SCHEMA).options(**limit).parquet(inbox)
 
 
 def is_on_time() -> Column:
-    """Whether a feed row has a bin and came in time for it. The row alone decides, not its batch."""
+    """Whether a feed row has a bin and came in time for it, whichever batch it is in."""
     lateness = clock.elapsed(clock.time_bin(), "delivered_at")
     return F.coalesce(lateness <= ALLOWED_LATENESS, F.lit(False))
 
@@ -39,7 +43,8 @@ def with_bin_watermark(rows: DataFrame) -> DataFrame:
     """
     delay = f"{(ALLOWED_LATENESS + ARRIVAL_JITTER) // MINUTE} minutes"
     marked = rows.withWatermark("delivered_at", delay)
-    return marked.withMetadata("time_bin", marked.schema["delivered_at"].metadata).drop("delivered_at")
+    watermark = marked.schema["delivered_at"].metadata
+    return marked.withMetadata("time_bin", watermark).drop("delivered_at")
 
 
 def append_to(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
@@ -51,9 +56,9 @@ def upsert_into(rows: DataFrame, table: VersionedTable, keys: Sequence[str]) ->
     """A sink that puts each changed row of a streaming aggregate in place of the stored one."""
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        # Spark advances its state only if the batch is computed, also when the table already has it.
+        # Spark advances its state only if the batch is computed, even if the table already has it.
         with materialized(changes) as computed:
-            table.upsert(computed, keys, str(batch_id))
+            table.upsert(computed, keys, batch_id)
 
     return rows.writeStream.outputMode("update").foreachBatch(write)
 
@@ -77,17 +82,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, inbox: str, every: str | None = None) -> list[StreamingQuery]:
+    def start(
+        self, inbox: str, every: str | None = None, files_per_batch: int | None = None
+    ) -> list[StreamingQuery]:
         """Run a batch at intervals such as '5 minutes', or else only over the files there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return [
             sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
-            for name, sink in self.sinks(read_inbox(self.spark, inbox)).items()
+            for name, sink in self.sinks(read_inbox(self.spark, inbox, files_per_batch)).items()
         ]
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that arrived since the last run, and stop."""
-        queries = self.start(inbox)
+        queries = self.start(inbox, files_per_batch=files_per_batch)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -117,7 +124,8 @@ class AppendJob(StreamJob):
         """The rows to add."""
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": append_to(self.transform(feed), f"{self.folder}/table", *self.partition_by)}
+        rows = self.transform(feed)
+        return {"table": append_to(rows, f"{self.folder}/table", *self.partition_by)}
 
     def read(self) -> DataFrame:
         schema = self.transform(self.spark.createDataFrame([], FEED_SCHEMA)).schema

@@ -10,7 +10,7 @@ from dockpulse.functions.conditions import is_valid
 from dockpulse.operators.readings import placed_rows
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.schema import RAW_COLUMNS, RAW_SCHEMA
-from dockpulse.sources.versioned import VersionedTable
+from dockpulse.storage.versioned import VersionedTable
 from dockpulse.streaming.job import AppendJob, is_on_time, with_bin_watermark
 
 
@@ -52,7 +52,7 @@ class BaselineDeviation(AppendJob):
     zone = LOCAL_ZONE
 
     def learn(self, history: DataFrame) -> "BaselineDeviation":
-        """Store the baseline that the feed is compared with; needed once, before the first start."""
+        """Store the baseline that the feed is compared with, once, before the first start."""
         usual = (
             self._by_hour(history)
             .groupBy("station_id", "local_hour")

@@ -1,4 +1,4 @@
-"""A small random network with every kind of dirt. All of it is made up, and corrupted on purpose."""
+"""A small random network with every kind of dirt. It is all made up and corrupted on purpose."""
 
 import hashlib
 import math
@@ -48,10 +48,11 @@ def _positions(rng):
 
 
 def _series(rng, station_id, lat, lon):
-    """Stretches in which the stock wanders, sticks, runs out or fills up, with closures and gaps."""
+    """A stock that wanders, sticks, runs out or fills up, with closures and gaps."""
     minute, bikes = rng.choice([0, 0, 0, 600]), 6
     end = HISTORY_MINUTES + rng.choice([FEED_MINUTES, FEED_MINUTES, FEED_MINUTES, 200, -300])
-    moods = ["wander"] * rng.choice([3, 3, 40]) + ["empty", "empty", "full", "closed", "silent", "stuck"]
+    moods = ["wander"] * rng.choice([3, 3, 40])
+    moods += ["empty", "empty", "full", "closed", "silent", "stuck"]
     while minute < end:
         mood = rng.choice(moods)
         length = rng.choice([70, 72, 110] if mood == "stuck" else [1, 2, 5, 6, 7, 12, 45])
@@ -91,7 +92,7 @@ def _damaged(rng, row):
 
 
 def _reports(rng, row):
-    """What a terminal sends for one bin: mostly the row itself, sometimes damaged or more than once."""
+    """What a terminal sends for one bin: mostly the row itself, sometimes damaged or repeated."""
     luck = rng.random()
     if luck < 0.015:
         return [_damaged(rng, row)]
@@ -115,14 +116,16 @@ def _offers(rng, history):
         b"",
         None,
     ]
-    names = ["a/x.parquet"] * 6 + ["a/X.parquet", "a", "relevé 1", "../up", "", "/b//*:%", "n" * 300]
+    names = ["a/x.parquet"] * 6
+    names += ["a/X.parquet", "a", "relevé 1", "../up", "", "/b//*:%", "n" * 300]
     offers = [
         offer(file_id, rng.choice(names), rng.choice(contents), rng.randrange(12), overwrite)
         for file_id, overwrite in enumerate(rng.choices([True, False, None], k=150))
     ]
     checksum = hashlib.sha256(contents[0]).hexdigest()
+    tags = {"source_sha256": checksum, "row_count": "40", "source": "old"}
     objects = [
-        {"object_name": "a/X.parquet", "source_sha256": checksum, "row_count": "40", "source": "old"},
+        {"object_name": "a/X.parquet", **tags},
         {"object_name": "a"},
         {"object_name": "never offered", "source_sha256": checksum, "row_count": "many"},
     ]

@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from dockpulse.session import build_session
-from dockpulse.sources.catalog import create_database
+from dockpulse.storage.catalog import create_database
 from tests import awkward
 from tests.rows import write_data_folder
 
@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(folder / "shared"),

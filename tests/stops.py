@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from dockpulse.sources.filesystem import Location
+from dockpulse.storage.filesystem import Location
 
 MESSAGE = "stopped by the test"
 

@@ -13,7 +13,8 @@ from dockpulse.plans.build import (
     Destination,
     run_pipeline,
 )
-from dockpulse.sources.catalog import load_raw_table, publish_table
+from dockpulse.sources.raw_table import load_raw_table
+from dockpulse.storage.catalog import publish_table
 from tests.compare import assert_same_rows
 from tests.edge_cases import EDGE_ROWS
 from tests.rows import as_district_export, files_under, frame, sound_rows, table, write_parquet
@@ -37,7 +38,7 @@ def source(tmp_path):
 
 
 def destination(tmp_path):
-    """The test's folders under a database name that the catalog has not seen, as in a new process."""
+    """The test's folders under a database name new to the catalog, as in a new process."""
     out = tmp_path / "out"
     return Destination(str(out / "lake"), f"test_{uuid.uuid4().hex}", str(out / "database"))
 
@@ -53,7 +54,8 @@ def test_a_rerun_in_a_new_process_lands_and_loads_nothing_twice(spark, source, t
 
     again = destination(tmp_path)
     report = outline(run_pipeline(spark, source, again))
-    assert report == [FIRST_RUN[0], ("land", "skipped", 90), ("load", "skipped", 90), *FIRST_RUN[3:]]
+    skipped = [("land", "skipped", 90), ("load", "skipped", 90)]
+    assert report == [FIRST_RUN[0], *skipped, *FIRST_RUN[3:]]
     assert [files_under(folder) for folder in kept] == before
     assert_same_rows(spark.table(again.table(RAW_TABLE)), SOUND)
     assert spark.catalog.getTable(again.table(STAGING_VIEW)).tableType == "VIEW"
@@ -101,7 +103,8 @@ def test_an_invalid_source_writes_nothing(spark, tmp_path):
 def test_all_files_of_a_nested_source_are_built_from(spark, tmp_path):
     for number, name in enumerate(("a.parquet", "more/b.parquet", "more/still/c.parquet")):
         write_parquet(tmp_path / "source" / name, SOUND.slice(30 * number, 30))
-    assert outline(run_pipeline(spark, str(tmp_path / "source"), destination(tmp_path))) == FIRST_RUN
+    report = run_pipeline(spark, str(tmp_path / "source"), destination(tmp_path))
+    assert outline(report) == FIRST_RUN
 
 
 def test_the_raw_table_keeps_the_sources_own_types(spark, database, tmp_path):

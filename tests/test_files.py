@@ -1,6 +1,7 @@
 """Validating, profiling and reading files, against opening each of them in turn."""
 
 import hashlib
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,6 +62,27 @@ def test_profiles_give_each_file_its_shape_and_one_text_per_schema(spark, reques
     assert len(set(texts.values())) == len(texts)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_layouts_count_each_providers_readable_files_by_schema(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    sizes = defaultdict(list)
+    for offer in stored_rows(data_dir, data_folder.OFFERS):
+        if offer["content"] is not None and (file := opened(offer["content"])) is not None:
+            sizes[offer["source"], file.schema.remove_metadata()].append(len(file))
+    expected = Counter(
+        (
+            source,
+            ",".join(sorted(set(RAW_COLUMNS) - set(schema.names))),
+            ",".join(sorted(set(schema.names) - set(RAW_COLUMNS))),
+            len(rows),
+            sum(rows),
+        )
+        for (source, schema), rows in sizes.items()
+    )
+    columns = ("source", "missing_columns", "extra_columns", "files", "row_count")
+    assert Counter(records(ingestion.source_layouts(spark, data_dir), *columns)) == expected
+
+
 def standard_column(column, kind):
     if pa.types.is_timestamp(column.type):
         per_tick = {"ms": 10**6, "us": 10**3, "ns": 1}[column.type.unit]

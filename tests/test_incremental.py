@@ -10,7 +10,7 @@ from dockpulse.queries import sql_definition
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.sources.data_folder import read_feed, read_history
 from dockpulse.sources.deliveries import delivery_batches
-from dockpulse.sources.versioned import VersionedTable
+from dockpulse.storage.versioned import VersionedTable
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import FEED, delivered, files_under, frame, records, snapshot
 from tests.stops import stop_at_commit

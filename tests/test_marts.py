@@ -22,7 +22,8 @@ def staged(spark, rows):
 
 def test_station_mart_on_the_edge_cases(spark):
     mart = station_performance(staged(spark, EDGE_ROWS))
-    counts = [f"{kind}_observations" for kind in ("total", "operational", "closed", "empty", "full")]
+    kinds = ("total", "operational", "closed", "empty", "full")
+    counts = [f"{kind}_observations" for kind in kinds]
     assert records(mart, "station_id", *counts, "quality_issue_observations") == [
         (1, 3, 3, 0, 1, 1, 1),
         (2, 3, 3, 0, 0, 1, 2),

@@ -74,7 +74,7 @@ def test_stock_a_day_ahead_beats_each_stations_mean(spark, request, folder):
             SELECT station_id, avg(bikes) AS mean FROM readings
             WHERE is_valid AND NOT {HELD_OUT} GROUP BY ALL
         ),
-        hours AS (SELECT TIMESTAMP '{HOLDOUT_START:%F %T}' + to_hours(range) AS hour FROM range(24)),
+        hours (hour) AS (SELECT TIMESTAMP '{HOLDOUT_START:%F %T}' + to_hours(range) FROM range(24)),
         actual AS (
             SELECT station_id, date_trunc('hour', time_bin) AS hour, avg(bikes) AS bikes
             FROM readings WHERE is_valid GROUP BY ALL
@@ -201,7 +201,7 @@ def test_lost_demand_recovers_the_trips_that_were_refused(spark):
     demand = {1: (0.5, 0.1), 2: (0.1, 0.3), 3: (0.15, 0.1), 4: (0.0, 0.0)}
     stations = {key: riders(rng, key, *rates, bins=6000) for key, rates in demand.items()}
     raw = frame(spark, [row for rows, _ in stations.values() for row in rows])
-    result = lost_demand.estimate_lost_demand(latest_readings(raw))
+    result = lost_demand.estimate_lost_demand(raw)
     found = records(result, "rank", "station_id", "lost_rentals", "lost_returns")
     assert [row[:2] for row in found] == [(1, 1), (2, 2), (3, 3), (4, 4)]
     for _, station_id, *lost in found:

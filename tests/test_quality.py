@@ -9,7 +9,7 @@ from dockpulse.operators import audit, checks, profiling
 from dockpulse.operators.network import network_hourly
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.operators.stations import station_performance
-from dockpulse.sources.workspace import materialize
+from dockpulse.storage.workspace import materialize
 from tests.edge_cases import EDGE_ROWS
 from tests.rows import at, frame, records, snapshot, sound_rows
 

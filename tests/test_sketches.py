@@ -8,8 +8,9 @@ import pytest
 from dockpulse.operators import sketches
 from dockpulse.queries import approximate
 from dockpulse.sources.data_folder import read_history
+from dockpulse.sources.snapshots import with_row_id
 from tests.compare import assert_same_rows, exact
-from tests.rows import frame, records, snapshot
+from tests.rows import records, snapshot, write_data_folder
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -119,16 +120,17 @@ def test_sampled_issue_rates(spark, data_dir):
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_partitioning(spark, awkward_dir):
-    raw = read_history(spark, awkward_dir)
+    raw = with_row_id(read_history(spark, awkward_dir))
     sample = sketches.sample_per_station(raw, 50, seed=1)
-    assert sample.exceptAll(raw).isEmpty()
+    assert sample.exceptAll(raw.drop("row_id")).isEmpty()
     assert_same_rows(sketches.sample_per_station(raw.repartition(5), 50, seed=1), sample)
     assert not sketches.sample_per_station(raw, 50, seed=2).exceptAll(sample).isEmpty()
 
 
-def test_copies_are_drawn_as_separate_rows(spark):
+def test_copies_are_drawn_as_separate_rows(spark, tmp_path):
     copies = [snapshot(bikes=0)] * 3000
     others = [snapshot(minute=5 * number) for number in range(6000)]
-    sample = sketches.sample_per_station(frame(spark, copies + others), 900)
+    raw = read_history(spark, write_data_folder(tmp_path, copies + others))
+    sample = sketches.sample_per_station(with_row_id(raw), 900)
     stocks = Counter(sample.toArrow()["bikes"].to_pylist())
     assert stocks.total() == 900 and stocks[0] == pytest.approx(300, abs=50)

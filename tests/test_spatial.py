@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from dockpulse.algorithms.graph import connected_components
 from dockpulse.operators import dispatch, routes
 from dockpulse.operators.directory import locate_stations
-from dockpulse.operators.graph import connected_components
 from dockpulse.operators.readings import latest_readings
 from dockpulse.queries import all_queries, spatial, sql_definition
 from dockpulse.sources.data_folder import read_history
@@ -76,7 +76,8 @@ def test_components_of_a_long_path_a_star_and_odd_edges(spark, task_limit):
 def matched_one_by_one(data_dir):
     pairs = """
         WITH candidates AS (
-            FROM readings WHERE is_valid AND capacity >= 2 AND time_bin = date_trunc('hour', time_bin)
+            FROM readings
+            WHERE is_valid AND capacity >= 2 AND time_bin = date_trunc('hour', time_bin)
         )
         SELECT epoch_us(r.time_bin), r.station_id, d.station_id, distance_m,
             least(r.capacity // 2, d.bikes - d.capacity // 2)
@@ -108,8 +109,7 @@ def test_dispatch_takes_the_nearest_pairs_first(spark, request, folder):
 
 def test_dispatch_is_the_same_when_an_hour_does_not_fit_a_task(spark, crowded_dir):
     raw = read_history(spark, crowded_dir)
-    readings, stations = latest_readings(raw), locate_stations(raw)
-    matches = dispatch.match_surplus_to_empty(readings, stations, task_limit=150)
+    matches = dispatch.match_surplus_to_empty(raw, locate_stations(raw), task_limit=150)
     assert match_records(matches) == matched_one_by_one(crowded_dir)
 
 

@@ -7,8 +7,8 @@ import pytest
 
 from dockpulse.operators import staging
 from dockpulse.schema import RAW_COLUMNS
-from dockpulse.sources.catalog import publish_table, publish_view
 from dockpulse.sources.snapshots import scan_snapshots
+from dockpulse.storage.catalog import publish_table, publish_view
 from tests.compare import assert_same_rows
 from tests.edge_cases import EDGE_ROWS
 from tests.rows import as_district_export, frame, records, snapshot, table, write_parquet
