@@ -4,10 +4,12 @@ import argparse
 import sys
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.functions.columns import union_all
+from dockpulse.operators import reports
 from dockpulse.operators.audit import raw_quality_report
+from dockpulse.operators.checks import run_checks
 from dockpulse.operators.profiling import profile_source
 from dockpulse.plans import backfill, build, incremental, screening
 from dockpulse.queries import all_queries
@@ -18,11 +20,23 @@ from dockpulse.sources.files import InvalidSourceError, profile_source_files
 from dockpulse.sources.raw_table import load_raw_table
 from dockpulse.sources.snapshots import scan_snapshots
 from dockpulse.storage import catalog
+from dockpulse.storage.versioned import VersionedTable
 from dockpulse.streaming import aggregates, alerts, rows
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 MAX_SHOWN_ROWS = 200
+STATION_REPORTS = {
+    "network_kpis": reports.network_kpis,
+    "top_problem_stations": reports.top_problem_stations,
+    "rebalancing_list": reports.rebalancing_list,
+    "closure_summary": reports.closure_summary,
+}
+HOURLY_REPORTS = {
+    "hour_of_day_profile": reports.hour_of_day_profile,
+    "daily_trend": reports.daily_trend,
+    "weather_relationship": reports.weather_relationship,
+}
 REFRESHED_TABLES = {
     "readings": incremental.CurrentReadings,
     "station_mart": incremental.StationMart,
@@ -53,11 +67,19 @@ def _print_steps(steps: Iterable[build.Step]) -> None:
         print(f"{step.step:<14}{step.action:<11}{step.row_count}")
 
 
+def _show_or_store(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, land, load and stage a source, build both marts, and check them."""
     to = build.Destination(args.lake, args.database, args.database_folder, args.object_name)
+    rules = build.MartRules(args.zone, args.high_score, args.medium_score)
     try:
-        _print_steps(build.run_pipeline(spark, args.source, to, args.tag, args.overwrite))
+        _print_steps(build.run_pipeline(spark, args.source, to, args.tag, args.overwrite, rules))
     except build.BuildFailedError as failure:
         _print_steps(failure.report)
         raise
@@ -100,12 +122,22 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all the data checks on a database that has been built."""
     catalog.create_database(spark, args.database, args.database_folder)
-    verdict = build.summarize_checks(build.check_database(spark, args.database))
+    verdict = build.summarize_checks(run_checks(*build.open_build(spark, args.database)))
     _print_steps([verdict])
     if verdict.problem:
         raise build.BuildFailedError([verdict])
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer one of the dashboard's questions from the marts of a database that has been built."""
+    catalog.create_database(spark, args.database, args.database_folder)
+    built = build.open_build(spark, args.database)
+    if args.name in STATION_REPORTS:
+        _show_or_store(STATION_REPORTS[args.name](built.stations), args)
+    else:
+        _show_or_store(HOURLY_REPORTS[args.name](built.hourly), args)
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a source into a trusted table and a quarantine."""
     catalog.create_database(spark, args.database, args.database_folder)
@@ -126,6 +158,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{target.table.version()} batches applied")
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a table which is kept current no longer needs."""
+    for folder in VersionedTable(spark, args.folder).unused_folders():
+        print(folder)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the daily station table, or rewrite the dates that late rows arrived for."""
     raw = scan_snapshots(spark, args.source).select(*RAW_COLUMNS)
@@ -151,11 +189,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    _show_or_store(all_queries()[args.name](spark, args.data), args)
 
 
 # Options that several subcommands take.
@@ -168,9 +202,12 @@ _SHARED_OPTIONS = {
     "--overwrite": {"action": "store_true", "help": "replace a landed object that differs"},
     "--database": {"required": True},
     "--database-folder": {"help": "where a new database goes; by default in the warehouse"},
+    "--output": {"help": "a new folder to store the result in as Parquet"},
+    "--rows": {"type": int, "default": 30, "help": "how many rows to show"},
 }
 _LANDING = ("--source", "--lake", "--object-name", "--tag", "--overwrite")
 _DATABASE = ("--database", "--database-folder")
+_RESULT = ("--output", "--rows")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -184,7 +221,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
-    command("build", _build, *_LANDING, *_DATABASE)
+    whole = command("build", _build, *_LANDING, *_DATABASE)
+    whole.add_argument("--zone", default=build.MartRules.zone, help="the network's time zone")
+    whole.add_argument("--high-score", type=float, default=build.MartRules.high_score)
+    whole.add_argument("--medium-score", type=float, default=build.MartRules.medium_score)
+
+    report = command("report", _report, *_DATABASE, *_RESULT)
+    report.add_argument("name", choices=[*STATION_REPORTS, *HOURLY_REPORTS])
+
     command("profile", _profile, "--source")
     command("audit", _audit, "--source")
     command("land", _land, *_LANDING)
@@ -193,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, *_DATABASE)
     command("quarantine", _quarantine, "--source", *_DATABASE)
     command("gate", _gate, "--source", "--folder")
+    command("unused", _unused, "--folder")
 
     refresh = command("refresh", _refresh, "--source", "--folder")
     refresh.add_argument("table", choices=REFRESHED_TABLES)
@@ -208,11 +253,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     stream.add_argument("--history", help="the snapshots that baseline_deviation learns from")
 
-    query = command("query", _query)
+    query = command("query", _query, *_RESULT)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="the data folder")
-    query.add_argument("--output", help="a new folder to store the result in as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 

@@ -5,13 +5,13 @@ history as the median and spread over all station-days, which faulty terminals b
 score is the most spreads by which any of its symptoms exceeds the median.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.algorithms.presence import seen_slots
 from dockpulse.algorithms.skew import with_group_totals
 from dockpulse.functions import clock, conditions
-from dockpulse.functions.clock import BIN, HOUR
+from dockpulse.functions.clock import BIN, DAY, HOUR
 from dockpulse.functions.columns import is_finite, summed
 from dockpulse.functions.geo import cell_of
 from dockpulse.operators.directory import locate_stations
@@ -32,7 +32,7 @@ SYMPTOMS = {
     "impossible_counts": ("impossible / row_count", 0.02),
     "repeated_reports": ("1 - bins / row_count", 0.02),
     "clock_drift": ("mistimed / row_count", 0.02),
-    "stuck_counter": ("still_share", 0.05),
+    "stuck_counter": ("stillness_surprise", 2.0),
     "stiller_than_neighbors": ("still_share - area_still_share", 0.05),
     "quieter_than_neighbors": ("1 - bins / area_bins", 0.08),
     "temperature_unlike_neighbors": ("abs(temperature - area_temperature)", 1.0),
@@ -64,11 +64,25 @@ def _station_days(raw: DataFrame) -> DataFrame:
     return hours.groupBy("station_id", clock.date_of("hour").alias("date")).agg(
         *summed(["row_count", "bins", "impossible", "mistimed"]),
         F.expr("count_if(is_still) / count(*) AS still_share"),
+        F.collect_list(F.when(F.col("is_still"), clock.hour_of("hour"))).alias("still_hours"),
         F.avg("temperature").alias("temperature"),
         F.max("is_history").alias("is_history"),
     )
 
 
+def _stillness_surprise(days: DataFrame) -> Column:
+    """How unlikely a day's ``still_hours`` are, given how often each hour is still in the history.
+
+    Many stations rest at night and hardly any at the rush hour, so a still night says little.
+    """
+    weights = [
+        F.expr(f"-ln((count_if(array_contains(still_hours, {hour})) + 1) / (count(*) + 2))")
+        for hour in range(DAY // HOUR)
+    ]
+    by_hour = F.lit(list(days.where("is_history").agg(*weights).first()))
+    return F.aggregate("still_hours", F.lit(0.0), lambda so_far, hour: so_far + by_hour[hour])
+
+
 def daily_symptoms(history: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per station, date and ``symptom``; its ``value`` is null where it cannot be told."""
     raw = history.select(*RAW_COLUMNS, F.lit(True).alias("is_history")).unionByName(
@@ -87,8 +101,11 @@ def daily_symptoms(history: DataFrame, feed: DataFrame) -> DataFrame:
         )
         for name, (value, least_spread) in SYMPTOMS.items()
     ]
-    compared = with_group_totals(days, ["area", "date"], typical, spread_by="station_id")
-    return compared.select("station_id", "date", "is_history", F.inline(F.array(*symptoms)))
+    return (
+        with_group_totals(days, ["area", "date"], typical, spread_by="station_id")
+        .withColumn("stillness_surprise", _stillness_surprise(days))
+        .select("station_id", "date", "is_history", F.inline(F.array(*symptoms)))
+    )
 
 
 def detect_faulty_terminals(

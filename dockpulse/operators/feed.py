@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.skew import with_group_totals
 from dockpulse.functions import clock
 from dockpulse.functions.conditions import station_state
 from dockpulse.operators.readings import STATE_PRECEDENCE, newest_per_bin, placed_rows
 from dockpulse.schema import COUNT_COLUMNS, RAW_COLUMNS
-from dockpulse.storage.workspace import materialize
 
 # A bin of the feed has the first outcome whose rule holds. In a struct, null compares as lowest.
 _OUTCOMES = {
@@ -19,36 +17,32 @@ _OUTCOMES = {
 }
 
 
-def _content_checksum() -> Column:
-    """An aggregate that is equal for the same raw rows in any order: the sum of their hashes."""
-    # The hash passes over nulls, so which columns are null is hashed as well.
-    row_hash = F.xxhash64(*RAW_COLUMNS, *[F.isnull(name) for name in RAW_COLUMNS])
-    return F.sum(row_hash.cast("decimal(28, 0)"))
+def _content_hash() -> list[Column]:
+    """128 bits that stand for a raw row. Hashing passes over nulls, so their places are added."""
+    content = [*RAW_COLUMNS, *[F.isnull(name) for name in RAW_COLUMNS]]
+    return [F.xxhash64(F.lit(seed), *content) for seed in (0, 1)]
 
 
-def resent_deliveries(feed: DataFrame) -> DataFrame:
-    """The deliveries that hold exactly the rows of an earlier one, and which one that was.
+def resent_deliveries(feed: DataFrame, min_share: float = 0.25) -> DataFrame:
+    """The deliveries in which at least ``min_share`` of the rows had already been received.
 
-    The marts count every row, so each of these is counted twice. A delivery is reduced to a
-    checksum before anything is shuffled, and rows are never compared with each other.
+    A collector that resends puts the old rows under a new id, often together with fresh ones, and
+    the marts count them again. Only a hash of each row is shuffled.
     """
-    deliveries = feed.groupBy("delivery_id").agg(
-        F.min("delivered_at").alias("delivered_at"),
-        F.count("*").alias("row_count"),
-        _content_checksum().alias("checksum"),
+    first_arrival = F.min_by("delivery_id", F.struct("delivered_at", "record_id"))
+    fresh = (
+        feed.groupBy(*_content_hash())
+        .agg(first_arrival.alias("delivery_id"))
+        .groupBy("delivery_id")
+        .agg(F.count("*").alias("fresh_rows"))
     )
-    earliest = [F.min(F.struct("delivered_at", "delivery_id")).alias("original")]
-    content = ["row_count", "checksum"]
     return (
-        with_group_totals(materialize(deliveries), content, earliest, spread_by="delivery_id")
-        .where("delivery_id != original.delivery_id")
-        .selectExpr(
-            "delivery_id",
-            "delivered_at",
-            "row_count",
-            "original.delivery_id AS original_delivery_id",
-            "original.delivered_at AS originally_delivered_at",
-        )
+        feed.groupBy("delivery_id")
+        .agg(F.min("delivered_at").alias("delivered_at"), F.count("*").alias("row_count"))
+        .join(fresh, "delivery_id", "left")
+        .withColumn("resent_rows", F.col("row_count") - F.zeroifnull("fresh_rows"))
+        .where(F.col("resent_rows") >= F.col("row_count") * min_share)
+        .drop("fresh_rows")
     )
 
 

@@ -38,11 +38,14 @@ def coverage_sketches(raw: DataFrame) -> DataFrame:
     return by_date.agg(F.count("*").alias("total_rows"), *sketches)
 
 
+def _distinct_estimate(sketches: str) -> Column:
+    """Uniting a sketch with itself makes its estimate independent of the order of the rows."""
+    united = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(united, united))
+
+
 def _coverage_estimates() -> list[Column]:
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
-        for name in _DISTINCT_COUNTS
-    ]
+    estimates = [_distinct_estimate(name).alias(f"approx_{name}") for name in _DISTINCT_COUNTS]
     return [sum_or_zero("total_rows").alias("total_rows"), *estimates]
 
 

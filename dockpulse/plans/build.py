@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockpulse.functions.clock import LOCAL_ZONE
+from dockpulse.functions.rates import HIGH_SCORE, MEDIUM_SCORE
 from dockpulse.operators.checks import run_checks
 from dockpulse.operators.network import network_hourly
 from dockpulse.operators.staging import create_staging_view
@@ -43,9 +45,27 @@ class Destination:
         return cls(f"{folder}/lake", folder.rsplit("/", 1)[-1], f"{folder}/database")
 
     def table(self, name: str) -> str:
+        """The full name of a table or view in the database."""
         return f"{self.database}.{name}"
 
 
+@dataclass(frozen=True)
+class MartRules:
+    """What differs between networks: the local time zone and the scores that earn each level."""
+
+    zone: str = LOCAL_ZONE
+    high_score: float = HIGH_SCORE
+    medium_score: float = MEDIUM_SCORE
+
+
+class BuiltRelations(NamedTuple):
+    """What a build publishes: the staging view and the two stored marts."""
+
+    staged: DataFrame
+    stations: DataFrame
+    hourly: DataFrame
+
+
 class Step(NamedTuple):
     """What one step did. For the checks, ``row_count`` is the number that failed."""
 
@@ -63,15 +83,15 @@ class BuildFailedError(RuntimeError):
         self.report = report
 
 
-def check_database(spark: SparkSession, database: str) -> DataFrame:
-    """The results of all the assertions on what an earlier build left in a database."""
+def open_build(spark: SparkSession, database: str) -> BuiltRelations:
+    """What an earlier build left in a database, for checks and reports to read."""
     tables = [f"{database}.{name}" for name in (RAW_TABLE, STATION_MART, HOURLY_MART)]
     for table in tables:
         if not attach_table(spark, table):
             raise FileNotFoundError(f"{table} has not been built")
     raw, stations, hourly = tables
     staged = create_staging_view(spark, raw, f"{database}.{STAGING_VIEW}")
-    return run_checks(staged, spark.table(stations), spark.table(hourly))
+    return BuiltRelations(staged, spark.table(stations), spark.table(hourly))
 
 
 def summarize_checks(results: DataFrame) -> Step:
@@ -90,6 +110,7 @@ def build_steps(
     to: Destination,
     tag: str = DEFAULT_TAG,
     overwrite: bool = False,
+    rules: MartRules = MartRules(),
 ) -> Iterator[Step]:
     """Run the build, yielding each step as it completes and ending at the first that fails.
 
@@ -117,10 +138,11 @@ def build_steps(
     staged = create_staging_view(spark, loaded.table, to.table(STAGING_VIEW))
     yield Step("stage", "published", staged.count())
 
-    stations = publish_table(station_performance(staged), to.table(STATION_MART))
+    scored = station_performance(staged, rules.high_score, rules.medium_score)
+    stations = publish_table(scored, to.table(STATION_MART))
     yield Step("station_mart", "built", stations.count())
 
-    hourly = publish_table(network_hourly(staged), to.table(HOURLY_MART))
+    hourly = publish_table(network_hourly(staged, rules.zone), to.table(HOURLY_MART))
     yield Step("hourly_mart", "built", hourly.count())
 
     yield summarize_checks(run_checks(staged, stations, hourly))
@@ -132,12 +154,13 @@ def run_pipeline(
     to: Destination,
     tag: str = DEFAULT_TAG,
     overwrite: bool = False,
+    rules: MartRules = MartRules(),
 ) -> list[Step]:
     """Run the whole build and return its report, or raise ``BuildFailedError``.
 
     Failing checks fail the run, but leave the marts in place to be looked into.
     """
-    report = list(build_steps(spark, source, to, tag, overwrite))
+    report = list(build_steps(spark, source, to, tag, overwrite, rules))
     if report[-1].problem:
         raise BuildFailedError(report)
     return report

@@ -74,9 +74,10 @@ class StationMart:
 def _in_periods(instant: str, width: int, hours: set[int | None]) -> Column:
     """Whether the period of ``width`` around an instant holds one of the numbered ``hours``."""
     periods = {hour * HOUR // width for hour in hours if hour is not None}
-    return F.coalesce(
-        F.when(F.isnull(instant), None in hours), clock.period_number(instant, width).isin(periods)
-    )
+    # As text, because ``isin`` makes a call to the JVM for every value.
+    starts = ", ".join(str(period * width) for period in periods) or "NULL"
+    start = f"unix_micros({instant}) - pmod(unix_micros({instant}), {width})"
+    return F.expr(f"if({instant} IS NULL, {None in hours}, ({start} IN ({starts})) IS TRUE)")
 
 
 class HourlyMart:

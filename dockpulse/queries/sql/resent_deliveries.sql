@@ -1,16 +1,17 @@
 SELECT
-    delivery_id, delivered_at, row_count,
-    first(delivery_id) OVER same_rows AS original_delivery_id,
-    first(delivered_at) OVER same_rows AS originally_delivered_at
+    delivery_id,
+    min(delivered_at) AS delivered_at,
+    count() AS row_count,
+    count() FILTER (arrival > 1) AS resent_rows
 FROM (
     SELECT
-        delivery_id, min(delivered_at) AS delivered_at, count() AS row_count,
-        list_sort(list((
-            ts_utc, tbin_utc, station_id, bikes, capacity, mechanical, ebike, status,
-            lat, lon, name, temp_C, precip_mm, wind_mps
-        ))) AS content
+        *,
+        row_number() OVER (
+            PARTITION BY ts_utc, tbin_utc, station_id, bikes, capacity, mechanical, ebike, status,
+                lat, lon, name, temp_C, precip_mm, wind_mps
+            ORDER BY delivered_at, record_id
+        ) AS arrival
     FROM snapshot_feed
-    GROUP BY delivery_id
 )
-WINDOW same_rows AS (PARTITION BY content ORDER BY delivered_at, delivery_id)
-QUALIFY delivery_id <> original_delivery_id
+GROUP BY delivery_id
+HAVING 4 * resent_rows >= row_count

@@ -1,5 +1,6 @@
 """Small file operations on any storage that the session can write to."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,8 @@ class Location:
     """A path on the cluster's storage, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._parse(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 
@@ -21,7 +22,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._parse(f"{self}/{name}")
+        return child
 
     def _statuses(self) -> list:
         return self._files.globStatus(self._path) or []
@@ -56,6 +59,7 @@ class Location:
             self._files.delete(folder._path, True)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

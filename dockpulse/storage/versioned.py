@@ -94,8 +94,11 @@ class VersionedTable:
         return [f"{root}/{folder}" for key in wanted for folder in folders.get(key, [])]
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or interrupted batches, for a retention policy to remove."""
-        pattern = f"batch_*/{_PARTITION}=*" if self._is_divided else "batch_*"
+        """Folders of superseded or interrupted batches, to be removed while no job is writing."""
+        if not self.exists():
+            return []
+        is_whole = self.partitions() == {_WHOLE_TABLE}
+        pattern = "batch_*" if is_whole else f"batch_*/{_PARTITION}=*"
         return sorted(set((self._root / pattern).matches()) - set(self.folders()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -148,8 +151,13 @@ class VersionedTable:
 
         def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
             same = all_of(F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys)
-            unchanged = stored.alias("old").join(changed.alias("new"), same, "left_anti")
-            return changed.unionByName(unchanged)
+            row = F.struct(*changed.columns)
+            return (
+                stored.select(row.alias("old"))
+                .join(changed.select(row.alias("new")), same, "full")
+                .select(F.coalesce("new", "old").alias("kept"))
+                .select("kept.*")
+            )
 
         self.merge(changes, combine, batch_id)
 

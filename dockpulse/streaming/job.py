@@ -58,7 +58,8 @@ def upsert_into(rows: DataFrame, table: VersionedTable, keys: Sequence[str]) ->
     def write(changes: DataFrame, batch_id: int) -> None:
         # Spark advances its state only if the batch is computed, even if the table already has it.
         with materialized(changes) as computed:
-            table.upsert(computed, keys, batch_id)
+            if not (table.exists() and computed.isEmpty()):
+                table.upsert(computed, keys, batch_id)
 
     return rows.writeStream.outputMode("update").foreachBatch(write)
 

@@ -10,6 +10,8 @@ from dockpulse.storage.catalog import create_database
 from tests import awkward
 from tests.rows import write_data_folder
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
+            # The tests are thousands of tiny jobs, which a light compiler and collector suit.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -43,6 +43,19 @@ def test_build_and_check_fail_exactly_when_a_check_does(run, tmp_path, rows, sta
     assert ("staging unique_key" in checked[1]) == bool(status)
 
 
+def test_reports_read_marts_that_follow_the_networks_own_rules(run, spark, source, tmp_path):
+    database = new_catalog_entry(tmp_path)
+    rules = {"zone": "Asia/Tokyo", "high_score": 50}
+    run("build", source=source, lake=tmp_path / "lake", **rules, **database)
+
+    def report(name, *columns):
+        run("report", name, output=tmp_path / name, **database)
+        return records(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    assert report("network_kpis", "stations", "high_priority_stations") == [(3, 0)]
+    assert report("hour_of_day_profile", "observation_hour") == [(7,), (8,), (9,)]
+
+
 def test_checking_what_was_never_built_fails(run, tmp_path):
     status, printed = run("check", **new_catalog_entry(tmp_path))
     assert status == 1 and "has not been built" in printed
@@ -67,6 +80,10 @@ def test_a_source_is_refreshed_from_once(run, spark, source, tmp_path):
     mart = StationMart(spark, str(tmp_path / "mart")).read()
     assert records(mart, "total_observations") == [(30,)] * 3
 
+    run("refresh", "station_mart", source=source, folder=tmp_path / "mart", batch_id="other")
+    [superseded] = run("unused", folder=tmp_path / "mart")[1].splitlines()
+    assert all(superseded.rpartition("/")[2] in file for file in mart.inputFiles())
+
 
 def test_a_stream_catches_up_with_its_inbox_and_stops(run, spark, tmp_path):
     for minute in (15, 30):

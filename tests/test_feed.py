@@ -4,18 +4,17 @@ from dockpulse.operators import feed
 from tests.rows import FEED, delivered, frame, records, snapshot
 
 
-def test_a_delivery_is_resent_only_if_it_has_the_same_rows_as_often(spark):
+def test_a_delivery_is_resent_if_a_quarter_of_its_rows_came_before(spark):
     one, two = snapshot(1, mechanical=None, ebike=5), snapshot(2)
-    shifted_null = {**one, "mechanical": 5, "ebike": None}
     deliveries = {
-        15: [one, two, two],
-        30: [two, one, two],
-        45: [one, one, two],
-        60: [shifted_null, two, two],
-        75: [two, two, one],
+        15: [one, two],
+        30: [two, one],
+        45: [{**one, "mechanical": 5, "ebike": None}],
+        60: [one, *map(snapshot, (3, 4, 5))],
+        75: [one, *map(snapshot, (6, 7, 8, 9))],
     }
     found = feed.resent_deliveries(frame(spark, delivered(deliveries), FEED))
-    assert records(found, "delivery_id", "original_delivery_id") == [(1, 0), (4, 0)]
+    assert records(found, "delivery_id", "row_count", "resent_rows") == [(1, 2, 2), (3, 4, 1)]
 
 
 def test_each_bin_of_the_feed_has_one_outcome(spark):

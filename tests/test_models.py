@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from dockpulse.models import clusters, faults, forecasts, lost_demand, weather_effect
 from dockpulse.operators.readings import full_readings, latest_readings
-from dockpulse.queries import learning
+from dockpulse.queries import learning, sql_definition
 from dockpulse.queries.learning import HOLDOUT_START
 from dockpulse.sources.data_folder import read_history
-from tests.compare import assert_same_rows, exact
+from tests.compare import assert_same_rows, exact, run_sql
 from tests.rows import FEED, frame, records, snapshot
 
 FOLDERS = ["large_dir", "awkward_dir", "empty_dir"]
@@ -227,6 +227,14 @@ def test_planted_faults_are_found_and_named(spark):
     assert records(scores.where("is_suspect"), "station_id", "symptom") == list(enumerate(damage))
 
 
+def test_frozen_counters_are_suspect_and_most_stations_are_not(spark, large_dir):
+    frozen = set(run_sql(sql_definition("frozen_counters"), large_dir)["station_id"].to_pylist())
+    scores = learning.detect_faulty_terminals(spark, large_dir)
+    verdicts = dict(records(scores, "station_id", "is_suspect"))
+    assert np.mean([verdicts[station_id] for station_id in frozen]) >= 0.75
+    assert np.mean(list(verdicts.values())) <= 0.25
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "query, score",

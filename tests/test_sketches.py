@@ -86,6 +86,14 @@ def test_feed_delay_quantiles(spark, data_dir):
         assert_quantiles(estimates, (0.5, 0.9, 0.99), of_hour, 0.005)
 
 
+def test_repeating_and_reordering_rows_changes_no_estimate(spark, sample_dir):
+    def estimates(rows):
+        return sketches.coverage_by_date(sketches.coverage_sketches(rows)).drop("total_rows")
+
+    raw = read_history(spark, sample_dir)
+    assert_same_rows(estimates(raw.union(raw).repartition(5)), estimates(raw))
+
+
 def assert_chatty(result, counts):
     total = sum(counts.values())
     found = records(result, "station_id", "approx_rows", "total_rows")
