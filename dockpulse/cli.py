@@ -177,7 +177,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the feed files in an inbox folder."""
-    job = STREAM_JOBS[args.job](spark, args.folder)
+    job = STREAM_JOBS[args.job](spark, args.folder, args.state_partitions)
     if args.history and isinstance(job, rows.BaselineDeviation):
         job.learn(scan_snapshots(spark, args.history))
     if args.every:
@@ -251,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder that feed files arrive in")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
+    stream.add_argument("--state-partitions", type=int, help="fixed when the job first starts")
     stream.add_argument("--history", help="the snapshots that baseline_deviation learns from")
 
     query = command("query", _query, *_RESULT)

@@ -15,6 +15,24 @@ from dockpulse.storage.workspace import materialize
 _CARRIED = ("status", "bikes", "capacity")
 
 
+def _silences(bitmaps: DataFrame) -> DataFrame:
+    """The holes in each station's presence bitmaps, found from the ends of its runs of bins alone.
+
+    Runs off the five-minute grid can overlap others, so a hole starts only where none is open.
+    """
+    has_previous, has_next = "shiftleft(seen, 1)", "shiftright(seen, 1)"
+    ends = sliced(unpack(bitmaps, f"seen & ~({has_previous} & {has_next})"))
+    opened = F.expr(f"bit_get({has_next}, slot) - bit_get({has_previous}, slot)")
+    counted = ends.withColumn("open_runs", F.sum(opened).over(within_slice()))
+    wait = clock.elapsed("time_bin", "following.time_bin")
+    return with_following(counted, "time_bin", where=F.expr("open_runs = 0") & (wait > BIN)).select(
+        "station_id",
+        F.col("time_bin").alias("last_bin"),
+        F.col("following.time_bin").alias("next_bin"),
+        (floor_div(wait, MINUTE) - BIN_MINUTES).alias("silent_minutes"),
+    )
+
+
 def reporting_gaps(raw: DataFrame) -> DataFrame:
     """Every hole between two bins of a station, and how many bins the network had meanwhile.
 
@@ -28,16 +46,7 @@ def reporting_gaps(raw: DataFrame) -> DataFrame:
     numbered = with_preceding(sliced(network), [], ["time_bin"], ordinal=total(F.lit(1)))
     ordinals = materialize(numbered.select("time_bin", "ordinal"))
 
-    # Shuffling before unpacking moves one row per block instead of one per bin.
-    blocks = sliced(bitmaps.where("station_id IS NOT NULL"), "block_start")
-    sightings = unpack(blocks.repartition("station_id", "slice"))
-    wait = clock.elapsed("time_bin", "following.time_bin")
-    gaps = with_following(sightings, "time_bin", where=wait > BIN).select(
-        "station_id",
-        F.col("time_bin").alias("last_bin"),
-        F.col("following.time_bin").alias("next_bin"),
-        (floor_div(wait, MINUTE) - BIN_MINUTES).alias("silent_minutes"),
-    )
+    gaps = _silences(bitmaps.where("station_id IS NOT NULL"))
     return (
         gaps.join(ordinals.toDF("last_bin", "last_ordinal"), "last_bin", "left")
         .join(ordinals.toDF("next_bin", "next_ordinal"), "next_bin", "left")

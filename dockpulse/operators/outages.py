@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.quantiles import histograms, quantile
 from dockpulse.algorithms.series import SLICE_KEYS, find_runs, with_adjacent
 from dockpulse.functions.clock import BIN_MINUTES
 from dockpulse.functions.conditions import ISSUE_STATES, STATES, is_valid, station_state
@@ -32,27 +33,13 @@ def outage_episodes(raw: DataFrame, states: Sequence[str] = (*ISSUE_STATES, "clo
 
 
 def outage_durations(raw: DataFrame) -> DataFrame:
-    """How long each station's empty and full spells last, typically and at worst.
-
-    The quantiles are exact. They come from a count per distinct length, not from a list of spells.
-    """
-    keys = ("station_id", "state")
-    lengths = outage_episodes(raw, ISSUE_STATES).groupBy(*keys, "minutes").count()
-    spells = Window.partitionBy(*keys)
-    cumulative = lengths.withColumns(
-        {
-            "up_to": F.sum("count").over(spells.orderBy("minutes")),
-            "episodes": F.sum("count").over(spells),
-        }
-    )
-
-    def covering(percent: int) -> Column:
-        return F.expr(f"min(minutes) FILTER (WHERE up_to * 100 >= episodes * {percent})")
-
-    return cumulative.groupBy(*keys, "episodes").agg(
-        F.expr("sum(minutes * count) AS total_minutes"),
-        covering(50).alias("median_minutes"),
-        covering(90).alias("p90_minutes"),
+    """How long each station's empty and full spells last, typically and at worst."""
+    spells = outage_episodes(raw, ISSUE_STATES)
+    return histograms(spells, ["station_id", "state"], "minutes").agg(
+        F.expr("sum(frequency) AS episodes"),
+        F.expr("sum(minutes * frequency) AS total_minutes"),
+        quantile("minutes", 50).alias("median_minutes"),
+        quantile("minutes", 90).alias("p90_minutes"),
         F.max("minutes").alias("longest_minutes"),
     )
 

@@ -4,12 +4,12 @@ Sketches are built in every task and merged, so no group, however large, is gath
 """
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.quantiles import histograms, quantile
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, SECOND
 from dockpulse.functions.columns import sum_or_zero
@@ -61,19 +61,15 @@ def coverage_by_date(sketches: DataFrame) -> DataFrame:
     return daily.unionByName(sketches.agg(*_coverage_estimates()), allowMissingColumns=True)
 
 
-def _quantiles(
-    value: str, percents: Sequence[int], accuracy: int, suffix: str = ""
-) -> list[Column]:
-    """Quantiles ``p<percent>`` from one sketch, each within ``1 / accuracy`` of its rank."""
-    found = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-    return [found[index].alias(f"p{percent}{suffix}") for index, percent in enumerate(percents)]
+def occupancy_quantiles(raw: DataFrame) -> DataFrame:
+    """Each station's low, typical and high fill level over its valid rows.
 
-
-def approx_occupancy_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each station's low, typical and high fill level over its valid rows."""
+    A station has about as many fill levels as docks, so counting them beats any sketch.
+    """
     levels = raw.select("station_id", occupancy().alias("occupancy")).dropna()
-    return levels.groupBy("station_id").agg(
-        F.count("*").alias("observations"), *_quantiles("occupancy", (10, 50, 90), accuracy)
+    return histograms(levels, ["station_id"], "occupancy").agg(
+        F.sum("frequency").alias("observations"),
+        *[quantile("occupancy", percent).alias(f"p{percent}") for percent in (10, 50, 90)],
     )
 
 
@@ -83,9 +79,11 @@ def approx_feed_delay(feed: DataFrame, accuracy: int = 2000) -> DataFrame:
         clock.floor_to("delivered_at", HOUR).alias("delivery_hour"),
         (clock.elapsed(clock.observed_at(), "delivered_at") / SECOND).alias("delay"),
     )
+    percents = (50, 90, 99)
+    found = F.percentile_approx("delay", [percent / 100 for percent in percents], accuracy)
     return delays.groupBy("delivery_hour").agg(
         F.count("*").alias("row_count"),
-        *_quantiles("delay", (50, 90, 99), accuracy, suffix="_delay"),
+        *[found[index].alias(f"p{percent}_delay") for index, percent in enumerate(percents)],
         F.max("delay").alias("max_delay"),
     )
 

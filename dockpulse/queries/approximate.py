@@ -17,7 +17,7 @@ def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low, typical and high fill level of every station."""
-    return sketches.approx_occupancy_quantiles(read_history(spark, data_dir))
+    return sketches.occupancy_quantiles(read_history(spark, data_dir))
 
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:

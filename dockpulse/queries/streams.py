@@ -1,5 +1,7 @@
 """Queries that play the stored feed through a streaming job and return what it ends up with."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.sources.data_folder import read_feed, read_history
@@ -7,9 +9,19 @@ from dockpulse.storage.workspace import new_destination
 from dockpulse.streaming import aggregates, alerts, rows
 from dockpulse.streaming.job import StreamJob
 
+Job = TypeVar("Job", bound=StreamJob)
+
+
+def _new_job(kind: type[Job], spark: SparkSession, feed: DataFrame) -> Job:
+    """A job in a new folder, with no more state partitions than there are cores or feed files."""
+    useful = max(spark.sparkContext.defaultParallelism, len(feed.inputFiles()))
+    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return kind(spark, new_destination(spark, "stream"), partitions)
+
 
-def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, new_destination(spark, "stream")).replay(read_feed(spark, data_dir))
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    return _new_job(kind, spark, feed).replay(feed)
 
 
 def stream_stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +36,9 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows whose stock is far from the history's for that station and hour."""
-    job = rows.BaselineDeviation(spark, new_destination(spark, "stream"))
-    return job.learn(read_history(spark, data_dir)).replay(read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    job = _new_job(rows.BaselineDeviation, spark, feed)
+    return job.learn(read_history(spark, data_dir)).replay(feed)
 
 
 def stream_network_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ The settings only affect speed and display. Results are the same in any session,
 time zone.
 """
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,13 +16,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams publish on arrival, so a batch without data has nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Snapshots compress to a few bytes each, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +32,17 @@ def build_session(
     """Start or reuse a session. Leave ``master`` out when running under ``spark-submit``."""
     builder = SparkSession.builder.appName("dockpulse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one short block, such as starting a stream that copies them."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key) for key in changes}
+        try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)

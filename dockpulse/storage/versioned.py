@@ -29,6 +29,8 @@ NULL_PARTITION = "none"
 
 _PARTITION = "partition_key"
 _WHOLE_TABLE = "all"
+# Up to this many files per task cost less than another shuffle to avoid them.
+_FEW_PARTITIONS = 16
 
 
 @dataclass
@@ -119,14 +121,18 @@ class VersionedTable:
         batch_id: BatchId = None,
         partitions: Collection[str] | None = None,
         properties: Mapping[str, int | str] | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Put ``rows`` in place of the whole table, or of the given partitions only."""
+        """Put ``rows`` in place of the whole table, or of the given partitions only.
+
+        Rebalancing avoids one small file per task and partition, and splits a large partition.
+        """
         if self.has_batch(batch_id):
             return
         commit = self._latest().after(batch_id)
         for key in list(commit.folders if partitions is None else partitions):
             commit.folders.pop(key, None)
-        for key, folder in self._write(rows).items():
+        for key, folder in self._write(rows, rebalance).items():
             commit.folders.setdefault(key, []).append(folder)
         commit.schema = rows.schema.jsonValue()
         commit.properties.update(properties or {})
@@ -140,11 +146,11 @@ class VersionedTable:
         batch_id: BatchId = None,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
-        if not self.exists():
-            self.replace(combine(changes.limit(0), changes), batch_id)
-        elif not self.has_batch(batch_id):
-            touched = self._partitions_of(changes)
-            self.replace(combine(self.read(touched), changes), batch_id, touched)
+        if self.has_batch(batch_id):
+            return
+        touched = self._partitions_of(changes)
+        merged = combine(self.read(touched) if self.exists() else changes.limit(0), changes)
+        self.replace(merged, batch_id, touched, rebalance=len(touched) > _FEW_PARTITIONS)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: BatchId = None) -> None:
         """Insert ``changes``, one row per key, in place of stored rows with the same keys."""
@@ -176,15 +182,16 @@ class VersionedTable:
             return {_WHOLE_TABLE}
         return {row[0] for row in rows.select(self.partition_key).distinct().collect()}
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         """Write to a new folder and return where in it each partition went."""
         batch = f"batch_{uuid.uuid4().hex}"
         target = self._root / batch
         if not self._is_divided:
             rows.write.parquet(str(target))
             return {_WHOLE_TABLE: batch}
-        # Rebalancing avoids one small file per task and partition, and splits a large partition.
-        divided = rows.withColumn(_PARTITION, self.partition_key).hint("rebalance", _PARTITION)
+        divided = rows.withColumn(_PARTITION, self.partition_key)
+        if rebalance:
+            divided = divided.hint("rebalance", _PARTITION)
         divided.write.partitionBy(_PARTITION).parquet(str(target))
         keys = [path.rpartition("=")[2] for path in (target / f"{_PARTITION}=*").matches()]
         return {key: f"{batch}/{_PARTITION}={key}" for key in keys}

@@ -35,8 +35,8 @@ class WatchJob(StreamJob):
     end_column: str
     reach: int
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions)
         self.recent = VersionedTable(spark, f"{folder}/recent")
         self.findings = VersionedTable(spark, f"{folder}/table", clock.date_of(self.end_column))
 

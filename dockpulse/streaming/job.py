@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, MINUTE
 from dockpulse.schema import FEED_SCHEMA
+from dockpulse.session import changed_settings
 from dockpulse.sources.deliveries import delivery_batches
 from dockpulse.storage.versioned import VersionedTable
 from dockpulse.storage.workspace import materialized
@@ -69,11 +70,19 @@ class StreamJob(ABC):
 
     Started again on the same folder, from any process, it goes on where it stopped, and loses and
     repeats nothing.
+
+    ``state_partitions`` replaces the session's number of shuffle partitions, which is often far
+    too high for a stream: Spark never merges state partitions, and each writes files every batch.
+    It is fixed when the job first starts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
+        # Results are published as rows arrive, so a batch without rows has nothing to write.
+        self._settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
 
     @abstractmethod
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -88,10 +97,12 @@ class StreamJob(ABC):
     ) -> list[StreamingQuery]:
         """Run a batch at intervals such as '5 minutes', or else only over the files there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
-            for name, sink in self.sinks(read_inbox(self.spark, inbox, files_per_batch)).items()
-        ]
+        sinks = self.sinks(read_inbox(self.spark, inbox, files_per_batch))
+        with changed_settings(self.spark, self._settings):
+            return [
+                sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
+                for name, sink in sinks.items()
+            ]
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that arrived since the last run, and stop."""
