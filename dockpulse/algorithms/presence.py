@@ -36,11 +36,6 @@ def presence(rows: DataFrame) -> DataFrame:
     return rows.groupBy("station_id", block_start()).agg(seen_slots())
 
 
-def merge_presence(bitmaps: DataFrame) -> DataFrame:
-    """Merge the bitmaps that several batches have for the same station and block."""
-    return bitmaps.groupBy("station_id", "block_start").agg(F.bit_or("seen").alias("seen"))
-
-
 def unpack(bitmaps: DataFrame, bits: str = "seen") -> DataFrame:
     """One row per bit set in the SQL expression ``bits``, with its ``slot`` and ``time_bin``."""
     return (

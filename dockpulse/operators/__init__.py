@@ -1 +1,10 @@
-"""Transformations from DataFrames to DataFrames."""
+"""The analyses, as functions from DataFrames to a DataFrame.
+
+- The marts: ``staging``, ``stations``, ``network``, and the ``reports`` on them.
+- Data quality: ``profiling``, ``audit``, ``checks``, ``cleaning``, ``feed`` and ``sketches``.
+- Stations over time: ``readings``, ``outages``, ``coverage``, ``flows``, ``patterns``, ``weather``.
+- Stations in space: ``directory``, ``neighbors``, ``areas``, ``dispatch`` and ``routes``.
+
+An argument's name says what it must be: ``raw`` comes from ``scan_snapshots``, ``staged`` from
+``stage_snapshots``, ``readings`` from ``latest_readings`` and ``series`` from ``reading_series``.
+"""

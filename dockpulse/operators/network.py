@@ -50,9 +50,21 @@ def _weather_means() -> list[Column]:
     return [F.expr(f"try_divide({name}_sum, {name}_count) AS {name}") for name in _WEATHER]
 
 
-def bins_from_totals(totals: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """One row per bin, from any number of ``bin_totals`` rows and the merged presence bitmaps."""
-    observed = unpack(bitmaps).groupBy("time_bin").agg(F.count("station_id").alias(BIN_COUNTS[0]))
+def bin_summaries(staged: DataFrame) -> DataFrame:
+    """All that the bins need to know of some rows: their ``bin_totals`` and presence bitmaps."""
+    return bin_totals(staged).unionByName(presence(staged), allowMissingColumns=True)
+
+
+def merge_bin_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries of several batches. A station that two have in one bin counts once."""
+    return summaries.groupBy("time_bin", "station_id", "block_start").agg(
+        *summed([*_STATES, *_STOCK, *_WEATHER_PARTS]), F.bit_or("seen").alias("seen")
+    )
+
+
+def _bins(totals: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    stations = F.count("station_id").alias("observed_stations")
+    observed = unpack(bitmaps).groupBy("time_bin").agg(stations)
     return (
         totals.unionByName(observed, allowMissingColumns=True)
         .groupBy("time_bin")
@@ -61,9 +73,15 @@ def bins_from_totals(totals: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
+def bins_from_summaries(summaries: DataFrame) -> DataFrame:
+    """What ``network_bins`` gives over the rows behind merged ``bin_summaries``."""
+    totals = summaries.where("operational_stations IS NOT NULL")
+    return _bins(totals, summaries.where("seen IS NOT NULL"))
+
+
 def network_bins(staged: DataFrame) -> DataFrame:
     """The network's state, stock and weather in every bin that has rows."""
-    return bins_from_totals(bin_totals(staged), presence(staged))
+    return _bins(bin_totals(staged), presence(staged))
 
 
 def bin_station_counts(staged: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ their order.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.presence import BLOCK, merge_presence, presence
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.operators import network, stations
@@ -71,19 +70,18 @@ class StationMart:
         return self.table.read().drop(*stations.MERGE_COLUMNS)
 
 
-def _in_periods(instant: str, width: int, hours: set[int | None]) -> Column:
-    """Whether the period of ``width`` around an instant holds one of the numbered ``hours``."""
-    periods = {hour * HOUR // width for hour in hours if hour is not None}
+def _is_among(hours: set[int | None]) -> Column:
+    """Whether a mart row is one of the ``hours``, given in epoch microseconds."""
     # As text, because ``isin`` makes a call to the JVM for every value.
-    starts = ", ".join(str(period * width) for period in periods) or "NULL"
-    start = f"unix_micros({instant}) - pmod(unix_micros({instant}), {width})"
-    return F.expr(f"if({instant} IS NULL, {None in hours}, ({start} IN ({starts})) IS TRUE)")
+    listed = ", ".join(str(hour) for hour in hours - {None}) or "NULL"
+    is_listed = F.expr(f"(unix_micros(hour_start_utc) IN ({listed})) IS TRUE")
+    return F.when(F.isnull("hour_start_utc"), None in hours).otherwise(is_listed)
 
 
 class HourlyMart:
     """The hourly mart, in which a batch revises only the hours it has rows for, however late.
 
-    Beside the mart lies a summary of every batch, divided by UTC date: totals per bin, and presence
+    Beside the mart lies a summary of all rows, divided by UTC date: totals per bin, and presence
     bitmaps so that a station that reaches a bin through several batches counts once.
     """
 
@@ -98,16 +96,15 @@ class HourlyMart:
         if self.table.has_batch(batch_id):
             return
         staged = stage_snapshots(raw)
-        summary = network.bin_totals(staged).unionByName(presence(staged), allowMissingColumns=True)
-        self._summaries.append(summary, batch_id)
-
         hours, dates = self._touched(staged)
-        known = self._summaries.read(dates)
-        totals = known.where(F.isnull("seen") & _in_periods("time_bin", HOUR, hours))
-        bitmaps = known.where(F.isnotnull("seen") & _in_periods("block_start", BLOCK, hours))
-        bins = network.bins_from_totals(totals, merge_presence(bitmaps))
-
-        is_touched = _in_periods("hour_start_utc", HOUR, hours)
+        summaries = network.bin_summaries(staged)
+        if self._summaries.exists():
+            stored = self._summaries.read(dates)
+            summaries = network.merge_bin_summaries(summaries.unionByName(stored))
+        self._summaries.replace(summaries, batch_id, dates)
+
+        bins = network.bins_from_summaries(self._summaries.read(dates))
+        is_touched = _is_among(hours)
         mart = network.mart_from_bins(bins, self._zone).where(is_touched)
         if self.table.exists():
             mart = mart.unionByName(self.table.read(dates).where(~is_touched))
@@ -118,8 +115,8 @@ class HourlyMart:
         return self.table.read()
 
     def _touched(self, staged: DataFrame) -> tuple[set[int | None], set[str]]:
-        """The batch's hours by number, and its dates: at most one row per hour of the calendar."""
-        hour = clock.period_number("hour_start_utc", HOUR)
-        instants = staged.selectExpr("time_bin AS hour_start_utc")
-        rows = instants.select(hour, self.table.partition_key).distinct().collect()
+        """The batch's hours and dates, of which the calendar has only so many."""
+        hours = staged.select(clock.floor_to("time_bin", HOUR).alias("hour_start_utc"))
+        keys = hours.select(F.unix_micros("hour_start_utc"), self.table.partition_key)
+        rows = keys.distinct().collect()
         return {hour for hour, _ in rows}, {date for _, date in rows}

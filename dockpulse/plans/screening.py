@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.functions import clock
 from dockpulse.operators import cleaning
 from dockpulse.storage.catalog import publish_table
 from dockpulse.storage.versioned import VersionedTable
@@ -26,11 +27,15 @@ def quarantine_snapshots(raw: DataFrame, database: str) -> DataFrame:
 
 
 class DeliveryGate:
-    """Sends each delivery, whole, to the ``published`` table or to the ``holding`` table."""
+    """Sends each delivery, whole, to the ``published`` table or to the ``holding`` table.
+
+    Both are divided by the date of delivery, so a run looks only at the dates it was offered.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.published = VersionedTable(spark, f"{folder}/published")
-        self.holding = VersionedTable(spark, f"{folder}/holding")
+        delivery_date = clock.date_of("delivered_at")
+        self.published = VersionedTable(spark, f"{folder}/published", delivery_date)
+        self.holding = VersionedTable(spark, f"{folder}/holding", delivery_date)
 
     def admit(self, feed: DataFrame) -> DataFrame:
         """Judge and store the deliveries in ``feed``, and return the verdict on each.
@@ -39,12 +44,12 @@ class DeliveryGate:
         feed can be offered any number of times.
         """
         verdicts = materialize(cleaning.judge_deliveries(feed))
-        first_id, last_id = verdicts.agg(F.min("delivery_id"), F.max("delivery_id")).first()
         for action, table in ((cleaning.ACCEPTED, self.published), (cleaning.HELD, self.holding)):
             due = verdicts.where(F.col("action") == action).select("delivery_id")
             if table.exists():
-                stored = table.read().where(F.col("delivery_id").between(first_id, last_id))
+                stored = table.read(table.partitions_of(feed))
                 due = materialize(due.subtract(stored.select("delivery_id").distinct()))
             # Both sides come straight from files, so Spark can split an outsized delivery.
-            table.append(feed.join(due, "delivery_id", "left_semi").select(*feed.columns))
+            rows = feed.join(due, "delivery_id", "left_semi").select(*feed.columns)
+            table.append(rows, rebalance=False)
         return verdicts

@@ -140,10 +140,7 @@ class Lake:
         current = decisions.where("is_current").withColumns(
             {"folder": _object_folder(), "landed_at": F.col("offered_at")}
         )
-        target = F.concat_ws("/", F.lit(self._root), "folder", F.lit(SINGLE_FILE_NAME))
-        contents = offers.select("file_id", "content").hint("merge")
-        to_store = contents.join(current.select("file_id", target.alias("target")), "file_id")
-        if to_store.mapInArrow(file_tasks.store_contents, "target string").count():
+        if self._store(offers.join(current, "file_id", "left_semi")):
             self._manifest.upsert(current.select(*MANIFEST_COLUMNS), ["object_name"])
         return decisions.select(
             "file_id", "object_name", "action", "source_sha256", "row_count", "is_current"
@@ -184,6 +181,16 @@ class Lake:
         )
         return tags.withColumn("folder", _object_folder())
 
+    def _store(self, offers: DataFrame) -> int:
+        """Write the offers' bytes into their objects' folders in parallel, and count them."""
+        target = F.concat_ws("/", F.lit(self._root), _object_folder(), F.lit(SINGLE_FILE_NAME))
+        return (
+            offers.withColumn("source_sha256", F.sha2("content", 256))
+            .select(target.alias("target"), "content")
+            .mapInArrow(file_tasks.store_contents, "target string")
+            .count()
+        )
+
     def _copy(self, source: files.ValidSource, folder: str) -> str:
         """Copy the source's files in parallel and return the checksum of what was copied."""
         name = F.lit(SINGLE_FILE_NAME) if source.file_count == 1 else F.col("name")

@@ -111,9 +111,15 @@ class VersionedTable:
         reader = self._spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*self.folders(partitions))
 
-    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong to: at most one value per date."""
+        if not self._is_divided:
+            return {_WHOLE_TABLE}
+        return {row[0] for row in rows.select(self.partition_key).distinct().collect()}
+
+    def append(self, rows: DataFrame, batch_id: BatchId = None, rebalance: bool = True) -> None:
         """Add ``rows``."""
-        self.replace(rows, batch_id, partitions=())
+        self.replace(rows, batch_id, partitions=(), rebalance=rebalance)
 
     def replace(
         self,
@@ -148,7 +154,7 @@ class VersionedTable:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
         if self.has_batch(batch_id):
             return
-        touched = self._partitions_of(changes)
+        touched = self.partitions_of(changes)
         merged = combine(self.read(touched) if self.exists() else changes.limit(0), changes)
         self.replace(merged, batch_id, touched, rebalance=len(touched) > _FEW_PARTITIONS)
 
@@ -177,11 +183,6 @@ class VersionedTable:
             self._known = _Commit(**json.loads(newest.read_text()))
         return self._known
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if not self._is_divided:
-            return {_WHOLE_TABLE}
-        return {row[0] for row in rows.select(self.partition_key).distinct().collect()}
-
     def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         """Write to a new folder and return where in it each partition went."""
         batch = f"batch_{uuid.uuid4().hex}"
