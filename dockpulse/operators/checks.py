@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.functions.columns import any_of, stacked, union_all
+from dockpulse.functions.columns import any_of, quoted, stacked, union_all
 from dockpulse.functions.rates import LEVELS
 from dockpulse.operators.network import HOURLY_RATES
 from dockpulse.operators.stations import STATION_RATES
@@ -71,8 +71,8 @@ HOURLY = Expectations(
 )
 
 
-def _out_of_range(rates: Sequence[str]) -> Column:
-    return any_of(~F.col(rate).between(0, 1) for rate in rates)
+def _out_of_range(rates: Sequence[str]) -> str:
+    return " OR ".join(f"{quoted(rate)} NOT BETWEEN 0 AND 1" for rate in rates)
 
 
 def _both_marts(stations: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -201,13 +201,13 @@ def reconcile_marts(staged: DataFrame, stations: DataFrame, hourly: DataFrame) -
     return _both_marts(_station_totals(staged, stations), _hourly_totals(staged, hourly))
 
 
-def _failures(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Compute the counts, keyed by kind and subject, in one aggregate and give a row for each."""
-    results = [
-        F.struct(F.lit(kind).alias("kind"), F.lit(subject).alias("subject"), n.alias("failures"))
-        for (kind, subject), n in counts.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _failures(rows: DataFrame, conditions: Mapping[tuple[str, str], str]) -> DataFrame:
+    """Count the rows that meet each SQL condition, keyed by kind and subject, in one aggregate."""
+    results = ", ".join(
+        f"struct('{kind}' AS kind, '{subject}' AS subject, count_if({fails}) AS failures)"
+        for (kind, subject), fails in conditions.items()
+    )
+    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
 def evaluate(rows: DataFrame, expected: Expectations) -> DataFrame:
@@ -215,9 +215,9 @@ def evaluate(rows: DataFrame, expected: Expectations) -> DataFrame:
 
     All the checks that look at one row at a time share a single scan.
     """
-    per_row = {("not_null", name): F.count_if(F.isnull(name)) for name in expected.not_null}
+    per_row = {("not_null", name): f"{quoted(name)} IS NULL" for name in expected.not_null}
     if expected.rates:
-        per_row["rate_range", WHOLE_ROW] = F.count_if(_out_of_range(expected.rates))
+        per_row["rate_range", WHOLE_ROW] = _out_of_range(expected.rates)
 
     grouped = {("unique", name): check_unique(rows, name) for name in expected.unique}
     for name, values in expected.accepted_values.items():
@@ -225,7 +225,7 @@ def evaluate(rows: DataFrame, expected: Expectations) -> DataFrame:
     if expected.unique_key:
         grouped["unique_key", WHOLE_ROW] = check_unique_key(rows, expected.unique_key)
 
-    results = [_failures(found, {check: F.count("*")}) for check, found in grouped.items()]
+    results = [_failures(found, {check: "true"}) for check, found in grouped.items()]
     if per_row:
         results.append(_failures(rows, per_row))
     return union_all(results)

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Snapshots compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Batches repeat the same plans. These two let them reuse the code that Spark compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -36,7 +39,7 @@ def build_session(
 
 @contextmanager
 def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for one short block, such as starting a stream that copies them."""
+    """Change session settings for one short block and leave the caller's session as it was."""
     with _SETTINGS_LOCK:
         before = {key: spark.conf.get(key) for key in changes}
         try:

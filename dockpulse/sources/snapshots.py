@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 from dockpulse.functions.clock import NANOS_PER_MICRO
 from dockpulse.functions.columns import quoted
 from dockpulse.schema import RAW_COLUMNS, RAW_SCHEMA, TIME_COLUMNS
+from dockpulse.session import changed_settings
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
@@ -21,8 +22,8 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
 
     Spark has no nanosecond timestamps and refuses such files unless told to read them as integers.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    return spark.read.parquet(path, recursiveFileLookup=True)
+    with changed_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        return spark.read.parquet(path, recursiveFileLookup=True)
 
 
 def _conforming_sql(field: StructField) -> str:
