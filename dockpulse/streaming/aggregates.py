@@ -5,29 +5,26 @@ the bins and windows that are still open.
 """
 
 from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dockpulse.functions import clock
-from dockpulse.functions.columns import sum_or_zero
+from dockpulse.functions.columns import summed
 from dockpulse.functions.conditions import station_state
 from dockpulse.functions.rates import issue_rate, percent, state_counts
-from dockpulse.operators.network import BIN_COUNTS, row_contributions
+from dockpulse.operators.network import row_contributions
 from dockpulse.operators.readings import placed_rows
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.operators.stations import priority_level
 from dockpulse.plans.incremental import HourlyMart
 from dockpulse.schema import FEED_SCHEMA
 from dockpulse.storage.versioned import VersionedTable
-from dockpulse.streaming.job import (
-    StreamJob,
-    append_to,
-    is_on_time,
-    upsert_into,
-    with_bin_watermark,
-)
+from dockpulse.streaming.job import StreamJob
+from dockpulse.streaming.sinks import append_to, pass_changes_to
+from dockpulse.streaming.state import flag_new_groups, is_on_time, with_bin_watermark
 
 
 class UpsertJob(StreamJob):
@@ -46,14 +43,20 @@ class UpsertJob(StreamJob):
         """
         return None
 
+    @cached_property
+    def table(self) -> VersionedTable:
+        """The stored result."""
+        return VersionedTable(self.spark, f"{self.folder}/table", self.partition_by())
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        """Bring the table up to date with the rows of the aggregate that a batch changed."""
+        self.table.upsert(changes, self.keys, batch_id)
+
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": upsert_into(self.aggregate(feed), self._table(), self.keys)}
+        return {"table": pass_changes_to(self.aggregate(feed), self.store)}
 
     def read(self) -> DataFrame:
-        return self._table().read()
-
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/table", self.partition_by())
+        return self.table.read()
 
 
 class StationPriority(UpsertJob):
@@ -121,25 +124,33 @@ class NetworkBins(UpsertJob):
         return clock.date_of("time_bin")
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        """A stream cannot count distinct values, so first sightings are picked out and added up.
+        """A row per bin with its sums so far, and a row per bin and station that was seen in it.
 
-        That keeps one small state entry per station and bin, rather than a set per bin.
+        A stream cannot count distinct values, so each batch reports the stations that are new to
+        a bin. That keeps a small state entry per station and bin, rather than a set per bin.
         """
         staged = with_bin_watermark(stage_snapshots(feed.where(is_on_time()), "delivered_at"))
-        counts = [f"{sql} AS {name}" for name, sql in row_contributions().items()]
-        first_sightings = (
-            staged.where("station_id IS NOT NULL")
-            .select("time_bin", "station_id")
-            .dropDuplicates()
-            .selectExpr("time_bin", "1L AS observed_stations")
-        )
-        return (
-            staged.selectExpr("time_bin", *counts)
-            .unionByName(first_sightings, allowMissingColumns=True)
-            .groupBy("time_bin")
-            .agg(*[sum_or_zero(name).alias(name) for name in BIN_COUNTS])
+        contributions = [f"{sql} AS {name}" for name, sql in row_contributions().items()]
+        sightings = staged.where("station_id IS NOT NULL").select("time_bin", "station_id")
+        counted = staged.selectExpr("time_bin", *contributions)
+        both = counted.unionByName(sightings, allowMissingColumns=True)
+        groups = flag_new_groups(both, ["time_bin", "station_id"], *summed(row_contributions()))
+        return groups.selectExpr(
+            "time_bin",
+            "if(is_new AND station_id IS NOT NULL, 1L, 0L) AS observed_stations",
+            *row_contributions(),
         )
 
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        """New stations add to a bin's count. Its sums only grow, so the greatest are the latest."""
+
+        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            latest = [F.max(name).alias(name) for name in row_contributions()]
+            bins = stored.unionByName(changed).groupBy(*self.keys)
+            return bins.agg(*summed(["observed_stations"]), *latest)
+
+        self.table.merge(changes, combine, batch_id)
+
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         left_out = append_to(feed.where(~is_on_time()), f"{self.folder}/left_out")
         return {**super().sinks(feed), "left_out": left_out}

@@ -22,7 +22,8 @@ from dockpulse.functions.conditions import ISSUE_STATES
 from dockpulse.operators.outages import state_runs
 from dockpulse.operators.readings import STATE_PRECEDENCE, newest_per_bin, placed_rows
 from dockpulse.storage.versioned import NULL_PARTITION, VersionedTable
-from dockpulse.streaming.job import ALLOWED_LATENESS, ARRIVAL_JITTER, StreamJob, is_on_time
+from dockpulse.streaming.job import StreamJob
+from dockpulse.streaming.state import ALLOWED_LATENESS, ARRIVAL_JITTER, is_on_time
 
 
 def _instant(micros: int) -> Column:

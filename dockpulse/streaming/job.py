@@ -1,24 +1,13 @@
-"""What all streaming jobs share: the feed's source, the rule on lateness, and how a job is run."""
+"""What all streaming jobs share: the feed's source, and how a job is started and resumed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dockpulse.functions import clock
-from dockpulse.functions.clock import HOUR, MINUTE
 from dockpulse.schema import FEED_SCHEMA
 from dockpulse.session import changed_settings
 from dockpulse.sources.deliveries import delivery_batches
-from dockpulse.storage.versioned import VersionedTable
-from dockpulse.storage.workspace import materialized
-
-# A row is on time if it is delivered at most this long after its bin.
-ALLOWED_LATENESS = 2 * HOUR
-# Files may reach the inbox this much out of ``delivered_at`` order without a row being lost.
-ARRIVAL_JITTER = 15 * MINUTE
 
 
 def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,41 +19,6 @@ def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = No
     return spark.readStream.schema(FEED_SCHEMA).options(**limit).parquet(inbox)
 
 
-def is_on_time() -> Column:
-    """Whether a feed row has a bin and came in time for it, whichever batch it is in."""
-    lateness = clock.elapsed(clock.time_bin(), "delivered_at")
-    return F.coalesce(lateness <= ALLOWED_LATENESS, F.lit(False))
-
-
-def with_bin_watermark(rows: DataFrame) -> DataFrame:
-    """Let Spark drop the state of a ``time_bin`` once no row can be on time for it any more.
-
-    The watermark follows ``delivered_at`` and is handed on to ``time_bin``. Were it to follow the
-    bins themselves, one terminal whose clock runs ahead would close everyone else's bins early.
-    """
-    delay = f"{(ALLOWED_LATENESS + ARRIVAL_JITTER) // MINUTE} minutes"
-    marked = rows.withWatermark("delivered_at", delay)
-    watermark = marked.schema["delivered_at"].metadata
-    return marked.withMetadata("time_bin", watermark).drop("delivered_at")
-
-
-def append_to(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
-    """A sink that appends each row to a Parquet table exactly once, across restarts."""
-    return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-
-
-def upsert_into(rows: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """A sink that puts each changed row of a streaming aggregate in place of the stored one."""
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        # Spark advances its state only if the batch is computed, even if the table already has it.
-        with materialized(changes) as computed:
-            if not (table.exists() and computed.isEmpty()):
-                table.upsert(computed, keys, batch_id)
-
-    return rows.writeStream.outputMode("update").foreachBatch(write)
-
-
 class StreamJob(ABC):
     """A job whose tables and saved progress lie in one ``folder`` on shared storage.
 
@@ -124,21 +78,3 @@ class StreamJob(ABC):
             batch.write.parquet(inbox, mode="append")
             self.catch_up(inbox)
         return self.read()
-
-
-class AppendJob(StreamJob):
-    """A job that only ever adds rows to its table."""
-
-    partition_by: tuple[str, ...] = ()
-
-    @abstractmethod
-    def transform(self, feed: DataFrame) -> DataFrame:
-        """The rows to add."""
-
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = self.transform(feed)
-        return {"table": append_to(rows, f"{self.folder}/table", *self.partition_by)}
-
-    def read(self) -> DataFrame:
-        schema = self.transform(self.spark.createDataFrame([], FEED_SCHEMA)).schema
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/table").select(*schema.names)

@@ -1,17 +1,39 @@
 """Streams that pass on feed rows: staged, freed of repeats, or flagged."""
 
-from pyspark.sql import Column, DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.streaming import DataStreamWriter
 
 from dockpulse.functions import clock
 from dockpulse.functions.clock import LOCAL_ZONE
 from dockpulse.functions.conditions import is_valid
 from dockpulse.operators.readings import placed_rows
 from dockpulse.operators.staging import stage_snapshots
-from dockpulse.schema import RAW_COLUMNS, RAW_SCHEMA
+from dockpulse.schema import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from dockpulse.storage.versioned import VersionedTable
-from dockpulse.streaming.job import AppendJob, is_on_time, with_bin_watermark
+from dockpulse.streaming.job import StreamJob
+from dockpulse.streaming.sinks import append_changes_to, append_to
+from dockpulse.streaming.state import flag_new_groups, is_on_time, with_bin_watermark
+
+
+class AppendJob(StreamJob):
+    """A job that keeps no state, and only ever adds rows to its table."""
+
+    partition_by: tuple[str, ...] = ()
+
+    @abstractmethod
+    def transform(self, feed: DataFrame) -> DataFrame:
+        """The rows to add."""
+
+    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        rows = self.transform(feed)
+        return {"table": append_to(rows, f"{self.folder}/table", *self.partition_by)}
+
+    def read(self) -> DataFrame:
+        schema = self.transform(self.spark.createDataFrame([], FEED_SCHEMA)).schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/table").select(*schema.names)
 
 
 class StageSnapshots(AppendJob):
@@ -23,28 +45,27 @@ class StageSnapshots(AppendJob):
         return stage_snapshots(feed, "record_id")
 
 
-def _comparable(field: StructField) -> Column:
-    """State keys are compared as bytes, so the two zeros and all NaNs need one form each."""
-    value = F.col(field.name)
-    if isinstance(field.dataType, DoubleType):
-        value = F.nanvl(value + 0.0, F.lit(float("nan")))
-    return value.alias(field.name)
-
-
-class DropRepeats(AppendJob):
+class DropRepeats(StreamJob):
     """Keeps one of each on-time snapshot. Corrections differ in some column, and so stay.
 
     A snapshot is forgotten once a repeat of it could no longer be on time.
     """
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        keys = {"time_bin": clock.time_bin(), "content": F.struct(*map(_comparable, RAW_SCHEMA))}
-        rows = with_bin_watermark(feed.where(is_on_time()).withColumns(keys))
-        return rows.dropDuplicates(list(keys)).select(*RAW_COLUMNS)
+    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        on_time = feed.where(is_on_time()).withColumn("time_bin", clock.time_bin())
+        snapshots = flag_new_groups(with_bin_watermark(on_time), ["time_bin", *RAW_COLUMNS])
+        unseen = snapshots.where("is_new").select(*RAW_COLUMNS)
+        return {"table": append_changes_to(unseen, f"{self.folder}/table")}
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.folder}/table").drop("batch")
 
 
 class BaselineDeviation(AppendJob):
-    """Flags valid rows whose stock is far from the history's for that station and local hour."""
+    """Flags valid rows whose stock is far from the history's for that station and local hour.
+
+    The stream has no state, so adaptive execution applies and splits a hot key of the join.
+    """
 
     min_history_rows = 12
     min_bikes_off = 5

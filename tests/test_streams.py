@@ -66,6 +66,26 @@ def test_an_aggregate_stopped_within_a_batch_counts_it_once(spark, tmp_path, aft
     assert records(result, "total_observations", "rebalancing_priority_score") == [(4, 25)]
 
 
+@pytest.mark.parametrize(
+    "kind, column, expected",
+    [
+        (rows.DropRepeats, "station_id", [(1,), (2,), (3,)]),
+        (aggregates.NetworkBins, "observed_stations", [(3,)]),
+    ],
+)
+def test_what_was_new_in_a_batch_is_new_again_when_the_batch_is_repeated(
+    spark, tmp_path, kind, column, expected
+):
+    feed = Collector(kind, spark, tmp_path)
+    feed.deliver(15, snapshot(1))
+    feed.deliver(30, snapshot(1), snapshot(2), snapshot(2))
+    # As if the job had stopped after storing the batch and before saving its progress.
+    for record in ("1", ".1.crc"):
+        (tmp_path / "job/progress/table/commits" / record).unlink()
+    feed.catch_up()
+    assert records(feed.deliver(45, snapshot(2), snapshot(3)), column) == expected
+
+
 def test_an_alert_stopped_between_its_two_commits_is_raised_once(spark, tmp_path):
     feed = Collector(alerts.OutageAlerts, spark, tmp_path)
     feed.deliver(15, *[snapshot(minute=minute, bikes=0) for minute in (0, 5, 10)])
