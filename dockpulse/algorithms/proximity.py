@@ -1,7 +1,8 @@
 """Exact spatial joins as equi-joins on grid cells.
 
 Placeholder coordinates can put a large share of all stations on one spot, so the searches work on
-distinct spots and keep only as many stations of a spot as can appear in an answer.
+distinct spots and keep only as many stations of a spot as can appear in an answer. They can also
+crowd a small area, so searches for the nearest start small, and searches for links thin it out.
 """
 
 import math
@@ -20,8 +21,10 @@ from dockpulse.storage.workspace import materialize
 _TOLERANCE_M = 1
 # Cells of 2 ** _TOP_LEVEL metres hold the whole Earth.
 _TOP_LEVEL = math.ceil(math.log2(2 * EARTH_RADIUS_M))
-# Into how many steps per axis ``linked_groups`` divides a cell when it thins out its spots.
+# Into how many steps per axis ``touching_groups`` divides a clique when it thins out its spots.
 _PATCHES_PER_AXIS = 8
+# More spots than this in one cell are too many to compare with each other.
+CROWD_LIMIT = 2000
 
 
 def _reaching(rows: DataFrame, reach_m: Column | float, size_m: Column | float) -> DataFrame:
@@ -67,47 +70,32 @@ def pairs_within(
     )
 
 
-def nearest_within(
-    probes: DataFrame, stations: DataFrame, radius_m: float, on: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``nearest_id`` and ``distance_m``: the closest of ``stations`` within the radius, if any.
+def search_radii(stations: DataFrame, radius_m: float, crowd_limit: int) -> list[float]:
+    """The radii at which to search for nearest stations, each pass taking what the last left open.
 
-    Ties take the smaller id. ``probes`` needs a ``station_id`` and a ``spot``, and is read more
-    than once.
+    That is ``radius_m`` alone unless an area is crowded. Then the radius doubles from a few metres,
+    so that the stations of the crowd are done with before it takes in all of them.
     """
-    place = [*on, "spot"]
-    targets = stations.groupBy(*place).agg(F.min("station_id").alias("nearest_id"))
-    answers = (
-        pairs_within(probes.select(*place).distinct(), targets, radius_m, on)
-        .groupBy(*place)
-        .agg(F.min(F.struct("distance_m", "other.nearest_id")).alias("best"))
-        .select(*place, "best.nearest_id", "best.distance_m")
-    )
-    return salted_lookup(probes, answers, place, spread_by="station_id")
+    cells = stations.groupBy(cell_of("spot", radius_m))
+    crowded = cells.agg((F.approx_count_distinct("spot") > crowd_limit).alias("is_crowded"))
+    halvings = 0 if crowded.where("is_crowded").isEmpty() else int(math.log2(radius_m)) - 1
+    return [radius_m / 2**times for times in range(max(halvings, 0), -1, -1)]
 
 
 def _first_of_each_spot(rows: DataFrame, count: int, *order: str) -> DataFrame:
     """Spark applies such a rank limit in every task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy("spot").orderBy(*order))
+    same_spot = Window.partitionBy(*[f"spot.{axis}" for axis in AXES])
+    place = F.row_number().over(same_spot.orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def nearest_neighbors(stations: DataFrame, k: int) -> DataFrame:
-    """Each station's ``k`` nearest others, however far: ``rank``, ``neighbor_id``, ``distance_m``.
+def _cell_size() -> Column:
+    return F.pow(F.lit(2.0), "level")
 
-    Stations are counted in grids of every size from one metre up, doubling. A spot takes the
-    finest grid in which its own cell holds ``k + 1`` stations; they bound how far it must search.
-    Crowded areas so search tiny cells and lonely stations huge ones, and at each size a station is
-    compared with a bounded number of spots. Ties take the smaller id.
-    """
-    size = F.pow(F.lit(2.0), "level")
-    members = materialize(
-        _first_of_each_spot(stations.select("station_id", "spot"), k + 1, "station_id")
-    )
-    filed = members.withColumn("level", F.expr(f"explode(sequence(0, {_TOP_LEVEL}))")).withColumn(
-        "cell", cell_of("spot", size)
-    )
-    crowded = (
+
+def _search_areas(filed: DataFrame, k: int) -> DataFrame:
+    """Per spot, the finest ``level`` whose cell has ``k`` others, and how far they can be."""
+    cells = (
         filed.groupBy("level", "cell")
         .agg(F.count("*").alias("members"), *_bounding_box())
         .where(f"members > {k} OR level = {_TOP_LEVEL}")
@@ -115,15 +103,34 @@ def nearest_neighbors(stations: DataFrame, k: int) -> DataFrame:
     farthest_corner = F.sqrt(
         added(F.expr(f"pow(greatest(spot.{a} - low.{a}, high.{a} - spot.{a}), 2)") for a in AXES)
     )
-    searches = materialize(
-        salted_lookup(filed.where("place = 1"), crowded, ["level", "cell"], spread_by="station_id")
+    return (
+        salted_lookup(filed.where("place = 1"), cells, ["level", "cell"], spread_by="station_id")
         .where("members IS NOT NULL")
         .groupBy("spot")
         .agg(F.min("level").alias("level"), (F.min(farthest_corner) + _TOLERANCE_M).alias("reach"))
     )
 
-    probes = _reaching(searches, F.col("reach"), size)
-    targets = filed.selectExpr("level", "cell", "station_id AS neighbor_id", "spot AS target")
+
+def nearest_neighbors(stations: DataFrame, k: int) -> DataFrame:
+    """Each station's ``k`` nearest others, however far: ``rank``, ``neighbor_id``, ``distance_m``.
+
+    Stations are counted in grids of every size from one metre up, doubling. A spot takes the
+    finest grid in which its own cell holds ``k + 1`` stations; they bound how far it must search.
+    Crowded areas so search tiny cells and lonely stations huge ones, and at each size a station is
+    compared with a bounded number of spots. Ties take the smaller id.
+    """
+    stations = stations.select("station_id", "spot")
+    filed = (
+        materialize(_first_of_each_spot(stations, k + 1, "station_id"))
+        .withColumn("level", F.expr(f"explode(sequence(0, {_TOP_LEVEL}))"))
+        .withColumn("cell", cell_of("spot", _cell_size()))
+    )
+    areas = materialize(_search_areas(filed, k))
+
+    # The broadcast has one row per size of grid.
+    searched = filed.join(F.broadcast(areas.select("level").distinct()), "level")
+    targets = searched.selectExpr("level", "cell", "station_id AS neighbor_id", "spot AS target")
+    probes = _reaching(areas, F.col("reach"), _cell_size())
     candidates = (
         salted_lookup(targets, probes, ["level", "cell"], spread_by="neighbor_id")
         .where(squared_chord("spot", "target") <= F.col("reach") ** 2)
@@ -132,7 +139,7 @@ def nearest_neighbors(stations: DataFrame, k: int) -> DataFrame:
     shortlists = _first_of_each_spot(candidates, k + 1, "distance_m", "neighbor_id")
     closest_first = Window.partitionBy("station_id").orderBy("place")
     return (
-        salted_lookup(stations.select("station_id", "spot"), shortlists, ["spot"], "station_id")
+        salted_lookup(stations, shortlists, ["spot"], spread_by="station_id")
         .where("neighbor_id != station_id")
         .withColumn("rank", F.row_number().over(closest_first).cast("long"))
         .where(F.col("rank") <= k)
@@ -140,37 +147,52 @@ def nearest_neighbors(stations: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _touching_cells(spots: DataFrame, radius_m: float, patch_m: float) -> DataFrame:
-    """The pairs of ``clique`` cells that have two spots within the radius of each other.
+def clique_of(spot: str, radius_m: float) -> Column:
+    """The cell around a spot whose diagonal is the radius, so that all in it are within reach."""
+    return cell_of(spot, radius_m / math.sqrt(3))
 
-    One spot stands for each small patch, which bounds the comparisons however dense a cell is.
-    Other spots are compared only where two patches just miss and nothing else links their cells.
-    """
-    spots = spots.withColumn("patch", F.struct("clique", cell_of("spot", patch_m).alias("cell")))
-    patches = (
-        spots.groupBy("patch")
+
+def _patches(members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One ``spot`` to stand for each ``patch``, and the ``width`` of the box around all of them."""
+    return (
+        members.groupBy(*on, "patch")
         .agg(F.min("spot").alias("delegate"), *_bounding_box())
         .withColumn("width", F.sqrt(squared_chord("low", "high")))
-        .selectExpr("patch", "delegate AS spot", "width")
+        .selectExpr(*on, "patch", "delegate AS spot", "width")
     )
-    widest = math.sqrt(3) * patch_m
+
+
+def touching_groups(
+    members: DataFrame, radius_m: float, on: Sequence[str] = (), may_touch: str = "true"
+) -> DataFrame:
+    """The pairs of groups, ``a`` and ``b``, that have two spots within the radius of each other.
+
+    ``members`` has a ``spot`` and a ``group`` that lies within one clique. Only groups with the
+    same ``on`` columns are paired, if the SQL condition ``may_touch`` holds for ``a`` and ``b``.
+
+    One spot stands for each small patch, which bounds the comparisons however dense a clique is.
+    Other spots are compared only where two patches just miss and nothing else links their groups.
+    """
+    widest = radius_m / _PATCHES_PER_AXIS
+    members = members.withColumn("patch", F.struct("group", clique_of("spot", widest).alias("at")))
+    patches = _patches(members, on)
     near = materialize(
-        pairs_within(patches, patches, radius_m + 2 * (widest + _TOLERANCE_M))
-        .where("patch.clique < other.patch.clique")
+        pairs_within(patches, patches, radius_m + 2 * (widest + _TOLERANCE_M), on)
         .where(F.expr("distance_m - width - other.width") <= radius_m + 2 * _TOLERANCE_M)
         .selectExpr(
-            "patch.clique AS a",
-            "other.patch.clique AS b",
+            "patch.group AS a",
+            "other.patch.group AS b",
             "patch",
             "other.patch AS other_patch",
             f"distance_m <= {radius_m} AS is_sure",
         )
+        .where(f"a < b AND ({may_touch})")
     )
     sure = near.where("is_sure").select("a", "b")
-    members = spots.select("patch", "spot").distinct()
-    doubtful = near.where("NOT is_sure").join(sure, ["a", "b"], "left_anti").join(members, "patch")
+    spots = members.select("patch", "spot").distinct()
+    doubtful = near.where("NOT is_sure").join(sure, ["a", "b"], "left_anti").join(spots, "patch")
     confirmed = doubtful.join(
-        members.toDF("target_patch", "target"),
+        spots.toDF("target_patch", "target"),
         F.expr("other_patch = target_patch") & (distance_m("spot", "target") <= radius_m),
         "left_semi",
     )
@@ -180,12 +202,9 @@ def _touching_cells(spots: DataFrame, radius_m: float, patch_m: float) -> DataFr
 def linked_groups(stations: DataFrame, radius_m: float) -> DataFrame:
     """Add ``component``, the same for stations joined by a chain of hops within the radius.
 
-    The graph's nodes are cells whose diagonal is the radius. All stations in one are linked
-    already, so no pair within a cell is ever formed.
+    The graph's nodes are cliques. All stations in one are linked already, so they are not paired.
     """
-    size = radius_m / math.sqrt(3)
-    cell = cell_of("spot", size)
-    placed = stations.withColumn("clique", F.concat_ws(",", *[cell[axis] for axis in AXES]))
-    links = _touching_cells(placed, radius_m, size / _PATCHES_PER_AXIS)
-    labelled = with_component(placed, connected_components(links), "clique", "station_id")
-    return labelled.drop("clique")
+    clique = clique_of("spot", radius_m)
+    placed = stations.withColumn("group", F.concat_ws(",", *[clique[axis] for axis in AXES]))
+    components = connected_components(touching_groups(placed, radius_m))
+    return with_component(placed, components, "group", spread_by="station_id").drop("group")

@@ -3,18 +3,15 @@
 ``stations`` is the result of ``directory.locate_stations`` throughout.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.algorithms.graph import connected_components
-from dockpulse.algorithms.proximity import linked_groups, nearest_within, pairs_within
-from dockpulse.algorithms.skew import salted_lookup, with_group_totals
+from dockpulse.algorithms.proximity import clique_of, linked_groups, pairs_within, touching_groups
+from dockpulse.algorithms.skew import with_group_totals
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.functions.columns import summed
-from dockpulse.functions.geo import cell_of
 from dockpulse.functions.rates import HIGH, STATE_COUNTS, issue_rates_by_kind
 from dockpulse.operators.neighbors import NEARBY_M
 from dockpulse.operators.outages import state_runs
@@ -67,7 +64,7 @@ def walking_zones(stations: DataFrame, walk_m: float = SHORT_WALK_M) -> DataFram
 
 def _mark_core(stations: DataFrame, radius_m: float, min_neighbors: int) -> DataFrame:
     """Add ``is_core``. Only stations whose own small cell does not settle it search around them."""
-    placed = stations.withColumn("clique", cell_of("spot", radius_m / math.sqrt(3)))
+    placed = stations.withColumn("clique", clique_of("spot", radius_m))
     crowding = with_group_totals(placed, ["clique"], [F.count("*").alias("in_cell")], "station_id")
     undecided = crowding.where(F.col("in_cell") <= min_neighbors).select("station_id", "spot")
     lonely = (
@@ -91,10 +88,11 @@ def priority_hotspots(
     urgent = stations.where(F.col("level") == HIGH).select("station_id", "spot")
     marked = materialize(_mark_core(urgent, radius_m, min_neighbors))
     cores = materialize(linked_groups(marked.where("is_core"), radius_m))
-    others = nearest_within(marked.where("NOT is_core"), cores, radius_m).join(
-        cores.selectExpr("station_id AS nearest_id", "component"), "nearest_id", "left"
-    )
-    members = materialize(cores.unionByName(others.select(*cores.columns)))
+    others = marked.where("NOT is_core")
+    nearest = F.min_by("other.component", F.struct("distance_m", "other.station_id"))
+    near_cores = pairs_within(others, cores, radius_m)
+    borders = near_cores.groupBy("station_id").agg(nearest.alias("component"))
+    members = materialize(cores.unionByName(others.join(borders, "station_id", "left")))
     hotspot = [
         F.expr("min(station_id) FILTER (WHERE is_core) AS hotspot_id"),
         F.expr("count(*) AS hotspot_stations"),
@@ -108,24 +106,24 @@ def priority_hotspots(
 def _overlapping_spells(spells: DataFrame, radius_m: float) -> DataFrame:
     """Enough links between spells to connect all that are nearby and overlap in time.
 
-    Spells are cut into pieces by hour. Equal pieces on one spot are linked to one of them, which
-    alone takes part in the spatial join, and an hour has only so many distinct pieces.
+    Spells are cut into pieces by hour. Pieces with the same times in one clique form a group, and
+    are linked to one spell of it. An hour has only so many groups in a clique.
     """
     hours = F.sequence(*[clock.period_number(end, HOUR) for end in ("first_bin", "last_bin")])
     pieces = spells.withColumn("hour", F.explode(hours)).select(
         "spell",
         "hour",
         "spot",
+        clique_of("spot", radius_m).alias("clique"),
         F.greatest("first_bin", clock.period_start("hour", HOUR)).alias("since"),
         F.least("last_bin", clock.period_start(F.col("hour") + 1, HOUR)).alias("until"),
     )
-    shape = ["hour", "spot", "since", "until"]
-    shapes = pieces.groupBy(*shape).agg(F.min("spell").alias("delegate"))
-    alike = salted_lookup(pieces, shapes, shape, spread_by="spell").select("spell", "delegate")
-    overlapping = pairs_within(shapes, shapes, radius_m, on=["hour"]).where(
-        "delegate < other.delegate AND since <= other.until AND other.since <= until"
-    )
-    return alike.union(overlapping.select("delegate", "other.delegate"))
+    group = F.struct(F.min("spell").alias("spell"), "since", "until").alias("group")
+    alike = ["hour", "clique", "since", "until"]
+    members = materialize(with_group_totals(pieces, alike, [group], spread_by="spell"))
+    overlap = "a.since <= b.until AND b.since <= a.until"
+    touching = touching_groups(members, radius_m, on=["hour"], may_touch=overlap)
+    return members.select("spell", "group.spell").union(touching.select("a.spell", "b.spell"))
 
 
 def outage_spread_events(

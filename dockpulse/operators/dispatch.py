@@ -6,7 +6,8 @@ whatever happens elsewhere, so all such pairs can be settled at once, in paralle
 until a count shows that what is left of every hour fits a task, which then applies the rule as is.
 
 The receivers or donors on one spot form a *queue* in id order, known by its ``head``. Distances are
-taken between queues, so stations that share a spot never multiply the pairs.
+taken between queues, so stations that share a spot never multiply the pairs. Where distinct spots
+crowd an area, the shortest distances are matched first, before the longer pairs are even formed.
 """
 
 import heapq
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.proximity import pairs_within
+from dockpulse.algorithms.proximity import CROWD_LIMIT, pairs_within, search_radii
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR
 from dockpulse.functions.columns import union_all
@@ -100,13 +101,14 @@ def _settle_first_choices(waiting: DataFrame, lanes: DataFrame) -> DataFrame:
     )
 
 
-def _still_waiting(waiting: DataFrame, lanes: DataFrame, matches: DataFrame) -> DataFrame:
-    """The unmatched stations, less those that have nobody in reach."""
-    in_reach = lanes.selectExpr("time_bin", "explode(array(receiver, donor)) AS head").distinct()
+def _unmatched(candidates: DataFrame, matches: DataFrame) -> DataFrame:
     matched = matches.selectExpr("time_bin", "explode(array(receiver_id, donor_id)) AS station_id")
-    return waiting.join(in_reach, ["time_bin", "head"], "left_semi").join(
-        matched, ["time_bin", "station_id"], "left_anti"
-    )
+    return candidates.join(matched, ["time_bin", "station_id"], "left_anti")
+
+
+def _on_a_lane(waiting: DataFrame, lanes: DataFrame) -> DataFrame:
+    heads = lanes.selectExpr("time_bin", "explode(array(receiver, donor)) AS head").distinct()
+    return waiting.join(heads, ["time_bin", "head"], "left_semi")
 
 
 def _match_one_hour(waiting: pa.Table, lanes: pa.Table) -> pa.Table:
@@ -142,26 +144,37 @@ def _largest_hour(waiting: DataFrame, lanes: DataFrame) -> int:
     return rows.groupBy("time_bin").count().agg(F.max("count")).first()[0] or 0
 
 
-def match_surplus_to_empty(
-    raw: DataFrame,
-    stations: DataFrame,
-    radius_m: float = MAX_TRIP_M,
-    task_limit: int = TASK_ROW_LIMIT,
-) -> DataFrame:
-    """For each full hour, which donor should send how many bikes to which empty station.
-
-    A donor is at least three quarters full. A move takes neither station past half full.
-    """
+def _match_within(candidates: DataFrame, radius_m: float, task_limit: int) -> DataFrame:
+    """All the matches up to the radius."""
     settled = []
-    unmatched = _candidates(raw, stations)
     while True:
-        waiting = materialize(_queued(unmatched))
+        waiting = materialize(_queued(candidates))
         lanes = materialize(_lanes(waiting, radius_m))
         if _largest_hour(waiting, lanes) <= task_limit:
             break
         settled.append(materialize(_settle_first_choices(waiting, lanes)))
-        unmatched = _still_waiting(waiting, lanes, settled[-1])
+        candidates = _unmatched(_on_a_lane(waiting, lanes), settled[-1])
 
     columns = lanes.withColumn("bikes_to_move", F.col("distance_m")).toDF(*_MATCH_COLUMNS).schema
     hours = waiting.drop("spot").groupBy("time_bin").cogroup(lanes.groupBy("time_bin"))
     return union_all([*settled, hours.applyInArrow(_match_one_hour, columns)])
+
+
+def match_surplus_to_empty(
+    raw: DataFrame,
+    stations: DataFrame,
+    radius_m: float = MAX_TRIP_M,
+    task_limit: int = TASK_ROW_LIMIT,
+    crowd_limit: int = CROWD_LIMIT,
+) -> DataFrame:
+    """For each full hour, which donor should send how many bikes to which empty station.
+
+    A donor is at least three quarters full. A move takes neither station past half full.
+    """
+    matches, candidates = [], _candidates(raw, stations)
+    *shorter, longest = search_radii(stations, radius_m, crowd_limit)
+    for reach in shorter:
+        candidates = materialize(candidates)
+        matches.append(materialize(_match_within(candidates, reach, task_limit)))
+        candidates = _unmatched(candidates, matches[-1])
+    return union_all([*matches, _match_within(candidates, longest, task_limit)])

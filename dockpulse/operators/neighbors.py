@@ -3,11 +3,18 @@
 ``stations`` is the result of ``directory.locate_stations`` throughout.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.algorithms.presence import block_start, seen_slots, slots_where, unpack
-from dockpulse.algorithms.proximity import nearest_neighbors, pairs_within
+from dockpulse.algorithms.proximity import (
+    CROWD_LIMIT,
+    nearest_neighbors,
+    pairs_within,
+    search_radii,
+)
 from dockpulse.algorithms.series import SLICE_KEYS
 from dockpulse.algorithms.skew import salted_lookup
 from dockpulse.functions.conditions import EMPTY, FULL, VALID, is_valid
@@ -56,8 +63,27 @@ def _first_to_help(helpers: DataFrame, *order: str) -> DataFrame:
     return helpers.withColumn("helps", F.col("helps").bitwiseAND(uncovered)).where("helps != 0")
 
 
+def _nearest_helpers(wants: DataFrame, helpers: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """For the bins that each place ``needs``, the nearest of the ``helpers`` within reach."""
+    radius_m, *wider = radii
+    offers = pairs_within(wants, helpers, radius_m, on=["block_start", "kind"]).selectExpr(
+        *_PLACE, "other.alternative_id", "distance_m", "needs & other.helps AS helps"
+    )
+    found = _first_to_help(offers.where("helps != 0"), "distance_m", "alternative_id")
+    if not wider:
+        return found
+    found = materialize(found)
+    # Every bin that was helped is set once in each table, and so cancels out.
+    both = wants.union(found.select(*_PLACE, "helps"))
+    unmet = both.groupBy(*_PLACE).agg(F.bit_xor("needs").alias("needs")).where("needs != 0")
+    return found.unionByName(_nearest_helpers(materialize(unmet), helpers, wider))
+
+
 def nearest_alternative(
-    readings: DataFrame, stations: DataFrame, radius_m: float = NEARBY_M
+    readings: DataFrame,
+    stations: DataFrame,
+    radius_m: float = NEARBY_M,
+    crowd_limit: int = CROWD_LIMIT,
 ) -> DataFrame:
     """For every empty or full reading, the nearest station with a bike or a free dock in that bin.
 
@@ -67,12 +93,10 @@ def nearest_alternative(
     blocks = materialize(_relief_bitmaps(readings, stations))
     stranded = blocks.where("needs != 0")
     wants = stranded.groupBy(*_PLACE).agg(F.bit_or("needs").alias("needs"))
-    helpers = blocks.groupBy(*_PLACE, "helps").agg(F.min("station_id").alias("alternative_id"))
-    offers = pairs_within(
-        wants, _first_to_help(helpers, "alternative_id"), radius_m, on=["block_start", "kind"]
-    ).selectExpr(*_PLACE, "other.alternative_id", "distance_m", "needs & other.helps AS helps")
+    alike = blocks.groupBy(*_PLACE, "helps").agg(F.min("station_id").alias("alternative_id"))
+    helpers = _first_to_help(alike, "alternative_id")
     answers = (
-        _first_to_help(offers.where("helps != 0"), "distance_m", "alternative_id")
+        _nearest_helpers(wants, helpers, search_radii(stations, radius_m, crowd_limit))
         .groupBy(*_PLACE)
         .agg(F.collect_list(F.struct("helps", "alternative_id", "distance_m")).alias("answers"))
     )

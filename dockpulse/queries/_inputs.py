@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.operators.directory import locate_stations
 from dockpulse.operators.network import network_hourly
 from dockpulse.operators.readings import latest_readings
 from dockpulse.operators.staging import stage_snapshots
@@ -28,8 +27,3 @@ def hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and bin, with its counts and status."""
     return latest_readings(read_history(spark, data_dir))
-
-
-def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations that have a position."""
-    return locate_stations(read_history(spark, data_dir))

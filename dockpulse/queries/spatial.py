@@ -3,56 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import areas, dispatch, neighbors, routes
-from dockpulse.queries._inputs import history_readings, located_stations
+from dockpulse.operators.directory import locate_stations
+from dockpulse.operators.readings import latest_readings
 from dockpulse.sources.data_folder import read_history
 
 
 def map_cell_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map layer of availability problems per grid cell and local hour."""
-    stations = located_stations(spark, data_dir)
-    return areas.map_cell_availability(history_readings(spark, data_dir), stations)
+    raw = read_history(spark, data_dir)
+    return areas.map_cell_availability(latest_readings(raw), locate_stations(raw))
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's three nearest neighbours and their priority."""
-    return neighbors.nearest_stations(located_stations(spark, data_dir))
+    return neighbors.nearest_stations(locate_stations(read_history(spark, data_dir)))
 
 
 def nearest_alternative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whenever a station was empty or full, the nearest one with a bike or a free dock."""
-    stations = located_stations(spark, data_dir)
-    return neighbors.nearest_alternative(history_readings(spark, data_dir), stations)
+    raw = read_history(spark, data_dir)
+    return neighbors.nearest_alternative(latest_readings(raw), locate_stations(raw))
 
 
 def neighbor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether nearby stations fill and drain together or can relieve each other."""
-    stations = located_stations(spark, data_dir)
-    return neighbors.neighbor_correlation(history_readings(spark, data_dir), stations)
+    raw = read_history(spark, data_dir)
+    return neighbors.neighbor_correlation(latest_readings(raw), locate_stations(raw))
 
 
 def walking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones of stations joined by short walks, and each zone's issue rate."""
-    return areas.walking_zones(located_stations(spark, data_dir))
+    return areas.walking_zones(locate_stations(read_history(spark, data_dir)))
 
 
 def priority_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense areas of high-priority stations that one van could serve together."""
-    return areas.priority_hotspots(located_stations(spark, data_dir))
+    return areas.priority_hotspots(locate_stations(read_history(spark, data_dir)))
 
 
 def outage_spread_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-wide shortages of bikes, and where each began."""
-    stations = located_stations(spark, data_dir)
-    return areas.outage_spread_events(read_history(spark, data_dir), stations)
+    raw = read_history(spark, data_dir)
+    return areas.outage_spread_events(raw, locate_stations(raw))
 
 
 def match_surplus_to_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly plan that pairs empty stations with nearby overstocked ones."""
-    stations = located_stations(spark, data_dir)
-    return dispatch.match_surplus_to_empty(read_history(spark, data_dir), stations)
+    raw = read_history(spark, data_dir)
+    return dispatch.match_surplus_to_empty(raw, locate_stations(raw))
 
 
 def plan_van_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily van routes from full to empty high-priority stations, within load and shift limits."""
-    stations = located_stations(spark, data_dir)
-    return routes.plan_van_routes(routes.station_needs(history_readings(spark, data_dir), stations))
+    raw = read_history(spark, data_dir)
+    return routes.plan_van_routes(routes.station_needs(latest_readings(raw), locate_stations(raw)))

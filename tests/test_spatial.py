@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from dockpulse.algorithms.graph import connected_components
+from dockpulse.algorithms.proximity import search_radii
 from dockpulse.operators import dispatch, routes
 from dockpulse.operators.directory import locate_stations
+from dockpulse.operators.neighbors import nearest_alternative
 from dockpulse.operators.readings import latest_readings
 from dockpulse.queries import all_queries, spatial, sql_definition
 from dockpulse.sources.data_folder import read_history
@@ -113,6 +115,21 @@ def test_dispatch_is_the_same_when_an_hour_does_not_fit_a_task(spark, crowded_di
     assert match_records(matches) == matched_one_by_one(crowded_dir)
 
 
+def test_dispatch_is_the_same_when_a_crowd_is_matched_at_short_range_first(spark, crowded_dir):
+    raw = read_history(spark, crowded_dir)
+    stations = locate_stations(raw)
+    assert search_radii(stations, 20, crowd_limit=5) == [2.5, 5, 10, 20]
+    assert search_radii(stations, 20, crowd_limit=50) == [20]
+    matches = dispatch.match_surplus_to_empty(raw, stations, crowd_limit=5)
+    assert match_records(matches) == matched_one_by_one(crowded_dir)
+
+
+def test_alternatives_are_the_same_when_the_search_widens_step_by_step(spark, crowded_dir):
+    raw = read_history(spark, crowded_dir)
+    found = nearest_alternative(latest_readings(raw), locate_stations(raw), crowd_limit=5)
+    assert_same_rows(found, run_sql(sql_definition("nearest_alternative"), crowded_dir))
+
+
 @pytest.mark.parametrize(
     "folder, fleet",
     [
