@@ -24,6 +24,7 @@ from dockpulse.storage.versioned import VersionedTable
 from dockpulse.streaming import aggregates, alerts, rows
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 MAX_SHOWN_ROWS = 200
 STATION_REPORTS = {
@@ -187,6 +188,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.catch_up(args.inbox, args.files_per_batch)
 
 
+def _queries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the named queries and what each answers."""
+    for name, query in sorted(all_queries().items()):
+        print(f"{name:<30}{query.__doc__}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder, and show or store its result."""
     _show_or_store(all_queries()[args.name](spark, args.data), args)
@@ -210,17 +217,7 @@ _DATABASE = ("--database", "--database-folder")
 _RESULT = ("--output", "--rows")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dockpulse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Command, *options: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for option in options:
-            added.add_argument(option, **_SHARED_OPTIONS[option])
-        return added
-
+def _add_batch_commands(command: AddCommand) -> None:
     whole = command("build", _build, *_LANDING, *_DATABASE)
     whole.add_argument("--zone", default=build.MartRules.zone, help="the network's time zone")
     whole.add_argument("--high-score", type=float, default=build.MartRules.high_score)
@@ -236,6 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "--source", *_DATABASE).add_argument("--table", default=build.RAW_TABLE)
     command("check", _check, *_DATABASE)
     command("quarantine", _quarantine, "--source", *_DATABASE)
+
+
+def _add_feed_commands(command: AddCommand) -> None:
     command("gate", _gate, "--source", "--folder")
     command("unused", _unused, "--folder")
 
@@ -254,9 +254,28 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state-partitions", type=int, help="fixed when the job first starts")
     stream.add_argument("--history", help="the snapshots that baseline_deviation learns from")
 
+
+def _add_query_commands(command: AddCommand) -> None:
+    command("queries", _queries)
     query = command("query", _query, *_RESULT)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see: queries")
     query.add_argument("--data", required=True, help="the data folder")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="dockpulse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command, *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(option, **_SHARED_OPTIONS[option])
+        return added
+
+    _add_batch_commands(command)
+    _add_feed_commands(command)
+    _add_query_commands(command)
     return parser
 
 

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.series import SLICE_KEYS, in_own_slice
+from dockpulse.algorithms.series import SLICE_KEYS, in_own_slice, overlapped
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.functions.conditions import ISSUE, is_operational, is_valid
@@ -23,42 +23,51 @@ from dockpulse.storage.workspace import materialize
 # About this much of a stock's departure from its rhythm is still there an hour later.
 CARRY_OVER = 0.5
 
-# Stated in SQL, where a frame can be an interval, so that the readings' order is reused.
-_AN_HOUR_ON = (
-    "(PARTITION BY station_id, slice ORDER BY time_bin"
-    " RANGE BETWEEN INTERVAL 1 HOUR FOLLOWING AND INTERVAL 1 HOUR FOLLOWING)"
-)
+_START = "hour_start_utc"
+_STATION_HOUR = ["station_id", _START]
 
 
 def _hour_start() -> Column:
-    return clock.floor_to("time_bin", HOUR).alias("hour_start_utc")
+    return clock.floor_to("time_bin", HOUR).alias(_START)
 
 
 def _clamped(value: Column, highest: Column) -> Column:
     return F.greatest(F.lit(0.0), F.least(value, highest))
 
 
-def _hour_ahead_examples(
-    series: DataFrame, measures: Sequence[str], cutoff: datetime, zone: str
-) -> DataFrame:
-    """Each reading with every measure an hour later, and its usual level now and then."""
-    outcomes = {f"{name}_later": F.expr(f"first({name}) OVER {_AN_HOUR_ON}") for name in measures}
-    examples = materialize(series.withColumns(outcomes).where(in_own_slice()).drop("slice"))
+def _with_values_an_hour_on(series: DataFrame, time: str, names: Sequence[str]) -> DataFrame:
+    """Add ``<name>_later`` to slices that overlap by an hour; null if there is no such row."""
+    # In SQL a frame can be an interval, which lets it reuse the order that readings come in.
+    frame = (
+        f"(PARTITION BY {', '.join(SLICE_KEYS)} ORDER BY {time}"
+        " RANGE BETWEEN INTERVAL 1 HOUR FOLLOWING AND INTERVAL 1 HOUR FOLLOWING)"
+    )
+    later = {f"{name}_later": F.expr(f"first({name}) OVER {frame}") for name in names}
+    return series.withColumns(later).where(in_own_slice(time)).drop("slice")
 
-    # The hour after a station's last reading has no evidence, but needs a usual level too.
-    reported = examples.groupBy("station_id", _hour_start()).agg(
+
+def _usual_now_and_later(
+    readings: DataFrame, measures: Sequence[str], cutoff: datetime, zone: str
+) -> DataFrame:
+    """Per station and hour with readings, each measure's usual level then and an hour later."""
+    reported = readings.groupBy("station_id", _hour_start()).agg(
         *evidence(measures, F.col("time_bin") < cutoff)
     )
-    keys = ["station_id", "hour_start_utc"]
-    following = reported.select("station_id", clock.shifted(keys[1], HOUR).alias(keys[1]))
+    # The hour after a station's last reading has no evidence, but needs a usual level too.
+    following = reported.select("station_id", clock.shifted(_START, HOUR).alias(_START))
+    hours = usual_levels(reported.join(following, _STATION_HOUR, "full"), measures, zone)
     usual = [f"usual_{name}" for name in measures]
-    now = materialize(
-        usual_levels(reported.join(following, keys, "full"), measures, zone).select(*keys, *usual)
-    )
-    later = now.withColumn(keys[1], clock.shifted(keys[1], -HOUR)).withColumnsRenamed(
-        {name: f"{name}_later" for name in usual}
-    )
-    return examples.select("*", _hour_start()).join(now.join(later, keys), keys, "left")
+    series = overlapped(hours.select(*_STATION_HOUR, *usual), _START, back=0, ahead=HOUR)
+    return _with_values_an_hour_on(series, _START, usual)
+
+
+def _hour_ahead_examples(
+    series: DataFrame, measures: Sequence[str], cutoff: datetime, zone: str
+) -> DataFrame:
+    """Each reading with every measure an hour later, and its usual level now and then."""
+    examples = materialize(_with_values_an_hour_on(series, "time_bin", measures))
+    usual = materialize(_usual_now_and_later(examples, measures, cutoff, zone))
+    return examples.select("*", _hour_start()).join(usual, _STATION_HOUR, "left")
 
 
 def _learned_change(
@@ -153,12 +162,11 @@ def forecast_day_ahead_stock(
         .select("station_id")
         .distinct()
         .withColumn("ahead", F.expr(f"explode(sequence(0L, {hours - 1}))"))
-        .select("station_id", clock.shifted(start, F.col("ahead") * HOUR).alias("hour_start_utc"))
+        .select("station_id", clock.shifted(start, F.col("ahead") * HOUR).alias(_START))
     )
-    keys = coming.columns
-    wanted = reported.join(coming.withColumn("is_wanted", F.lit(True)), keys, "full")
+    wanted = reported.join(coming.withColumn("is_wanted", F.lit(True)), _STATION_HOUR, "full")
     return (
         usual_levels(wanted, ["bikes"], zone)
         .where("is_wanted")
-        .select(*keys, "actual_bikes", F.col("usual_bikes").alias("predicted_bikes"))
+        .select(*_STATION_HOUR, "actual_bikes", F.col("usual_bikes").alias("predicted_bikes"))
     )

@@ -42,18 +42,8 @@ def locate_stations(raw: DataFrame) -> DataFrame:
     )
 
 
-def station_attribute_history(raw: DataFrame) -> DataFrame:
-    """A numbered version for each time a station was renamed, moved or resized.
-
-    Only readings with all four attributes count. A gap starts no version; going back to earlier
-    values does. ``valid_to`` is where the next version starts, and null for the current one.
-    """
-    readings = standardize_columns(latest_readings(raw, NAME_PRECEDENCE))
-    described = readings.where(all_of(F.isnotnull(name) for name in _DESCRIPTION)).select(
-        *SLICE_KEYS, "time_bin", F.struct(*_DESCRIPTION).alias("description")
-    )
-
-    # A stretch is the part of a version that lies in one slice.
+def _stretches(described: DataFrame) -> DataFrame:
+    """The first row of every run of one ``description`` within a slice, with its ``readings``."""
     window = within_slice()
     whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     places = {
@@ -62,13 +52,25 @@ def station_attribute_history(raw: DataFrame) -> DataFrame:
         "before": F.lag("description").over(window),
     }
     next_place = F.coalesce(F.lead("place").over(window), "end_place")
-    stretches = (
+    return (
         described.withColumns(places)
         .where("description IS DISTINCT FROM before")
         .withColumn("readings", next_place - F.col("place"))
     )
+
+
+def station_attribute_history(raw: DataFrame) -> DataFrame:
+    """A numbered version for each time a station was renamed, moved or resized.
+
+    Only readings with all four attributes count. A gap starts no version; going back to earlier
+    values does. ``valid_to`` is where the next version starts, and null for the current one.
+    """
+    readings = standardize_columns(latest_readings(raw, NAME_PRECEDENCE))
+    described = readings.where(all_of(F.isnotnull(name) for name in _DESCRIPTION)).select(
+        *SLICE_KEYS, "time_bin", F.struct(*_DESCRIPTION).alias("description")
+    )
     linked = materialize(
-        with_following(stretches, "time_bin", "description").selectExpr(
+        with_following(_stretches(described), "time_bin", "description").selectExpr(
             *SLICE_KEYS,
             "time_bin",
             "description",

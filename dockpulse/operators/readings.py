@@ -5,7 +5,8 @@ to the greatest of the following columns in table order, null being lowest and N
 choice never depends on row order. It is made whatever the values, valid or not.
 
 Readings come out partitioned by station and ``slice`` and sorted by bin. Windows and aggregates
-over a station's day reuse that, so a whole job shuffles and sorts the snapshots once.
+over a station's day reuse that, so a whole job shuffles and sorts the snapshots once. To keep that
+shuffle balanced, asking for readings first runs a light job that looks for flooding terminals.
 """
 
 from collections.abc import Sequence

@@ -4,7 +4,9 @@ Spark works out what each station needs and divides the work into crews of bound
 district. A task then routes one crew's vans with the nearest-neighbour heuristic.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from dockpulse.functions.geo import AXES, cell_of
 from dockpulse.functions.rates import HIGH, state_counts
 from dockpulse.storage.workspace import materialize
 
+_STATION_DETAILS = ["service_date", "station_id", "latitude", "longitude"]
+
 
 @dataclass(frozen=True)
 class Fleet:
@@ -38,6 +42,13 @@ class Fleet:
         return metres * 60 / (self.speed_kmh * 1000) + self.stop_minutes
 
 
+class _Stop(NamedTuple):
+    """A station, by its place in the crew's list, and the bikes loaded there; negative if left."""
+
+    station: int
+    loaded: int
+
+
 def station_needs(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """What each high-priority station needs on the day after it ran empty or full.
 
@@ -51,18 +62,31 @@ def station_needs(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_ZO
         .agg(*state_counts(), F.max("capacity").alias("capacity"))
         .where("empty != full AND capacity >= 2")
     )
-    urgent = stations.where(F.col("level") == HIGH).select("station_id", "spot")
+    urgent = stations.where(F.col("level") == HIGH).select("station_id", "lat", "lon", "spot")
     return days.join(urgent, "station_id").selectExpr(
         "service_date",
         "station_id",
+        "lat AS latitude",
+        "lon AS longitude",
         "spot",
         "if(full > empty, 1, -1) * (capacity div 2) AS surplus",
         "abs(full - empty) AS urgency",
     )
 
 
-def _drive(start: int, surplus: np.ndarray, metres: np.ndarray, fleet: Fleet) -> list[list[int]]:
-    """One van's shift as [station, bikes loaded] stops; bikes unloaded are negative."""
+def _without_leftovers(stops: list[_Stop]) -> list[_Stop]:
+    """Undo the last pick-ups of bikes that there was no time left to deliver."""
+    kept, leftover = [], sum(stop.loaded for stop in stops)
+    for station, loaded in reversed(stops):
+        undone = min(leftover, max(loaded, 0))
+        leftover -= undone
+        if loaded != undone:
+            kept.append(_Stop(station, loaded - undone))
+    return kept[::-1]
+
+
+def _drive(start: int, surplus: np.ndarray, metres: np.ndarray, fleet: Fleet) -> list[_Stop]:
+    """One van's shift, always going on to the nearest station at which it can be of use."""
     surplus = surplus.copy()
     stops, load, minutes, here = [], 0, 0.0, start
     while True:
@@ -70,59 +94,62 @@ def _drive(start: int, surplus: np.ndarray, metres: np.ndarray, fleet: Fleet) ->
         useful = np.flatnonzero(((surplus > 0) & (room > 0)) | ((surplus < 0) & (load > 0)))
         if not useful.size:
             break
-        stop = useful[metres[here, useful].argmin()]
-        minutes += fleet.leg_minutes(metres[here, stop])
+        nearest = useful[metres[here, useful].argmin()]
+        minutes += fleet.leg_minutes(metres[here, nearest])
         if minutes > fleet.shift_minutes:
             break
-        loaded = int(np.clip(surplus[stop], -load, room))
-        stops.append([stop, loaded])
-        surplus[stop] -= loaded
-        load, here = load + loaded, stop
-
-    # Bikes that there was no time to deliver are left where they were.
-    for stop in reversed(stops):
-        left_behind = min(load, max(stop[1], 0))
-        stop[1] -= left_behind
-        load -= left_behind
-    return [stop for stop in stops if stop[1]]
-
+        loaded = int(np.clip(surplus[nearest], -load, room))
+        stops.append(_Stop(nearest, loaded))
+        surplus[nearest] -= loaded
+        load, here = load + loaded, nearest
+    return _without_leftovers(stops)
 
-def _route_crew(needs: pa.Table, fleet: Fleet) -> list[dict]:
-    """Send out vans, each toward the most urgent shortage, until bikes or shortages run out."""
-    needs = needs.sort_by([("urgency", "descending"), ("station_id", "ascending")])
-    ids, surplus = needs["station_id"].to_pylist(), needs["surplus"].to_numpy().copy()
-    spots = np.column_stack([needs[axis].to_numpy() for axis in AXES])
-    metres = np.linalg.norm(spots[:, None] - spots, axis=2)
 
-    rows, vans = [], 0
+def _send_vans(surplus: np.ndarray, metres: np.ndarray, fleet: Fleet) -> list[list[_Stop]]:
+    """Send each van toward the first shortage in the list, taking what it moves off ``surplus``."""
+    routes = []
     for short in np.flatnonzero(surplus < 0):
         while surplus[short] < 0 and (surplus > 0).any():
             donors = np.flatnonzero(surplus > 0)
             stops = _drive(donors[metres[short, donors].argmin()], surplus, metres, fleet)
             if not stops:
                 break
-            vans, load, minutes, here = vans + 1, 0, 0.0, stops[0][0]
-            for number, (stop, loaded) in enumerate(stops, start=1):
-                surplus[stop] -= loaded
-                load, minutes = load + loaded, minutes + fleet.leg_minutes(metres[here, stop])
-                rows.append(
-                    {
-                        "route_id": f"{min(ids)}-{vans}",
-                        "stop_number": number,
-                        "station_id": ids[stop],
-                        "action": "pick_up" if loaded > 0 else "drop_off",
-                        "bikes": abs(loaded),
-                        "load_after": load,
-                        "leg_m": round(metres[here, stop]),
-                        "shift_minutes": minutes,
-                    }
-                )
-                here = stop
-    unserved = [
-        {"station_id": ids[short], "action": "unserved", "bikes": int(-surplus[short])}
-        for short in np.flatnonzero(surplus < 0)
-    ]
-    return rows + unserved
+            routes.append(stops)
+            for station, loaded in stops:
+                surplus[station] -= loaded
+    return routes
+
+
+def _timetable(stops: list[_Stop], metres: np.ndarray, fleet: Fleet) -> Iterator[dict]:
+    """What the van's crew does at each stop, and its load and time worked by then."""
+    load, minutes, here = 0, 0.0, stops[0].station
+    for number, (station, loaded) in enumerate(stops, start=1):
+        leg = metres[here, station]
+        load, minutes, here = load + loaded, minutes + fleet.leg_minutes(leg), station
+        yield {
+            "stop_number": number,
+            "action": "pick_up" if loaded > 0 else "drop_off",
+            "bikes": abs(loaded),
+            "load_after": load,
+            "leg_m": round(leg),
+            "shift_minutes": minutes,
+        }
+
+
+def _route_crew(needs: pa.Table, fleet: Fleet) -> Iterator[dict]:
+    """The result rows for one crew's day, serving the most urgent shortages first."""
+    needs = needs.sort_by([("urgency", "descending"), ("station_id", "ascending")])
+    stations = needs.select(_STATION_DETAILS).to_pylist()
+    surplus = needs["surplus"].to_numpy().copy()
+    spots = np.column_stack([needs[axis].to_numpy() for axis in AXES])
+    metres = np.linalg.norm(spots[:, None] - spots, axis=2)
+
+    crew = min(station["station_id"] for station in stations)
+    for van, stops in enumerate(_send_vans(surplus, metres, fleet), start=1):
+        for stop, entry in zip(stops, _timetable(stops, metres, fleet)):
+            yield {**stations[stop.station], "route_id": f"{crew}-{van}", **entry}
+    for short in np.flatnonzero(surplus < 0):
+        yield {**stations[short], "action": "unserved", "bikes": int(-surplus[short])}
 
 
 def plan_van_routes(needs: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
@@ -137,17 +164,17 @@ def plan_van_routes(needs: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
     assigned = (
         with_group_totals(placed, district, crews, spread_by="station_id")
         .withColumn("crew", F.pmod(F.hash("station_id"), "crews"))
-        .select(*district, "crew", "station_id", "spot.*", "surplus", "urgency")
+        .select(*_STATION_DETAILS, "district", "crew", "spot.*", "surplus", "urgency")
     )
     columns = StructType.fromDDL(
         "service_date date, route_id string, stop_number bigint,"
-        f" station_id {needs.schema['station_id'].dataType.simpleString()}, action string,"
+        f" station_id {needs.schema['station_id'].dataType.simpleString()},"
+        " latitude double, longitude double, action string,"
         " bikes bigint, load_after bigint, leg_m bigint, shift_minutes double"
     )
     arrow_columns = to_arrow_schema(columns)
 
     def route(crew: pa.Table) -> pa.Table:
-        date = {"service_date": crew["service_date"][0].as_py()}
-        return pa.Table.from_pylist([date | row for row in _route_crew(crew, fleet)], arrow_columns)
+        return pa.Table.from_pylist(list(_route_crew(crew, fleet)), arrow_columns)
 
     return assigned.groupBy(*district, "crew").applyInArrow(route, columns)

@@ -8,7 +8,8 @@ WITH marked AS (
 chained AS (
     SELECT
         *,
-        count() FILTER (is_same IS NOT TRUE) OVER (PARTITION BY station_id ORDER BY time_bin) AS chain
+        count() FILTER (is_same IS NOT TRUE)
+            OVER (PARTITION BY station_id ORDER BY time_bin) AS chain
     FROM marked
 )
 SELECT station_id, min(time_bin) AS first_bin, max(time_bin) AS last_bin, count() AS readings, bikes

@@ -13,7 +13,8 @@ SELECT
     raw_level <> clean_level AS level_changed
 FROM known_stations
 LEFT JOIN (
-    SELECT station_id, count() AS kept, round(100 * avg(is_issue::DOUBLE) * 100) / 100 AS clean_score
+    SELECT
+        station_id, count() AS kept, round(100 * avg(is_issue::DOUBLE) * 100) / 100 AS clean_score
     FROM readings
     WHERE is_valid AND NOT is_inconsistent
     GROUP BY station_id

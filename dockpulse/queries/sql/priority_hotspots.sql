@@ -4,7 +4,8 @@ urgent AS (
     WHERE rebalancing_priority_level = 'HIGH'
 ),
 links AS (
-    FROM distances WHERE distance_m <= 500 AND station_id IN (FROM urgent) AND neighbor_id IN (FROM urgent)
+    FROM distances
+    WHERE distance_m <= 500 AND station_id IN (FROM urgent) AND neighbor_id IN (FROM urgent)
 ),
 cores AS (SELECT station_id FROM links GROUP BY station_id HAVING count() >= 2),
 to_cores AS (FROM links WHERE neighbor_id IN (FROM cores)),

@@ -40,7 +40,9 @@ described AS (
 ),
 history AS (SELECT * FROM described WHERE source = 'station_snapshots'),
 feed AS (SELECT * FROM described WHERE source = 'snapshot_feed'),
-on_time AS (SELECT * FROM feed WHERE epoch_us(delivered_at) <= epoch_us(time_bin + INTERVAL 2 HOUR)),
+on_time AS (
+    SELECT * FROM feed WHERE epoch_us(delivered_at) <= epoch_us(time_bin + INTERVAL 2 HOUR)
+),
 
 -- The sets of rows that marts and readings are taken over, told apart by "scope".
 scoped AS NOT MATERIALIZED (
@@ -262,7 +264,8 @@ distances AS (
 
 -- Mart rates one per row, as they are stored and as percentages.
 mart_rates AS (
-    SELECT 'stations' AS relation, station_id, NULL::TIMESTAMP AS hour_start_utc, rate_name, rate_value
+    SELECT
+        'stations' AS relation, station_id, NULL::TIMESTAMP AS hour_start_utc, rate_name, rate_value
     FROM (UNPIVOT stations ON COLUMNS('_rate') INTO NAME rate_name VALUE rate_value)
     UNION ALL
     SELECT 'hourly', NULL, hour_start_utc, rate_name, rate_value
@@ -280,7 +283,9 @@ check_failures (relation, kind, subject, failures) AS (
     )
     UNION ALL SELECT 'stations', 'not_null', * FROM (
         UNPIVOT (
-            SELECT count() - count(COLUMNS('^(station_.*|(total|operational)_observations|.*_level)$'))
+            SELECT count() - count(COLUMNS(
+                '^(station_.*|(total|operational)_observations|.*_level)$'
+            ))
             FROM stations
         ) ON COLUMNS(*)
     )

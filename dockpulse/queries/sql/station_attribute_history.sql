@@ -2,7 +2,8 @@ WITH marked AS (
     SELECT
         *,
         (name, lat, lon, capacity) IS DISTINCT FROM
-            lag((name, lat, lon, capacity)) OVER (PARTITION BY station_id ORDER BY time_bin) AS is_new
+            lag((name, lat, lon, capacity)) OVER (PARTITION BY station_id ORDER BY time_bin)
+            AS is_new
     FROM readings
     WHERE name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND capacity IS NOT NULL
 ),

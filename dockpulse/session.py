@@ -41,11 +41,14 @@ def build_session(
 def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for one short block and leave the caller's session as it was."""
     with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key) for key in changes}
+        before = {key: spark.conf.get(key, None) for key in changes}
         try:
             for key, value in changes.items():
                 spark.conf.set(key, value)
             yield
         finally:
             for key, value in before.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

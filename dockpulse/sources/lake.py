@@ -57,14 +57,8 @@ def _action(exists: Column, stored_sha256: Column) -> Column:
     )
 
 
-def decide_landings(offers: DataFrame, objects: DataFrame) -> DataFrame:
-    """Work out what applying ``offers`` one by one, by time and id, does to the ``objects``.
-
-    Gives each offer's ``action`` and whether it ends up as its name's content (``is_current``).
-    No name is replayed in sequence. After a valid offer that may overwrite, the object always has
-    that offer's checksum, and any other offer changes it only by being the first. So the checksum
-    an offer meets is a running maximum or minimum, which a much-offered name computes in slices.
-    """
+def _events(offers: DataFrame, objects: DataFrame) -> DataFrame:
+    """Everything that bears on each object name, with checksums in place of the bytes."""
     inspected = files.validate_offers(offers).selectExpr(
         "object_name",
         "file_id",
@@ -77,8 +71,18 @@ def decide_landings(offers: DataFrame, objects: DataFrame) -> DataFrame:
     )
     # A stored object is its name's first event: it has no time or id, and nulls sort first.
     stored = objects.selectExpr("object_name", "source_sha256", "true AS is_valid")
-    events = materialize(inspected.unionByName(stored, allowMissingColumns=True))
+    return inspected.unionByName(stored, allowMissingColumns=True)
+
 
+def decide_landings(offers: DataFrame, objects: DataFrame) -> DataFrame:
+    """Work out what applying ``offers`` one by one, by time and id, does to the ``objects``.
+
+    Gives each offer's ``action`` and whether it ends up as its name's content (``is_current``).
+    No name is replayed in sequence. After a valid offer that may overwrite, the object always has
+    that offer's checksum, and any other offer changes it only by being the first. So the checksum
+    an offer meets is a running maximum or minimum, which a much-offered name computes in slices.
+    """
+    events = materialize(_events(offers, objects))
     turn = ("offered_at", "file_id")
     tag = F.when(F.col("is_valid"), F.struct(*turn, "source_sha256"))
     history = with_preceding(

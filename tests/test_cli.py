@@ -100,7 +100,8 @@ def test_a_source_is_profiled_and_audited(run, source):
     assert "duplicate_rows" in run("audit", source=source)[1]
 
 
-def test_a_query_is_shown_or_stored(run, spark, tiny_dir, tmp_path):
+def test_a_query_is_listed_shown_or_stored(run, spark, tiny_dir, tmp_path):
+    assert "network_kpis" in run("queries")[1]
     assert "high_priority_stations" in run("query", "network_kpis", data=tiny_dir)[1]
     run("query", "network_kpis", data=tiny_dir, output=tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
