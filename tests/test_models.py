@@ -183,6 +183,17 @@ def test_fewer_distinct_profiles_give_fewer_clusters(spark):
     assert records(found, "station_id", "cluster_id") == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 1)]
 
 
+def test_all_four_clusters_are_filled_when_nearly_all_stations_are_alike(spark):
+    stocks = [1, 2, 3, 10**6, *[0] * 40]
+    rows = [
+        snapshot(key, 60 * hour, bikes, capacity=10**6)
+        for key, bikes in enumerate(stocks)
+        for hour in range(24)
+    ]
+    found = clusters.station_usage_clusters(latest_readings(frame(spark, rows)))
+    assert len(set(records(found, "cluster_id"))) == 4
+
+
 def riders(rng, station_id, rentals, returns, bins):
     """A made-up station's snapshots under steady demand, and the rentals and returns it refused."""
     bikes, rows, refused = 5, [], {-1: 0, 1: 0}
