@@ -23,7 +23,6 @@ from dockpulse.functions.rates import (
 )
 from dockpulse.functions.statistics import correlation
 from dockpulse.operators.staging import HAS_USABLE_STOCK
-from dockpulse.storage.workspace import materialize
 
 # The metrics that stations are ranked by, and their columns in the station mart.
 METRICS = {"issue": "availability_issue_rate", "empty": "empty_rate", "full": "full_rate"}
@@ -178,15 +177,17 @@ def availability_rollup(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def issue_concentration(readings: DataFrame) -> DataFrame:
     """Stations ranked by their empty and full readings, with their share and the running share."""
-    issues = materialize(
-        readings.where(is_issue()).groupBy("station_id").agg(F.count("*").alias("issue_readings"))
+    stations = readings.where(is_issue()).groupBy("station_id")
+    ranking = ranked(
+        stations.agg(F.count("*").alias("issue_readings")),
+        [F.desc("issue_readings"), "station_id"],
+        earlier=total("issue_readings"),
     )
-    overall = issues.agg(F.sum("issue_readings")).first()[0]
-    order = [F.desc("issue_readings"), "station_id"]
-    return ranked(issues, order, earlier=total("issue_readings")).select(
+    overall = ranking.agg(F.sum("issue_readings")).scalar()
+    return ranking.withColumn("overall", overall).selectExpr(
         "station_id",
         "rank",
         "issue_readings",
-        (F.col("issue_readings") / F.lit(overall)).alias("share"),
-        (F.expr("earlier + issue_readings") / F.lit(overall)).alias("cumulative_share"),
+        "issue_readings / overall AS share",
+        "(earlier + issue_readings) / overall AS cumulative_share",
     )
