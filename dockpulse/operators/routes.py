@@ -1,7 +1,8 @@
 """Daily van routes that carry bikes from full to empty high-priority stations.
 
 Spark works out what each station needs and divides the work into crews of bounded size, by day and
-district. A task then routes one crew's vans with the nearest-neighbour heuristic.
+district. A busy district's stations are dealt out by hash, so that every crew gets both full and
+empty ones. A task then routes one crew's vans with the nearest-neighbour heuristic.
 """
 
 from collections.abc import Iterator

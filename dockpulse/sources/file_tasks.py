@@ -132,6 +132,7 @@ def _decode(content: pa.Buffer, wanted: pa.Schema) -> pa.Table | None:
         if not set(wanted.names) <= set(file.schema_arrow.names):
             return None
         table = file.read(wanted.names, use_threads=False)
+        table.validate(full=True)
         position = table.column_names.index
         columns = [_conformed(table.column(position(field.name)), field.type) for field in wanted]
     except _BAD_FILE_ERRORS:

@@ -11,7 +11,18 @@ from dockpulse.queries import ingestion
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.sources import data_folder, files
 from tests.compare import assert_same_rows
-from tests.rows import RAW, records, sound_rows, stored_rows, table, write_parquet
+from tests.rows import (
+    OFFERS,
+    RAW,
+    frame,
+    offer,
+    parquet_bytes,
+    records,
+    sound_rows,
+    stored_rows,
+    table,
+    write_parquet,
+)
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 
@@ -103,6 +114,19 @@ def test_scanning_gives_every_row_of_every_complete_file(spark, request, folder)
     assert_same_rows(ingestion.scan_source_files(spark, data_dir), pa.concat_tables(expected))
 
 
+def test_a_damaged_file_gives_all_its_rows_or_none_and_stops_no_other(spark):
+    # Made-up damage: one byte of a sound file is overwritten, at every place in turn.
+    sound = parquet_bytes(table(sound_rows(bins=2)))
+    offers = [
+        offer(place, "a", sound[:place] + b"\xff" + sound[place + 1 :])
+        for place in range(len(sound))
+    ]
+    offered = frame(spark, [*offers, offer(-1, "a", sound)], OFFERS)
+    rows_per_file = Counter(row["file_id"] for row in records(files.scan_offers(offered)))
+    assert -1 in rows_per_file and set(rows_per_file.values()) == {6}
+    assert len(records(files.validate_offers(offered), "verdict")) == len(offers) + 1
+
+
 def test_a_source_is_checked_for_presence_then_columns_then_rows(spark, tmp_path):
     sound = table(sound_rows())
     with pytest.raises(FileNotFoundError):
