@@ -20,7 +20,7 @@ from dockpulse.sources.files import InvalidSourceError, profile_source_files
 from dockpulse.sources.raw_table import load_raw_table
 from dockpulse.sources.snapshots import scan_snapshots
 from dockpulse.storage import catalog
-from dockpulse.storage.versioned import VersionedTable
+from dockpulse.storage.versioned import tables_in
 from dockpulse.streaming import aggregates, alerts, rows
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -160,9 +160,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that a table which is kept current no longer needs."""
-    for folder in VersionedTable(spark, args.folder).unused_folders():
-        print(folder)
+    """List the folders that a job's tables no longer need."""
+    for table in tables_in(spark, args.folder):
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -244,7 +245,7 @@ def _add_feed_commands(command: AddCommand) -> None:
     refresh.add_argument("--batch-id", help="a batch counts once per id; default: --source")
 
     days = command("backfill", _backfill, "--source", "--folder")
-    days.add_argument("--arrived", help="the late or new rows, which are not in --source yet")
+    days.add_argument("--arrived", help="the late or new rows; --source must hold all the others")
 
     stream = command("stream", _stream, "--folder")
     stream.add_argument("job", choices=STREAM_JOBS)

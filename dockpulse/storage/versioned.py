@@ -196,3 +196,10 @@ class VersionedTable:
         divided.write.partitionBy(_PARTITION).parquet(str(target))
         keys = [path.rpartition("=")[2] for path in (target / f"{_PARTITION}=*").matches()]
         return {key: f"{batch}/{_PARTITION}={key}" for key in keys}
+
+
+def tables_in(spark: SparkSession, folder: str) -> list[VersionedTable]:
+    """The tables that a job keeps in its folder or directly below it, for reading."""
+    root = Location(spark, folder)
+    logs = [*(root / "commits").matches(), *(root / "*/commits").matches()]
+    return [VersionedTable(spark, log.removesuffix("/commits")) for log in logs]

@@ -34,7 +34,7 @@ class UpsertJob(StreamJob):
 
     @abstractmethod
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        """The aggregate, one row per key."""
+        """The aggregate: one row per key, unless ``store`` is made to combine several."""
 
     def partition_by(self) -> Column | None:
         """What the stored table is divided by, so that a batch rewrites only the parts it changes.

@@ -95,6 +95,25 @@ def test_a_stream_catches_up_with_its_inbox_and_stops(run, spark, tmp_path):
     assert len(list(tmp_path.glob("job/table/commits/*.json"))) == 2
 
 
+def test_only_the_rewritten_dates_of_each_of_a_jobs_tables_are_unused(run, source, tmp_path):
+    late = write_parquet(tmp_path / "late.parquet", table([snapshot()]))
+    for batch in (source, late):
+        run("refresh", "hourly_mart", source=batch, folder=tmp_path / "job")
+    unused = run("unused", folder=tmp_path / "job")[1].splitlines()
+    assert [folder.split("/")[-3] for folder in unused] == ["mart", "summaries"]
+    assert all(folder.endswith("=2025-12-02") for folder in unused)
+
+
+def test_screening_and_backfill_say_what_they_did(run, source, tmp_path):
+    rows = delivered({15: [snapshot(7)], 30: [snapshot(8, status="MAINT")]})
+    feed = write_parquet(tmp_path / "feed.parquet", table(rows, FEED))
+    assert "held" in run("gate", source=feed, folder=tmp_path / "gate")[1]
+    assert "unexpected_status" in run("quarantine", source=feed, **new_catalog_entry(tmp_path))[1]
+    days = {"source": source, "folder": tmp_path / "days"}
+    assert run("backfill", **days) == (0, "6 station days\n")
+    assert run("backfill", arrived=feed, **days) == (0, "8 station days\n")
+
+
 def test_a_source_is_profiled_and_audited(run, source):
     assert "inconsistent_total" in run("profile", source=source)[1]
     assert "duplicate_rows" in run("audit", source=source)[1]
