@@ -1,7 +1,5 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,16 +13,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session that names none falls back to a temporary folder.
+    A session that names none works in its warehouse, which executors must share as well.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dockpulse-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return Location(spark, folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/working")
 
 
 def new_destination(spark: SparkSession, job: str) -> str:
