@@ -1,71 +1,73 @@
-"""Connected components of a graph of any size."""
+"""Connected components of a graph of any size, by union-find in every task."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.algorithms.skew import salted_lookup
 from dockpulse.storage.workspace import materialize
 
-# A graph with no more edges than this takes a task a fraction of a second and a few megabytes.
-TASK_EDGE_LIMIT = 250_000
 
-
-def _label_small_graph(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over arrays: hook the larger root of each edge to the smaller, then flatten."""
+def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one from each of their nodes to the smallest that it reaches."""
     batches = list(batches)
     if not batches:
         return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-    encoded = ends.dictionary_encode()
-    nodes, edges = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
+    ends = pa.concat_arrays([batch[end] for end in ("node", "component") for batch in batches])
+    nodes = ends.unique().sort()
+    edges = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[edges[0]] != root[edges[1]]).any():
         np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    below = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.record_batch({"node": nodes.take(below), "component": nodes.take(root[below])})
+
+
+def _merged(links: DataFrame) -> DataFrame:
+    """Union-find where the links are, and again once all the links from a node are together."""
+    reduced = links.mapInArrow(_union_find, links.schema)
+    return materialize(reduced.repartition("node").mapInArrow(_union_find, links.schema))
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: whichever of itself and its neighbours has the smallest hash."""
-    candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, leader)")
-    ballot = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
-    return candidates.groupBy("node").agg(F.min(ballot)["leader"].alias("leader"))
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node points to just one other, which itself points nowhere."""
+    ends = links.selectExpr("stack(2, node, 1, 0, component, 0, 1) AS (node, points, is_target)")
+    roles = ends.groupBy("node").agg((F.sum("points") + F.max("is_target")).alias("roles"))
+    return roles.where("roles > 1").count() == 0
 
 
-def connected_components(
-    edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT, seed: int = 0
-) -> DataFrame:
-    """The ``component`` of every ``node`` that ``edges``, two columns of ids, link to another.
+def _shortened(links: DataFrame) -> DataFrame:
+    """Point each link on to where its target points."""
+    onward = links.groupBy("node").agg(F.min("component")).toDF("component", "onward")
+    found = salted_lookup(links, onward, ["component"], spread_by="node")
+    return found.select("node", F.coalesce("onward", "component").alias("component"))
 
-    The label is one of the component's nodes. The graph is contracted by merging every node into
-    a randomly ranked neighbour, which shrinks it by a constant factor per pass whatever its shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once a count
-    shows that at most ``task_limit`` edges are left, one task finishes them.
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For the ``edges`` given as two columns of ids, each ``node`` and its ``component``.
+
+    A component is named after its smallest node, which needs no row and has none. Passes of
+    union-find and path shortening alternate until nothing is left to merge. They do at least as
+    much as the small-star and large-star steps of Kiveris et al. ("Connected components in
+    MapReduce and beyond", 2014), so their number grows only with the logarithm of the graph's size.
+    No task receives more than its share of a node's links.
     """
     pairs = edges.toDF("one", "other").where("one != other")
-    edges = materialize(
-        pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b").distinct()
-    )
-    if edges.count() <= task_limit:
-        labels = edges.toDF("node", "component").schema
-        return materialize(edges.coalesce(1).mapInArrow(_label_small_graph, labels))
-
-    leaders = materialize(_elect_leaders(edges, seed))
-    half_moved = salted_lookup(edges, leaders.toDF("a", "leader_a"), ["a"], spread_by="b")
-    moved = salted_lookup(
-        materialize(half_moved), leaders.toDF("b", "leader_b"), ["b"], spread_by="a"
+    links = _merged(
+        pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS component")
     )
-    merged = connected_components(moved.select("leader_a", "leader_b"), task_limit, seed + 1)
-    labelled = with_component(leaders, merged, "leader", spread_by="node")
-    return materialize(labelled.select("node", "component"))
+    while not _is_settled(links):
+        links = _merged(_shortened(links))
+    return links
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, spread_by: str) -> DataFrame:
-    """Add the ``component`` of each row's ``node``. A node without links is its own component."""
+    """Add the ``component`` of each row's ``node``. A node that has no row is its own component."""
     labelled = salted_lookup(rows, components.toDF(node, "component"), [node], spread_by)
     return labelled.withColumn("component", F.coalesce("component", node))
