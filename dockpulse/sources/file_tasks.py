@@ -38,13 +38,14 @@ def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return files, root.rstrip("/") + rest
 
 
-def _open(path: str) -> pa.NativeFile:
+def open_file(path: str) -> pa.NativeFile:
+    """Open a stored file for reading at any offset."""
     files, inner = _resolve(path)
     return files.open_input_file(inner)
 
 
 @contextmanager
-def _create(path: str) -> Iterator[pa.NativeFile]:
+def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so a lost task leaves no partial file."""
     files, target = _resolve(path)
     folder = posixpath.dirname(target)
@@ -81,7 +82,7 @@ def footers_of_paths(paths: pa.Array) -> pa.Array:
     """The Parquet footer of each stored file; null where there is none that can be read."""
     footers = []
     for path in paths.to_pylist():
-        with _open(path) as stream:
+        with open_file(path) as stream:
             footers.append(_footer(stream))
     return pa.array(footers, FOOTER_TYPE)
 
@@ -90,7 +91,7 @@ def checksums_of_paths(paths: pa.Array) -> pa.Array:
     """The SHA-256 of each stored file, read as a stream so that its size does not matter."""
     checksums = []
     for path in paths.to_pylist():
-        with _open(path) as stream:
+        with open_file(path) as stream:
             checksums.append(hashlib.file_digest(stream, "sha256").hexdigest())
     return pa.array(checksums, pa.string())
 
@@ -101,7 +102,7 @@ def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         checksums = []
         for file in batch.to_pylist():
             digest = hashlib.sha256()
-            with _open(file["path"]) as source, _create(file["target"]) as target:
+            with open_file(file["path"]) as source, create_file(file["target"]) as target:
                 while chunk := source.read(COPY_CHUNK_BYTES):
                     digest.update(chunk)
                     target.write(chunk)
@@ -115,7 +116,7 @@ def store_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Write each ``content`` to its ``target``; gives the targets written."""
     for batch in batches:
         for target, content in zip(batch["target"].to_pylist(), batch["content"]):
-            with _create(target) as stream:
+            with create_file(target) as stream:
                 stream.write(content.as_buffer())
         yield batch.select(["target"])
 
