@@ -5,8 +5,9 @@ text that names a group is paired with a counterfactual that names other groups
 and the squared difference of their logits is added to the loss (Garg et al., "Counterfactual
 fairness in text classification through robustness", 2019).
 
-Weights are sparse and never negative. A slur therefore counts the same in a text of any length,
-and cannot be outweighed by harmless words around it.
+Weights are sparse and never negative, so a slur cannot be outweighed by harmless words around it.
+Features that the labels prove toxic count in full in a text of any length. Those that they only
+hint at count by their density, since a long clean text collects many of them by chance.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -48,6 +49,12 @@ IDENTITY_TERMS = (
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _STEM_MARK = "-"
+# A beginning counts once for each different word that has it, up to this many.
+_WORDS_PER_STEM = 3
+# The log likelihood ratios from which the labels hint, and prove, that a feature is toxic.
+_HINT, _PROOF = 3, 10
+# A hint counts in full in a text of up to this many different words.
+_HINT_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -61,32 +68,36 @@ class Training:
 
     max_rows: int = 40_000
     max_features: int = 2_000
-    sparsity: float = 0.2
+    sparsity: float = 0.5
     fairness: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 class ToxicityModel(NamedTuple):
-    """A text's logit is the ``bias`` plus the ``weights`` of the features that it contains."""
+    """A text's logit is the ``bias`` plus the ``weights`` of its features. Some are only ``hints``."""
 
     bias: float
     weights: dict[str, float]
+    hints: frozenset[str] = frozenset()
 
 
 class _Incidence(NamedTuple):
-    """Which ``rows`` contain which ``terms``, given as indices into ``names``; each pair once."""
+    """Which ``rows`` contain which ``terms``, given as indices into ``names``."""
 
     rows: np.ndarray
     terms: np.ndarray
     names: pa.Array
 
     @staticmethod
-    def of(rows: np.ndarray, terms: np.ndarray, names: pa.Array) -> "_Incidence":
+    def of(rows: np.ndarray, terms: np.ndarray, names: pa.Array, most: int = 1) -> "_Incidence":
+        """The given pairs in order, each at most ``most`` times."""
         pairs = np.sort(rows.astype(np.int64) << 32 | terms)
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        pairs = pairs[pairs != np.append(np.full(most, -1), pairs)[: len(pairs)]]
         return _Incidence(pairs >> 32, pairs & 0xFFFFFFFF, names)
 
-    def replaced(self, replacements: pa.ListArray, known: pa.Array | None = None) -> "_Incidence":
+    def replaced(
+        self, replacements: pa.ListArray, known: pa.Array | None, most: int = 1
+    ) -> "_Incidence":
         """With each name replaced by its list of ``replacements``, as far as those are ``known``."""
         flat = replacements.flatten()
         names = flat.drop_null().unique() if known is None else known
@@ -95,7 +106,7 @@ class _Incidence(NamedTuple):
         lists = list_array(found.drop_null(), np.bincount(owners, minlength=len(self.names)))
         taken = lists.take(self.terms)
         rows = np.repeat(self.rows, taken.value_lengths().to_numpy())
-        return _Incidence.of(rows, taken.flatten().to_numpy(), names)
+        return _Incidence.of(rows, taken.flatten().to_numpy(), names, most)
 
     def by_row(self, count: int) -> pa.ListArray:
         return list_array(self.terms.astype(np.int32), np.bincount(self.rows, minlength=count))
@@ -113,16 +124,19 @@ def _words(texts: pa.Array) -> _Incidence:
 
 
 def _features(words: _Incidence, known: pa.Array | None = None) -> _Incidence:
-    """Each word, and its beginnings, which stand for its inflections and compounds."""
+    """Each word, and its beginnings, which stand for its inflections and compounds.
+
+    Without a list of ``known`` features, all are given, and each once per text.
+    """
     lengths = pc.utf8_length(words.names)
     forms = [words.names]
     for length in _STEM_LENGTHS:
         stem = pc.utf8_slice_codeunits(words.names, 0, length)
         marked = pc.binary_join_element_wise(stem, _STEM_MARK, "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), marked, None))
+        forms.append(pc.if_else(pc.greater(lengths, length), marked, None))
     by_word = np.arange(len(forms) * len(lengths)).reshape(len(forms), -1).T.ravel()
     lists = list_array(pa.concat_arrays(forms).take(by_word), np.full(len(lengths), len(forms)))
-    return words.replaced(lists, known)
+    return words.replaced(lists, known, 1 if known is None else _WORDS_PER_STEM)
 
 
 def _swapped(words: _Incidence, groups: Sequence[Sequence[str]], seeds: np.ndarray) -> _Incidence:
@@ -133,7 +147,11 @@ def _swapped(words: _Incidence, groups: Sequence[Sequence[str]], seeds: np.ndarr
     steps = (scramble(seeds.view(np.uint64)) >> 33).astype(np.int64)
     named = np.flatnonzero(terms < len(set(identity)))
     index = {name: place for place, name in enumerate(names[: len(identity)].to_pylist())}
-    others = {index[term]: [index[o] for o in group if o != term] for group in groups for term in group}
+    others = {
+        index[term]: [index[other] for other in group if other != term]
+        for group in groups
+        for term in group
+    }
     for entry in named:
         choices = others[terms[entry]] or [terms[entry]]
         terms[entry] = choices[steps[words.rows[entry]] % len(choices)]
@@ -150,38 +168,36 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _telling_features(labelled: DataFrame, toxic_share: float, limit: int) -> pa.Array:
+def _telling_features(labelled: DataFrame, toxic_share: float, limit: int) -> pa.Table:
     """The features whose texts are most significantly more toxic than the rest."""
     counts = (
         labelled.mapInArrow(_count_features, "feature string, texts long, toxic long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
-    excess = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt("texts")
-    best = counts.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "feature")
-    return best.limit(limit).toArrow()["feature"].combine_chunks()
+    evidence = F.expr(
+        f"toxic * ln(toxic / texts / {toxic_share}D)"
+        f" + zeroifnull((texts - toxic) * ln((1 - toxic / texts) / {1 - toxic_share}D))"
+    )
+    is_telling = (F.col("toxic") > toxic_share * F.col("texts")) & (evidence >= _HINT)
+    best = counts.where(is_telling).orderBy(evidence.desc(), "feature")
+    return best.limit(limit).select("feature", (evidence < _PROOF).alias("is_hint")).toArrow()
 
 
 def _examples(
     batches: Iterable[pa.RecordBatch], known: pa.Array, groups: Sequence[Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's features, and those that its counterfactual has ``gained`` and ``lost``."""
-
-    def only_in(one: _Incidence, other: _Incidence) -> _Incidence:
-        keep = ~np.isin(one.rows << 32 | one.terms, other.rows << 32 | other.terms)
-        return _Incidence(one.rows[keep], one.terms[keep], known)
-
+    """The features of each text and of its counterfactual."""
     for batch in text_slices(batches):
         words = _words(batch["text"])
-        actual = _features(words, known)
-        swapped = _features(_swapped(words, groups, batch["seed"].to_numpy()), known)
+        swapped = _swapped(words, groups, batch["seed"].to_numpy())
         yield pa.record_batch(
             {
                 "seed": batch["seed"],
                 "toxic": batch["toxic"],
-                "features": actual.by_row(len(batch)),
-                "gained": only_in(swapped, actual).by_row(len(batch)),
-                "lost": only_in(actual, swapped).by_row(len(batch)),
+                "n_words": np.bincount(words.rows, minlength=len(batch)),
+                "actual": _features(words, known).by_row(len(batch)),
+                "swapped": _features(swapped, known).by_row(len(batch)),
             }
         )
 
@@ -190,32 +206,43 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit(examples: pa.Table, known: pa.Array, training: Training) -> ToxicityModel:
-    count, toxic = len(examples), examples["toxic"].to_numpy()
-    features, gained, lost = (
-        (pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy())
-        for lists in (examples[name].combine_chunks() for name in ("features", "gained", "lost"))
-    )
+def _strengths(is_hint: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return np.where(is_hint, _HINT_WORDS / np.maximum(n_words, _HINT_WORDS), 1)
+
+
+def _fit(examples: pa.Table, telling: pa.Table, training: Training) -> ToxicityModel:
+    known, is_hint = telling["feature"], telling["is_hint"].to_numpy()
+    toxic, n_words = examples["toxic"].to_numpy(), examples["n_words"].to_numpy()
+
+    def entries_of(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lists = examples[name].combine_chunks()
+        rows, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        return rows, terms, _strengths(is_hint[terms], n_words[rows])
 
     def per_row(entries: tuple, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(entries[0], weights[entries[1]], count)
+        rows, terms, strengths = entries
+        return np.bincount(rows, weights[terms] * strengths, len(examples))
 
     def per_feature(entries: tuple, values: np.ndarray) -> np.ndarray:
-        return np.bincount(entries[1], values[entries[0]], len(known))
+        rows, terms, strengths = entries
+        return np.bincount(terms, values[rows] * strengths, len(known))
+
+    actual, swapped = entries_of("actual"), entries_of("swapped")
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         bias, weights = parameters[0], parameters[1:]
-        logits = bias + per_row(features, weights)
-        gaps = per_row(gained, weights) - per_row(lost, weights)
+        logits = bias + per_row(actual, weights)
+        gaps = bias + per_row(swapped, weights) - logits
         errors, pulls = _sigmoid(logits) - toxic, 2 * training.fairness * gaps
         loss = (np.logaddexp(0, logits) - toxic * logits).sum() + training.fairness * gaps @ gaps
-        slopes = per_feature(features, errors) + per_feature(gained, pulls)
-        slopes = slopes - per_feature(lost, pulls) + training.sparsity
-        return loss + training.sparsity * weights.sum(), np.append(errors.sum(), slopes)
+        slopes = per_feature(actual, errors - pulls) + per_feature(swapped, pulls)
+        gradient = np.append(errors.sum(), slopes + training.sparsity)
+        return loss + training.sparsity * weights.sum(), gradient
 
     floor = np.append(-np.inf, np.zeros(len(known)))
     bias, *weights = minimize(objective, np.zeros(len(floor)), floor).tolist()
-    return ToxicityModel(bias, {f: w for f, w in zip(known.to_pylist(), weights) if w > 0})
+    used = {feature: weight for feature, weight in zip(known.to_pylist(), weights) if weight > 0}
+    return ToxicityModel(bias, used, frozenset(known.filter(is_hint).to_pylist() & used.keys()))
 
 
 def fit_toxicity(
@@ -241,10 +268,11 @@ def fit_toxicity(
     chosen = F.broadcast(documents.sparkSession.createDataFrame(sample))
     labelled = texts_of(documents).join(chosen, "doc_id")
     labelled = labelled.select("text", "toxic", F.xxhash64("text").alias("seed"))
-    telling = _telling_features(labelled, toxic_rows / len(sample), training.max_features)
+    telling = _telling_features(labelled, toxic_rows / (len(sample) + 1), training.max_features)
+    known = telling["feature"].combine_chunks()
     examples = labelled.mapInArrow(
-        partial(_examples, known=telling, groups=training.identity_terms),
-        "seed long, toxic int, features array<int>, gained array<int>, lost array<int>",
+        partial(_examples, known=known, groups=training.identity_terms),
+        "seed long, toxic int, n_words long, actual array<int>, swapped array<int>",
     )
     distinct = examples.dropDuplicates(["seed", "toxic"]).orderBy("seed", "toxic")
     return _fit(distinct.limit(training.max_rows).toArrow(), telling, training)
@@ -257,12 +285,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
     """
     known = pa.array(list(model.weights), pa.string())
     weights = np.array(list(model.weights.values()))
+    is_hint = np.array([feature in model.hints for feature in model.weights], bool)
 
     def score(texts: pa.Array) -> pa.Array:
         logits = [np.zeros(0)]
         for batch in text_slices([pa.record_batch({"text": texts})]):
-            found = _features(_words(batch["text"]), known)
-            logits.append(model.bias + np.bincount(found.rows, weights[found.terms], len(batch)))
+            words = _words(batch["text"])
+            rows, terms, _ = _features(words, known)
+            strengths = _strengths(is_hint[terms], np.bincount(words.rows)[rows])
+            logits.append(model.bias + np.bincount(rows, weights[terms] * strengths, len(batch)))
         return pa.array(_sigmoid(np.concatenate(logits)))
 
     return documents.withColumn(column, F.arrow_udf(score, "double")(or_empty("text")))
