@@ -26,8 +26,8 @@ from dockpulse.storage.workspace import materialize
 
 QUERIES_PER_BLOCK = 4096
 _FOREST_COLUMNS = (
-    "dimensions int, shard long, depth int, vec_ids array<long>, vectors array<double>, "
-    "planes array<float>, leaf_order array<int>"
+    "dimensions int, shard long, depth int, vec_ids array<long>, vector_of array<long>, "
+    "vectors array<double>, planes array<float>, leaf_order array<int>"
 )
 
 
@@ -35,21 +35,27 @@ _FOREST_COLUMNS = (
 class ForestShape:
     """About ``shard_rows`` vectors make a forest of ``trees``, with up to ``leaf_rows`` in a leaf."""
 
-    trees: int = 24
+    trees: int = 64
     leaf_rows: int = 32
     shard_rows: int = 8192
     seed: int = 0
 
+    def __post_init__(self):
+        if self.trees < 1 or self.leaf_rows < 2 or self.shard_rows < 1:
+            raise ValueError("a forest needs a tree, a row, and room for two rows in a leaf")
+
 
 class _Forest(NamedTuple):
     """Complete trees. Node n has the children 2n and 2n + 1, and the root is node 1.
 
-    ``planes`` holds, per tree and inner node, a unit normal followed by its offset. ``leaf_order``
+    They hold each of the distinct ``vectors`` once, and ``vector_of`` says which belongs to each id.
+    ``planes`` has, per tree and inner node, a unit normal followed by its offset. ``leaf_order``
     lists each tree's vectors from its first leaf to its last.
     """
 
     depth: int
     vec_ids: np.ndarray
+    vector_of: np.ndarray
     vectors: np.ndarray
     planes: np.ndarray
     leaf_order: np.ndarray
@@ -111,10 +117,11 @@ def _grow_tree(
 
 def _grow_forest(rows: pa.Table, shape: ForestShape) -> pa.Table:
     vec_ids, vectors = _matrix(rows)
-    depth = max(math.ceil(math.log2(len(rows) / shape.leaf_rows)), 0)
+    vectors, vector_of = np.unique(vectors, axis=0, return_inverse=True)
+    depth = max(math.ceil(math.log2(len(vectors) / shape.leaf_rows)), 0)
     random = np.random.default_rng([shape.seed, rows["shard"][0].as_py()])
     planes, orders = zip(*(_grow_tree(vectors, depth, random) for _ in range(shape.trees)))
-    arrays = {"vec_ids": vec_ids, "vectors": vectors, "planes": planes, "leaf_order": orders}
+    arrays = dict(zip(_Forest._fields[1:], (vec_ids, vector_of, vectors, planes, orders)))
     return pa.table(
         {
             "dimensions": rows["dimensions"][:1],
@@ -141,17 +148,18 @@ def build_index(vectors: DataFrame, shape: ForestShape = ForestShape()) -> DataF
 
 
 def _read_forest(row: pa.Table) -> _Forest:
-    vec_ids, vectors, planes, leaf_order = (
+    vec_ids, vector_of, vectors, planes, leaf_order = (
         pc.list_flatten(row[name]).to_numpy() for name in _Forest._fields[1:]
     )
-    depth, count = row["depth"][0].as_py(), len(vec_ids)
-    vectors, leaf_order = vectors.reshape(count, -1), leaf_order.reshape(-1, count)
-    return _Forest(depth, vec_ids, vectors, planes.reshape(len(leaf_order), 2**depth, -1), leaf_order)
+    depth, vectors = row["depth"][0].as_py(), vectors.reshape(-1, row["dimensions"][0].as_py())
+    leaf_order = leaf_order.reshape(-1, len(vectors))
+    planes = planes.reshape(len(leaf_order), 2**depth, -1)
+    return _Forest(depth, vec_ids, vector_of, vectors, planes, leaf_order)
 
 
 def _candidates(forest: _Forest, query: np.ndarray, budget: int) -> np.ndarray:
-    """The vectors of the most promising leaves of all trees, until there are ``budget`` of them."""
-    first_leaf, count = 2**forest.depth, len(forest.vec_ids)
+    """The rows in the most promising leaves of all trees, up to ``budget`` distinct vectors."""
+    first_leaf, count = 2**forest.depth, len(forest.vectors)
     point, seen, found = np.append(query, -1), np.zeros(count, bool), 0
     # A cell's cost is the sum of the squared distances to the planes that part it from the query.
     queue = [(0.0, tree, 1) for tree in range(len(forest.planes))]
@@ -167,7 +175,7 @@ def _candidates(forest: _Forest, query: np.ndarray, budget: int) -> np.ndarray:
         ]
         found += len(members) - np.count_nonzero(seen[members])
         seen[members] = True
-    return np.flatnonzero(seen)
+    return np.flatnonzero(seen[forest.vector_of])
 
 
 def _nearest_in_shard(
@@ -176,7 +184,7 @@ def _nearest_in_shard(
     for query_id, query in queries:
         found = _candidates(forest, query, budget)
         found = found[forest.vec_ids[found] != query_id]
-        distances = np.sqrt(np.square(forest.vectors[found] - query).sum(axis=1))
+        distances = np.linalg.norm(forest.vectors[forest.vector_of[found]] - query, axis=1)
         for best in np.argsort(distances, kind="stable")[:k]:
             vec_id = forest.vec_ids[found[best]]
             yield {"query_id": query_id, "vec_id": vec_id, "score": distances[best]}
@@ -191,7 +199,7 @@ def _search(forests: pa.Table, queries: pa.Table, k: int, budget: int) -> pa.Tab
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, candidates: int = 3000
+    index: DataFrame, queries: DataFrame, k: int = 10, candidates: int = 4000
 ) -> DataFrame:
     """The ``k`` nearest indexed vectors found for each of ``queries`` (``vec_id``, ``embedding``).
 
