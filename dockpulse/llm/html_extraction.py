@@ -5,6 +5,9 @@ potential over its own label and its parent's, which is log-linear in the node's
 of sum-product messages up the tree and one down give every node's exact marginal, so a run of text
 is judged by all that surrounds it: a fluent paragraph inside a comment thread goes, and a two-word
 paragraph inside the article stays.
+
+Where an element has many children, each has a smaller say in its label. Otherwise a slight lean in
+each of a thousand paragraphs would decide the fate of a long article.
 """
 
 from collections import Counter
@@ -19,13 +22,14 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm.batches import text_slices
 from dockpulse.llm.corpus import or_empty
-from dockpulse.llm.html_tree import Node, node_features, parse_page
+from dockpulse.llm.html_tree import PAGE_TAGS, Node, node_features, parse_page
 from dockpulse.llm.optimize import minimize
 from dockpulse.storage.workspace import materialized
 
 MAX_TRAINING_PAGES = 1500
 MAX_FEATURES = 5000
 _RIDGE = 0.1
+_CHILDREN_WITH_FULL_SAY = 2
 _LABELLED_TREE = pa.schema(
     {
         "seed": pa.int64(),
@@ -57,6 +61,21 @@ class Trees:
         by_depth = np.argsort(depths, kind="stable")
         self.roots, *self.levels = np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])
 
+        siblings = np.bincount(self.parents + 1)[self.parents + 1]
+        self.say = np.ones((len(parents), 1, 1))
+        for level in self.levels:
+            share = np.minimum(_CHILDREN_WITH_FULL_SAY / siblings[level], 1)
+            self.say[level] = self.say[self.parents[level]] * share[:, None, None]
+
+    def potentials(self, scores: np.ndarray) -> np.ndarray:
+        """Scale down what each node's ``scores`` say about its parent, but not about itself."""
+        return scores - (1 - self.say) * np.logaddexp(scores[..., :1], scores[..., 1:])
+
+    def score_slopes(self, scores: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """A gradient by the ``potentials`` as one by the scores that they came from."""
+        chances = np.exp(scores - np.logaddexp(scores[..., :1], scores[..., 1:]))
+        return slopes - (1 - self.say) * chances * (slopes[..., :1] + slopes[..., 1:])
+
     def infer(self, potentials: np.ndarray) -> tuple[np.ndarray, float]:
         """The joint marginal of each node's parent and itself, and the log partition function.
 
@@ -96,7 +115,7 @@ class _Design(NamedTuple):
         features = found.drop_null().to_numpy().astype(np.int64)
         return _Design(nodes.to_numpy(), features, len(features_by_node))
 
-    def potentials(self, weights: np.ndarray) -> np.ndarray:
+    def scores(self, weights: np.ndarray) -> np.ndarray:
         columns = weights.reshape(-1, 4).T
         sums = [np.bincount(self.nodes, column[self.features], self.count) for column in columns]
         return np.stack(sums, axis=1).reshape(-1, 2, 2).astype(float)
@@ -108,9 +127,9 @@ class _Design(NamedTuple):
 
 
 def _content_labels(page: list[Node], blocks: Iterable[str | None]) -> list[bool]:
-    """Which nodes are, or contain, one of the wanted blocks of text."""
+    """Which nodes are, or contain, one of the wanted blocks. The page as a whole always counts."""
     wanted = Counter(" ".join((block or "").split()) for block in blocks)
-    labels = [False] * len(page)
+    labels = [node.tag in PAGE_TAGS for node in page]
     for index in reversed(range(len(page))):
         node = page[index]
         if node.text and wanted[node.text] > 0:
@@ -147,10 +166,12 @@ def _fit(sample: pa.Table, known: pa.Array) -> np.ndarray:
     observed[np.arange(design.count), above, labels] = 1
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        potentials = design.potentials(weights)
+        scores = design.scores(weights)
+        potentials = trees.potentials(scores)
         expected, log_partition = trees.infer(potentials)
         loss = log_partition - (potentials * observed).sum() + _RIDGE * weights @ weights / 2
-        return loss, design.totals(expected - observed, len(known)) + _RIDGE * weights
+        slopes = trees.score_slopes(scores, expected - observed)
+        return loss, design.totals(slopes, len(known)) + _RIDGE * weights
 
     # Rare features need longer steps than frequent ones, so the search runs on scaled weights.
     scale = np.repeat((1 + np.bincount(design.features, minlength=len(known))) ** -0.25, 4)
@@ -188,7 +209,7 @@ def content_marginals(pages: list[list[Node]], model: ContentModel) -> list[np.n
     features = [node_features(node, page) for page in pages for node in page]
     design = _Design.of(pa.array(features), pa.array(model.features, pa.string()))
     trees = Trees([[node.parent for node in page] for page in pages])
-    joint, _ = trees.infer(design.potentials(model.weights))
+    joint, _ = trees.infer(trees.potentials(design.scores(model.weights)))
     return np.split(joint[:, :, 1].sum(axis=1), trees.roots[1:])
 
 

@@ -28,11 +28,14 @@ ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-TEXT = "#text"
+ROOT, TEXT = "#page", "#text"
+PAGE_TAGS = (ROOT, "html", "body")
 
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop"])
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number this long, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 _STEM_CHARS = 5
 _SENTENCE_ENDS = tuple(".!?…。\"”'")
 
@@ -55,7 +58,7 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("#page", -1)]
+        self.nodes = [Node(ROOT, -1)]
         self._open, self._open_tags = [0], Counter()
         self._run, self._link_chars, self._in_link = [], 0, False
         self._unshown, self._unshown_depth = None, 0
@@ -122,18 +125,16 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """A page that is cut short can end inside a tag or comment, which is not text."""
+        if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
+            super().close()
         self._end_run()
 
 
 def parse_page(html: str) -> list[Node]:
     """The root and every node that has text, in page order."""
     builder = _TreeBuilder()
-    # A page that is cut short can end inside a tag or comment, which is markup and not text.
-    builder.feed(html)
-    if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):
-        builder.close()
-    builder.reset()
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
 
     for node in reversed(builder.nodes[1:]):
@@ -156,7 +157,9 @@ def _fifths(part: int, whole: int) -> int:
 
 def node_features(node: Node, page: list[Node]) -> list[str]:
     """What the model knows about a node and how it stands to its parent. None depends on language."""
-    root, parent = page[0], page[max(node.parent, 0)]
+    if node.tag in PAGE_TAGS:
+        return ["page"]
+    root, parent = page[0], page[node.parent]
     kind = node.tag if node.tag in (TEXT, "p") else "heading" if node.tag in HEADING_TAGS else "box"
     prose = node.chars - node.link_chars
     features = [

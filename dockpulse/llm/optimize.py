@@ -1,4 +1,4 @@
-"""Fitting the small convex models of this package to their bounded samples."""
+"""Fitting the small models of this package to their bounded samples."""
 
 from collections import deque
 from collections.abc import Callable
@@ -35,7 +35,7 @@ def minimize(
     steps: int = 300,
     tolerance: float = 1e-7,
 ) -> np.ndarray:
-    """The point at or above ``floor`` where ``objective``, a value and its gradient, is lowest."""
+    """A minimum, at or above ``floor``, of an ``objective`` that gives its value and gradient."""
     point, history = start, deque(maxlen=_REMEMBERED_STEPS)
     value, slope = objective(point)
     for _ in range(steps):
