@@ -17,6 +17,7 @@ Three reductions keep this affordable, and none loses a match:
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -156,8 +157,25 @@ def _variant_rows(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator
             yield gathered(owners, found)
 
 
+def within_edits(one: str, other: str, max_edits: int) -> bool:
+    """Whether the edit distance is at most ``max_edits``, in time linear in the lines' length."""
+    if one == other or not max_edits or abs(len(one) - len(other)) > max_edits:
+        return one == other
+    same = len(commonprefix([one, other]))
+    return any(
+        within_edits(one[same + skipped :], other[same + other_skipped :], max_edits - 1)
+        for skipped, other_skipped in ((1, 1), (1, 0), (0, 1))
+    )
+
+
 def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     """The places of the candidates that are within ``max_edits`` of an earlier one."""
+
+    @F.arrow_udf("boolean")
+    def is_near(lines: pa.Array, others: pa.Array) -> pa.Array:
+        near = partial(within_edits, max_edits=max_edits)
+        return pa.array(map(near, lines.to_pylist(), others.to_pylist()), pa.bool_())
+
     columns = candidates.drop("line").schema.add("variant", "long").add("gaps", "long")
     variants = candidates.mapInArrow(partial(_variant_rows, max_edits=max_edits), columns)
     shared = materialize(sharing_a_key(variants, "variant", owner="line_hash"))
@@ -170,8 +188,7 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     )
     texts = candidates.select("place", "line")
     compared = salted_lookup(pairs, texts.toDF("earlier", "earlier_line"), ["earlier"], "place")
-    is_near = F.levenshtein("line", "earlier_line", max_edits) >= 0
-    return compared.join(texts, "place").where(is_near).select("place.*")
+    return compared.join(texts, "place").where(is_near("line", "earlier_line")).select("place.*")
 
 
 def _with_repeats(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
@@ -226,4 +243,4 @@ def drop_repeated_lines(
     cleaned = _with_repeats(documents, max_edits, min_near_chars)
     says_something = (F.size("removed_lines") == 0) | F.col("text").rlike(r"(?U)\S")
     rewritten = F.col("row").withField("text", F.col("text")).alias("row")
-    return cleaned.select(F.inline(F.when(says_something, F.array(rewritten))))
+    return cleaned.where(says_something).select(rewritten).select("row.*")
