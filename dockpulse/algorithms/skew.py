@@ -2,30 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.columns import hash_bucket
 
 SALTS = 1024
+# The most values that the broadcast filter of ``split_by_keys`` can hold.
+FILTER_SLOTS = 1 << 20
 
-# A group with more rows than this is worth treating apart from the others.
-HOT_GROUP_ROWS = 20_000
-# Any group that is not among this many largest holds less than one such part of all rows.
-MAX_HOT_GROUPS = 10_000
-# Enough to tell a group's size to within a tenth once it is near HOT_GROUP_ROWS.
-_COUNTED_SHARE = 0.01
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in ``wanted``, and the rest, without shuffling them.
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The keys of the groups that are too large to be sent to one task as they are.
-
-    Sizes are estimated, as they are for Spark's range partitioning. The answer only chooses
-    between two exact plans, so a misjudged group costs time and never changes a result.
+    The keys are hashed to a fixed number of slots, so the broadcast is bounded. The more of them
+    are taken, the more keys get into the first part that do not occur after all.
     """
-    sizes = rows.select(*keys).sample(_COUNTED_SHARE, seed=0).groupBy(*keys).count()
-    hot = sizes.where(F.col("count") > HOT_GROUP_ROWS * _COUNTED_SHARE)
-    return hot.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
+    slot = hash_bucket(F.struct(*keys), FILTER_SLOTS)
+    taken = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
+    matches = slot == F.col("wanted_slot")
+    return rows.join(taken, matches, "left_semi"), rows.join(taken, matches, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The first part of ``split_by_keys``, to spare an exact join or count the bulk of the rows."""
+    return split_by_keys(rows, wanted, *keys)[0]
 
 
 def salted_lookup(

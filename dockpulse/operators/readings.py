@@ -4,18 +4,16 @@ Terminals report twice, correct themselves and resend. The reading is the row ob
 to the greatest of the following columns in table order, null being lowest and NaN highest, so the
 choice never depends on row order. It is made whatever the values, valid or not.
 
-Readings come out partitioned by station and ``slice`` and sorted by bin. Windows and aggregates
-over a station's day reuse that, so a whole job shuffles and sorts the snapshots once. To keep that
-shuffle balanced, asking for readings first runs a light job that looks for flooding terminals.
+Every task reduces its rows to one per station and bin before they are shuffled, so a terminal that
+floods the source makes no task larger than the others.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.series import SLICE_KEYS, overlapped, sliced, within_slice
-from dockpulse.algorithms.skew import hot_groups
+from dockpulse.algorithms.series import overlapped, sliced
 from dockpulse.functions import clock
 from dockpulse.functions.clock import BIN
 from dockpulse.schema import RAW_COLUMNS
@@ -27,6 +25,11 @@ STATE_PRECEDENCE = PRECEDENCE[: PRECEDENCE.index("status") + 1]
 NAME_PRECEDENCE = PRECEDENCE[: PRECEDENCE.index("name") + 1]
 
 
+def by_arrival(ranking: Sequence[str]) -> tuple[str, ...]:
+    """A ranking for feed rows: of those observed at the same time, the last received wins."""
+    return (ranking[0], "record_id", *ranking[1:])
+
+
 def placed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that have a station and a bin, with their ``time_bin``."""
     placed = raw.where("station_id IS NOT NULL AND tbin_utc IS NOT NULL")
@@ -46,38 +49,17 @@ def newest_per_bin(rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
     )
 
 
-def _candidates(raw: DataFrame, ranking: Sequence[str]) -> DataFrame:
-    """The placed rows, with those of terminals that flood a day already reduced to one per bin."""
-    rows = placed_rows(raw).selectExpr("station_id", "time_bin", *ranking, "1L AS rows_merged")
-    flooding = {group.station_id for group in hot_groups(sliced(rows), SLICE_KEYS)}
-    if not flooding:
-        return rows
-    floods = F.col("station_id").isin(flooding)
-    return rows.where(~floods).unionByName(newest_per_bin(rows.where(floods), ranking))
-
-
-def _last_of_each_bin(rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
-    same_bin = within_slice().rangeBetween(Window.currentRow, Window.currentRow)
-    return (
-        rows.withColumn("bin_after", F.lead("time_bin").over(within_slice("time_bin", *ranking)))
-        .withColumn("rows_merged", F.sum("rows_merged").over(same_bin))
-        .where("bin_after IS DISTINCT FROM time_bin")
-        .drop("bin_after")
-    )
-
-
 def latest_readings(raw: DataFrame, ranking: Sequence[str] = STATE_PRECEDENCE) -> DataFrame:
     """One row per ``station_id`` and ``time_bin``: the greatest by ``ranking``, with those columns.
 
     ``rows_merged`` counts the rows it was chosen from.
     """
-    return _last_of_each_bin(sliced(_candidates(raw, ranking)), ranking)
+    return sliced(newest_per_bin(placed_rows(raw), ranking))
 
 
 def reading_series(raw: DataFrame, back: int = BIN, ahead: int = BIN) -> DataFrame:
     """The readings in ``overlapped`` slices, for windows that compare each with its neighbours."""
-    copies = overlapped(_candidates(raw, STATE_PRECEDENCE), back=back, ahead=ahead)
-    return _last_of_each_bin(copies, STATE_PRECEDENCE)
+    return overlapped(latest_readings(raw), back=back, ahead=ahead)
 
 
 def full_readings(raw: DataFrame) -> DataFrame:

@@ -4,14 +4,11 @@ import math
 
 import pytest
 
-from dockpulse.algorithms.series import SLICE_KEYS, sliced
-from dockpulse.algorithms.skew import HOT_GROUP_ROWS, hot_groups
-from dockpulse.operators.readings import full_readings, placed_rows
+from dockpulse.operators.readings import full_readings
 from dockpulse.queries import all_queries, sql_definition
-from dockpulse.sources.data_folder import read_history
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import frame, records, snapshot, table, write_data_folder
+from tests.rows import frame, snapshot, table, write_data_folder
 from tests.together import run_together
 
 OVER_READINGS = (
@@ -51,19 +48,12 @@ def flooded_dir(tmp_path_factory):
     placed = [row for row in tables["history"] if None not in row.values()]
     copied = placed[0]
     chatty = next(row for row in placed if row["station_id"] != copied["station_id"])
-    for number in range(2 * HOT_GROUP_ROWS):
+    for number in range(40_000):
         report = {**chatty, "ts_utc": chatty["ts_utc"] + number // 7, "bikes": number % 13}
         tables["history"] += [copied, report]
     return write_data_folder(tmp_path_factory.mktemp("flooded"), **tables)
 
 
-def test_only_the_flooded_days_are_hot(spark, flooded_dir):
-    rows = sliced(placed_rows(read_history(spark, flooded_dir)))
-    flooded = rows.groupBy(*SLICE_KEYS).count().where(f"count > {HOT_GROUP_ROWS}")
-    found = sorted((group.station_id, group.slice) for group in hot_groups(rows, SLICE_KEYS))
-    assert len(found) == 2 and found == records(flooded, *SLICE_KEYS)
-
-
 @pytest.fixture(scope="module")
 def flooded_results(spark, flooded_dir):
     queries = all_queries()
