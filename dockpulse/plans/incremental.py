@@ -5,13 +5,14 @@ batches again: those already in are skipped. The result does not depend on how t
 their order.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.skew import split_by_keys
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.operators import network, stations
-from dockpulse.operators.readings import PRECEDENCE, latest_readings, placed_rows
+from dockpulse.operators.readings import PRECEDENCE, by_arrival, newest_per_bin, placed_rows
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.storage.versioned import BatchId, VersionedTable
@@ -43,9 +44,15 @@ class CurrentReadings:
         return self.table.read()
 
     def _winners(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        observed, *others = PRECEDENCE
-        ranking = (observed, "record_id", *others)
-        return latest_readings(stored.unionByName(arrived), ranking).select(*self._COLUMNS)
+        """Only the stored rows that the batch may compete with are shuffled and ranked."""
+        arrived = placed_rows(arrived)
+        rivals, others = placed_rows(stored), stored
+        if self.table.exists():
+            rivals, others = split_by_keys(rivals, arrived, "station_id", "time_bin")
+        winners = newest_per_bin(rivals.unionByName(arrived), by_arrival(PRECEDENCE))
+        # Without this, every task would write a small file for every date.
+        by_date = winners.withColumn("date", self.table.partition_key).hint("rebalance", "date")
+        return by_date.select(*self._COLUMNS).unionByName(others.select(*self._COLUMNS))
 
 
 class StationMart:
@@ -70,25 +77,32 @@ class StationMart:
         return self.table.read().drop(*stations.MERGE_COLUMNS)
 
 
-def _is_among(hours: set[int | None]) -> Column:
-    """Whether a mart row is one of the ``hours``, given in epoch microseconds."""
-    # As text, because ``isin`` makes a call to the JVM for every value.
-    listed = ", ".join(str(hour) for hour in hours - {None}) or "NULL"
-    is_listed = F.expr(f"(unix_micros(hour_start_utc) IN ({listed})) IS TRUE")
-    return F.when(F.isnull("hour_start_utc"), None in hours).otherwise(is_listed)
+class BinSummaries:
+    """What is known of every bin, divided by UTC date.
 
+    That is its totals, and presence bitmaps so that a station that reaches it through several
+    batches counts once.
+    """
 
-class HourlyMart:
-    """The hourly mart, in which a batch revises only the hours it has rows for, however late.
+    def __init__(self, spark: SparkSession, folder: str):
+        date = clock.date_of(F.coalesce("time_bin", "block_start"))
+        self._table = VersionedTable(spark, folder, date)
+
+    def add(self, staged: DataFrame, dates: set[str], batch_id: BatchId) -> DataFrame:
+        """Count in staged rows of the given dates, and return ``network_bins`` for those dates."""
+        summaries = network.bin_summaries(staged)
+        if self._table.exists():
+            summaries = network.merge_bin_summaries(summaries.unionByName(self._table.read(dates)))
+        self._table.replace(summaries, batch_id, dates)
+        return network.bins_from_summaries(self._table.read(dates))
 
-    Beside the mart lies a summary of all rows, divided by UTC date: totals per bin, and presence
-    bitmaps so that a station that reaches a bin through several batches counts once.
-    """
+
+class HourlyMart:
+    """The hourly mart, in which a batch revises only the hours it has rows for, however late."""
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE):
         self._zone = zone
-        summary_date = clock.date_of(F.coalesce("time_bin", "block_start"))
-        self._summaries = VersionedTable(spark, f"{folder}/summaries", summary_date)
+        self._summaries = BinSummaries(spark, f"{folder}/summaries")
         self.table = VersionedTable(spark, f"{folder}/mart", clock.date_of("hour_start_utc"))
 
     def apply(self, raw: DataFrame, batch_id: BatchId) -> None:
@@ -96,27 +110,16 @@ class HourlyMart:
         if self.table.has_batch(batch_id):
             return
         staged = stage_snapshots(raw)
-        hours, dates = self._touched(staged)
-        summaries = network.bin_summaries(staged)
-        if self._summaries.exists():
-            stored = self._summaries.read(dates)
-            summaries = network.merge_bin_summaries(summaries.unionByName(stored))
-        self._summaries.replace(summaries, batch_id, dates)
-
-        bins = network.bins_from_summaries(self._summaries.read(dates))
-        is_touched = _is_among(hours)
-        mart = network.mart_from_bins(bins, self._zone).where(is_touched)
+        hours = staged.select(clock.floor_to("time_bin", HOUR).alias("hour_start_utc"))
+        dates, touched = self.table.partitions_of(hours), hours.toDF("touched").distinct()
+        is_touched = F.expr("hour_start_utc <=> touched")
+
+        bins = self._summaries.add(staged, dates, batch_id)
+        mart = network.mart_from_bins(bins, self._zone).join(touched, is_touched, "left_semi")
         if self.table.exists():
-            mart = mart.unionByName(self.table.read(dates).where(~is_touched))
+            mart = mart.unionByName(self.table.read(dates).join(touched, is_touched, "left_anti"))
         self.table.replace(mart, batch_id, dates)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
         return self.table.read()
-
-    def _touched(self, staged: DataFrame) -> tuple[set[int | None], set[str]]:
-        """The batch's hours and dates, of which the calendar has only so many."""
-        hours = staged.select(clock.floor_to("time_bin", HOUR).alias("hour_start_utc"))
-        keys = hours.select(F.unix_micros("hour_start_utc"), self.table.partition_key)
-        rows = keys.distinct().collect()
-        return {hour for hour, _ in rows}, {date for _, date in rows}
