@@ -15,42 +15,33 @@ from dockpulse.functions import clock
 from dockpulse.functions.columns import summed
 from dockpulse.functions.conditions import station_state
 from dockpulse.functions.rates import issue_rate, percent, state_counts
-from dockpulse.operators.network import row_contributions
+from dockpulse.operators.network import BIN_COUNTS
 from dockpulse.operators.readings import placed_rows
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.operators.stations import priority_level
-from dockpulse.plans.incremental import HourlyMart
+from dockpulse.plans.incremental import BinSummaries, HourlyMart
 from dockpulse.schema import FEED_SCHEMA
 from dockpulse.storage.versioned import VersionedTable
-from dockpulse.streaming.job import StreamJob
+from dockpulse.streaming.job import OnTimeJob, StreamJob
 from dockpulse.streaming.sinks import append_to, pass_changes_to
-from dockpulse.streaming.state import flag_new_groups, is_on_time, with_bin_watermark
+from dockpulse.streaming.state import is_on_time
 
 
 class UpsertJob(StreamJob):
-    """A streaming aggregate whose changed rows are upserted by ``keys`` into a stored table."""
-
-    keys: tuple[str, ...] = ("station_id",)
+    """A streaming aggregate by station, whose changed rows are upserted into a stored table."""
 
     @abstractmethod
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        """The aggregate: one row per key, unless ``store`` is made to combine several."""
-
-    def partition_by(self) -> Column | None:
-        """What the stored table is divided by, so that a batch rewrites only the parts it changes.
-
-        A table of stations is left whole, since every delivery changes nearly all of them.
-        """
-        return None
+        """The aggregate, with one row per ``station_id``."""
 
     @cached_property
     def table(self) -> VersionedTable:
-        """The stored result."""
-        return VersionedTable(self.spark, f"{self.folder}/table", self.partition_by())
+        """The stored result. It is left whole, since every delivery changes nearly all stations."""
+        return VersionedTable(self.spark, f"{self.folder}/table")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with the rows of the aggregate that a batch changed."""
-        self.table.upsert(changes, self.keys, batch_id)
+        self.table.upsert(changes, ["station_id"], batch_id)
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"table": pass_changes_to(self.aggregate(feed), self.store)}
@@ -91,65 +82,46 @@ class CurrentState(UpsertJob):
         )
 
 
-class SlidingIssueRate(UpsertJob):
+class SlidingIssueRate(OnTimeJob):
     """Each station's issue rate over on-time rows, in hour-long windows every 15 minutes."""
 
-    keys = ("station_id", "window_start")
-
-    def partition_by(self) -> Column:
-        return clock.date_of("window_start")
+    def dated_by(self) -> Column:
+        return F.col("window_start")
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        return (
-            with_bin_watermark(placed_rows(feed.where(is_on_time())))
+    def apply(self, arrived: DataFrame, batch_id: int) -> None:
+        counts = (
+            placed_rows(arrived)
             .groupBy("station_id", F.window("time_bin", "60 minutes", "15 minutes"))
             .agg(*state_counts())
-            .select(
+            .selectExpr(
                 "station_id",
-                F.expr("window.start AS window_start"),
-                F.expr("total AS observations"),
-                F.expr("operational AS operational_observations"),
-                F.expr("empty + full AS issue_observations"),
-                issue_rate().alias("issue_rate"),
+                "window.start AS window_start",
+                "total AS observations",
+                "operational AS operational_observations",
+                "empty + full AS issue_observations",
             )
         )
+        self.table.merge(counts, self._added, batch_id)
 
+    @staticmethod
+    def _added(stored: DataFrame, counts: DataFrame) -> DataFrame:
+        keys, measures = counts.columns[:2], counts.columns[2:]
+        sums = counts.union(stored.select(*counts.columns)).groupBy(*keys).agg(*summed(measures))
+        rate = F.try_divide("issue_observations", "operational_observations")
+        return sums.withColumn("issue_rate", rate)
 
-class NetworkBins(UpsertJob):
-    """The network's counts per bin over on-time rows. All other rows go to a side table."""
-
-    keys = ("time_bin",)
-
-    def partition_by(self) -> Column:
-        return clock.date_of("time_bin")
 
-    def aggregate(self, feed: DataFrame) -> DataFrame:
-        """A row per bin with its sums so far, and a row per bin and station that was seen in it.
-
-        A stream cannot count distinct values, so each batch reports the stations that are new to
-        a bin. That keeps a small state entry per station and bin, rather than a set per bin.
-        """
-        staged = with_bin_watermark(stage_snapshots(feed.where(is_on_time()), "delivered_at"))
-        contributions = [f"{sql} AS {name}" for name, sql in row_contributions().items()]
-        sightings = staged.where("station_id IS NOT NULL").select("time_bin", "station_id")
-        counted = staged.selectExpr("time_bin", *contributions)
-        both = counted.unionByName(sightings, allowMissingColumns=True)
-        groups = flag_new_groups(both, ["time_bin", "station_id"], *summed(row_contributions()))
-        return groups.selectExpr(
-            "time_bin",
-            "if(is_new AND station_id IS NOT NULL, 1L, 0L) AS observed_stations",
-            *row_contributions(),
-        )
-
-    def store(self, changes: DataFrame, batch_id: int) -> None:
-        """New stations add to a bin's count. Its sums only grow, so the greatest are the latest."""
+class NetworkBins(OnTimeJob):
+    """The network's counts per bin over on-time rows. All other rows go to a side table."""
 
-        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            latest = [F.max(name).alias(name) for name in row_contributions()]
-            bins = stored.unionByName(changed).groupBy(*self.keys)
-            return bins.agg(*summed(["observed_stations"]), *latest)
+    def dated_by(self) -> Column:
+        return F.col("time_bin")
 
-        self.table.merge(changes, combine, batch_id)
+    def apply(self, arrived: DataFrame, batch_id: int) -> None:
+        staged = stage_snapshots(arrived)
+        dates = self.table.partitions_of(staged)
+        bins = BinSummaries(self.spark, f"{self.folder}/summaries").add(staged, dates, batch_id)
+        self.table.replace(bins.select("time_bin", *BIN_COUNTS), batch_id, dates)
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         left_out = append_to(feed.where(~is_on_time()), f"{self.folder}/left_out")

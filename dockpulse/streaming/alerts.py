@@ -1,19 +1,20 @@
 """Streams that watch each station's sequence of bins: lasting outages and silences.
 
-A row may fill a gap or correct a reading for two hours, and so can start, extend, split or withdraw
-a finding. Bins older than that *horizon* are final. Each job keeps only the recent bins, and with
-every batch works out again the findings that reach past the horizon.
+A row may fill a gap or correct a reading, and so can start, extend, split or withdraw a finding.
+Each job logs what it needs of every batch, and works out again the findings that reach past the
+batch's earliest bin, its *horizon*. That is the last two hours or so while files come in order, and
+further back for a file that was held up.
 
-The recent bins are kept in a table and the work is done by the batch operators. Unlike a stateful
-function per station, that reduces a flooding terminal's rows before they are shuffled.
+The work is done by the batch operators. Unlike a stateful function per station, that reduces a
+flooding terminal's rows before they are shuffled.
 """
 
 from abc import abstractmethod
 from datetime import date, timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from dockpulse.algorithms.series import overlapped, sliced, with_following
 from dockpulse.functions import clock
@@ -22,85 +23,83 @@ from dockpulse.functions.conditions import ISSUE_STATES
 from dockpulse.operators.outages import state_runs
 from dockpulse.operators.readings import STATE_PRECEDENCE, newest_per_bin, placed_rows
 from dockpulse.storage.versioned import NULL_PARTITION, VersionedTable
-from dockpulse.streaming.job import StreamJob
-from dockpulse.streaming.state import ALLOWED_LATENESS, ARRIVAL_JITTER, is_on_time
+from dockpulse.streaming.job import OnTimeJob
 
 
 def _instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-class WatchJob(StreamJob):
-    """Keeps findings that are final once their ``end_column`` is ``reach`` before the horizon."""
+def _dates_since(table: VersionedTable, micros: int) -> set[str]:
+    first = str(date(1970, 1, 1) + timedelta(days=micros // DAY))
+    return {key for key in table.partitions() if key >= first} | {NULL_PARTITION}
 
-    end_column: str
-    reach: int
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
-        super().__init__(spark, folder, state_partitions)
-        self.recent = VersionedTable(spark, f"{folder}/recent")
-        self.findings = VersionedTable(spark, f"{folder}/table", clock.date_of(self.end_column))
+class WatchJob(OnTimeJob):
+    """Keeps findings. A batch leaves alone those that end over ``reach`` before its horizon."""
 
-    @abstractmethod
-    def remember(self, rows: DataFrame, horizon: int) -> DataFrame:
-        """Reduce the remembered and the new rows to what later batches still need."""
+    reach: int
 
     @abstractmethod
-    def find(self, recent: DataFrame, unfinished: DataFrame | None, horizon: int) -> DataFrame:
-        """The findings in the recent bins, given the stored ones that they supersede, if any."""
-
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        on_time = placed_rows(feed.where(is_on_time()))
-        return {"table": on_time.writeStream.foreachBatch(self._apply)}
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per station and bin, with what the findings are made from."""
 
-    def read(self) -> DataFrame:
-        return self.findings.read()
-
-    def _apply(self, arrived: DataFrame, batch_id: int) -> None:
-        first_arrival = arrived.agg(F.min(F.unix_micros("delivered_at"))).first()[0] or 0
-        horizon = first_arrival - ALLOWED_LATENESS - ARRIVAL_JITTER
-        horizon = max(horizon, self.recent.properties().get("horizon", horizon))
-
-        rows = arrived.where(F.col("time_bin") >= _instant(horizon))
-        if self.recent.exists():
-            rows = self.recent.read().unionByName(rows, allowMissingColumns=True)
-        remembered = self.remember(rows, horizon)
-        self.recent.replace(remembered, batch_id, properties={"horizon": horizon})
-        self._revise(horizon, batch_id)
+    @abstractmethod
+    def find(self, unfinished: DataFrame | None, horizon: int) -> DataFrame:
+        """The findings around and after the horizon, given the stored ones that they supersede."""
+
+    @cached_property
+    def log(self) -> VersionedTable:
+        """The reduced rows of all batches."""
+        return VersionedTable(self.spark, f"{self.folder}/log", clock.date_of("time_bin"))
+
+    def logged_since(self, micros: int) -> DataFrame:
+        """The logged rows from an instant on. Earlier dates are not read."""
+        recent = self.log.read(_dates_since(self.log, micros))
+        return recent.where(F.col("time_bin") >= _instant(micros))
+
+    def apply(self, arrived: DataFrame, batch_id: int) -> None:
+        rows, micros = placed_rows(arrived), F.unix_micros("time_bin")
+        first, last = rows.agg(F.min(micros), F.max(micros)).first()
+        span = (first, last, self.log.properties().get("newest"))
+        known = [instant for instant in span if instant is not None]
+        limits = {"horizon": min(known), "newest": max(known)} if known else {}
+        self.log.replace(self.reduce(rows), batch_id, partitions=(), properties=limits)
+        self._revise(self.log.properties().get("horizon", 0), batch_id)
 
     def _revise(self, horizon: int, batch_id: int) -> None:
-        since = horizon - self.reach
-        is_open = F.isnull(self.end_column) | (F.col(self.end_column) >= _instant(since))
-        if not self.findings.exists():
-            self.findings.replace(self.find(self.recent.read(), None, horizon), batch_id)
+        if not self.table.exists():
+            self.table.replace(self.find(None, horizon), batch_id)
             return
-        first_date = str(date(1970, 1, 1) + timedelta(days=since // DAY))
-        dates = {key for key in self.findings.partitions() if key >= first_date} | {NULL_PARTITION}
-        stored = self.findings.read(dates)
-        found = self.find(self.recent.read(), stored.where(is_open), horizon).where(is_open)
-        self.findings.replace(found.unionByName(stored.where(~is_open)), batch_id, dates)
+        since = horizon - self.reach
+        is_open = self.dated_by().isNull() | (self.dated_by() >= _instant(since))
+        dates = _dates_since(self.table, since)
+        stored = self.table.read(dates)
+        found = self.find(stored.where(is_open), horizon).where(is_open)
+        self.table.replace(found.unionByName(stored.where(~is_open)), batch_id, dates)
 
 
 class OutageAlerts(WatchJob):
     """One alert per chain of readings in which a station stays empty or full for half an hour."""
 
-    end_column = "last_bin"
     reach = BIN
     min_readings = 6
 
-    def remember(self, rows: DataFrame, horizon: int) -> DataFrame:
-        """The readings back to ``min_readings`` before the horizon.
+    def dated_by(self) -> Column:
+        return F.col("last_bin")
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return newest_per_bin(rows, STATE_PRECEDENCE).drop("rows_merged")
+
+    def find(self, unfinished: DataFrame | None, horizon: int) -> DataFrame:
+        """Readings are taken back to ``min_readings`` before the horizon.
 
         A chain that is cut off there and can still grow already has an alert, which has its start.
         """
-        kept = rows.where(F.col("time_bin") >= _instant(self._cut(horizon)))
-        return newest_per_bin(kept, STATE_PRECEDENCE).drop("rows_merged")
-
-    def find(self, recent: DataFrame, unfinished: DataFrame | None, horizon: int) -> DataFrame:
-        runs = state_runs(overlapped(recent), ISSUE_STATES)
+        cut = horizon - self.min_readings * BIN
+        runs = state_runs(overlapped(self.reduce(self.logged_since(cut))), ISSUE_STATES)
         chains = runs.where(F.col("readings") >= self.min_readings)
         if unfinished is not None:
-            cut = self._cut(horizon)
             older = unfinished.where(F.col("first_bin") < _instant(cut))
             began = F.when(F.col("first_bin") < _instant(cut + BIN), F.col("began"))
             chains = chains.join(
@@ -114,27 +113,28 @@ class OutageAlerts(WatchJob):
             F.col("state").alias("kind"),
         )
 
-    def _cut(self, horizon: int) -> int:
-        return horizon - self.min_readings * BIN
-
 
 class SilentStations(WatchJob):
     """Every silence of more than half an hour; ``back_bin`` is null while it lasts."""
 
-    end_column = "back_bin"
     reach = 0
     max_silence = 30 * MINUTE
 
-    def remember(self, rows: DataFrame, horizon: int) -> DataFrame:
-        """Each station's bins from the horizon on, and its last one before, however long ago."""
-        open_bin = F.when(F.col("time_bin") >= _instant(horizon), F.col("time_bin"))
-        bins = rows.groupBy("station_id", open_bin).agg(F.max("time_bin").alias("time_bin"))
-        return bins.select("station_id", "time_bin")
+    def dated_by(self) -> Column:
+        return F.col("back_bin")
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.select("station_id", "time_bin").distinct()
 
-    def find(self, recent: DataFrame, unfinished: DataFrame | None, horizon: int) -> DataFrame:
-        newest = recent.agg(F.max(F.unix_micros("time_bin"))).first()[0] or 0
+    def find(self, unfinished: DataFrame | None, horizon: int) -> DataFrame:
+        """A station's last bin before the horizon is either recent or the start of a silence."""
+        recent = self.logged_since(horizon - self.max_silence)
+        if unfinished is not None:
+            recent = recent.union(unfinished.select("station_id", "last_seen_bin"))
+        newest = self.log.properties().get("newest", 0)
         silence = clock.elapsed("time_bin", F.coalesce("following.time_bin", _instant(newest)))
-        gaps = with_following(sliced(recent), "time_bin", where=silence > self.max_silence)
+        bins = sliced(self.reduce(recent))
+        gaps = with_following(bins, "time_bin", where=silence > self.max_silence)
         return gaps.selectExpr(
             "station_id", "time_bin AS last_seen_bin", "following.time_bin AS back_bin"
         )

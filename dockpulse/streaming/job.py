@@ -1,19 +1,23 @@
 """What all streaming jobs share: the feed's source, and how a job is started and resumed."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dockpulse.functions import clock
 from dockpulse.schema import FEED_SCHEMA
 from dockpulse.session import changed_settings
 from dockpulse.sources.deliveries import delivery_batches
+from dockpulse.storage.versioned import VersionedTable
+from dockpulse.streaming.state import is_on_time
 
 
 def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of feed rows in the Parquet files that collectors drop into a folder.
 
-    ``files_per_batch`` works off a backlog in steps, oldest first, so that state stays small.
+    ``files_per_batch`` works off a backlog in steps, oldest first.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(FEED_SCHEMA).options(**limit).parquet(inbox)
@@ -78,3 +82,30 @@ class StreamJob(ABC):
             batch.write.parquet(inbox, mode="append")
             self.catch_up(inbox)
         return self.read()
+
+
+class OnTimeJob(StreamJob):
+    """A job that folds each batch of on-time rows into a table divided by UTC date.
+
+    It keeps nothing in memory. A batch looks up only the stored dates that its own bins concern, so
+    files may come in any order, and what is old is no longer read.
+    """
+
+    @abstractmethod
+    def dated_by(self) -> Column:
+        """The instant by whose date the table is divided."""
+
+    @abstractmethod
+    def apply(self, arrived: DataFrame, batch_id: int) -> None:
+        """Take in the on-time feed rows of a batch, which may come again after a stop."""
+
+    @cached_property
+    def table(self) -> VersionedTable:
+        """The stored result."""
+        return VersionedTable(self.spark, f"{self.folder}/table", clock.date_of(self.dated_by()))
+
+    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"table": feed.where(is_on_time()).writeStream.foreachBatch(self.apply)}
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,11 +11,10 @@ from dockpulse.functions.clock import LOCAL_ZONE
 from dockpulse.functions.conditions import is_valid
 from dockpulse.operators.readings import placed_rows
 from dockpulse.operators.staging import stage_snapshots
-from dockpulse.schema import FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from dockpulse.schema import FEED_SCHEMA, RAW_COLUMNS
 from dockpulse.storage.versioned import VersionedTable
-from dockpulse.streaming.job import StreamJob
-from dockpulse.streaming.sinks import append_changes_to, append_to
-from dockpulse.streaming.state import flag_new_groups, is_on_time, with_bin_watermark
+from dockpulse.streaming.job import OnTimeJob, StreamJob
+from dockpulse.streaming.sinks import append_to
 
 
 class AppendJob(StreamJob):
@@ -45,20 +44,25 @@ class StageSnapshots(AppendJob):
         return stage_snapshots(feed, "record_id")
 
 
-class DropRepeats(StreamJob):
+class DropRepeats(OnTimeJob):
     """Keeps one of each on-time snapshot. Corrections differ in some column, and so stay.
 
-    A snapshot is forgotten once a repeat of it could no longer be on time.
+    A batch is compared only with the stored rows in the span of its own bins. A snapshot is thus
+    forgotten once a repeat of it can no longer be on time.
     """
 
-    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        on_time = feed.where(is_on_time()).withColumn("time_bin", clock.time_bin())
-        snapshots = flag_new_groups(with_bin_watermark(on_time), ["time_bin", *RAW_COLUMNS])
-        unseen = snapshots.where("is_new").select(*RAW_COLUMNS)
-        return {"table": append_changes_to(unseen, f"{self.folder}/table")}
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMA).parquet(f"{self.folder}/table").drop("batch")
+    def dated_by(self) -> Column:
+        return clock.time_bin()
+
+    def apply(self, arrived: DataFrame, batch_id: int) -> None:
+        unseen = arrived.select(*RAW_COLUMNS).distinct()
+        if self.table.exists():
+            dates, first, last = arrived.agg(
+                F.collect_set(self.table.partition_key), F.min("tbin_utc"), F.max("tbin_utc")
+            ).first()
+            stored = self.table.read(dates).where(F.col("tbin_utc").between(first, last))
+            unseen = unseen.subtract(stored)
+        self.table.append(unseen, batch_id)
 
 
 class BaselineDeviation(AppendJob):

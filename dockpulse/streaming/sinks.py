@@ -13,15 +13,6 @@ def append_to(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWrite
     return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
-def append_changes_to(groups: DataFrame, path: str) -> DataStreamWriter:
-    """Append an aggregate's changed rows, with a folder per batch that a repeat writes anew."""
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.parquet(f"{path}/batch={batch_id}", mode="overwrite")
-
-    return groups.writeStream.outputMode("update").foreachBatch(write)
-
-
 def pass_changes_to(groups: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand an aggregate's changed rows to ``store``, which may read them twice or not at all.
 

@@ -1,44 +1,20 @@
-"""What a stream remembers, and for how long."""
+"""Which feed rows a stream takes into account."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
-from dockpulse.functions.clock import HOUR, MINUTE
+from dockpulse.functions.clock import HOUR
 
 # A row is on time if it is delivered at most this long after its bin.
 ALLOWED_LATENESS = 2 * HOUR
-# Files may reach the inbox this much out of ``delivered_at`` order without a row being lost.
-ARRIVAL_JITTER = 15 * MINUTE
 
 
 def is_on_time() -> Column:
-    """Whether a feed row has a bin and came in time for it, whichever batch it is in."""
-    lateness = clock.elapsed(clock.time_bin(), "delivered_at")
-    return F.coalesce(lateness <= ALLOWED_LATENESS, F.lit(False))
+    """Whether a feed row has a bin and came in time for it, whichever batch it is in.
 
-
-def with_bin_watermark(rows: DataFrame) -> DataFrame:
-    """Let Spark drop the state of a ``time_bin`` once no row can be on time for it any more.
-
-    The watermark follows ``delivered_at`` and is handed on to ``time_bin``. Were it to follow the
-    bins themselves, one terminal whose clock runs ahead would close everyone else's bins early.
+    This is decided from the row alone. A watermark would decide it from the rows read before, and
+    so would drop on-time rows whenever files reach the inbox out of order.
     """
-    delay = f"{(ALLOWED_LATENESS + ARRIVAL_JITTER) // MINUTE} minutes"
-    marked = rows.withWatermark("delivered_at", delay)
-    watermark = marked.schema["delivered_at"].metadata
-    return marked.withMetadata("time_bin", watermark).drop("delivered_at")
-
-
-def flag_new_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Aggregate a stream, and flag each group with ``is_new`` in the batch that first brings it.
-
-    This does the work of ``dropDuplicates``, which in a stream would send every copy of a row to
-    one task; an aggregate merges them before the shuffle. A batch is known by its timestamp, which
-    Spark saves with its progress and uses again if the batch is repeated.
-    """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new, *measures)
+    lateness = clock.elapsed(clock.time_bin(), "delivered_at")
+    return F.coalesce(lateness <= ALLOWED_LATENESS, F.lit(False))

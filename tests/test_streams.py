@@ -1,18 +1,20 @@
 """Streaming jobs under other batch cuts, stops between commits, late rows and corrections."""
 
+import os
 import uuid
 
 import pytest
 
 from dockpulse.queries import sql_definition
+from dockpulse.sources import data_folder
 from dockpulse.sources.data_folder import read_feed
 from dockpulse.streaming import aggregates, alerts, rows
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import FEED, at, delivered, records, snapshot, table, write_parquet
+from tests.rows import FEED, at, delivered, records, snapshot, stored_rows, table, write_parquet
 from tests.stops import stop_at_commit
 from tests.together import run_together
 
-# The jobs that forget what is old, and so have most to lose from many small batches.
+# The jobs that look only at what is recent, and so have most to lose from many small batches.
 FORGETFUL = {
     "stream_drop_repeats": rows.DropRepeats,
     "stream_network_bins": aggregates.NetworkBins,
@@ -55,6 +57,30 @@ def test_batch_cuts_do_not_matter(in_small_batches, awkward_dir, name):
     assert_same_rows(in_small_batches[name].result(), run_sql(sql_definition(name), awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def from_disordered_files(spark, awkward_dir, tmp_path_factory):
+    """One file per batch: the late half of the feed first, then two that overlap in time."""
+    folder, feed = tmp_path_factory.mktemp("disorder"), stored_rows(awkward_dir, data_folder.FEED)
+    feed.sort(key=lambda row: row["delivered_at"])
+    half = len(feed) // 2
+    for number, part in enumerate((feed[half:], feed[:half:2], feed[1:half:2])):
+        file = write_parquet(folder / f"inbox/{number}.parquet", table(part, FEED))
+        os.utime(file, (number, number))
+
+    def caught_up(name):
+        job = FORGETFUL[name](spark, str(folder / name))
+        job.catch_up(str(folder / "inbox"), files_per_batch=1)
+        return job.read()
+
+    return run_together(caught_up, FORGETFUL)
+
+
+@pytest.mark.parametrize("name", FORGETFUL)
+def test_no_on_time_row_is_lost_to_files_out_of_order(from_disordered_files, awkward_dir, name):
+    expected = run_sql(sql_definition(name), awkward_dir)
+    assert_same_rows(from_disordered_files[name].result(), expected)
+
+
 @pytest.mark.parametrize("after", [False, True], ids=["before the commit", "after the commit"])
 def test_an_aggregate_stopped_within_a_batch_counts_it_once(spark, tmp_path, after):
     feed = Collector(aggregates.StationPriority, spark, tmp_path)
@@ -106,7 +132,7 @@ def test_a_correction_withdraws_an_alert_and_a_long_outage_keeps_its_start(spark
     assert alerted(both) == [(1, at(0), at(95)), (2, at(70), at(95))]
     feed.deliver(200, *full(1, 100, 200), snapshot(2, 85, second=20))
     assert alerted(feed.deliver(300, *full(1, 200, 300))) == [(1, at(0), at(295))]
-    assert feed.job.recent.read().count() < 40
+    assert feed.job.logged_since(feed.job.log.properties()["horizon"]).count() < 40
 
 
 def test_a_silence_opens_without_a_word_from_the_station_and_can_be_filled(spark, tmp_path):
@@ -133,12 +159,16 @@ def test_late_rows_are_set_aside_and_a_fast_clock_closes_no_bin(spark, tmp_path)
 
 def test_snapshots_that_can_no_longer_repeat_are_forgotten(spark, tmp_path):
     feed = Collector(rows.DropRepeats, spark, tmp_path)
-    for minute in (0, 300, 600, 900):
-        feed.drop(minute + 15, *[snapshot(station_id, minute) for station_id in range(10)] * 2)
-        [query] = feed.job.start(str(feed.inbox))
-        query.awaitTermination()
-    assert feed.job.read().count() == 40
-    assert query.lastProgress.stateOperators[0].numRowsTotal <= 20
+    before_1970 = -60 * 365 * 24 * 60
+    assert feed.deliver(before_1970 + 15, *[snapshot(1, before_1970)] * 2).count() == 1
+    # Made-up damage, which would fail any batch that still looked at the old snapshot.
+    [old] = (tmp_path / "job/table").rglob("*.parquet")
+    sound = old.read_bytes()
+    old.write_bytes(bytes(len(sound)))
+    for minute in (0, 300, 300, 600):
+        feed.deliver(minute + 15, *[snapshot(station_id, minute) for station_id in range(10)] * 2)
+    old.write_bytes(sound)
+    assert feed.job.read().count() == 31
 
 
 def test_staged_rows_are_stored_by_date(spark, tmp_path):
