@@ -3,6 +3,9 @@
 Each station-day gets a value per *symptom*. What is normal for a symptom is learned from the
 history as the median and spread over all station-days, which faulty terminals barely move. A day's
 score is the most spreads by which any of its symptoms exceeds the median.
+
+Every day between a station's first and last report is judged, silent ones too. Rates are taken as
+if the day had an hour of sound reports more, so a few odd rows weigh little and many weigh in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,21 +24,25 @@ from dockpulse.storage.workspace import materialize
 
 NEIGHBORHOOD_M = 2000
 SUSPECT_SCORE = 6.0
-# A day with fewer bins than this, three hours, says too little to be judged.
-MIN_BINS = 36
+# An area with fewer stations has no typical one, and is compared with the whole network instead.
+_TYPICAL_OF = 3
+_BINS_PER_HOUR = HOUR // BIN
 # The 84th percentile of a normal distribution lies one standard deviation above its median.
 _ONE_SIGMA = 0.84
 
 # Each symptom's value for a station-day, and the least spread assumed for it, since most
 # terminals show exactly none.
 SYMPTOMS = {
-    "impossible_counts": ("impossible / row_count", 0.02),
-    "repeated_reports": ("1 - bins / row_count", 0.02),
-    "clock_drift": ("mistimed / row_count", 0.02),
+    "impossible_counts": (f"impossible / (row_count + {_BINS_PER_HOUR})", 0.02),
+    "repeated_reports": (f"(row_count - bins) / (row_count + {_BINS_PER_HOUR})", 0.02),
+    "clock_drift": (f"mistimed / (row_count + {_BINS_PER_HOUR})", 0.02),
     "stuck_counter": ("stillness_surprise", 2.0),
-    "stiller_than_neighbors": ("still_share - area_still_share", 0.05),
-    "quieter_than_neighbors": ("1 - bins / area_bins", 0.08),
-    "temperature_unlike_neighbors": ("abs(temperature - area_temperature)", 1.0),
+    "stiller_than_neighbors": ("(still_share - usual_still_share) * evidence", 0.05),
+    "quieter_than_neighbors": (
+        f"(least(usual_bins, bins_in_service) - bins) / (usual_bins + {_BINS_PER_HOUR})",
+        0.08,
+    ),
+    "temperature_unlike_neighbors": ("abs(temperature - usual_temperature) * evidence", 1.0),
 }
 
 
@@ -67,6 +74,44 @@ def _station_days(raw: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("is_still"), clock.hour_of("hour"))).alias("still_hours"),
         F.avg("temperature").alias("temperature"),
         F.max("is_history").alias("is_history"),
+        F.min("hour").alias("first_hour"),
+        F.max("hour").alias("last_hour"),
+    )
+
+
+def _with_silent_days(days: DataFrame) -> DataFrame:
+    """Add the days on which a station in service said nothing, and ``bins_in_service``."""
+    service = days.groupBy("station_id").agg(
+        F.unix_micros(F.min("first_hour")).alias("since"),
+        (F.unix_micros(F.max("last_hour")) + HOUR).alias("until"),
+        F.sequence(F.min("date"), F.max("date")).alias("dates"),
+    )
+    midnight = F.unix_date("date").cast("long") * DAY
+    in_service = (F.least("until", midnight + DAY) - F.greatest("since", midnight)) / BIN
+    return (
+        service.withColumn("date", F.explode("dates"))
+        .select("station_id", "date", in_service.alias("bins_in_service"))
+        .join(days, ["station_id", "date"], "left")
+    )
+
+
+def _with_usual_values(days: DataFrame) -> DataFrame:
+    """Add what the typical station that reported did that day, as ``usual_<measure>``."""
+    measures = ("still_share", "bins", "temperature")
+
+    def medians(scope: str) -> list[Column]:
+        return [F.percentile_approx(name, 0.5).alias(f"{scope}_{name}") for name in measures]
+
+    in_area = [*medians("area"), F.count("bins").alias("area_stations")]
+    has_neighbors = F.col("area_stations") >= _TYPICAL_OF
+    usual = {
+        f"usual_{name}": F.coalesce(F.when(has_neighbors, F.col(f"area_{name}")), f"all_{name}")
+        for name in measures
+    }
+    return (
+        with_group_totals(days, ["area", "date"], in_area, spread_by="station_id")
+        .join(materialize(days.groupBy("date").agg(*medians("all"))), "date")
+        .withColumns(usual)
     )
 
 
@@ -89,20 +134,16 @@ def daily_symptoms(history: DataFrame, feed: DataFrame) -> DataFrame:
         feed.select(*RAW_COLUMNS, F.lit(False).alias("is_history"))
     )
     areas = locate_stations(raw).select("station_id", cell_of("spot", NEIGHBORHOOD_M).alias("area"))
-    days = materialize(_station_days(raw).join(areas, "station_id", "left"))
-    typical = [
-        F.percentile_approx(name, 0.5).alias(f"area_{name}")
-        for name in ("still_share", "bins", "temperature")
-    ]
+    reported = materialize(_station_days(raw))
+    days = materialize(_with_silent_days(reported).join(areas, "station_id", "left"))
     symptoms = [
-        F.expr(
-            f"struct('{name}' AS symptom, if(bins >= {MIN_BINS}, {value}, NULL) AS value,"
-            f" {least_spread}D AS least_spread)"
-        )
+        F.expr(f"struct('{name}' AS symptom, {value} AS value, {least_spread}D AS least_spread)")
         for name, (value, least_spread) in SYMPTOMS.items()
     ]
     return (
-        with_group_totals(days, ["area", "date"], typical, spread_by="station_id")
+        _with_usual_values(days)
+        .fillna(0, "bins")
+        .withColumn("evidence", F.sqrt(F.least(F.col("bins") / (DAY // BIN), F.lit(1))))
         .withColumn("stillness_surprise", _stillness_surprise(days))
         .select("station_id", "date", "is_history", F.inline(F.array(*symptoms)))
     )

@@ -238,6 +238,23 @@ def test_planted_faults_are_found_and_named(spark):
     assert records(scores.where("is_suspect"), "station_id", "symptom") == list(enumerate(damage))
 
 
+def test_thin_silent_and_lonely_terminals_are_judged_too(spark):
+    rng = random.Random(9)
+    series = {key: riders(rng, key, 0.3, 0.3, bins=4 * 288)[0] for key in range(10)}
+    # Made-up faults: few and impossible rows, a silent day, and a hot sensor far from all others.
+    series[0] = [{**row, "bikes": -7} for row in series[0][::10]]
+    series[1] = series[1][:280] + series[1][650:]
+    series[2] = [{**row, "lat": 46.0, "temp_C": 30.0} for row in series[2]]
+    series[3] = [{**series[3][500], "bikes": -7}]
+    history = frame(spark, [row for rows in series.values() for row in rows])
+    scores = faults.detect_faulty_terminals(history, frame(spark, [], FEED))
+    assert records(scores.where("is_suspect"), "station_id", "symptom") == [
+        (0, "impossible_counts"),
+        (1, "quieter_than_neighbors"),
+        (2, "temperature_unlike_neighbors"),
+    ]
+
+
 def test_frozen_counters_are_suspect_and_most_stations_are_not(spark, large_dir):
     frozen = set(run_sql(sql_definition("frozen_counters"), large_dir)["station_id"].to_pylist())
     scores = learning.detect_faulty_terminals(spark, large_dir)
