@@ -67,55 +67,49 @@ def rebalancing_visits(raw: DataFrame, min_jump: int = VAN_JUMP) -> DataFrame:
 
 def _daily_swings(raw: DataFrame, zone: str) -> DataFrame:
     """Per station and local date, how far riders took the stock below and above midnight's."""
-    hours = (
-        stock_changes(raw)
-        .where(F.abs("change") < VAN_JUMP)
-        .groupBy(*SLICE_KEYS, clock.floor_to("time_bin", HOUR).alias("hour"))
-        .agg(
-            F.count("*").alias("steps"),
-            F.sum("change").alias("change"),
-            F.max("capacity").alias("capacity"),
-        )
-        .withColumn("local_date", clock.date_of("hour", zone))
-    )
-    since_midnight = Window.partitionBy("station_id", "local_date").orderBy("hour")
+    steps = stock_changes(raw).where("change IS NOT NULL")
+    by_riders = F.when(F.abs("change") < VAN_JUMP, F.col("change")).otherwise(0)
+    since_midnight = Window.partitionBy("station_id", "local_date").orderBy("time_bin")
     return (
-        hours.withColumn("drift", F.sum("change").over(since_midnight))
-        .groupBy("station_id", "local_date", clock.is_weekend("hour", zone).alias("is_weekend"))
+        steps.withColumn("local_date", clock.date_of("time_bin", zone))
+        .withColumn("drift", F.sum(by_riders).over(since_midnight))
+        .groupBy("station_id", "local_date", clock.is_weekend("time_bin", zone).alias("is_weekend"))
         .agg(
-            F.expr("sum(steps) AS steps"),
-            F.expr("max_by(capacity, hour) AS capacity"),
+            F.expr("count(*) AS steps"),
+            F.expr("max_by(capacity, time_bin) AS capacity"),
             F.expr("greatest(-min(drift), 0) AS fall"),
             F.expr("greatest(max(drift), 0) AS rise"),
         )
     )
 
 
-def target_stock_levels(raw: DataFrame, min_steps: int = 144, zone: str = LOCAL_ZONE) -> DataFrame:
+def target_stock_levels(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The bikes that the night shift should leave at each station, on weekdays and at weekends.
 
     On an average day riders take out ``bikes_needed`` more than they have brought, and at another
     hour bring ``docks_needed`` more than they have taken. ``target_bikes`` leaves equal room on
-    both sides. Van visits are left out, as are days with fewer than ``min_steps``, half a day.
+    both sides. Van visits are left out. A day weighs as much as it has five-minute ``steps`` that
+    were observed, and their number tells how well founded a target is.
     """
-    centred = "(capacity * days + falls - rises) div (2 * days)"
+    centred = "(capacity * steps + falls - rises) div (2 * steps)"
     return (
         _daily_swings(raw, zone)
-        .where(F.col("steps") >= min_steps)
         .groupBy("station_id", "is_weekend")
         .agg(
             F.count("*").alias("days"),
+            F.sum("steps").alias("steps"),
             F.max_by("capacity", "local_date").alias("capacity"),
-            F.sum("fall").alias("falls"),
-            F.sum("rise").alias("rises"),
+            F.expr("sum(fall * steps) AS falls"),
+            F.expr("sum(rise * steps) AS rises"),
         )
         .selectExpr(
             "station_id",
             "is_weekend",
             "days",
+            "steps",
             "capacity",
-            "falls / days AS bikes_needed",
-            "rises / days AS docks_needed",
+            "falls / steps AS bikes_needed",
+            "rises / steps AS docks_needed",
             f"greatest(0, least(capacity, {centred})) AS target_bikes",
         )
     )

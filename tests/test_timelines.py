@@ -42,9 +42,15 @@ def test_the_target_stock_leaves_equal_room_for_rentals_and_returns(spark):
     # Riders take four bikes, then bring six; a van takes eight away in the last hour.
     hourly = [7, 3, 9, 1]
     rows = stocks(MIDNIGHT, *[stock for stock in hourly for _ in range(12)])
-    found = flows.target_stock_levels(frame(spark, rows), min_steps=40)
+    found = flows.target_stock_levels(frame(spark, rows))
     assert records(found, "bikes_needed", "docks_needed", "target_bikes") == [(4, 2, 6)]
-    assert flows.target_stock_levels(frame(spark, rows)).isEmpty()
+
+
+def test_a_swing_within_an_hour_counts_and_a_single_step_earns_a_target(spark):
+    rows = [*stocks(MIDNIGHT, 5, 0, 5), snapshot(2, 0, bikes=0), snapshot(2, 5, bikes=9)]
+    found = flows.target_stock_levels(frame(spark, rows))
+    columns = ("station_id", "steps", "bikes_needed", "target_bikes")
+    assert records(found, *columns) == [(1, 2, 5, 7), (2, 1, 0, 5)]
 
 
 def test_a_version_outlasts_gaps_and_an_old_name_starts_a_new_one(spark):
