@@ -1,11 +1,13 @@
 """What the feed really adds: deliveries that came twice, and bins that it revises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.functions.conditions import station_state
-from dockpulse.operators.readings import STATE_PRECEDENCE, newest_per_bin, placed_rows
+from dockpulse.operators.readings import STATE_PRECEDENCE, by_arrival, newest_per_bin, placed_rows
 from dockpulse.schema import COUNT_COLUMNS, RAW_COLUMNS
 
 # A bin of the feed has the first outcome whose rule holds. In a struct, null compares as lowest.
@@ -17,24 +19,27 @@ _OUTCOMES = {
 }
 
 
-def _content_hash() -> list[Column]:
+def _content_hash() -> Column:
     """128 bits that stand for a raw row. Hashing passes over nulls, so their places are added."""
     content = [*RAW_COLUMNS, *[F.isnull(name) for name in RAW_COLUMNS]]
-    return [F.xxhash64(F.lit(seed), *content) for seed in (0, 1)]
+    return F.struct(*[F.xxhash64(F.lit(seed), *content) for seed in (0, 1)])
 
 
 def resent_deliveries(feed: DataFrame, min_share: float = 0.25) -> DataFrame:
     """The deliveries in which at least ``min_share`` of the rows had already been received.
 
     A collector that resends puts the old rows under a new id, often together with fresh ones, and
-    the marts count them again. Only a hash of each row is shuffled.
+    the marts count them again. Copies within the delivery that first brought a row are not resent.
+    Only a hash of each row is shuffled.
     """
-    first_arrival = F.min_by("delivery_id", F.struct("delivered_at", "record_id"))
+    copies = feed.groupBy(_content_hash().alias("content"), "delivery_id").agg(
+        F.min(F.struct("delivered_at", "record_id")).alias("arrival"), F.count("*").alias("copies")
+    )
     fresh = (
-        feed.groupBy(*_content_hash())
-        .agg(first_arrival.alias("delivery_id"))
-        .groupBy("delivery_id")
-        .agg(F.count("*").alias("fresh_rows"))
+        copies.groupBy("content")
+        .agg(F.min(F.struct("arrival", "delivery_id", "copies")).alias("first"))
+        .groupBy("first.delivery_id")
+        .agg(F.sum("first.copies").alias("fresh_rows"))
     )
     return (
         feed.groupBy("delivery_id")
@@ -46,11 +51,11 @@ def resent_deliveries(feed: DataFrame, min_share: float = 0.25) -> DataFrame:
     )
 
 
-def _reports(rows: DataFrame, name: str) -> DataFrame:
+def _reports(rows: DataFrame, ranking: Sequence[str], name: str) -> DataFrame:
     """Per station and bin, the reading's time, counts, status and state as one struct."""
     reported = F.struct(*COUNT_COLUMNS, "status").alias("reported")
     report = F.struct("ts_utc", reported, station_state().alias("state")).alias(name)
-    return newest_per_bin(rows, STATE_PRECEDENCE).select("time_bin", "station_id", report)
+    return newest_per_bin(rows, ranking).select("time_bin", "station_id", report)
 
 
 def feed_revisions(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -61,13 +66,14 @@ def feed_revisions(history: DataFrame, feed: DataFrame) -> DataFrame:
     corrections that change the station's state, and so tells how long a date's figures move.
     """
     delivered = placed_rows(feed)
-    first_bin = delivered.agg(F.min("time_bin")).scalar()
-    stored = placed_rows(history).where(F.col("time_bin") >= first_bin)
+    # As a literal on the raw column, the bound reaches the scan. Bins are cut to microseconds.
+    first_bin = (delivered.agg(F.min("tbin_utc")).first()[0] or 0) - 2 * clock.NANOS_PER_MICRO
+    stored = placed_rows(history).where(f"tbin_utc >= {first_bin}")
     cases = " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in _OUTCOMES.items())
     changes_state = F.expr("outcome = 'corrected' AND delivered.state != stored.state")
     return (
-        _reports(delivered, "delivered")
-        .join(_reports(stored, "stored"), ["time_bin", "station_id"], "left")
+        _reports(delivered, by_arrival(STATE_PRECEDENCE), "delivered")
+        .join(_reports(stored, STATE_PRECEDENCE, "stored"), ["time_bin", "station_id"], "left")
         .withColumn("outcome", F.expr(f"CASE {cases} END"))
         .groupBy(clock.date_of("time_bin").alias("observation_date"))
         .agg(

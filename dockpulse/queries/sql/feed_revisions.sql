@@ -16,8 +16,13 @@ FROM (
             WHEN f.ts_utc < h.ts_utc OR (f.ts_utc IS NULL AND h.ts_utc IS NOT NULL) THEN 'outdated'
             ELSE 'corrected'
         END AS outcome
-    FROM scoped_readings AS f
+    FROM (
+        SELECT * FROM feed
+        WHERE station_id IS NOT NULL AND time_bin IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, time_bin ORDER BY ts_utc DESC NULLS LAST, record_id DESC
+        ) = 1
+    ) AS f
     LEFT JOIN readings AS h ON h.station_id = f.station_id AND h.time_bin = f.time_bin
-    WHERE f.scope = 'feed'
 )
 GROUP BY observation_date

@@ -1,6 +1,7 @@
 """Worked examples of resent deliveries and of what the feed does to the history."""
 
 from dockpulse.operators import feed
+from dockpulse.plans.incremental import CurrentReadings
 from tests.rows import FEED, delivered, frame, records, snapshot
 
 
@@ -29,3 +30,21 @@ def test_each_bin_of_the_feed_has_one_outcome(spark):
     ]
     found = feed.feed_revisions(frame(spark, history), frame(spark, delivered({15: arrived}), FEED))
     assert records(found, *found.columns[1:]) == [(1, 1, 2, 2, 1)]
+
+
+def test_copies_within_the_first_delivery_are_not_resent(spark):
+    rows = delivered({15: [snapshot(1), snapshot(1), snapshot(2)], 30: [snapshot(1)] * 2})
+    found = feed.resent_deliveries(frame(spark, rows, FEED))
+    assert records(found, "delivery_id", "resent_rows") == [(1, 2)]
+
+
+def test_revisions_foretell_what_merging_the_feed_changes(spark, tmp_path):
+    history = frame(spark, [snapshot(1), snapshot(2)])
+    same_instant = [snapshot(key, 0, n) for key, n in ((1, 5), (1, 0), (2, 9), (2, 5), (3, 5))]
+    arrived = frame(spark, delivered({15: same_instant}), FEED)
+    merged = CurrentReadings(spark, str(tmp_path))
+    merged.apply(history, "history")
+    merged.apply(arrived, "feed")
+    assert records(merged.read(), "station_id", "bikes") == [(1, 0), (2, 5), (3, 5)]
+    columns = ("new_bins", "confirmed_bins", "corrected_bins", "state_changes")
+    assert records(feed.feed_revisions(history, arrived), *columns) == [(1, 1, 1, 1)]
