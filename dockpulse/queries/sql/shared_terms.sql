@@ -11,15 +11,16 @@ described AS (
         status = 'OK' AS is_operational,
         status = 'CLOSED' AS is_closed,
         is_operational AND bikes = 0 AS is_empty,
-        is_operational AND capacity BETWEEN 1 AND bikes AS is_full,
+        is_operational AND capacity > 0 AND bikes >= capacity AS is_full,
         coalesce(is_empty OR is_full, false) AS is_issue,
-        NOT (bikes >= 0 AND capacity >= 0 AND mechanical >= 0 AND ebike >= 0) AS is_negative,
+        bikes < 0 OR capacity < 0 OR mechanical < 0 OR ebike < 0 AS is_negative,
         bikes > capacity AS is_over,
         bikes <> mechanical + ebike AS is_inconsistent,
         coalesce(is_operational AND NOT (is_negative OR is_over), false) AS is_valid,
-        list_count([station_id, ts_utc, tbin_utc]) < 3 AS lacks_key,
-        list_count([bikes, capacity, mechanical, ebike]) + list_count([status, name])
-            + list_count([lat, lon, temp_C, precip_mm, wind_mps]) < 11 AS lacks_value,
+        station_id IS NULL OR ts_utc IS NULL OR tbin_utc IS NULL AS lacks_key,
+        bikes IS NULL OR capacity IS NULL OR mechanical IS NULL OR ebike IS NULL OR status IS NULL
+            OR lat IS NULL OR lon IS NULL OR name IS NULL
+            OR temp_C IS NULL OR precip_mm IS NULL OR wind_mps IS NULL AS lacks_value,
         CASE
             WHEN is_closed THEN 'closed'
             WHEN is_empty THEN 'empty'
