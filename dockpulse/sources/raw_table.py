@@ -5,8 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from dockpulse.sources.snapshots import read_source
-from dockpulse.storage.catalog import attach_table, table_folder
-from dockpulse.storage.versioned import VersionedTable
+from dockpulse.storage.catalog import attach_table, publish_table
 
 
 class LoadResult(NamedTuple):
@@ -22,12 +21,14 @@ def load_raw_table(spark: SparkSession, source: str, table: str) -> LoadResult:
     """Copy a source into a raw table with the source's own schema, unless that table exists.
 
     An existing table, even an empty one, is never appended to or replaced. The table exists only
-    once its copy is complete, so an interrupted load is simply done again.
+    once its copy is complete, so an interrupted load is simply done again. Each file is sorted by
+    bin, so that a filter on ``tbin_utc`` skips most of it.
     """
     action = "skipped"
     if not attach_table(spark, table):
-        VersionedTable(spark, table_folder(spark, table)).replace(read_source(spark, source))
-        attach_table(spark, table)
+        rows = read_source(spark, source)
+        by_time = rows.sortWithinPartitions("tbin_utc") if "tbin_utc" in rows.columns else rows
+        publish_table(by_time, table)
         action = "created"
     stored = spark.table(table)
     return LoadResult(table, action, stored.count(), len(stored.columns))

@@ -12,12 +12,15 @@ from dockpulse.storage.versioned import VersionedTable
 from dockpulse.storage.workspace import new_destination
 
 
+def _string_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
     """Create a database unless it exists, in ``folder`` or else in the session's warehouse."""
     statement = f"CREATE DATABASE IF NOT EXISTS {quoted(name)}"
     if folder:
-        path = str(Location(spark, folder)).replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{path}'"
+        statement += f" LOCATION {_string_literal(str(Location(spark, folder)))}"
     spark.sql(statement)
 
 
@@ -45,10 +48,19 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 def publish_table(rows: DataFrame, table: str) -> DataFrame:
     """Store ``rows`` as a named table in place of whatever it held, and return the stored table.
 
-    The explicit path lets a session whose catalog starts out empty replace an earlier run's table.
+    The rows go to a new folder, and only then is the table pointed at it. If the job fails, the
+    table is as it was.
     """
     spark = rows.sparkSession
-    rows.write.saveAsTable(table, "parquet", "overwrite", path=table_folder(spark, table))
+    versions = VersionedTable(spark, table_folder(spark, table))
+    versions.replace(rows)
+    [folder] = versions.folders()
+    if not spark.catalog.tableExists(table):
+        return spark.catalog.createTable(table, folder, "parquet", rows.schema)
+    if spark.table(table).dtypes != rows.dtypes:
+        spark.sql(f"DROP TABLE {table}")
+        return spark.catalog.createTable(table, folder, "parquet", rows.schema)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_string_literal(folder)}")
     return spark.table(table)
 
 
