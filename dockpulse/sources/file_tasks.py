@@ -121,37 +121,53 @@ def store_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.select(["target"])
 
 
-def _conformed(column: pa.ChunkedArray, wanted: pa.DataType) -> pa.ChunkedArray:
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.timestamp("ns", column.type.tz))
-    return column if column.type == wanted else column.cast(wanted)
+def _converted(values: pa.ChunkedArray, wanted: pa.DataType) -> pa.ChunkedArray:
+    if pa.types.is_timestamp(values.type):
+        values = values.cast(pa.timestamp("ns", values.type.tz))
+    return values if values.type == wanted else values.cast(wanted)
 
 
-def _decode(content: pa.Buffer, wanted: pa.Schema) -> pa.Table | None:
+def _conformed(values: pa.ChunkedArray, wanted: pa.DataType) -> list[pa.Array]:
+    """A column in the wanted type. A value that does not fit is found by halving, and is null."""
+    try:
+        return _converted(values, wanted).chunks
+    except pa.ArrowNotImplementedError:
+        return [pa.nulls(len(values), wanted)]
+    except pa.ArrowInvalid:
+        if not (half := len(values) // 2):
+            return [pa.nulls(len(values), wanted)]
+        return _conformed(values[:half], wanted) + _conformed(values[half:], wanted)
+
+
+def _decode(content: pa.Buffer, wanted: pa.Schema) -> pa.Table:
     try:
         file = pq.ParquetFile(pa.BufferReader(content))
         if not set(wanted.names) <= set(file.schema_arrow.names):
-            return None
+            return wanted.empty_table()
         table = file.read(wanted.names, use_threads=False)
         table.validate(full=True)
-        position = table.column_names.index
-        columns = [_conformed(table.column(position(field.name)), field.type) for field in wanted]
     except _BAD_FILE_ERRORS:
-        return None
+        return wanted.empty_table()
+    position = table.column_names.index
+    columns = [
+        pa.chunked_array(_conformed(table.column(position(field.name)), field.type), field.type)
+        for field in wanted
+    ]
     return pa.Table.from_arrays(columns, schema=wanted)
 
 
 def decode_contents(
     batches: Iterable[pa.RecordBatch], wanted: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of each ``content`` with its ``file_id``. A file gives all its rows or none."""
+    """The rows of each ``content`` after the other columns. A file gives all its rows or none."""
     pending, pending_rows = [], 0
     for batch in batches:
-        for file_id, content in zip(batch["file_id"], batch["content"]):
+        tags = batch.drop_columns("content")
+        for index, content in enumerate(batch["content"]):
             table = _decode(content.as_buffer(), wanted)
-            if table is not None:
-                pending.append(table.add_column(0, "file_id", pa.repeat(file_id, len(table))))
-                pending_rows += len(table)
+            repeated = [pa.repeat(tag[index], len(table)) for tag in tags.columns]
+            pending.append(pa.table(repeated + table.columns, tags.column_names + wanted.names))
+            pending_rows += len(table)
             if pending_rows >= ROWS_PER_BATCH:
                 yield from _rebatched(pending)
                 pending, pending_rows = [], 0
@@ -159,5 +175,18 @@ def decode_contents(
         yield from _rebatched(pending)
 
 
+def read_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row once per file below its ``folder``, with that file's ``content`` in its place."""
+    for batch in batches:
+        for index, folder in enumerate(batch["folder"].to_pylist()):
+            files, inner = _resolve(folder)
+            tags = batch.slice(index, 1).drop_columns("folder")
+            for file in files.get_file_info(pyarrow.fs.FileSelector(inner, recursive=True)):
+                if file.is_file and not file.base_name.startswith("."):
+                    with files.open_input_file(file.path) as stream:
+                        content = pa.array([stream.read()], pa.large_binary())
+                    yield tags.append_column("content", content)
+
+
 def _rebatched(tables: list[pa.Table]) -> list[pa.RecordBatch]:
     return pa.concat_tables(tables).combine_chunks().to_batches(ROWS_PER_BATCH)

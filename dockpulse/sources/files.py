@@ -30,12 +30,13 @@ class InvalidSourceError(ValueError):
 
 
 class ValidSource(NamedTuple):
-    """A source that passed ``validate_source``."""
+    """A source that passed ``validate_source``. ``listing`` hashes its files' names and sizes."""
 
     path: str
     file_count: int
     row_count: int
     column_count: int
+    listing: str
 
 
 def _missing_columns(required: Sequence[str]) -> Column:
@@ -65,13 +66,17 @@ def _with_offered_footer(offers: DataFrame) -> DataFrame:
     return offers.withColumn("footer", read_footer("content"))
 
 
-def list_source(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file of a source: its ``path``, its ``name`` within the source, its size."""
+def _all_files(spark: SparkSession, path: str) -> DataFrame:
     source = Location(spark, path)
     if not source.exists():
         raise FileNotFoundError(f"nothing found at {path}")
-    root = re.split(r"/[^/]*[*?\[{]", str(source))[0]
-    files = spark.read.load(str(source), "binaryFile", recursiveFileLookup=True)
+    return spark.read.load(str(source), "binaryFile", recursiveFileLookup=True)
+
+
+def list_source(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file of a source that has bytes: its ``path``, its ``name`` in it, its size."""
+    files = _all_files(spark, path)
+    root = re.split(r"/[^/]*[*?\[{]", str(Location(spark, path)))[0]
     return files.select(
         "path",
         F.substr("path", F.lit(len(root) + 2)).alias("name"),
@@ -88,25 +93,30 @@ def validate_source(
     Raises ``FileNotFoundError`` or ``InvalidSourceError``.
     """
     incomplete = F.when(F.array_size("lacking") > 0, F.struct("path", "lacking"))
+    listed = list_source(spark, path)
     found = (
-        _with_stored_footer(list_source(spark, path))
-        .select("path", *_shape(), _missing_columns(required).alias("lacking"))
+        _with_stored_footer(listed)
+        .select(*listed.columns, *_shape(), _missing_columns(required).alias("lacking"))
         .agg(
             F.count("*").alias("files"),
             sum_or_zero("row_count").alias("rows"),
             F.max("column_count").alias("columns"),
             F.min(F.when(F.isnull("row_count"), F.col("path"))).alias("unreadable"),
             F.min(incomplete).alias("partial"),
+            F.hex(F.bit_xor(F.xxhash64("name", "size_bytes"))).alias("listing"),
         )
         .first()
     )
+    # Spark lists files without bytes, but gives no row for them.
+    if hollow := len(listed._jdf.inputFiles()) - found.files:
+        raise InvalidSourceError(f"{path} has {hollow} empty files, which are not readable Parquet")
     if found.unreadable:
         raise InvalidSourceError(f"{found.unreadable} is not readable Parquet")
     if found.partial:
         raise InvalidSourceError(f"{found.partial.path} lacks {', '.join(found.partial.lacking)}")
     if not found.rows:
         raise InvalidSourceError(f"{path} has no rows")
-    return ValidSource(path, found.files, found.rows, found.columns)
+    return ValidSource(path, found.files, found.rows, found.columns, found.listing)
 
 
 def fingerprint_source(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Reading snapshot files, whichever exporter wrote them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     FloatType,
@@ -12,18 +16,57 @@ from pyspark.sql.types import (
 )
 
 from dockpulse.functions.clock import NANOS_PER_MICRO
-from dockpulse.functions.columns import quoted
+from dockpulse.functions.columns import quoted, union_all
 from dockpulse.schema import RAW_COLUMNS, RAW_SCHEMA, TIME_COLUMNS
 from dockpulse.session import changed_settings
+from dockpulse.sources.files import profile_source_files
+from dockpulse.storage.filesystem import Location
+
+
+def _reader(spark: SparkSession, source: Location) -> DataFrameReader:
+    """Folders named ``column=value`` become columns that filters prune by; others are searched."""
+    if 0 < (source / "[^._]*=*").count() == (source / "[^._]*").count() and source.is_folder():
+        return spark.read.option("basePath", str(source))
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _read_mixed(spark: SparkSession, source: Location) -> DataFrame:
+    """Read the files of each schema on their own, and bring them to common types."""
+    paths = defaultdict(list)
+    for file in profile_source_files(spark, str(source)).toLocalIterator():
+        paths[file.schema_text].append(file.path)
+    parts = [_reader(spark, source).parquet(*paths[schema]) for schema in sorted(paths, key=str)]
+    parts = [part.selectExpr(*conforming_sql(part.schema)) for part in parts]
+    types = defaultdict(set)
+    for name, kind in (column for part in parts for column in part.dtypes):
+        types[name].add(kind)
+    common = {name: kinds.pop() if len(kinds) == 1 else "string" for name, kinds in types.items()}
+
+    def aligned(part: DataFrame) -> DataFrame:
+        values = {name: F.col(quoted(name)) for name in part.columns}
+        return part.select(
+            *[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in common.items()]
+        )
+
+    return union_all(map(aligned, parts))
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, a glob or all files below a folder, with their own names and types.
 
+    If the files disagree on a type, the raw columns get their standard types, and any column that
+    still differs becomes text. A file has nulls for the extra columns that it lacks.
+
     Spark has no nanosecond timestamps and refuses such files unless told to read them as integers.
     """
+    source = Location(spark, path)
     with changed_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
-        return spark.read.parquet(path, recursiveFileLookup=True)
+        try:
+            return _reader(spark, source).parquet(path, mergeSchema=True)
+        except (Py4JJavaError, PySparkException) as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+        return _read_mixed(spark, source)
 
 
 def _conforming_sql(field: StructField) -> str:

@@ -37,6 +37,10 @@ class Location:
         """Whether the path matches anything."""
         return self.count() > 0
 
+    def is_folder(self) -> bool:
+        """Whether the path, taken literally, is a folder."""
+        return self._files.isDirectory(self._path)
+
     def matches(self) -> list[str]:
         """The full path of everything that this one matches."""
         return [status.getPath().toString() for status in self._statuses()]

@@ -14,10 +14,20 @@ from dockpulse.plans.build import (
     run_pipeline,
 )
 from dockpulse.sources.raw_table import load_raw_table
+from dockpulse.sources.snapshots import scan_snapshots
 from dockpulse.storage.catalog import publish_table
 from tests.compare import assert_same_rows
 from tests.edge_cases import EDGE_ROWS
-from tests.rows import as_district_export, files_under, frame, sound_rows, table, write_parquet
+from tests.rows import (
+    as_district_export,
+    at,
+    files_under,
+    frame,
+    records,
+    sound_rows,
+    table,
+    write_parquet,
+)
 from tests.stops import stop_at_commit
 
 SOUND = table(sound_rows())
@@ -117,3 +127,30 @@ def test_the_raw_table_keeps_the_sources_own_types(spark, database, tmp_path):
 def test_an_empty_table_is_not_loaded_into(spark, database, source):
     publish_table(frame(spark, []), f"{database}.raw")
     assert load_raw_table(spark, source, f"{database}.raw")[1:] == ("skipped", 0, 14)
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_two_exporters_in_one_folder_are_each_read_by_their_own_schema(spark, tmp_path, names):
+    for name, rows in zip(names, (SOUND[:40], as_district_export(SOUND[40:]))):
+        write_parquet(tmp_path / f"source/{name}.parquet", rows)
+    to = destination(tmp_path)
+    assert outline(run_pipeline(spark, str(tmp_path / "source"), to)) == FIRST_RUN
+    assert_same_rows(spark.table(to.table(RAW_TABLE)).select(*SOUND.column_names), SOUND)
+    assert records(spark.table(to.table(HOURLY_MART)), "hour_start_utc")[0] == (at(0),)
+
+
+def test_a_divided_source_keeps_its_partition_column(spark, tmp_path):
+    write_parquet(tmp_path / "city=north/a.parquet", SOUND[:40])
+    write_parquet(tmp_path / "city=south/a.parquet", as_district_export(SOUND[40:]))
+    cities = scan_snapshots(spark, str(tmp_path)).groupBy("city").count()
+    assert records(cities, "city", "count") == [("north", 40), ("south", 50)]
+
+
+def test_a_failed_rebuild_leaves_the_old_table(spark, database):
+    name = f"{database}.mart"
+    publish_table(spark.range(3), name)
+    with pytest.raises(Exception, match="made to fail"):
+        publish_table(spark.range(5).where("assert_true(id < 4, 'made to fail') IS NULL"), name)
+    assert spark.table(name).count() == 3
+    assert publish_table(spark.table(name).where("id > 0"), name).count() == 2
+    assert publish_table(spark.range(7).toDF("other"), name).count() == 7

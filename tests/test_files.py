@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -175,3 +176,17 @@ def test_the_snapshot_tables_are_validated(spark, tiny_dir, empty_dir):
         (name, True, footer.num_rows, footer.num_columns) for name, footer in footers.items()
     )
     assert records(ingestion.validate_source(spark, empty_dir), "is_valid") == [(False,)] * 3
+
+
+def test_a_time_that_nanoseconds_cannot_hold_costs_no_row(spark):
+    times = pa.array([datetime(1970, 1, 1, 0, 0, 1), datetime(9999, 1, 1), datetime(1970, 1, 1)])
+    content = parquet_bytes(table(sound_rows(bins=1)).set_column(0, "ts_utc", times))
+    scanned = files.scan_offers(frame(spark, [offer(1, "a", content)], OFFERS))
+    assert records(scanned, "station_id", "ts_utc") == [(0, 10**9), (1, None), (2, 0)]
+
+
+def test_a_file_without_bytes_spoils_its_folder(spark, tmp_path):
+    write_parquet(tmp_path / "a.parquet", table(sound_rows()))
+    (tmp_path / "b.parquet").touch()
+    with pytest.raises(ValueError, match="has 1 empty file"):
+        files.validate_source(spark, str(tmp_path))
