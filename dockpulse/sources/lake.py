@@ -1,23 +1,28 @@
 """The lake: source files kept byte for byte under an object name, and a manifest of their tags.
 
-An object's bytes lie in ``objects/<object name>/<checksum>/``. They are stored first and the
+An object's bytes lie in ``objects/<object name>/<version>/``. They are stored first and the
 manifest is committed last, and a replacement never touches the bytes it supersedes. Wherever a run
 stops, every manifest entry therefore points at complete bytes with the checksum it states.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dockpulse.algorithms.ordering import highest, lowest, range_slices, with_preceding
-from dockpulse.algorithms.skew import with_group_totals
+from dockpulse.algorithms.skew import narrowed_to, with_group_totals
+from dockpulse.schema import RAW_SCHEMA
 from dockpulse.sources import file_tasks, files
 from dockpulse.storage.filesystem import Location
 from dockpulse.storage.versioned import VersionedTable
 from dockpulse.storage.workspace import materialize
 
 MANIFEST_COLUMNS = ("object_name", "landed_at", "source_sha256", "row_count", "source", "folder")
+OBJECT_VERSION = ["object_name", "source_sha256"]
 SINGLE_FILE_NAME = "data.parquet"
 
 
@@ -38,13 +43,13 @@ class Landing(NamedTuple):
     path: str
 
 
-def _object_folder() -> Column:
+def _object_folder(version: Column | str = "source_sha256") -> Column:
     """An object's folder within the lake. Names come from outside and must not lead out of it."""
     printable = F.regexp_replace("object_name", r"[\p{Cntrl}\\:*?\[\]{}%]", "_")
     # 63 characters of up to four bytes fit the usual limit of 255 bytes per file name.
     short_parts = F.regexp_replace(printable, "([^/]{63})(?=[^/])", "$1/")
     inside = F.regexp_replace(short_parts, r"(?<![^/])\.{0,2}(?![^/])", "_")
-    return F.concat_ws("/", F.lit("objects"), inside, "source_sha256")
+    return F.concat_ws("/", F.lit("objects"), inside, version)
 
 
 def _action(exists: Column, stored_sha256: Column) -> Column:
@@ -144,7 +149,7 @@ class Lake:
         current = decisions.where("is_current").withColumns(
             {"folder": _object_folder(), "landed_at": F.col("offered_at")}
         )
-        if self._store(offers.join(current, "file_id", "left_semi")):
+        if self._store(offers, current):
             self._manifest.upsert(current.select(*MANIFEST_COLUMNS), ["object_name"])
         return decisions.select(
             "file_id", "object_name", "action", "source_sha256", "row_count", "is_current"
@@ -158,10 +163,12 @@ class Lake:
         The same bytes are skipped, even with ``overwrite``. Other bytes replace the object only
         with ``overwrite``, and otherwise raise ``LandingConflictError`` and change nothing.
         """
+        stored = self.manifest().where(F.col("object_name") == object_name).first()
+        if stored is None:
+            return self._land_new(source, object_name, tag)
         checksum = files.combined_checksum(files.fingerprint_source(self._spark, source.path))
         entry = self._entry(object_name, checksum, source.row_count, tag)
-        stored = self.manifest().where(F.col("object_name") == object_name).first()
-        rule = _action(F.lit(stored is not None), F.lit(stored and stored.source_sha256))
+        rule = _action(F.lit(True), F.lit(stored.source_sha256))
         offer = entry.withColumn("allow_overwrite", F.lit(overwrite))
         action, folder = offer.select(rule, "folder").first()
         if action == "conflict":
@@ -175,6 +182,27 @@ class Lake:
             self._manifest.upsert(entry, ["object_name"])
         return Landing(action, checksum, source.row_count, path)
 
+    def read_objects(self, objects: DataFrame) -> DataFrame:
+        """The raw rows of some manifest entries, each with its object's name and checksum."""
+        located = objects.select(
+            *OBJECT_VERSION, F.concat_ws("/", F.lit(self._root), "folder").alias("folder")
+        )
+        decode = partial(file_tasks.decode_contents, wanted=to_arrow_schema(RAW_SCHEMA))
+        return located.repartition(self._spark.sparkContext.defaultParallelism).mapInArrow(
+            lambda batches: decode(file_tasks.read_folders(batches)),
+            StructType([*located.drop("folder").schema, *RAW_SCHEMA]),
+        )
+
+    def _land_new(self, source: files.ValidSource, object_name: str, tag: str) -> Landing:
+        """With no object to compare it to, a source is read once, and hashed as it is copied."""
+        first_version = _object_folder(F.lit(f"first-{source.listing}"))
+        [folder] = self._entry(object_name, "", 0, tag).select(first_version).first()
+        path = f"{self._root}/{folder}"
+        checksum = self._copy(source, path)
+        entry = self._entry(object_name, checksum, source.row_count, tag)
+        self._manifest.append(entry.withColumn("folder", first_version))
+        return Landing("written", checksum, source.row_count, path)
+
     def _entry(self, object_name: str, checksum: str, row_count: int, tag: str) -> DataFrame:
         tags = self._spark.range(1, numPartitions=1).select(
             F.lit(object_name).alias("object_name"),
@@ -185,12 +213,12 @@ class Lake:
         )
         return tags.withColumn("folder", _object_folder())
 
-    def _store(self, offers: DataFrame) -> int:
-        """Write the offers' bytes into their objects' folders in parallel, and count them."""
-        target = F.concat_ws("/", F.lit(self._root), _object_folder(), F.lit(SINGLE_FILE_NAME))
+    def _store(self, offers: DataFrame, current: DataFrame) -> int:
+        """Write the current offers' bytes into their objects' folders, and count them."""
+        target = F.concat_ws("/", F.lit(self._root), "folder", F.lit(SINGLE_FILE_NAME))
         return (
-            offers.withColumn("source_sha256", F.sha2("content", 256))
-            .select(target.alias("target"), "content")
+            narrowed_to(offers.select("file_id", "content"), current, "file_id")
+            .join(current.select("file_id", target.alias("target")), "file_id")
             .mapInArrow(file_tasks.store_contents, "target string")
             .count()
         )
