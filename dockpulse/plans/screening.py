@@ -29,7 +29,7 @@ def quarantine_snapshots(raw: DataFrame, database: str) -> DataFrame:
 class DeliveryGate:
     """Sends each delivery, whole, to the ``published`` table or to the ``holding`` table.
 
-    Both are divided by the date of delivery, so a run looks only at the dates it was offered.
+    Both are divided by the date of delivery, so moving a delivery rewrites only its dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,16 +40,37 @@ class DeliveryGate:
     def admit(self, feed: DataFrame) -> DataFrame:
         """Judge and store the deliveries in ``feed``, and return the verdict on each.
 
-        A delivery that its table already holds is not added again, so the same or an overlapping
-        feed can be offered any number of times.
+        A delivery is judged on all its rows so far, which are told apart by ``record_id``. It can
+        thus be offered again or in parts, and is taken back if a later part gets it held.
         """
-        verdicts = materialize(cleaning.judge_deliveries(feed))
-        for action, table in ((cleaning.ACCEPTED, self.published), (cleaning.HELD, self.holding)):
-            due = verdicts.where(F.col("action") == action).select("delivery_id")
-            if table.exists():
-                stored = table.read(table.partitions_of(feed))
-                due = materialize(due.subtract(stored.select("delivery_id").distinct()))
+        published, held = (self._stored(table, feed) for table in (self.published, self.holding))
+        known = published.unionByName(held.join(published, "record_id", "left_anti"))
+        rows = feed.unionByName(known.join(feed, "record_id", "left_anti"))
+        verdicts = materialize(cleaning.judge_deliveries(rows))
+
+        def judged(some: DataFrame, action: str, how: str = "left_semi") -> DataFrame:
             # Both sides come straight from files, so Spark can split an outsized delivery.
-            rows = feed.join(due, "delivery_id", "left_semi").select(*feed.columns)
-            table.append(rows, rebalance=False)
+            deliveries = verdicts.where(F.col("action") == action)
+            return some.join(deliveries, "delivery_id", how).select(*feed.columns)
+
+        # More rows never clear a delivery, so rows only move one way. They are held before they are
+        # taken back; after a stop in between, the next offer completes the move.
+        unheld = rows.join(held, "record_id", "left_anti")
+        unpublished = rows.join(published, "record_id", "left_anti")
+        self.holding.append(judged(unheld, cleaning.HELD), rebalance=False)
+        added, dates = judged(unpublished, cleaning.ACCEPTED), set()
+        if self.published.exists():
+            dates = self.published.partitions_of(judged(published, cleaning.HELD))
+            staying = judged(self.published.read(dates), cleaning.HELD, "left_anti")
+            added = added.unionByName(staying)
+        self.published.replace(added, partitions=dates, rebalance=False)
         return verdicts
+
+    @staticmethod
+    def _stored(table: VersionedTable, feed: DataFrame) -> DataFrame:
+        """A table's rows of the deliveries in ``feed``. The range of their ids skips old files."""
+        if not table.exists():
+            return feed.limit(0)
+        first, last = feed.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        in_range = table.read().where(F.col("delivery_id").between(first, last))
+        return materialize(in_range.join(feed.select("delivery_id").distinct(), "delivery_id"))

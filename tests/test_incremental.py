@@ -130,3 +130,17 @@ def test_the_gate_stores_each_delivery_whole_and_once(spark, tmp_path):
         gate.admit(frame(spark, offered, FEED))
     assert_same_rows(gate.published.read(), frame(spark, [*rows[:2], rows[6]], FEED))
     assert_same_rows(gate.holding.read(), frame(spark, rows[2:6], FEED))
+
+
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_delivery_offered_in_parts_ends_whole_in_one_table(spark, tmp_path, is_stopped):
+    rows = delivered({15: [*map(snapshot, (1, 2, 3))], 30: [snapshot(1, 15), snapshot(1, 15)]})
+    gate = screening.DeliveryGate(spark, str(tmp_path))
+    gate.admit(frame(spark, rows[::3], FEED))
+    rest = frame(spark, [rows[1], rows[2], rows[4]], FEED)
+    if is_stopped:
+        with stop_at_commit(1, after=True):
+            gate.admit(rest)
+    assert records(gate.admit(rest), "row_count", "action") == [(2, "held"), (3, "accepted")]
+    assert_same_rows(gate.published.read(), frame(spark, rows[:3], FEED))
+    assert_same_rows(gate.holding.read(), frame(spark, rows[3:], FEED))
