@@ -8,6 +8,7 @@ Repeats fall on the same bit, so bitmaps of overlapping batches can be merged to
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.skew import narrowed_to
 from dockpulse.functions.clock import BIN, shifted
 
 SLOTS = 48
@@ -36,6 +37,19 @@ def presence(rows: DataFrame) -> DataFrame:
     return rows.groupBy("station_id", block_start()).agg(seen_slots())
 
 
+def rows_that_may_repeat(rows: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Whole blocks of ``rows``, among them all in which a station has more rows than bins.
+
+    Only these need their keys counted one by one. ``blocks``, if they are at hand, are the bitmaps
+    ``seen`` with their ``row_count``.
+    """
+    if blocks is None:
+        by_block = rows.groupBy("station_id", block_start())
+        blocks = by_block.agg(seen_slots(), F.count("*").alias("row_count"))
+    crowded = blocks.where("row_count > bit_count(seen)")
+    return narrowed_to(rows.select("*", block_start()), crowded, "station_id", "block_start")
+
+
 def unpack(bitmaps: DataFrame, bits: str = "seen") -> DataFrame:
     """One row per bit set in the SQL expression ``bits``, with its ``slot`` and ``time_bin``."""
     return (

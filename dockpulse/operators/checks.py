@@ -7,9 +7,10 @@ Each ``check_`` and ``reconcile_`` function returns the violations, so no rows m
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.presence import rows_that_may_repeat
 from dockpulse.functions.columns import any_of, quoted, stacked, union_all
 from dockpulse.functions.rates import LEVELS
 from dockpulse.operators.network import HOURLY_RATES
@@ -201,48 +202,68 @@ def reconcile_marts(staged: DataFrame, stations: DataFrame, hourly: DataFrame) -
     return _both_marts(_station_totals(staged, stations), _hourly_totals(staged, hourly))
 
 
-def _failures(rows: DataFrame, conditions: Mapping[tuple[str, str], str]) -> DataFrame:
-    """Count the rows that meet each SQL condition, keyed by kind and subject, in one aggregate."""
+def _results(rows: DataFrame, failures: Mapping[tuple[str, str, str], str]) -> DataFrame:
+    """One row per SQL aggregate of ``failures``, keyed by relation, kind and subject."""
     results = ", ".join(
-        f"struct('{kind}' AS kind, '{subject}' AS subject, count_if({fails}) AS failures)"
-        for (kind, subject), fails in conditions.items()
+        f"struct('{relation}' AS relation, '{kind}' AS kind, '{subject}' AS subject,"
+        f" bigint(zeroifnull({count})) AS failures)"
+        for (relation, kind, subject), count in failures.items()
     )
     return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
-def evaluate(rows: DataFrame, expected: Expectations) -> DataFrame:
-    """The ``failures`` of each expectation, by ``kind`` and ``subject``.
+def _other_values(expected: Expectations, relation: str) -> dict[tuple[str, str, str], str]:
+    return {
+        (relation, "accepted_values", name): (
+            f"count(DISTINCT {name}) FILTER (WHERE {name} NOT IN {values})"
+        )
+        for name, values in expected.accepted_values.items()
+    }
+
+
+def _mart_results(mart: DataFrame, expected: Expectations, relation: str) -> DataFrame:
+    """All the checks within a mart, from one pass over it."""
+    [key] = expected.unique
+    per_row = {("not_null", name): f"{name} IS NULL" for name in expected.not_null}
+    per_row["rate_range", WHOLE_ROW] = _out_of_range(expected.rates)
+    per_row["unique", key] = f"copy = 2 AND {key} IS NOT NULL"
+    counts = {(relation, *check): f"count_if({fails})" for check, fails in per_row.items()}
+    numbered = mart.withColumn("copy", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return _results(numbered, counts | _other_values(expected, relation))
 
-    All the checks that look at one row at a time share a single scan.
-    """
-    per_row = {("not_null", name): f"{quoted(name)} IS NULL" for name in expected.not_null}
-    if expected.rates:
-        per_row["rate_range", WHOLE_ROW] = _out_of_range(expected.rates)
 
-    grouped = {("unique", name): check_unique(rows, name) for name in expected.unique}
-    for name, values in expected.accepted_values.items():
-        grouped["accepted_values", name] = check_accepted_values(rows, name, values)
-    if expected.unique_key:
-        grouped["unique_key", WHOLE_ROW] = check_unique_key(rows, expected.unique_key)
+def _staging_results(staged: DataFrame, stations: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Staging's nulls and statuses and both marts' totals, from one summary per bin and status."""
+    nulls = [F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in STAGING.not_null]
+    summary = staged.groupBy("time_bin", *STAGING.accepted_values).agg(
+        F.count("*").alias("row_count"), *nulls
+    )
+    for totals in (stations.select("total_observations"), hourly.select("time_bins_observed")):
+        summary = summary.unionByName(totals, allowMissingColumns=True)
+    return _results(
+        summary,
+        {
+            **{("staging", "not_null", name): f"sum(null_{name})" for name in STAGING.not_null},
+            **_other_values(STAGING, "staging"),
+            ("stations", "totals", WHOLE_ROW): "int(sum(row_count) != sum(total_observations))",
+            ("hourly", "totals", WHOLE_ROW): (
+                "int(count(DISTINCT time_bin) != sum(time_bins_observed))"
+            ),
+        },
+    )
+
 
-    results = [_failures(found, {check: "true"}) for check, found in grouped.items()]
-    if per_row:
-        results.append(_failures(rows, per_row))
-    return union_all(results)
+def repeated_keys(staged: DataFrame) -> DataFrame:
+    """What ``check_unique_key`` gives for station and bin, without shuffling every row's key."""
+    return check_unique_key(rows_that_may_repeat(staged))
 
 
 def run_checks(staged: DataFrame, stations: DataFrame, hourly: DataFrame) -> DataFrame:
-    """All 29 assertions, one row each. A failing check stops no other."""
-    suites = {
-        "staging": evaluate(staged, STAGING),
-        "stations": evaluate(stations, STATIONS),
-        "hourly": evaluate(hourly, HOURLY),
-    }
-    totals = reconcile_marts(staged, stations, hourly).selectExpr(
-        "relation",
-        "'totals' AS kind",
-        f"'{WHOLE_ROW}' AS subject",
-        "if(passed, 0L, 1L) AS failures",
-    )
-    results = [found.withColumn("relation", F.lit(name)) for name, found in suites.items()]
-    return union_all([totals, *results]).withColumn("passed", F.col("failures") == 0)
+    """All 29 assertions, one row each, from three scans of staging. No failure stops another."""
+    results = [
+        _staging_results(staged, stations, hourly),
+        _results(repeated_keys(staged), {("staging", "unique_key", WHOLE_ROW): "count(*)"}),
+        _mart_results(stations, STATIONS, "stations"),
+        _mart_results(hourly, HOURLY, "hourly"),
+    ]
+    return union_all(results).withColumn("passed", F.col("failures") == 0)

@@ -153,15 +153,25 @@ def hourly_weather(bins: DataFrame) -> DataFrame:
     return _by_hour(bins).agg(*_means(_WEATHER))
 
 
+def _dated(hours: DataFrame, zone: str) -> DataFrame:
+    key, *measures = hours.columns
+    local = [column.alias(name) for name, column in _local_fields(zone).items()]
+    return hours.select(key, *local, *measures)
+
+
+def hourly_conditions(staged: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The hourly mart's calendar, rates and weather, which need no count of distinct stations."""
+    bins = bin_totals(staged).select("*", *_weather_means())
+    return _dated(_by_hour(bins).agg(*_rates(), *_means(_WEATHER)), zone)
+
+
 def mart_from_bins(bins: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The hourly mart from ``network_bins``.
 
     It is keyed by the UTC hour, so the local hour that repeats in autumn gives two rows.
     """
     hours = _by_hour(bins).agg(*_count_means(), *_rates(), *_means(_WEATHER))
-    key, *measures = hours.columns
-    local = [column.alias(name) for name, column in _local_fields(zone).items()]
-    return _with_percentages(hours.select(key, *local, *measures))
+    return _with_percentages(_dated(hours, zone))
 
 
 def network_hourly(staged: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

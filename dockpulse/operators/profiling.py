@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from dockpulse.functions import conditions
-from dockpulse.functions.columns import quoted, stacked, sum_or_zero
+from dockpulse.algorithms.presence import block_start, rows_that_may_repeat, seen_slots
+from dockpulse.functions import clock, conditions
+from dockpulse.functions.columns import quoted, sum_or_zero
+from dockpulse.storage.workspace import materialize
 
 _VALIDITY = {
     "negative_bikes": "bikes < 0",
@@ -82,17 +84,43 @@ def profile_validity(raw: DataFrame) -> DataFrame:
 
 
 def profile_source(raw: DataFrame) -> DataFrame:
-    """The whole profile as one (section, item, value) row per measure."""
-    per_row = _measured(
-        raw,
-        shape={"rows": F.count("*"), "columns": F.lit(len(raw.columns)).cast("long")},
-        missing=_missing_counts(raw),
-        validity=_validity_counts(),
+    """The whole profile as one (section, item, value) row per measure.
+
+    One scan reduces the rows to a summary per station, block of bins and status. A second counts
+    the duplicates, in those blocks that the summary shows to have any.
+    """
+    counts = {"missing": _missing_counts(raw), "validity": _validity_counts()}
+    # The profile tells bins apart to the nanosecond.
+    nanos = (F.col("tbin_utc") % clock.NANOS_PER_MICRO).alias("nanos")
+    binned = raw.withColumn("time_bin", clock.time_bin())
+    summary = materialize(
+        binned.groupBy("station_id", block_start(), nanos, "status").agg(
+            seen_slots(),
+            F.count("*").alias("row_count"),
+            F.min("ts_utc").alias("earliest_ts"),
+            F.max("ts_utc").alias("latest_ts"),
+            *[F.array(*items.values()).alias(section) for section, items in counts.items()],
+        )
+    )
+    merged = [F.bit_or("seen").alias("seen"), F.sum("row_count").alias("row_count")]
+    totals = _measured(
+        summary,
+        shape={"rows": sum_or_zero("row_count"), "columns": F.lit(len(raw.columns)).cast("long")},
+        coverage={
+            "earliest_ts": F.min("earliest_ts"),
+            "latest_ts": F.max("latest_ts"),
+            "stations": F.count_distinct("station_id"),
+        },
+        **{
+            section: {item: sum_or_zero(F.col(section)[place]) for place, item in enumerate(items)}
+            for section, items in counts.items()
+        },
     ).where("section != 'missing' OR value > 0")
-    coverage = profile_coverage(raw)
-    coverage_items = stacked("item", "value", {name: name for name in coverage.columns})
+    bins = summary.where("block_start IS NOT NULL").groupBy("block_start", "nanos").agg(*merged)
+    blocks = summary.groupBy("station_id", "block_start").agg(*merged)
+    duplicates = profile_duplicates(rows_that_may_repeat(binned, blocks))
     return (
-        per_row.union(coverage.select(F.lit("coverage"), coverage_items))
-        .union(raw.groupBy("status").count().selectExpr("'status'", "status", "count"))
-        .union(profile_duplicates(raw).selectExpr("'duplicates'", "'rows'", "duplicated_rows"))
+        totals.union(_measured(bins, coverage={"time_bins": sum_or_zero(F.bit_count("seen"))}))
+        .union(summary.groupBy("status").agg(*merged).selectExpr("'status'", "status", "row_count"))
+        .union(duplicates.selectExpr("'duplicates'", "'rows'", "duplicated_rows"))
     )

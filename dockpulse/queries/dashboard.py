@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import reports
-from dockpulse.queries._inputs import history_readings, hourly_mart, staged_history, station_mart
+from dockpulse.operators.network import hourly_conditions
+from dockpulse.queries._inputs import history_readings, staged_history, station_mart
 from dockpulse.sources.data_folder import read_history
 
 
@@ -34,17 +35,17 @@ def bike_type_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which local hours problems peak, and which kind dominates."""
-    return reports.hour_of_day_profile(hourly_mart(spark, data_dir))
+    return reports.hour_of_day_profile(hourly_conditions(staged_history(spark, data_dir)))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's problems and weather from day to day."""
-    return reports.daily_trend(hourly_mart(spark, data_dir))
+    return reports.daily_trend(hourly_conditions(staged_history(spark, data_dir)))
 
 
 def weather_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the hourly issue rate correlates with temperature and with precipitation."""
-    return reports.weather_relationship(hourly_mart(spark, data_dir))
+    return reports.weather_relationship(hourly_conditions(staged_history(spark, data_dir)))
 
 
 def availability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

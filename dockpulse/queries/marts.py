@@ -131,7 +131,7 @@ def hourly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's empty, full and issue rates."""
-    return network.hourly_rates(network_bins(spark, data_dir))
+    return network.hourly_rates(network.bin_totals(staged_history(spark, data_dir)))
 
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:

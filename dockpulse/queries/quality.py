@@ -96,7 +96,7 @@ def status_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations and bins that have more than one row."""
-    return checks.check_unique_key(staged_history(spark, data_dir))
+    return checks.repeated_keys(staged_history(spark, data_dir))
 
 
 def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,15 @@ import pytest
 
 from dockpulse.operators import cleaning, coverage, flows, outages, patterns, reports, sketches
 from dockpulse.operators.audit import raw_quality_report
+from dockpulse.operators.checks import run_checks
 from dockpulse.operators.network import network_hourly
 from dockpulse.operators.readings import latest_readings
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.operators.stations import station_performance
+from dockpulse.queries import all_queries
 from dockpulse.sources.data_folder import read_history
 from dockpulse.sources.snapshots import with_row_id
+from dockpulse.storage.workspace import materialize
 
 
 @pytest.fixture
@@ -52,10 +55,46 @@ def test_a_report_reads_only_the_columns_it_needs(raw):
     assert "PushedFilters: [IsNotNull(station_id)]" in plan
 
 
-@pytest.mark.parametrize("job", [cleaning.dedupe_snapshots, flows.station_hourly_flows])
-def test_readings_and_the_work_on_them_share_one_shuffle_and_one_sort(raw, job):
+@pytest.mark.parametrize(
+    "job, shuffles", [(cleaning.dedupe_snapshots, 1), (flows.station_hourly_flows, 2)]
+)
+def test_readings_are_reduced_before_their_first_shuffle(raw, job, shuffles):
     steps = steps_of(job(raw))
-    assert (steps.count("Scan"), steps.count("Exchange"), steps.count("Sort")) == (1, 1, 1)
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, shuffles)
+    assert steps[steps.index("Exchange") - 1] == "SortAggregate"
+
+
+def history_scans(rows):
+    return len(re.findall(r"^Location:.*station_snapshots", plan_of(rows), re.MULTILINE))
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("hour_of_day_profile", 1),
+        ("daily_trend", 1),
+        ("weather_relationship", 1),
+        ("hourly_rates", 1),
+        # Its summary took another.
+        ("profile_source", 1),
+    ],
+)
+def test_reports_scan_no_more_than_they_need(spark, tiny_dir, name, scans):
+    assert history_scans(all_queries()[name](spark, tiny_dir)) == scans
+
+
+def test_the_checks_scan_three_times_and_count_keys_only_behind_a_filter(raw):
+    staged = stage_snapshots(raw)
+    marts = materialize(station_performance(staged)), materialize(network_hourly(staged))
+    results = run_checks(staged, *marts)
+    steps = steps_of(results)
+    assert history_scans(results) == 3
+    assert steps[steps.index("BroadcastHashJoin") + 2 :][:2] == ["HashAggregate", "Exchange"]
+
+
+def test_revisions_read_only_the_history_that_the_feed_reaches(spark, tiny_dir):
+    revisions = all_queries()["feed_revisions"](spark, tiny_dir)
+    assert "GreaterThanOrEqual(tbin_utc," in plan_of(revisions)
 
 
 def test_time_series_never_meet_in_one_task(raw):
