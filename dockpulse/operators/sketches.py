@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.algorithms.quantiles import histograms, quantile
+from dockpulse.algorithms.skew import SALTS
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, SECOND
 from dockpulse.functions.columns import sum_or_zero
@@ -114,16 +115,18 @@ def sample_per_station(raw: DataFrame, size: int = 1000, seed: int = 0) -> DataF
 
     ``raw`` needs a ``row_id`` that tells copies apart; see ``snapshots.with_row_id``. The rows with
     the lowest hashes of seed and id are drawn, so every row is equally likely and a retried task
-    draws the same ones. Spark applies the limit in every task before the shuffle.
+    draws the same ones. Spark applies the limit in every task before the shuffle. It does so only
+    for small limits, so a large sample is first drawn from parts of each station.
     """
-    lowest_first = Window.partitionBy("station_id").orderBy("ticket")
-    return (
-        _population(raw)
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "row_id"))
-        .withColumn("place", F.row_number().over(lowest_first))
-        .where(F.col("place") <= size)
-        .drop("row_id", "ticket", "place")
-    )
+
+    def lowest(rows: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("ticket"))
+        return rows.withColumn("place", place).where(F.col("place") <= size)
+
+    rows = _population(raw).withColumn("ticket", F.xxhash64(F.lit(seed), "row_id"))
+    if size > int(raw.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = lowest(rows, "station_id", F.col("ticket") % SALTS)
+    return lowest(rows, "station_id").drop("row_id", "ticket", "place")
 
 
 def sampled_issue_rates(raw: DataFrame, sample: DataFrame) -> DataFrame:
