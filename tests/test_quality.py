@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.operators import audit, checks, profiling
-from dockpulse.operators.network import network_hourly
+from dockpulse.operators.network import HOURLY_RATES, network_hourly
 from dockpulse.operators.staging import stage_snapshots
-from dockpulse.operators.stations import station_performance
+from dockpulse.operators.stations import STATION_RATES, station_performance
 from dockpulse.storage.workspace import materialize
 from tests.edge_cases import EDGE_ROWS
 from tests.rows import at, frame, records, snapshot, sound_rows
@@ -101,3 +101,39 @@ def test_an_empty_mart_reconciles_unless_strict(sound):
         assert reconcile(staged, mart.limit(1)).count() == 1
         assert reconcile(staged, mart.limit(0)).isEmpty()
         assert reconcile(staged, mart.limit(0), strict=True).count() == 1
+
+
+RATE_VALUES = (0.0, 1.0, None, -1e-9, 1 + 1e-9)
+
+
+def rated(spark, key, rates):
+    """A made-up mart in which row ``10 * r + v`` has value v in rate r, and 0.5 in the others."""
+    rows = [
+        (10 * place + number, *[value if rate == changed else 0.5 for rate in rates])
+        for place, changed in enumerate(rates)
+        for number, value in enumerate(RATE_VALUES)
+    ]
+    return spark.createDataFrame(rows, ", ".join([f"{key} long", *(f"{r} double" for r in rates)]))
+
+
+def test_rates_pass_at_both_bounds_and_when_null_and_fail_just_outside(spark):
+    stations = rated(spark, "station_id", STATION_RATES)
+    hourly = rated(spark, "hour_start_utc", HOURLY_RATES)
+    outside = [(10 * place + number,) for place in range(5) for number in (3, 4)]
+    assert records(checks.check_station_rates(stations), "station_id") == outside
+    assert records(checks.check_hourly_rates(hourly), "hour_start_utc") == outside[:6]
+    found = checks.rate_range_violations(stations, hourly)
+    assert records(found, "relation", "rate_name", "rate_value") == sorted(
+        (relation, rate, value)
+        for relation, rates in (("stations", STATION_RATES), ("hourly", HOURLY_RATES))
+        for rate in rates
+        for value in RATE_VALUES[3:]
+    )
+
+
+def test_repeated_mart_keys_are_listed_unless_they_are_null(spark):
+    stations = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "station_id long")
+    hours = [(at(0),), (at(60),), (at(60),), (None,), (None,)]
+    hourly = spark.createDataFrame(hours, "hour_start_utc timestamp")
+    found = checks.mart_key_violations(stations, hourly)
+    assert records(found, *found.columns) == [("hourly", None, at(60), 2), ("stations", 1, None, 3)]
