@@ -29,42 +29,47 @@ def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes.take(below), "component": nodes.take(root[below])})
 
 
-def _merged(links: DataFrame) -> DataFrame:
-    """Union-find where the links are, and again once all the links from a node are together."""
-    reduced = links.mapInArrow(_union_find, links.schema)
-    return materialize(reduced.repartition("node").mapInArrow(_union_find, links.schema))
+def _forest(links: DataFrame) -> DataFrame:
+    """Per node, the ``targets`` that union-find gave it, one per task at most, and the smallest."""
+    return materialize(
+        links.mapInArrow(_union_find, links.schema)
+        .groupBy("node")
+        .agg(F.collect_set("component").alias("targets"))
+        .withColumn("component", F.array_min("targets"))
+    )
 
 
-def _is_settled(links: DataFrame) -> bool:
+def _is_settled(forest: DataFrame) -> bool:
     """Whether every node points to just one other, which itself points nowhere."""
-    ends = links.selectExpr("stack(2, node, 1, 0, component, 0, 1) AS (node, points, is_target)")
-    roles = ends.groupBy("node").agg((F.sum("points") + F.max("is_target")).alias("roles"))
+    ends = forest.selectExpr("stack(2, node, size(targets), 0, component, 0, 1) AS (id, out, into)")
+    roles = ends.groupBy("id").agg((F.sum("out") + F.max("into")).alias("roles"))
     return roles.where("roles > 1").count() == 0
 
 
-def _shortened(links: DataFrame) -> DataFrame:
-    """Point each link on to where its target points."""
-    onward = links.groupBy("node").agg(F.min("component")).toDF("component", "onward")
-    found = salted_lookup(links, onward, ["component"], spread_by="node")
-    return found.select("node", F.coalesce("onward", "component").alias("component"))
+def _shortened(forest: DataFrame) -> DataFrame:
+    """Link each node and its other targets to where its smallest target points.
+
+    Both sides of the join come straight from files, so Spark splits a target that many point to.
+    """
+    onward = forest.select("node", "component").toDF("component", "onward")
+    return forest.join(onward, "component", "left").selectExpr(
+        "explode(array_append(array_remove(targets, component), node)) AS node",
+        "coalesce(onward, component) AS component",
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the ``edges`` given as two columns of ids, each ``node`` and its ``component``.
 
     A component is named after its smallest node, which needs no row and has none. Passes of
-    union-find and path shortening alternate until nothing is left to merge. They do at least as
-    much as the small-star and large-star steps of Kiveris et al. ("Connected components in
-    MapReduce and beyond", 2014), so their number grows only with the logarithm of the graph's size.
-    No task receives more than its share of a node's links.
+    union-find and path shortening alternate until nothing is left to merge, like the small-star and
+    large-star steps of Kiveris et al. ("Connected components in MapReduce and beyond", 2014). Paths
+    shrink by a constant factor in each.
     """
-    pairs = edges.toDF("one", "other").where("one != other")
-    links = _merged(
-        pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS component")
-    )
-    while not _is_settled(links):
-        links = _merged(_shortened(links))
-    return links
+    forest = _forest(edges.toDF("node", "component").where("node != component"))
+    while not _is_settled(forest):
+        forest = _forest(_shortened(forest))
+    return forest.select("node", "component")
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str, spread_by: str) -> DataFrame:
