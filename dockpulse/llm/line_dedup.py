@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.skew import salted_lookup
+from dockpulse.algorithms.skew import narrowed_to, salted_lookup
 from dockpulse.llm.batches import scramble
-from dockpulse.llm.corpus import narrowed_to, sharing_a_key, shuffle_partitions
+from dockpulse.llm.corpus import sharing_a_key, shuffle_partitions
 from dockpulse.storage.workspace import materialize
 
 _DOCUMENT = ["doc_order", "text_hash"]

@@ -2,21 +2,25 @@
 
 Documents with the same shingle set are reduced to one. Those that agree on a band of their
 signatures share a bucket, and are linked if their full sets are similar enough. A bucket is never
-expanded into all its pairs:
+expanded into its pairs:
 
-1. Every member is compared with the bucket's pivot, the member that has most company in all its
-   buckets. That settles a group of copies of any size with one comparison per member.
-2. A member that is not yet in its pivot's component is a stray. Strays are compared with ever
-   larger tiers of their bucket until they join, or have met everyone. First, documents are ruled
-   out if too few of their shingles occur in any other component, as is the case when they merely
-   share a passage.
+1. It is divided into cells of a bounded size, each with a copy of its first document, the pivot.
+   A task verifies a cell and joins its documents by union-find. That settles a group of near
+   copies of any size with a few comparisons per member.
+2. In a bucket of several cells, a member that is not yet in the pivot's component is a stray. It
+   visits ever more of the other cells until it joins or has seen them all. First, documents are
+   ruled out if too few of their shingles occur in any other component, as is the case when they
+   merely share a passage.
 
-The components are therefore exactly those that comparing all pairs of every bucket would give.
+So no link is missed that comparing all pairs of every bucket would have needed.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +28,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.graph import connected_components, with_component
-from dockpulse.algorithms.skew import salted_lookup
+from dockpulse.algorithms.graph import connected_components
+from dockpulse.algorithms.skew import narrowed_to, salted_lookup
 from dockpulse.llm.batches import list_array, text_slices
-from dockpulse.llm.corpus import narrowed_to, or_empty, texts_of
+from dockpulse.llm.corpus import or_empty, sharing_a_key, texts_of
 from dockpulse.llm.minhash import band_keys, shingle_sets, super_minhash
 from dockpulse.storage.workspace import materialize
 
-_TIER_GROWTH = 128
-_MEMBERS_PER_BLOCK = 128
+Counts = TypeVar("Counts", Column, np.ndarray)
+
+CELL_DOCUMENTS = 256
+# By what factor the number of cells that a stray has seen grows with each pass.
+VISIT_GROWTH = 16
+_ROW = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,7 @@ class Similarity:
     bands: int = 40
     band_slots: int = 6
 
-    def holds(self, shared: Column, size: Column, other_size: Column) -> Column:
+    def holds(self, shared: Counts, size: Counts, other_size: Counts) -> Counts:
         """Whether sets of the two sizes that have ``shared`` elements in common are similar."""
         return 100 * shared >= self.percent * (size + other_size - shared)
 
@@ -60,12 +68,14 @@ def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         signatures = super_minhash(sets, similarity.bands * similarity.band_slots)
         keys = band_keys(signatures, similarity.bands).view(np.int64)
+        digests = [xxhash.xxh3_128_digest(found) for found in sets.each()]
+        is_unlinkable = (sets.sizes == 0) | batch["doc_id"].is_null().to_numpy(False)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "n_shingles": sets.sizes,
-                "set_hash": [xxhash.xxh3_128_digest(found) for found in sets.each()],
+                "set_hash": pa.array(digests, pa.binary(), mask=is_unlinkable),
                 "buckets": list_array(keys.ravel(), np.full(len(batch), similarity.bands)),
             }
         )
@@ -75,142 +85,157 @@ def _full_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], width)
         shingles = list_array(sets.elements.view(np.int64), sets.sizes)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
+        yield batch.select(["doc_id", "seats"]).append_column("shingles", shingles)
+
 
+def _originals(sketches: DataFrame) -> DataFrame:
+    """The first row with each ``set_hash``."""
+    first = F.min(F.struct(*_ROW, "buckets")).alias("first")
+    firsts = sketches.where("set_hash IS NOT NULL").groupBy("set_hash").agg(first)
+    return materialize(firsts.select("set_hash", "first.*"))
 
-def _with_original(sketches: DataFrame) -> DataFrame:
-    """Every row's ``original``: the smallest id with the same set, if that set is not empty."""
-    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    rows = sketches.drop("buckets").withColumn("set_hash", F.when(linkable, F.col("set_hash")))
-    firsts = rows.groupBy("set_hash").agg(F.min("doc_id").alias("first"))
-    found = salted_lookup(rows, firsts, ["set_hash"], spread_by="doc_id")
-    original = F.coalesce("first", "doc_id").alias("original")
-    return materialize(found.select("doc_id", "text_hash", "n_shingles", original))
 
+def _candidates(originals: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The originals that share a bucket, with their full ``shingles`` and their ``seats``.
 
-def _bucket_members(sketches: DataFrame, rows: DataFrame) -> DataFrame:
-    """The originals in each ``bucket`` of two or more, with its ``size`` and its ``pivot``."""
-    copies = rows.where("doc_id != original").select("doc_id", "text_hash").distinct()
-    originals = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").join(
-        copies, ["doc_id", "text_hash"], "left_anti"
+    A seat names a ``bucket``, its ``pivot`` and its number of ``cells``. That number is a power of
+    two, so buckets with much the same members are divided alike and can be verified together.
+    """
+    entries = originals.select(*_ROW, F.explode("buckets").alias("bucket"))
+    cells = F.expr(f"shiftleft(1L, int(greatest(ceil(log2(size / {CELL_DOCUMENTS})), 0)))")
+    shared = materialize(
+        entries.groupBy("bucket")
+        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+        .where("size > 1")
+        .select("bucket", "pivot", cells.alias("cells"))
     )
-    entries = originals.select("doc_id", "text_hash", F.explode("buckets").alias("bucket"))
-    sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = materialize(narrowed_to(entries, sizes, "bucket").join(sizes, "bucket"))
-
-    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    pivots = (
-        members.join(company, "doc_id")
-        .groupBy("bucket")
-        .agg(F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("pivot"))
+    seated = materialize(
+        narrowed_to(entries, shared, "bucket")
+        .join(shared, "bucket")
+        .groupBy(*_ROW)
+        .agg(F.collect_list(F.struct(*shared.columns)).alias("seats"))
     )
-    return materialize(salted_lookup(members, pivots, ["bucket"], spread_by="doc_id"))
+    found = narrowed_to(texts, seated, "doc_id").dropDuplicates(_ROW).join(seated, _ROW)
+    columns = seated.selectExpr("doc_id", "seats", "CAST(NULL AS array<long>) AS shingles").schema
+    return materialize(found.mapInArrow(partial(_full_sets, width=width), columns))
 
 
-def _sets_of(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The full ``shingles`` of the documents that are in a bucket."""
-    wanted = members.select("doc_id", "text_hash").distinct()
-    found = narrowed_to(texts, wanted, "doc_id").join(wanted, ["doc_id", "text_hash"], "left_semi")
-    return materialize(
-        found.dropDuplicates(["doc_id", "text_hash"]).mapInArrow(
-            partial(_full_sets, width=width), "doc_id long, shingles array<long>"
+def _roots(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
+    """For each set of a cell, the first that a chain of similar sets leads to.
+
+    One set at a time is compared with all others. The members of the largest group need no turn,
+    since a link that leaves the group is found from its other end.
+    """
+    sizes = np.array([len(found) for found in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, elements = np.unique(np.concatenate(sets), return_inverse=True)
+    roots, had_turn = np.arange(len(sets)), np.zeros(len(sets), bool)
+    while len(waiting := np.flatnonzero(~had_turn & (roots != np.bincount(roots).argmax()))):
+        turn = waiting[0]
+        in_set = np.zeros(len(distinct), bool)
+        in_set[elements[starts[turn] : starts[turn] + sizes[turn]]] = True
+        shared = np.add.reduceat(in_set[elements], starts, dtype=np.int64)
+        joined = roots[similarity.holds(shared, sizes, sizes[turn])]
+        roots[np.isin(roots, joined)] = joined.min()
+        had_turn[turn] = True
+    return roots
+
+
+def _verify_cells(
+    batches: Iterable[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    rows = (
+        (cell, doc_id, shingles.values.to_numpy())
+        for batch in batches
+        for cell, doc_id, shingles in zip(
+            batch["cell"].to_pylist(), batch["doc_id"].to_pylist(), batch["shingles"]
         )
     )
+    links = [np.zeros((2, 0), np.int64)]
+    for _, members in groupby(rows, itemgetter(0)):
+        _, doc_ids, sets = zip(*members)
+        links.append(np.stack([doc_ids, np.take(doc_ids, _roots(sets, similarity))]))
+    yield pa.record_batch(list(np.concatenate(links, axis=1)), names=["node", "component"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of ``doc_id`` and ``other`` whose full sets are similar."""
-    pairs = materialize(pairs.where("doc_id != other").distinct())
-    compared = pairs.join(sets, "doc_id").join(sets.toDF("other", "other_shingles"), "other")
-    shared, size, other_size = (
-        F.size(shingles).cast("long")
-        for shingles in (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles")
+def _links(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """The verified links among documents that come with the ``cells`` they are to be put in."""
+    return (
+        visits.select(F.explode(F.array_distinct("cells")).alias("cell"), "doc_id", "shingles")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "doc_id")
+        .mapInArrow(partial(_verify_cells, similarity=similarity), "node long, component long")
     )
-    counted = compared.select(
-        "doc_id", "other", shared.alias("shared"), size.alias("size"), other_size.alias("rest")
+
+
+def _cells(seat: Column, steps: Column) -> Column:
+    """The cells of a seat's bucket that lie so many ``steps`` from the document's own."""
+    own = F.pmod(F.xxhash64("doc_id"), seat["cells"])
+    return F.transform(
+        steps, lambda step: F.xxhash64(seat["pivot"], seat["cells"], (own + step) % seat["cells"])
     )
-    is_link = similarity.holds(F.col("shared"), F.col("size"), F.col("rest"))
-    return materialize(counted).where(is_link).select("doc_id", "other")
 
 
-def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that have a stray, with their ``component`` and ``is_stray``."""
-    labelled = (
-        members.drop("component", "is_stray")
+def _own_cells(seat: Column) -> Column:
+    last = F.when(F.col("doc_id") == seat["pivot"], seat["cells"] - 1).otherwise(0)
+    return _cells(seat, F.sequence(F.lit(0).cast("long"), last))
+
+
+def _open_buckets(seats: DataFrame, components: DataFrame) -> DataFrame | None:
+    """The seats of the buckets that have a stray, if any, with ``component`` and ``is_stray``."""
+    labelled = materialize(
+        seats.select("doc_id", "bucket", "pivot", "cells")
         .join(components.toDF("doc_id", "component"), "doc_id", "left")
         .join(components.toDF("pivot", "home"), "pivot", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
         .withColumn("is_stray", F.col("component") != F.coalesce("home", "pivot"))
-        .drop("home")
     )
-    labelled = materialize(labelled)
-    with_stray = materialize(labelled.where("is_stray").select("bucket").distinct())
-    return labelled.join(with_stray, "bucket", "left_semi")
-
+    strays = labelled.where("is_stray")
+    if strays.count() == 0:
+        return None
+    return labelled.join(materialize(strays.select("bucket").distinct()), "bucket", "left_semi")
 
-def _still_linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may yet link to another component.
 
-    Adds ``n_shingles`` and ``reach``, the number of them that occur in another component. No link
-    that is still to be found can have more in common.
-    """
-    owners = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
-    shingles = owners.select(
+def _still_linkable(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats of the documents that have enough shingles in common with other components."""
+    owners = candidates.join(seats.select("doc_id", "component").distinct(), "doc_id")
+    shingles = materialize(owners.drop("seats")).select(
         "doc_id",
         "component",
-        F.size("shingles").cast("long").alias("n_shingles"),
+        F.size("shingles").cast("long").alias("size"),
         F.explode("shingles").alias("shingle"),
     )
-    spans = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("many"))
-    common = materialize(spans.where("many").select("shingle"))
-    reach = (
-        narrowed_to(shingles, common, "shingle")
-        .join(common, "shingle", "left_semi")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.count("*").alias("reach"))
-        .where(similarity.holds(F.col("reach"), F.col("n_shingles"), F.col("reach")))
-    )
-    return materialize(members.join(reach, "doc_id"))
-
-
-def _tier_pairs(members: DataFrame, tier: range, similarity: Similarity) -> DataFrame:
-    """Each stray with the members of other components whose seat in its bucket is in ``tier``.
-
-    Seats are dealt by hash and joined in blocks, so that a large bucket spreads over many tasks.
-    """
-    seated = members.withColumn("seat", F.pmod(F.xxhash64("doc_id"), "size"))
-    others = seated.where(F.col("seat").between(tier.start, tier.stop - 1)).selectExpr(
-        "bucket",
-        f"seat div {_MEMBERS_PER_BLOCK} AS block",
-        "doc_id AS other",
-        "component AS other_component",
-        "n_shingles AS other_size",
-        "reach AS other_reach",
+    linkable = (
+        sharing_a_key(shingles, "shingle", owner="component")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(similarity.holds(F.col("count"), F.col("size"), F.col("count")))
     )
-    first, last = tier.start // _MEMBERS_PER_BLOCK, f"least(size, {tier.stop}) - 1"
-    blocks = F.expr(f"explode(sequence({first}L, ({last}) div {_MEMBERS_PER_BLOCK}))")
-    strays = members.where("is_stray").withColumn("block", blocks)
-    at_best = F.least("reach", "other_reach")
-    return (
-        strays.join(others, ["bucket", "block"])
-        .where("component != other_component")
-        .where(similarity.holds(at_best, F.col("n_shingles"), F.col("other_size")))
-        .selectExpr("greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other")
-    )
-
-
-def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    stars = members.selectExpr("doc_id", "pivot AS other")
-    components = connected_components(_verified(stars, sets, similarity))
-    members = _still_linkable(_open_buckets(members, components), sets, similarity)
-    tier = range(_TIER_GROWTH)
-    while not members.where("is_stray").isEmpty():
-        links = _verified(_tier_pairs(members, tier, similarity), sets, similarity)
-        members = members.where(F.col("size") > tier.stop)
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-            members = _open_buckets(members, components)
-        tier = range(tier.stop, tier.stop * _TIER_GROWTH)
+    return materialize(seats.join(linkable, "doc_id", "left_semi"))
+
+
+def _visits(seats: DataFrame, candidates: DataFrame, steps: range) -> DataFrame:
+    """Every member in its own cell, and every stray also in those that are ``steps`` further on."""
+    seat = F.struct("pivot", "cells")
+    further = F.sequence(F.lit(steps.start).cast("long"), F.least("cells", F.lit(steps.stop)) - 1)
+    visited = F.when(F.col("is_stray"), F.array_append(further, 0)).otherwise(F.array(F.lit(0)))
+    cells = F.flatten(F.collect_list(_cells(seat, visited))).alias("cells")
+    return candidates.join(seats.groupBy("doc_id").agg(cells), "doc_id")
+
+
+def _components(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    at_home = candidates.withColumn("cells", F.flatten(F.transform("seats", _own_cells)))
+    components = connected_components(_links(at_home, similarity))
+    seats, steps = candidates.select("doc_id", F.inline("seats")), range(1, VISIT_GROWTH)
+    while (seats := seats.where(F.col("cells") > steps.start)).count():
+        if (seats := _open_buckets(seats, components)) is None:
+            break
+        seats = _still_linkable(seats, candidates, similarity)
+        if seats.where("is_stray").count() == 0:
+            break
+        links = _links(_visits(seats, candidates, steps), similarity)
+        components = connected_components(components.union(links))
+        steps = range(steps.stop, steps.stop * VISIT_GROWTH)
     return components
 
 
@@ -223,11 +248,13 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
             "doc_id long, text_hash long, n_shingles long, set_hash binary, buckets array<long>",
         )
     )
-    rows = _with_original(sketches)
-    members = _bucket_members(sketches, rows)
-    sets = _sets_of(members, texts, similarity.shingle_words)
-    components = _components(members.drop("text_hash"), sets, similarity)
-    return with_component(rows, components, "original", spread_by="doc_id")
+    originals = _originals(sketches)
+    components = _components(_candidates(originals, texts, similarity.shingle_words), similarity)
+    by_set = originals.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
+        "set_hash", F.coalesce("component", "doc_id").alias("component")
+    )
+    rows = salted_lookup(sketches.drop("buckets"), by_set, ["set_hash"], spread_by="doc_id")
+    return rows.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -250,12 +277,11 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each group, with all its columns. Of repeated rows, one stays."""
-    identity = ["doc_id", "text_hash"]
-    dropped = _grouped(documents, similarity).where("component != doc_id").select(*identity)
+    dropped = _grouped(documents, similarity).where("component != doc_id").select(*_ROW)
     rows = documents.select(
         F.col("doc_id").cast("long"),
         F.xxhash64(or_empty("text")).alias("text_hash"),
         F.struct("*").alias("row"),
     )
-    distinct = rows.dropDuplicates(identity)
-    return distinct.join(materialize(dropped), identity, "left_anti").select("row.*")
+    distinct = rows.dropDuplicates(_ROW)
+    return distinct.join(materialize(dropped), _ROW, "left_anti").select("row.*")
