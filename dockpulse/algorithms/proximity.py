@@ -2,7 +2,7 @@
 
 Placeholder coordinates can put a large share of all stations on one spot, so the searches work on
 distinct spots and keep only as many stations of a spot as can appear in an answer. They can also
-crowd a small area, so searches for the nearest start small, and searches for links thin it out.
+crowd a small area, so searches for the nearest shrink there, and searches for links thin it out.
 """
 
 import math
@@ -23,8 +23,10 @@ _TOLERANCE_M = 1
 _TOP_LEVEL = math.ceil(math.log2(2 * EARTH_RADIUS_M))
 # Into how many steps per axis ``touching_groups`` divides a clique when it thins out its spots.
 _PATCHES_PER_AXIS = 8
-# More spots than this in one cell are too many to compare with each other.
-CROWD_LIMIT = 2000
+# A search for the nearest has this many levels, each with a quarter of the reach of the one before.
+_SEARCH_LEVELS = 5
+# A cell with this many targets is dense enough to search it at its own, finer level.
+_DENSE_CELL_TARGETS = 8
 
 
 def _reaching(rows: DataFrame, reach_m: Column | float, size_m: Column | float) -> DataFrame:
@@ -45,41 +47,77 @@ def _bounding_box() -> list[Column]:
 
 
 def pairs_within(
-    probes: DataFrame, targets: DataFrame, radius_m: float, on: Sequence[str] = ()
+    probes: DataFrame, targets: DataFrame, radius_m: Column | float, on: Sequence[str] = ()
 ) -> DataFrame:
     """Each probe with every target that has the same ``on`` columns and lies within the radius.
 
     Both sides need a ``spot``. The target comes as the struct ``other``, with ``distance_m``.
     Probes are copied into at most eight cells and targets not at all, so probes should be the
-    smaller side.
+    smaller side. A radius that is a column may depend only on the ``on`` columns.
     """
     reach = radius_m + _TOLERANCE_M
     filed = targets.select(
         *on, cell_of("spot", 2 * reach).alias("cell"), F.struct("*").alias("other")
     )
     same_cell = all_of(F.expr(f"probe.{key} = target.{key}") for key in (*on, "cell"))
-    is_close = squared_chord("spot", "other.spot") <= reach**2
+    is_close = squared_chord("spot", "other.spot") <= F.col("reach") * F.col("reach")
     # Size estimates do not see rows being copied, so they must not be trusted with a broadcast.
     return (
-        _reaching(probes, reach, 2 * reach)
+        _reaching(probes.withColumn("reach", F.lit(reach)), reach, 2 * reach)
         .alias("probe")
         .join(filed.hint("merge").alias("target"), same_cell & is_close)
         .select("probe.*", "other", distance_m("spot", "other.spot").alias("distance_m"))
-        .where(F.col("distance_m") <= radius_m)
-        .drop("cell")
+        .where(F.col("distance_m") + _TOLERANCE_M <= F.col("reach"))
+        .drop("cell", "reach")
     )
 
 
-def search_radii(stations: DataFrame, radius_m: float, crowd_limit: int) -> list[float]:
-    """The radii at which to search for nearest stations, each pass taking what the last left open.
+def nearest_candidates(
+    probes: DataFrame, targets: DataFrame, radius_m: float, on: Sequence[str]
+) -> DataFrame:
+    """Enough ``pairs_within`` the radius to hold each probe's nearest targets, ties included.
+
+    A probe, one per spot and ``on``, has a bitmap of ``needs``, and a target one of the needs that
+    it ``helps`` with. A pair's ``helps`` are the bits that it is a candidate for.
 
-    That is ``radius_m`` alone unless an area is crowded. Then the radius doubles from a few metres,
-    so that the stations of the crowd are done with before it takes in all of them.
+    Each need is searched only as far as the density around its spot requires: if a small cell
+    around the probe is dense and holds a helper, nothing beyond its diagonal can be nearest.
+    The spots of a crowd are thus not compared with the whole crowd. ``targets`` is read twice.
     """
-    cells = stations.groupBy(cell_of("spot", radius_m))
-    crowded = cells.agg((F.approx_count_distinct("spot") > crowd_limit).alias("is_crowded"))
-    halvings = 0 if crowded.where("is_crowded").isEmpty() else int(math.log2(radius_m)) - 1
-    return [radius_m / 2**times for times in range(max(halvings, 0), -1, -1)]
+    reach = radius_m / F.pow(F.lit(4.0), "level")
+    finer = range(1, _SEARCH_LEVELS)
+
+    def filed(rows: DataFrame) -> DataFrame:
+        by_level = rows.withColumn("level", F.explode(F.lit(list(finer))))
+        return by_level.withColumn("cell", clique_of("spot", reach))
+
+    dense = materialize(
+        filed(targets)
+        .groupBy(*on, "level", "cell")
+        .agg(F.bit_or("helps").alias("covered"), F.count("*").alias("members"))
+        .where(F.col("members") >= _DENSE_CELL_TARGETS)
+    )
+    # The needs that can be met at each level or a finer one. The full radius, level 0, takes all.
+    met = [f"bit_or(if(level >= {level}, needs & zeroifnull(covered), 0L))" for level in finer]
+    divided = (
+        filed(probes)
+        .join(dense, [*on, "level", "cell"], "left")
+        .groupBy(*probes.columns)
+        .agg(F.expr(f"array(needs, {', '.join(met)}, 0L) AS met"))
+        .withColumn("level", F.explode(F.lit([0, *finer])))
+        .withColumn("needs", F.expr("met[level] ^ met[level + 1]"))
+        .where("needs != 0")
+    )
+    finest = dense.agg(F.zeroifnull(F.max("level"))).scalar()
+    at_each_level = targets.withColumn("finest", finest).selectExpr(
+        *targets.columns, "explode(sequence(0, finest)) AS level"
+    )
+    searched = F.least(reach + _TOLERANCE_M, F.lit(radius_m))
+    return (
+        pairs_within(divided.drop("met"), at_each_level, searched, [*on, "level"])
+        .withColumn("helps", F.expr("needs & other.helps"))
+        .where("helps != 0")
+    )
 
 
 def _first_of_each_spot(rows: DataFrame, count: int, *order: str) -> DataFrame:
@@ -147,7 +185,7 @@ def nearest_neighbors(stations: DataFrame, k: int) -> DataFrame:
     )
 
 
-def clique_of(spot: str, radius_m: float) -> Column:
+def clique_of(spot: str, radius_m: Column | float) -> Column:
     """The cell around a spot whose diagonal is the radius, so that all in it are within reach."""
     return cell_of(spot, radius_m / math.sqrt(3))
 

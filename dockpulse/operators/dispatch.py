@@ -3,21 +3,17 @@
 The rule is sequential: go through all pairs by distance, receiver id and donor id, and accept each
 whose stations are both still free. But a pair that comes first for both its stations is accepted
 whatever happens elsewhere, so all such pairs can be settled at once, in parallel. That is repeated
-until a count shows that what is left of every hour fits a task, which then applies the rule as is.
+until no free receiver has a free donor in reach.
 
 The receivers or donors on one spot form a *queue* in id order, known by its ``head``. Distances are
-taken between queues, so stations that share a spot never multiply the pairs. Where distinct spots
-crowd an area, the shortest distances are matched first, before the longer pairs are even formed.
+taken between queues, so stations that share a spot never multiply the pairs.
 """
 
-import heapq
-from collections import defaultdict, deque
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.proximity import CROWD_LIMIT, pairs_within, search_radii
+from dockpulse.algorithms.ordering import ranked
+from dockpulse.algorithms.proximity import nearest_candidates
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR
 from dockpulse.functions.columns import union_all
@@ -27,10 +23,8 @@ from dockpulse.storage.workspace import materialize
 
 MAX_TRIP_M = 1500
 DONOR_FILL = 0.75
-# The most stations and lanes of one hour that a single task is given.
-TASK_ROW_LIMIT = 250_000
 
-_MATCH_COLUMNS = ("time_bin", "receiver_id", "donor_id", "distance_m", "bikes_to_move")
+_QUEUE = ["time_bin", "is_donor", "spot"]
 
 
 def _candidates(raw: DataFrame, stations: DataFrame) -> DataFrame:
@@ -52,129 +46,77 @@ def _candidates(raw: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _queued(candidates: DataFrame) -> DataFrame:
-    queue = Window.partitionBy("time_bin", "is_donor", "spot").orderBy("station_id")
-    return candidates.withColumns(
-        {"head": F.first("station_id").over(queue), "place": F.row_number().over(queue)}
+def _first_choices(waiting: DataFrame, radius_m: float) -> DataFrame:
+    """Per queue with any in reach, the head of its ``choice`` and of an equally near ``rival``."""
+    queues = materialize(
+        waiting.groupBy(*_QUEUE).agg(
+            F.min("station_id").alias("head"), F.min("rank").alias("head_rank")
+        )
     )
-
-
-def _lanes(waiting: DataFrame, radius_m: float) -> DataFrame:
-    """Every receiver queue with every donor queue in reach."""
-    heads = waiting.where("place = 1").select("time_bin", "is_donor", "head", "spot")
-    receivers, donors = heads.where("NOT is_donor"), heads.where("is_donor")
-    pairs = pairs_within(receivers, donors, radius_m, on=["time_bin"])
-    return pairs.selectExpr("time_bin", "head AS receiver", "other.head AS donor", "distance_m")
-
-
-def _settle_first_choices(waiting: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Pair off, place by place, every two queues that are each other's first choice.
-
-    A queue's stations qualify only up to the id at which an equally near rival queue takes over.
-    """
-    for side, other in (("receiver", "donor"), ("donor", "receiver")):
-        choices = Window.partitionBy("time_bin", side).orderBy("distance_m", other)
-        is_tied = F.lead("distance_m").over(choices) == F.col("distance_m")
-        lanes = lanes.withColumns(
+    probes = queues.selectExpr("*", "NOT is_donor AS side", "1L AS needs")
+    targets = queues.selectExpr("time_bin", "spot", "head", "is_donor AS side", "1L AS helps")
+    nearest_first = Window.partitionBy("time_bin", "head").orderBy("distance_m", "choice")
+    is_tied = F.lead("distance_m").over(nearest_first) == F.col("distance_m")
+    return materialize(
+        nearest_candidates(probes, targets, radius_m, on=["time_bin", "side"])
+        .selectExpr(*queues.columns, "distance_m", "other.head AS choice")
+        .withColumns(
             {
-                f"{side}_choice": F.row_number().over(choices),
-                f"{other}_rival": F.when(is_tied, F.lead(other).over(choices)),
+                "preference": F.row_number().over(nearest_first),
+                "rival": F.when(is_tied, F.lead("choice").over(nearest_first)),
             }
         )
-
-    def members(side: str) -> DataFrame:
-        return waiting.selectExpr(
-            "time_bin",
-            "place",
-            f"head AS {side}",
-            f"station_id AS {side}_id",
-            f"amount AS {side}_amount",
-        )
-
-    return (
-        lanes.where("receiver_choice = 1 AND donor_choice = 1")
-        .join(members("receiver"), ["time_bin", "receiver"])
-        .join(members("donor"), ["time_bin", "donor", "place"])
-        .where("(receiver_id < receiver_rival AND donor_id < donor_rival) IS NOT FALSE")
-        .withColumn("bikes_to_move", F.least("receiver_amount", "donor_amount"))
-        .select(*_MATCH_COLUMNS)
+        .where("preference = 1")
     )
 
 
-def _unmatched(candidates: DataFrame, matches: DataFrame) -> DataFrame:
-    matched = matches.selectExpr("time_bin", "explode(array(receiver_id, donor_id)) AS station_id")
-    return candidates.join(matched, ["time_bin", "station_id"], "left_anti")
-
+def _meetings(waiting: DataFrame, choices: DataFrame) -> DataFrame:
+    """Line up each queue, place by place, opposite its choice.
 
-def _on_a_lane(waiting: DataFrame, lanes: DataFrame) -> DataFrame:
-    heads = lanes.selectExpr("time_bin", "explode(array(receiver, donor)) AS head").distinct()
-    return waiting.join(heads, ["time_bin", "head"], "left_semi")
-
-
-def _match_one_hour(waiting: pa.Table, lanes: pa.Table) -> pa.Table:
-    """Apply the sequential rule. A lane is filed under the ids at the front of its two queues."""
-    queues = defaultdict(deque)
-    for row in waiting.sort_by("station_id").select(["head", "station_id", "amount"]).to_pylist():
-        queues[row["head"]].append((row["station_id"], row["amount"]))
-    columns = [lanes[name].to_pylist() for name in ("distance_m", "receiver", "donor")]
-    pending = [(distance, *heads, heads) for distance, *heads in zip(*columns)]
-    heapq.heapify(pending)
-
-    matches = []
-    while pending:
-        distance, receiver_id, donor_id, heads = heapq.heappop(pending)
-        receivers, donors = (queues[head] for head in heads)
-        if receivers and donors and (receivers[0][0], donors[0][0]) == (receiver_id, donor_id):
-            bikes = min(receivers.popleft()[1], donors.popleft()[1])
-            matches.append((receiver_id, donor_id, distance, bikes))
-        if receivers and donors:
-            heapq.heappush(pending, (distance, receivers[0][0], donors[0][0], heads))
-
-    id_type = waiting.schema.field("station_id").type
-    found = [
-        pa.array([match[index] for match in matches], kind)
-        for index, kind in enumerate((id_type, id_type, pa.int64(), pa.int64()))
-    ]
-    hour = waiting["time_bin"][: len(matches)].cast(pa.timestamp("us", "UTC"))
-    return pa.table([hour, *found], names=_MATCH_COLUMNS)
-
-
-def _largest_hour(waiting: DataFrame, lanes: DataFrame) -> int:
-    rows = waiting.select("time_bin").union(lanes.select("time_bin"))
-    return rows.groupBy("time_bin").count().agg(F.max("count")).first()[0] or 0
-
-
-def _match_within(candidates: DataFrame, radius_m: float, task_limit: int) -> DataFrame:
-    """All the matches up to the radius."""
-    settled = []
-    while True:
-        waiting = materialize(_queued(candidates))
-        lanes = materialize(_lanes(waiting, radius_m))
-        if _largest_hour(waiting, lanes) <= task_limit:
-            break
-        settled.append(materialize(_settle_first_choices(waiting, lanes)))
-        candidates = _unmatched(_on_a_lane(waiting, lanes), settled[-1])
+    A ``receiver`` and a ``donor`` meet where their queues chose each other. They are a match unless
+    an equally near rival queue has a smaller id at its head than one of them.
+    """
 
-    columns = lanes.withColumn("bikes_to_move", F.col("distance_m")).toDF(*_MATCH_COLUMNS).schema
-    hours = waiting.drop("spot").groupBy("time_bin").cogroup(lanes.groupBy("time_bin"))
-    return union_all([*settled, hours.applyInArrow(_match_one_hour, columns)])
+    def member(is_donor: bool) -> Column:
+        row = F.struct(*waiting.columns, "distance_m", "rival")
+        return F.max(F.when(F.col("is_donor") == is_donor, row))
+
+    both_heads = F.least("head", "choice"), F.greatest("head", "choice")
+    return materialize(
+        waiting.join(choices, _QUEUE)
+        .groupBy("time_bin", *both_heads, F.col("rank") - F.col("head_rank"))
+        .agg(member(False).alias("receiver"), member(True).alias("donor"))
+        .selectExpr(
+            "receiver",
+            "donor",
+            "receiver IS NOT NULL AND donor IS NOT NULL"
+            " AND (receiver.station_id < donor.rival AND donor.station_id < receiver.rival)"
+            " IS NOT FALSE AS is_match",
+        )
+    )
 
 
 def match_surplus_to_empty(
-    raw: DataFrame,
-    stations: DataFrame,
-    radius_m: float = MAX_TRIP_M,
-    task_limit: int = TASK_ROW_LIMIT,
-    crowd_limit: int = CROWD_LIMIT,
+    raw: DataFrame, stations: DataFrame, radius_m: float = MAX_TRIP_M
 ) -> DataFrame:
     """For each full hour, which donor should send how many bikes to which empty station.
 
     A donor is at least three quarters full. A move takes neither station past half full.
     """
-    matches, candidates = [], _candidates(raw, stations)
-    *shorter, longest = search_radii(stations, radius_m, crowd_limit)
-    for reach in shorter:
-        candidates = materialize(candidates)
-        matches.append(materialize(_match_within(candidates, reach, task_limit)))
-        candidates = _unmatched(candidates, matches[-1])
-    return union_all([*matches, _match_within(candidates, longest, task_limit)])
+    in_queue_order = ranked(materialize(_candidates(raw, stations)), [*_QUEUE, "station_id"])
+    waiting, passes = materialize(in_queue_order), []
+    while not passes or not waiting.isEmpty():
+        passes.append(_meetings(waiting, _first_choices(waiting, radius_m)))
+        either = F.inline(F.array_compact(F.array("receiver", "donor")))
+        waiting = passes[-1].where("NOT is_match").select(either).select(*waiting.columns)
+    return (
+        union_all(passes)
+        .where("is_match")
+        .selectExpr(
+            "receiver.time_bin",
+            "receiver.station_id AS receiver_id",
+            "donor.station_id AS donor_id",
+            "receiver.distance_m",
+            "least(receiver.amount, donor.amount) AS bikes_to_move",
+        )
+    )

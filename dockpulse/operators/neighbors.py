@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.algorithms.presence import block_start, seen_slots, slots_where, unpack
-from dockpulse.algorithms.proximity import (
-    CROWD_LIMIT,
-    nearest_neighbors,
-    pairs_within,
-    search_radii,
-)
+from dockpulse.algorithms.proximity import nearest_candidates, nearest_neighbors, pairs_within
 from dockpulse.algorithms.series import SLICE_KEYS
-from dockpulse.algorithms.skew import salted_lookup
+from dockpulse.algorithms.skew import SALTS, salted_lookup
+from dockpulse.functions.columns import hash_bucket
 from dockpulse.functions.conditions import EMPTY, FULL, VALID, is_valid
 from dockpulse.functions.statistics import correlation
 from dockpulse.storage.workspace import materialize
@@ -56,34 +52,22 @@ def _relief_bitmaps(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _first_to_help(helpers: DataFrame, *order: str) -> DataFrame:
-    """Give each bin of a place to its first helper in ``order``, which leaves 48 rows at most."""
-    before = Window.partitionBy(*_PLACE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _first_to_help(helpers: DataFrame, group: Sequence[str], *order: str) -> DataFrame:
+    """Give each bin of a group to its first helper in ``order``, which leaves 48 rows at most."""
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     uncovered = F.bitwise_not(F.zeroifnull(F.bit_or("helps").over(before)))
     return helpers.withColumn("helps", F.col("helps").bitwiseAND(uncovered)).where("helps != 0")
 
 
-def _nearest_helpers(wants: DataFrame, helpers: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """For the bins that each place ``needs``, the nearest of the ``helpers`` within reach."""
-    radius_m, *wider = radii
-    offers = pairs_within(wants, helpers, radius_m, on=["block_start", "kind"]).selectExpr(
-        *_PLACE, "other.alternative_id", "distance_m", "needs & other.helps AS helps"
-    )
-    found = _first_to_help(offers.where("helps != 0"), "distance_m", "alternative_id")
-    if not wider:
-        return found
-    found = materialize(found)
-    # Every bin that was helped is set once in each table, and so cancels out.
-    both = wants.union(found.select(*_PLACE, "helps"))
-    unmet = both.groupBy(*_PLACE).agg(F.bit_xor("needs").alias("needs")).where("needs != 0")
-    return found.unionByName(_nearest_helpers(materialize(unmet), helpers, wider))
+def _helpers(blocks: DataFrame) -> DataFrame:
+    """The stations that are first to help at their spot. A spot is thinned out in parts first."""
+    salted = blocks.where("helps != 0").withColumn("salt", hash_bucket("station_id", SALTS))
+    thinned = _first_to_help(salted, [*_PLACE, "salt"], "station_id")
+    return _first_to_help(thinned, _PLACE, "station_id").select(*_PLACE, "helps", "station_id")
 
 
 def nearest_alternative(
-    readings: DataFrame,
-    stations: DataFrame,
-    radius_m: float = NEARBY_M,
-    crowd_limit: int = CROWD_LIMIT,
+    readings: DataFrame, stations: DataFrame, radius_m: float = NEARBY_M
 ) -> DataFrame:
     """For every empty or full reading, the nearest station with a bike or a free dock in that bin.
 
@@ -93,10 +77,11 @@ def nearest_alternative(
     blocks = materialize(_relief_bitmaps(readings, stations))
     stranded = blocks.where("needs != 0")
     wants = stranded.groupBy(*_PLACE).agg(F.bit_or("needs").alias("needs"))
-    alike = blocks.groupBy(*_PLACE, "helps").agg(F.min("station_id").alias("alternative_id"))
-    helpers = _first_to_help(alike, "alternative_id")
+    offers = nearest_candidates(
+        wants, materialize(_helpers(blocks)), radius_m, on=["block_start", "kind"]
+    ).selectExpr(*_PLACE, "other.station_id AS alternative_id", "distance_m", "helps")
     answers = (
-        _nearest_helpers(wants, helpers, search_radii(stations, radius_m, crowd_limit))
+        _first_to_help(offers, _PLACE, "distance_m", "alternative_id")
         .groupBy(*_PLACE)
         .agg(F.collect_list(F.struct("helps", "alternative_id", "distance_m")).alias("answers"))
     )
@@ -107,6 +92,16 @@ def nearest_alternative(
     )
 
 
+def _nearby_pairs(stations: DataFrame, radius_m: float) -> DataFrame:
+    """Distinct spots are paired, and only then expanded, with a salt, into their stations."""
+    placed = stations.select("station_id", "spot")
+    spots = placed.select("spot").distinct()
+    near = pairs_within(spots, spots, radius_m).selectExpr("spot", "other.spot AS to", "distance_m")
+    reached = materialize(salted_lookup(placed, near, ["spot"], spread_by="station_id"))
+    pairs = salted_lookup(reached, placed.toDF("neighbor_id", "to"), ["to"], spread_by="station_id")
+    return pairs.where("station_id < neighbor_id").select("station_id", "neighbor_id", "distance_m")
+
+
 def neighbor_correlation(
     readings: DataFrame, stations: DataFrame, radius_m: float = NEARBY_M
 ) -> DataFrame:
@@ -116,12 +111,7 @@ def neighbor_correlation(
     they belong to. Pairs are joined block by block, and the shared bins are only unpacked on their
     way into the aggregate, so no row per pair and bin is ever shuffled.
     """
-    spots = stations.select("station_id", "spot")
-    pairs = materialize(
-        pairs_within(spots, spots, radius_m)
-        .where("station_id < other.station_id")
-        .selectExpr("station_id", "other.station_id AS neighbor_id", "distance_m")
-    )
+    pairs = materialize(_nearby_pairs(stations, radius_m))
     in_bin_order = F.sort_array(F.collect_list(F.struct("time_bin", "bikes")))["bikes"]
     blocks = materialize(
         readings.where(is_valid())
