@@ -1,30 +1,33 @@
 """Daily van routes that carry bikes from full to empty high-priority stations.
 
-Spark works out what each station needs and divides the work into crews of bounded size, by day and
-district. A busy district's stations are dealt out by hash, so that every crew gets both full and
-empty ones. A task then routes one crew's vans with the nearest-neighbour heuristic.
+Bikes are first paired with the docks that need them, within grid cells that grow from a street to
+as far as a van can go. Each grid is shifted against the last, so no border parts two stations for
+long. The transfers are then ordered along a curve that keeps neighbours together, and a van takes
+one after the other until its shift is full.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from dockpulse.algorithms.skew import with_group_totals
+from dockpulse.algorithms.ordering import range_slices, total, with_preceding
 from dockpulse.functions import clock
 from dockpulse.functions.clock import LOCAL_ZONE
+from dockpulse.functions.columns import union_all
 from dockpulse.functions.conditions import is_valid
-from dockpulse.functions.geo import AXES, cell_of
+from dockpulse.functions.geo import AXES, squared_chord
 from dockpulse.functions.rates import HIGH, state_counts
 from dockpulse.storage.workspace import materialize
 
-_STATION_DETAILS = ["service_date", "station_id", "latitude", "longitude"]
+_FINEST_CELL_M = 300
+_CELL_GROWTH = 3
+# Of grids in space that are shifted by quarters of a cell, one has any two close spots together.
+_GRID_SHIFTS = len(AXES) + 1
+_CURVE_BITS = 24
+# Shifts are filled one after the other within runs of this many loads.
+_LOADS_PER_RUN = 512
 
 
 @dataclass(frozen=True)
@@ -35,19 +38,18 @@ class Fleet:
     shift_minutes: float = 420
     speed_kmh: float = 12
     stop_minutes: float = 10
-    district_m: float = 12_000
-    stations_per_crew: int = 250
 
-    def leg_minutes(self, metres: float) -> float:
+    def __post_init__(self):
+        if self.van_bikes < 1 or self.longest_transfer_m() <= 0:
+            raise ValueError("a van must hold a bike, and a shift must allow for two stops")
+
+    def leg_minutes(self, metres: Column | float) -> Column | float:
         """The time to drive to a stop and serve it."""
         return metres * 60 / (self.speed_kmh * 1000) + self.stop_minutes
 
-
-class _Stop(NamedTuple):
-    """A station, by its place in the crew's list, and the bikes loaded there; negative if left."""
-
-    station: int
-    loaded: int
+    def longest_transfer_m(self) -> float:
+        """How far a van can carry bikes if it does nothing else in its shift."""
+        return (self.shift_minutes - 2 * self.stop_minutes) * self.speed_kmh * 1000 / 60
 
 
 def station_needs(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -75,82 +77,138 @@ def station_needs(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_ZO
     )
 
 
-def _without_leftovers(stops: list[_Stop]) -> list[_Stop]:
-    """Undo the last pick-ups of bikes that there was no time left to deliver."""
-    kept, leftover = [], sum(stop.loaded for stop in stops)
-    for station, loaded in reversed(stops):
-        undone = min(leftover, max(loaded, 0))
-        leftover -= undone
-        if loaded != undone:
-            kept.append(_Stop(station, loaded - undone))
-    return kept[::-1]
-
-
-def _drive(start: int, surplus: np.ndarray, metres: np.ndarray, fleet: Fleet) -> list[_Stop]:
-    """One van's shift, always going on to the nearest station at which it can be of use."""
-    surplus = surplus.copy()
-    stops, load, minutes, here = [], 0, 0.0, start
-    while True:
-        room = min(fleet.van_bikes, -surplus[surplus < 0].sum()) - load
-        useful = np.flatnonzero(((surplus > 0) & (room > 0)) | ((surplus < 0) & (load > 0)))
-        if not useful.size:
-            break
-        nearest = useful[metres[here, useful].argmin()]
-        minutes += fleet.leg_minutes(metres[here, nearest])
-        if minutes > fleet.shift_minutes:
+def _grids(fleet: Fleet) -> list[Column]:
+    """A spot's cell in each grid, finest first. A van can cross even the widest."""
+    sizes = [fleet.longest_transfer_m() / math.sqrt(len(AXES))] * _GRID_SHIFTS
+    while sizes[0] > _FINEST_CELL_M:
+        sizes.insert(0, sizes[0] / _CELL_GROWTH)
+    return [
+        F.struct(*[F.floor(F.col(f"spot.{axis}") / size + turn / _GRID_SHIFTS) for axis in AXES])
+        for turn, size in enumerate(sizes)
+    ]
+
+
+def _paired_in_cells(waiting: DataFrame, cell: Column) -> DataFrame:
+    """The ``bikes`` that each ``donor`` gives each ``receiver``; one is null for what is left over.
+
+    A cell's spare bikes and its missing bikes are each numbered, most urgent station first, and
+    equal numbers are paired.
+    """
+    numbered = with_preceding(
+        waiting.withColumns({"cell": cell, "is_donor": F.col("surplus") > 0}),
+        keys=["service_date", "cell", "is_donor"],
+        order=[F.desc("urgency"), "station_id"],
+        before=total(F.abs("surplus")),
+    )
+    station = F.struct(*waiting.columns)
+    return materialize(
+        numbered.withColumn("bike", F.expr("explode(sequence(before + 1, before + abs(surplus)))"))
+        .groupBy("service_date", "cell", "bike")
+        .agg(
+            F.max(F.when(F.col("is_donor"), station)).alias("donor"),
+            F.max(F.when(~F.col("is_donor"), station)).alias("receiver"),
+        )
+        .groupBy("service_date", "donor", "receiver")
+        .agg(F.count("*").alias("bikes"))
+    )
+
+
+def _transfers(needs: DataFrame, fleet: Fleet) -> tuple[DataFrame, DataFrame]:
+    """The transfers of all grids, and the needs that are left."""
+    waiting = range_slices(materialize(needs), ["service_date", F.desc("urgency"), "station_id"])
+    is_transfer = F.expr("donor IS NOT NULL AND receiver IS NOT NULL")
+    left_over = F.coalesce(
+        F.col("donor").withField("surplus", F.col("bikes")),
+        F.col("receiver").withField("surplus", -F.col("bikes")),
+    )
+    transfers = []
+    for cell in _grids(fleet):
+        paired = _paired_in_cells(waiting, cell)
+        transfers.append(paired.where(is_transfer))
+        waiting = paired.where(~is_transfer).select(left_over.alias("need")).select("need.*")
+        sides = F.count_distinct(F.sign("surplus")).alias("sides")
+        days = waiting.groupBy("service_date").agg(sides)
+        if days.where("sides > 1").isEmpty():
             break
-        loaded = int(np.clip(surplus[nearest], -load, room))
-        stops.append(_Stop(nearest, loaded))
-        surplus[nearest] -= loaded
-        load, here = load + loaded, nearest
-    return _without_leftovers(stops)
-
-
-def _send_vans(surplus: np.ndarray, metres: np.ndarray, fleet: Fleet) -> list[list[_Stop]]:
-    """Send each van toward the first shortage in the list, taking what it moves off ``surplus``."""
-    routes = []
-    for short in np.flatnonzero(surplus < 0):
-        while surplus[short] < 0 and (surplus > 0).any():
-            donors = np.flatnonzero(surplus > 0)
-            stops = _drive(donors[metres[short, donors].argmin()], surplus, metres, fleet)
-            if not stops:
-                break
-            routes.append(stops)
-            for station, loaded in stops:
-                surplus[station] -= loaded
-    return routes
-
-
-def _timetable(stops: list[_Stop], metres: np.ndarray, fleet: Fleet) -> Iterator[dict]:
-    """What the van's crew does at each stop, and its load and time worked by then."""
-    load, minutes, here = 0, 0.0, stops[0].station
-    for number, (station, loaded) in enumerate(stops, start=1):
-        leg = metres[here, station]
-        load, minutes, here = load + loaded, minutes + fleet.leg_minutes(leg), station
-        yield {
-            "stop_number": number,
-            "action": "pick_up" if loaded > 0 else "drop_off",
-            "bikes": abs(loaded),
-            "load_after": load,
-            "leg_m": round(leg),
-            "shift_minutes": minutes,
-        }
-
-
-def _route_crew(needs: pa.Table, fleet: Fleet) -> Iterator[dict]:
-    """The result rows for one crew's day, serving the most urgent shortages first."""
-    needs = needs.sort_by([("urgency", "descending"), ("station_id", "ascending")])
-    stations = needs.select(_STATION_DETAILS).to_pylist()
-    surplus = needs["surplus"].to_numpy().copy()
-    spots = np.column_stack([needs[axis].to_numpy() for axis in AXES])
-    metres = np.linalg.norm(spots[:, None] - spots, axis=2)
-
-    crew = min(station["station_id"] for station in stations)
-    for van, stops in enumerate(_send_vans(surplus, metres, fleet), start=1):
-        for stop, entry in zip(stops, _timetable(stops, metres, fleet)):
-            yield {**stations[stop.station], "route_id": f"{crew}-{van}", **entry}
-    for short in np.flatnonzero(surplus < 0):
-        yield {**stations[short], "action": "unserved", "bikes": int(-surplus[short])}
+    return union_all(transfers), waiting
+
+
+def _place_on_curve(station: str) -> Column:
+    """The bits of a station's latitude and longitude in turns, which is the Z-order curve."""
+    scaled = (
+        f"bigint(({station}.{name} + 180) / 360 * {2**_CURVE_BITS - 1})"
+        for name in ("latitude", "longitude")
+    )
+    north, east = (f"bigint(conv(bin({degrees}), 4, 10))" for degrees in scaled)
+    return F.expr(f"2 * {north} + {east}")
+
+
+def _loads_in_order(transfers: DataFrame, fleet: Fleet) -> DataFrame:
+    """The transfers cut into van loads, each with its ``turn`` in the day."""
+    full = fleet.van_bikes
+    loads = transfers.withColumn("carried", F.expr(f"explode(sequence(0, bikes - 1, {full}))"))
+    loads = loads.withColumn("bikes", F.expr(f"least(bikes - carried, {full})"))
+    order = [_place_on_curve("donor"), "donor.station_id", "receiver.station_id", "carried"]
+    sliced = range_slices(loads, ["service_date", *order])
+    return with_preceding(sliced, ["service_date"], order, turn=total(F.lit(1)))
+
+
+def _with_shifts(loads: DataFrame, fleet: Fleet) -> DataFrame:
+    """Add each load's ``shift``, which is the turn of the first load that its van carries."""
+
+    def minutes(here: str, there: str) -> Column:
+        return fleet.leg_minutes(F.sqrt(squared_chord(here, there)))
+
+    run = ["service_date", F.expr(f"turn div {_LOADS_PER_RUN}")]
+    in_turn = Window.partitionBy(*run).orderBy("turn")
+    timed = (
+        loads.withColumn("last", F.lag("receiver.spot").over(in_turn))
+        .withColumn("fetch", minutes("last", "donor.spot"))
+        .withColumn("carry", minutes("donor.spot", "receiver.spot"))
+    )
+
+    def take_on(vans: Column, load: Column) -> Column:
+        van = F.try_element_at(vans, F.lit(-1))
+        worked = van["worked"] + load["fetch"] + load["carry"]
+        goes_on = F.struct(van["shift"].alias("shift"), worked.alias("worked"))
+        starts = F.struct(
+            load["turn"].alias("shift"), (fleet.stop_minutes + load["carry"]).alias("worked")
+        )
+        has_time = worked <= fleet.shift_minutes
+        return F.array_append(vans, F.when(has_time, goes_on).otherwise(starts))
+
+    load = F.struct("turn", "donor", "receiver", "bikes", "fetch", "carry")
+    no_vans = F.array().cast("array<struct<shift: bigint, worked: double>>")
+    return (
+        timed.groupBy(*run)
+        .agg(F.sort_array(F.collect_list(load)).alias("load"))
+        .withColumn("van", F.aggregate("load", no_vans, take_on))
+        .select("service_date", F.inline(F.arrays_zip("load", "van")))
+        .select("service_date", "load.*", "van.shift")
+    )
+
+
+def _stops(loads: DataFrame, fleet: Fleet) -> DataFrame:
+    ends = "stack(2, donor, 'pick_up', bikes, receiver, 'drop_off', 0L) AS (at, action, load_after)"
+    route = Window.partitionBy("service_date", "shift").orderBy("turn", F.desc("load_after"))
+    leg = F.zeroifnull(F.sqrt(squared_chord("last", "at.spot")))
+    return (
+        loads.selectExpr("service_date", "shift", "turn", "bikes", ends)
+        .withColumn("last", F.lag("at.spot").over(route))
+        .select(
+            "service_date",
+            F.concat_ws("-", "service_date", "shift").alias("route_id"),
+            F.row_number().over(route).cast("long").alias("stop_number"),
+            "at.station_id",
+            "at.latitude",
+            "at.longitude",
+            "action",
+            "bikes",
+            "load_after",
+            F.round(leg).cast("long").alias("leg_m"),
+            F.sum(fleet.leg_minutes(leg)).over(route).alias("shift_minutes"),
+        )
+    )
 
 
 def plan_van_routes(needs: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
@@ -159,23 +217,14 @@ def plan_van_routes(needs: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
     A van starts and ends empty, never holds more than it can carry, and is done within its shift.
     Bikes that no van can bring to a station are listed as 'unserved', without a route.
     """
-    district = ["service_date", "district"]
-    placed = materialize(needs.withColumn("district", cell_of("spot", fleet.district_m)))
-    crews = [F.ceil(F.count("*") / fleet.stations_per_crew).alias("crews")]
-    assigned = (
-        with_group_totals(placed, district, crews, spread_by="station_id")
-        .withColumn("crew", F.pmod(F.hash("station_id"), "crews"))
-        .select(*_STATION_DETAILS, "district", "crew", "spot.*", "surplus", "urgency")
-    )
-    columns = StructType.fromDDL(
-        "service_date date, route_id string, stop_number bigint,"
-        f" station_id {needs.schema['station_id'].dataType.simpleString()},"
-        " latitude double, longitude double, action string,"
-        " bikes bigint, load_after bigint, leg_m bigint, shift_minutes double"
+    transfers, left = _transfers(needs, fleet)
+    unserved = left.where("surplus < 0").selectExpr(
+        "service_date",
+        "station_id",
+        "latitude",
+        "longitude",
+        "'unserved' AS action",
+        "-surplus AS bikes",
     )
-    arrow_columns = to_arrow_schema(columns)
-
-    def route(crew: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_route_crew(crew, fleet)), arrow_columns)
-
-    return assigned.groupBy(*district, "crew").applyInArrow(route, columns)
+    stops = _stops(_with_shifts(_loads_in_order(transfers, fleet), fleet), fleet)
+    return stops.unionByName(unserved, allowMissingColumns=True)

@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from dockpulse.algorithms import proximity
 from dockpulse.algorithms.graph import connected_components
-from dockpulse.algorithms.proximity import search_radii
 from dockpulse.operators import dispatch, routes
 from dockpulse.operators.directory import locate_stations
 from dockpulse.operators.neighbors import nearest_alternative
@@ -15,7 +15,7 @@ from dockpulse.operators.readings import latest_readings
 from dockpulse.queries import all_queries, spatial, sql_definition
 from dockpulse.sources.data_folder import read_history
 from tests.compare import assert_same_rows, exact, run_sql
-from tests.rows import METRES_PER_DEGREE, records, snapshot, write_data_folder
+from tests.rows import METRES_PER_DEGREE, frame, records, snapshot, write_data_folder
 from tests.together import run_together
 
 SEARCHES = (
@@ -62,17 +62,17 @@ def test_searches_are_exact_at_every_density(crowded_results, crowded_dir, name)
     assert_same_rows(crowded_results[name].result(), run_sql(sql_definition(name), crowded_dir))
 
 
-@pytest.mark.parametrize("task_limit", [15, 10_000])
-def test_components_of_a_long_path_a_star_and_odd_edges(spark, task_limit):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_components_of_a_long_path_a_star_and_odd_edges(spark, as_if_large, partitions):
     path = random.Random(3).sample(range(100), 100)
     star = [(500, leaf) for leaf in range(501, 560)]
     edges = [*zip(path, path[1:]), *star, (700, 701), (701, 700), (800, 800), (None, 500)]
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), task_limit)
-    members = defaultdict(list)
-    for node, component in records(labels, "node", "component"):
-        members[component].append(node)
-    assert sorted(members.values()) == [sorted(path), list(range(500, 560)), [700, 701]]
-    assert all(component in nodes for component, nodes in members.items())
+    graph = spark.createDataFrame(edges, "a long, b long").repartition(partitions)
+    assert records(connected_components(graph), "node", "component") == [
+        *[(node, 0) for node in range(1, 100)],
+        *[(leaf, 500) for leaf in range(501, 560)],
+        (701, 700),
+    ]
 
 
 def matched_one_by_one(data_dir):
@@ -109,25 +109,47 @@ def test_dispatch_takes_the_nearest_pairs_first(spark, request, folder):
     assert match_records(matches) == matched_one_by_one(data_dir)
 
 
-def test_dispatch_is_the_same_when_an_hour_does_not_fit_a_task(spark, crowded_dir):
+def test_dispatch_is_the_same_when_every_search_is_as_short_as_it_can_be(
+    spark, crowded_dir, monkeypatch
+):
+    monkeypatch.setattr(proximity, "_DENSE_CELL_TARGETS", 1)
     raw = read_history(spark, crowded_dir)
-    matches = dispatch.match_surplus_to_empty(raw, locate_stations(raw), task_limit=150)
+    matches = dispatch.match_surplus_to_empty(raw, locate_stations(raw))
     assert match_records(matches) == matched_one_by_one(crowded_dir)
 
 
-def test_dispatch_is_the_same_when_a_crowd_is_matched_at_short_range_first(spark, crowded_dir):
+def test_alternatives_are_the_same_when_every_search_is_as_short_as_it_can_be(
+    spark, crowded_dir, monkeypatch
+):
+    monkeypatch.setattr(proximity, "_DENSE_CELL_TARGETS", 1)
     raw = read_history(spark, crowded_dir)
-    stations = locate_stations(raw)
-    assert search_radii(stations, 20, crowd_limit=5) == [2.5, 5, 10, 20]
-    assert search_radii(stations, 20, crowd_limit=50) == [20]
-    matches = dispatch.match_surplus_to_empty(raw, stations, crowd_limit=5)
-    assert match_records(matches) == matched_one_by_one(crowded_dir)
+    found = nearest_alternative(latest_readings(raw), locate_stations(raw))
+    assert_same_rows(found, run_sql(sql_definition("nearest_alternative"), crowded_dir))
 
 
-def test_alternatives_are_the_same_when_the_search_widens_step_by_step(spark, crowded_dir):
-    raw = read_history(spark, crowded_dir)
-    found = nearest_alternative(latest_readings(raw), locate_stations(raw), crowd_limit=5)
-    assert_same_rows(found, run_sql(sql_definition("nearest_alternative"), crowded_dir))
+def scattered(spark, count, side_m):
+    """Stations that are empty and full in turn, at random in a square."""
+    rng, side = random.Random(5), side_m / METRES_PER_DEGREE
+    rows = [
+        snapshot(key, 0, key % 2 * 10, lat=rng.uniform(0, side), lon=1 + rng.uniform(0, side))
+        for key in range(count)
+    ]
+    return frame(spark, rows)
+
+
+def test_the_spots_of_a_crowd_are_compared_with_few_of_it(spark):
+    crowd = locate_stations(scattered(spark, 2000, 200)).selectExpr("spot", "1L needs", "1L helps")
+    pairs = proximity.nearest_candidates(crowd.drop("helps"), crowd, 500, on=[])
+    assert pairs.count() < 2000 * 2000 / 10
+
+
+def test_a_balanced_city_is_served_in_full_by_short_transfers(spark):
+    raw = scattered(spark, 1000, 4000)
+    needs = routes.station_needs(latest_readings(raw), locate_stations(raw))
+    stops = routes.plan_van_routes(needs).groupBy("action").sum("bikes", "leg_m")
+    dropped, picked = records(stops, *stops.columns)
+    assert (dropped[:2], picked[:2]) == (("drop_off", 2500), ("pick_up", 2500))
+    assert dropped[2] / 500 < 500
 
 
 @pytest.mark.parametrize(
@@ -135,7 +157,7 @@ def test_alternatives_are_the_same_when_the_search_widens_step_by_step(spark, cr
     [
         ("sample_dir", routes.Fleet()),
         ("awkward_dir", routes.Fleet()),
-        ("crowded_dir", routes.Fleet(van_bikes=7, shift_minutes=60, stations_per_crew=40)),
+        ("crowded_dir", routes.Fleet(van_bikes=7, shift_minutes=60)),
     ],
 )
 def test_routes_keep_to_their_limits_and_account_for_every_shortage(spark, request, folder, fleet):
