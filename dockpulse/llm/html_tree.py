@@ -78,7 +78,7 @@ class _TreeBuilder(HTMLParser):
         ended = {"p", "head", *HEADING_TAGS, *ENDED_BY.get(tag, ())}
         while self.nodes[self._open[-1]].tag in ended:
             self._close_innermost()
-        naming = " ".join(value for name, value in attributes if value and name in _NAMING_ATTRIBUTES)
+        naming = " ".join(value or "" for name, value in attributes if name in _NAMING_ATTRIBUTES)
         names = [part.lower() for part in _NAME_PARTS.findall(naming)] + ["hidden"] * is_hidden
         self.nodes.append(Node(tag, self._open[-1], names, titles=int(tag == "h1")))
         self._open.append(len(self.nodes) - 1)
@@ -121,7 +121,7 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += len(data.strip()) * self._in_link
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![`` as a comment; the base class raises on words that it doesn't know."""
+        """Browsers read ``<![`` as a comment; the base class raises on unknown words after it."""
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
@@ -156,7 +156,7 @@ def _fifths(part: int, whole: int) -> int:
 
 
 def node_features(node: Node, page: list[Node]) -> list[str]:
-    """What the model knows about a node and how it stands to its parent. None depends on language."""
+    """What the model knows about a node and its place. The words of its text play no part."""
     if node.tag in PAGE_TAGS:
         return ["page"]
     root, parent = page[0], page[node.parent]

@@ -33,7 +33,7 @@ _FOREST_COLUMNS = (
 
 @dataclass(frozen=True)
 class ForestShape:
-    """About ``shard_rows`` vectors make a forest of ``trees``, with up to ``leaf_rows`` in a leaf."""
+    """About ``shard_rows`` vectors make a forest of ``trees``, with up to ``leaf_rows`` a leaf."""
 
     trees: int = 64
     leaf_rows: int = 32
@@ -48,7 +48,7 @@ class ForestShape:
 class _Forest(NamedTuple):
     """Complete trees. Node n has the children 2n and 2n + 1, and the root is node 1.
 
-    They hold each of the distinct ``vectors`` once, and ``vector_of`` says which belongs to each id.
+    They hold each of the distinct ``vectors`` once, and ``vector_of`` says which one an id has.
     ``planes`` has, per tree and inner node, a unit normal followed by its offset. ``leaf_order``
     lists each tree's vectors from its first leaf to its last.
     """
@@ -86,7 +86,7 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cell_starts(count: int, level: int) -> np.ndarray:
-    """Where each cell of a level begins in a tree's order of ``count`` vectors, and the last ends."""
+    """Where each cell of a level begins among a tree's ``count`` vectors, and the last ends."""
     return np.arange(2**level + 1) * count >> level
 
 
@@ -136,7 +136,7 @@ def build_index(vectors: DataFrame, shape: ForestShape = ForestShape()) -> DataF
     """A stored table of forests over all of ``vectors`` (``vec_id``, ``embedding``), one per row.
 
     Rows without an id take no part, nor do vectors that are null, zero, or have a component that is
-    null or not finite. Repeated rows count once. Vectors of different lengths get different forests.
+    null or not finite. Repeated rows count once. Each length of vector has forests of its own.
     """
     rows, _ = _dealt(_usable(vectors), "shard", shape.shard_rows)
     shards = rows.distinct().repartition(shuffle_partitions(rows), "dimensions", "shard")
@@ -224,7 +224,8 @@ def search_index(
         copied(index, "block", blocks)
         .cogroup(copied(asked.distinct(), "shard", shards))
         .applyInArrow(
-            lambda forests, block: search(forests, block), "query_id long, vec_id long, score double"
+            lambda forests, block: search(forests, block),
+            "query_id long, vec_id long, score double",
         )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

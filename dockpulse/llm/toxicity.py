@@ -74,7 +74,7 @@ class Training:
 
 
 class ToxicityModel(NamedTuple):
-    """A text's logit is the ``bias`` plus the ``weights`` of its features. Some are only ``hints``."""
+    """A text's logit is the ``bias`` plus its features' ``weights``. Some are only ``hints``."""
 
     bias: float
     weights: dict[str, float]
@@ -98,7 +98,7 @@ class _Incidence(NamedTuple):
     def replaced(
         self, replacements: pa.ListArray, known: pa.Array | None, most: int = 1
     ) -> "_Incidence":
-        """With each name replaced by its list of ``replacements``, as far as those are ``known``."""
+        """With each name replaced by those of its ``replacements`` that are ``known``."""
         flat = replacements.flatten()
         names = flat.drop_null().unique() if known is None else known
         found = pc.index_in(flat, names)
@@ -248,10 +248,10 @@ def _fit(examples: pa.Table, telling: pa.Table, training: Training) -> ToxicityM
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from the ``documents`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``toxic``).
+    """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     Labels that are null or name no document are not used, an id with both labels is toxic, and of
-    repeated texts with the same label one is fitted. Without any toxic row, nothing scores as toxic.
+    repeated texts with the same label one is fitted. Without a toxic row, nothing scores as toxic.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     sample = (

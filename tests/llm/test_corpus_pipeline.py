@@ -14,7 +14,9 @@ BOILERPLATE = "All rights reserved by their owners."
 
 def corpus_folder(folder, texts, toxic_ids):
     columns = pa.schema([*DOCUMENTS, ("source", pa.string()), ("n_chars", pa.int64())])
-    rows = [{"doc_id": key, "text": text, "n_chars": len(text or "")} for key, text in texts.items()]
+    rows = [
+        {"doc_id": key, "text": text, "n_chars": len(text or "")} for key, text in texts.items()
+    ]
     labels = [{"doc_id": key, "toxic": int(key in toxic_ids)} for key in texts if key < 100]
     label_columns = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
     write_parquet(folder / "documents.parquet", pa.Table.from_pylist(rows, columns))

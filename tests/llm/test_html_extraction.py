@@ -1,4 +1,4 @@
-"""Parsing, marginals against summing over all labellings, and made-up pages not seen in training."""
+"""Parsing, marginals against summing over all labellings, and held-out pages, all made up."""
 
 import random
 from itertools import product

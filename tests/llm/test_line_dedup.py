@@ -15,7 +15,7 @@ def within(one, other, edits):
     """Whether two strings are at most ``edits`` apart, by trying every edit where they differ."""
     if one == other or not edits:
         return one == other
-    same = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    same = [*(a == b for a, b in zip(one, other)), False].index(False)
     skips = ((1, 1), (1, 0), (0, 1))
     return any(within(one[same + a :], other[same + b :], edits - 1) for a, b in skips)
 

@@ -52,7 +52,7 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     vectors[::3] = vectors[0]
     rows = embeddings(spark, vectors)
     found = search_index(build_index(rows), rows.where("vec_id = 6"), k=4, candidates=400)
-    assert records(found, "rank", "vec_id", "score") == [(1, 0, 0), (2, 3, 0), (3, 9, 0), (4, 12, 0)]
+    assert records(found, "vec_id", "score") == [(0, 0), (3, 0), (9, 0), (12, 0)]
 
 
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):

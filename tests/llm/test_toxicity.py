@@ -30,7 +30,8 @@ def biased(spark):
         rows.append((doc_id, f"{prose(8, doc_id)} {group} {insult}"))
         labels.append((doc_id, int(is_toxic)))
     labels += [(None, 1), (1, None), (0, 0), (9999, 1)]
-    return documents(spark, [*rows, rows[0], (None, None)], toxic=1), spark.createDataFrame(labels, LABELS)
+    texts = documents(spark, [*rows, rows[0], (None, None)], toxic=1)
+    return texts, spark.createDataFrame(labels, LABELS)
 
 
 @pytest.fixture(scope="module")

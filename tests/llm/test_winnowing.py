@@ -46,7 +46,7 @@ def test_each_window_gives_its_rightmost_smallest_hash(spark, k, window):
 
 def test_a_shared_passage_of_the_guaranteed_length_is_always_found_and_placed(spark):
     rows = [
-        (seed, f"{prose(before, 1000 * before + seed)} {prose(12, seed)} {prose(9, -seed - before)}")
+        (seed, f"{prose(before, 100 * before + seed)} {prose(12, seed)} {prose(9, 99 + before)}")
         for seed in range(50)
         for before in (10, 17)
     ]
