@@ -1,6 +1,6 @@
 """Helpers for the steps that work on Arrow batches inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,20 +9,36 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+def sized_slices(
+    batches: Iterable[pa.RecordBatch],
+    column: str,
+    measure: Callable[[pa.Array], pa.Array],
+    size: int,
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``size`` bytes of text, which bounds a step's memory.
+    """The same rows in slices whose ``column`` measures about ``size``, to bound a step's memory.
 
-    A row is never cut, so a slice can exceed the size by one text.
+    A row is never cut, so a slice can exceed the size by one row.
     """
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        lengths = measure(batch[column]).fill_null(0).to_numpy()
         starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)[1]
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text."""
+    return sized_slices(batches, column, pc.binary_length, size)
+
+
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's output. Workers outlive tasks, so afterwards Arrow gives back what it freed."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:
     """Consecutive runs of ``values``, of the given lengths, as one list each."""
     offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -10,6 +10,7 @@ frequent words make no task larger than the others.
 import heapq
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import chain, groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,28 +23,40 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm.batches import list_array, text_slices
+from dockpulse.llm.batches import list_array, releasing_memory, sized_slices, text_slices
 from dockpulse.llm.corpus import shuffle_partitions, texts_of
 from dockpulse.llm.vocabulary import SPLIT_PATTERN, Ranks, read_ranks
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
+_SLICE_BYTES = 2 << 20
 _BUCKETS_PER_PARTITION = 4
 _REMEMBERED_WORDS = 1 << 19
+_WORDS_AT_ONCE = 1 << 16
 _IDS = pa.list_(pa.int32())
 
 
-class _Block(NamedTuple):
-    """Some documents as ``word_counts`` each, and the index into ``words`` at every position."""
+class _Slice(NamedTuple):
+    """Some documents: how many words each has, and all those words as indices into a dictionary."""
 
-    digest: bytes
     doc_ids: pa.Array
-    word_counts: list[int]
+    word_counts: np.ndarray
+    words: pa.DictionaryArray
+
+
+class _Block(NamedTuple):
+    """Slices with one dictionary of ``words``, and the bucket that each word is encoded in.
+
+    The ``key`` is made of the first row's number and a digest of all rows.
+    """
+
+    key: bytes
+    slices: list[_Slice]
     words: pa.Array
-    positions: np.ndarray
+    buckets: np.ndarray
 
 
 def merge_word(word: bytes, ranks: Ranks) -> list[int]:
-    """A word's ids: join the two neighbouring parts of lowest rank, leftmost first, until none do."""
+    """A word's ids, from joining the neighbours of lowest rank, leftmost first, while any can."""
     if word in ranks:
         return [ranks[word]]
     size = len(word)
@@ -63,75 +76,100 @@ def merge_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
-def _exploded(slices: list[pa.RecordBatch], pattern: str) -> _Block:
-    split = regex.compile(pattern).findall
-    digest, counts, chunks = xxhash.xxh3_128(), [], []
-    for rows in slices:
-        words = []
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-            digest.update(f"{doc_id} {len(text)} {text}".encode())
-            found = split(text)
-            counts.append(len(found))
-            words += found
-        chunks.append(pa.array(words, pa.string()))
-    encoded = pa.concat_arrays(chunks).cast(pa.binary()).dictionary_encode()
-    doc_ids = pa.concat_arrays([rows["doc_id"] for rows in slices])
-    return _Block(digest.digest(), doc_ids, counts, encoded.dictionary, encoded.indices.to_numpy())
-
-
-def _blocks(
-    batches: Iterable[pa.RecordBatch], pattern: str, block_bytes: int
-) -> Iterator[tuple[bytes, _Block]]:
-    """Each block with a key made of its first row's number and a digest of all that it holds."""
-
-    def keyed(slices: list[pa.RecordBatch]) -> tuple[bytes, _Block]:
-        block = _exploded(slices, pattern)
-        return slices[0]["row"][0].as_py().to_bytes(8) + block.digest, block
-
-    slices, size = [], 0
-    for rows in text_slices(batches, size=min(block_bytes, 1 << 20)):
-        slices.append(rows)
-        size += rows.nbytes
-        if size >= block_bytes:
-            yield keyed(slices)
-            slices, size = [], 0
-    if slices:
-        yield keyed(slices)
-
-
-def _buckets_of(words: pa.Array, buckets: int) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, words.to_pylist()), np.int64) % buckets
-
-
-def _word_lists(blocks: Iterable[tuple[bytes, _Block]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Per block and bucket, the distinct words that hash there, in order of first occurrence."""
-    for key, block in blocks:
-        bucket = _buckets_of(block.words, buckets)
-        used, sizes = np.unique(bucket, return_counts=True)
-        words = list_array(block.words.take(np.argsort(bucket, kind="stable")), sizes)
-        yield pa.record_batch({"block": pa.repeat(key, len(used)), "bucket": used, "words": words})
-
-
-def _layouts(blocks: Iterable[tuple[bytes, _Block]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Per block, its documents and where each of their words stands in the block's word lists."""
-    for key, block in blocks:
-        place = np.argsort(np.argsort(_buckets_of(block.words, buckets), kind="stable"))
-        positions = place.astype("<u4")[block.positions].tobytes()
-        yield pa.record_batch(
-            {
-                "block": [key],
-                "doc_ids": list_array(block.doc_ids, [len(block.doc_ids)]),
-                "word_counts": pa.array([block.word_counts], pa.list_(pa.int64())),
-                "positions": [pa.compress(positions, "zstd", asbytes=True)],
-            }
-        )
+def _phrases(text: str) -> pa.Array:
+    """A text cut before every space that follows a Latin, Greek or Cyrillic letter or ASCII sign.
+
+    No word of the split pattern reaches across such a cut, so each phrase can be split on its own.
+    """
+    content = text.encode()
+    codes = np.frombuffer(b"\0\0" + content, np.uint8)
+    after_ascii = (codes[1:-1] > 0x20) & (codes[1:-1] < 0x7F)
+    after_two_bytes = (codes[:-2] > 0xC2) & (codes[:-2] < 0xE0)
+    cuts = np.flatnonzero((codes[2:] == 0x20) & (after_ascii | after_two_bytes))
+    offsets = np.concatenate([[0], cuts, [len(content)]], dtype=np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+
+
+def _exploded(doc_ids: pa.Array, texts: list[str]) -> _Slice:
+    """The words of the texts in order. The pattern is run once per distinct phrase."""
+    by_text = list(map(_phrases, texts))
+    phrases = pa.concat_arrays(by_text).dictionary_encode()
+    split = map(regex.compile(SPLIT_PATTERN).findall, phrases.dictionary.to_numpy(False))
+    found = pa.array(split, pa.list_(pa.binary()))
+    words = found.flatten().dictionary_encode()
+    in_order = pa.ListArray.from_arrays(found.offsets, words.indices).take(phrases.indices)
+    ends = in_order.offsets.to_numpy()[np.cumsum(list(map(len, by_text)))]
+    positions = pa.DictionaryArray.from_arrays(in_order.flatten(), words.dictionary)
+    return _Slice(doc_ids, np.diff(ends, prepend=0), positions)
+
+
+def _block(key: bytes, slices: list[_Slice], buckets: int) -> _Block:
+    unified = pa.chunked_array([some.words for some in slices]).unify_dictionaries().chunks
+    words = unified[0].dictionary
+    some_words = (words.slice(at, _WORDS_AT_ONCE) for at in range(0, len(words), _WORDS_AT_ONCE))
+    spelled = chain.from_iterable(some.to_numpy(False) for some in some_words)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.uint32, len(words))
+    slices[:] = (some._replace(words=positions) for some, positions in zip(slices, unified))
+    return _Block(key, slices, words, hashes % buckets)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], size: int, buckets: int) -> Iterator[_Block]:
+    pending = text_slices(batches, size=min(size, _SLICE_BYTES))
+    for first in pending:
+        slices, digest, room = [], xxhash.xxh3_128(), size
+        for rows in chain([first], pending):
+            doc_ids, texts = rows["doc_id"].to_pylist(), rows["text"].to_pylist()
+            for doc_id, text in zip(doc_ids, texts):
+                digest.update(f"{doc_id} {len(text)} {text}".encode())
+            slices.append(_exploded(pa.array(doc_ids, pa.int64()), texts))
+            if (room := room - rows.nbytes) <= 0:
+                break
+        yield _block(first["row"][0].as_py().to_bytes(8) + digest.digest(), slices, buckets)
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Numbers by byte planes, of which the higher are mostly zero and compress well."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return len(numbers).to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(content: bytes) -> np.ndarray:
+    planes = pa.decompress(content[8:], 4 * int.from_bytes(content[:8]), "zstd")
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+
+
+def _word_lists(blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
+    """Per block and bucket, the distinct words that hash there, in the dictionary's order."""
+    for block in blocks:
+        used, sizes = np.unique(block.buckets.astype(np.int64), return_counts=True)
+        words = list_array(block.words.take(np.argsort(block.buckets, kind="stable")), sizes)
+        keys = pa.repeat(block.key, len(used))
+        yield pa.record_batch({"block": keys, "bucket": used, "words": words})
+
+
+def _layouts(blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
+    """Per slice, its documents and their words' positions. A block's first also has its buckets."""
+    for block in blocks:
+        for part, (doc_ids, word_counts, words) in enumerate(block.slices):
+            buckets = None if part else _compressed(block.buckets)
+            yield pa.record_batch(
+                {
+                    "block": [block.key],
+                    "part": [part],
+                    "buckets": pa.array([buckets], pa.binary()),
+                    "doc_ids": list_array(doc_ids, [len(doc_ids)]),
+                    "word_counts": list_array(word_counts.astype(np.int32), [len(doc_ids)]),
+                    "positions": [_compressed(words.indices.to_numpy())],
+                }
+            )
 
 
 def _encode_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     encode = lru_cache(_REMEMBERED_WORDS)(partial(merge_word, ranks=ranks.value))
-    for batch in batches:
+    for batch in sized_slices(batches, "words", pc.list_value_length, _WORDS_AT_ONCE):
         words = batch["words"].flatten().dictionary_encode()
-        ids = pa.array(map(encode, words.dictionary.to_pylist()), _IDS).take(words.indices)
+        ids = pa.array(map(encode, words.dictionary.to_numpy(False)), _IDS).take(words.indices)
         lists = batch["words"].value_lengths().to_numpy()
         ends = ids.offsets.to_numpy()[np.cumsum(lists)]
         yield pa.record_batch(
@@ -144,56 +182,69 @@ def _encode_words(batches: Iterable[pa.RecordBatch], ranks: Broadcast) -> Iterat
         )
 
 
-def _reassemble(layouts: pa.Table, encoded: pa.Table) -> pa.Table:
-    """One block's documents, each with the ids of its words in the order of their positions."""
-    counts = pc.list_flatten(layouts["word_counts"]).to_numpy()
-    if len(layouts) != 1 or bool(counts.sum()) != bool(len(encoded)):
-        raise RuntimeError("the documents differed between two reads; store them before encoding")
-    encoded = encoded.sort_by("bucket")
-    ids_by_word = list_array(
-        pc.list_flatten(encoded["ids"]).to_numpy(), pc.list_flatten(encoded["id_counts"]).to_numpy()
+def _ids_by_word(encoded: list[pa.RecordBatch], buckets: np.ndarray) -> pa.ListArray:
+    """The ids of a block's words in the dictionary's order, from its lists in bucket order."""
+    ids, counts = (
+        pa.chunked_array([row[name].flatten() for row in encoded], pa.int32()).to_numpy()
+        for name in ("ids", "id_counts")
     )
-    positions = pa.decompress(layouts["positions"][0].as_buffer(), 4 * counts.sum(), "zstd")
-    in_order = ids_by_word.take(np.frombuffer(positions, "<u4"))
-    ends = in_order.offsets.to_numpy()[np.cumsum(counts)]
-    ids = list_array(in_order.flatten(), np.diff(ends, prepend=0))
-    return pa.table({"doc_id": pc.list_flatten(layouts["doc_ids"]), "ids": ids})
+    if len(counts) != len(buckets):
+        raise RuntimeError("the documents differed between two reads; store them before encoding")
+    return list_array(ids, counts).take(np.argsort(np.argsort(buckets, kind="stable")))
+
+
+def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge-join each block's encoded word lists to its slices, which follow them."""
+    rows = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+    for _, block in groupby(rows, lambda row: row["block"][0].as_py()):
+        encoded = []
+        for row in block:
+            if not row["part"][0].is_valid:
+                encoded.append(row)
+                continue
+            if row["buckets"][0].is_valid:
+                ids_by_word = _ids_by_word(encoded, _decompressed(row["buckets"][0].as_py()))
+            in_order = ids_by_word.take(_decompressed(row["positions"][0].as_py()))
+            ends = in_order.offsets.to_numpy()[np.cumsum(row["word_counts"].flatten())]
+            ids = list_array(in_order.flatten(), np.diff(ends, prepend=0))
+            yield pa.record_batch({"doc_id": row["doc_ids"].flatten(), "ids": ids})
 
 
 def encode_documents(
-    documents: DataFrame,
-    vocabulary: str | Path,
-    pattern: str = SPLIT_PATTERN,
-    block_bytes: int = BLOCK_BYTES,
+    documents: DataFrame, vocabulary: str | Path, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every row of ``documents`` (``doc_id``, ``text``).
 
-    Each match of ``pattern`` is encoded on its own, and there are no special tokens. A null or
+    Each match of the split pattern is encoded on its own, without special tokens. A null or
     empty text has no ids. Repeated rows and rows without an id are encoded like any other, and a
     text longer than a block makes its block longer. ``documents`` is read twice, which costs less
     than storing its words; if the two reads differ, the job fails rather than mix them.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     partitions = shuffle_partitions(documents)
-    buckets = partitions * _BUCKETS_PER_PARTITION
-    blocks = partial(_blocks, pattern=pattern, block_bytes=block_bytes)
+    blocks = partial(_blocks, size=block_bytes, buckets=partitions * _BUCKETS_PER_PARTITION)
 
     ordered = texts_of(documents).sortWithinPartitions("doc_id", "text")
     texts = ordered.withColumn("row", F.monotonically_increasing_id())
     layouts = texts.mapInArrow(
-        lambda batches: _layouts(blocks(batches), buckets),
-        "block binary, doc_ids array<long>, word_counts array<long>, positions binary",
+        lambda batches: releasing_memory(_layouts(blocks(batches))),
+        "block binary, part long, buckets binary, doc_ids array<long>, word_counts array<int>, "
+        "positions binary",
     )
     word_lists = texts.mapInArrow(
-        lambda batches: _word_lists(blocks(batches), buckets),
+        lambda batches: releasing_memory(_word_lists(blocks(batches))),
         "block binary, bucket long, words array<binary>",
     )
     encoded = word_lists.repartition(partitions, "bucket").mapInArrow(
         partial(_encode_words, ranks=ranks),
         "block binary, bucket long, id_counts array<int>, ids array<int>",
     )
-    by_block = layouts.groupBy("block").cogroup(encoded.groupBy("block"))
-    return by_block.applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    return (
+        encoded.unionByName(layouts, allowMissingColumns=True)
+        .repartition(partitions, "block")
+        .sortWithinPartitions("block", F.asc_nulls_first("part"), "bucket")
+        .mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    )
 
 
 def token_table(spark: SparkSession, vocabulary: str | Path) -> DataFrame:
@@ -217,7 +268,7 @@ def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | Path) -> DataFrame:
-    """The ``doc_id`` and the bytes, as ``content``, of every row of ``encoded`` (``doc_id``, ``ids``).
+    """The ``doc_id`` and ``content`` in bytes of each row of ``encoded`` (``doc_id``, ``ids``).
 
     Null or no ids give no bytes. An id that is null or not in the vocabulary gives U+FFFD.
     """
@@ -226,7 +277,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str | Path) -> DataFrame:
         F.array_size("ids").alias("n_tokens"),
         F.posexplode_outer("ids").alias("position", "token_id"),
     )
-    # The table is as large as the vocabulary. Its broadcast leaves the tokens in place and in order.
+    # The table is as large as the vocabulary. Broadcast, it leaves the tokens in their order.
     table = F.broadcast(token_table(encoded.sparkSession, vocabulary))
     missing = F.when(F.isnull("position"), b"").otherwise("\N{REPLACEMENT CHARACTER}".encode())
     spelled = tokens.join(table, "token_id", "left").select(
