@@ -11,12 +11,11 @@ from dockpulse.operators import reports
 from dockpulse.operators.audit import raw_quality_report
 from dockpulse.operators.checks import run_checks
 from dockpulse.operators.profiling import profile_source
-from dockpulse.plans import backfill, build, incremental, screening
+from dockpulse.plans import backfill, build, incremental, screening, sync
 from dockpulse.queries import all_queries
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import build_session
-from dockpulse.sources import lake
-from dockpulse.sources.files import InvalidSourceError, profile_source_files
+from dockpulse.sources import files, lake
 from dockpulse.sources.raw_table import load_raw_table
 from dockpulse.sources.snapshots import scan_snapshots
 from dockpulse.storage import catalog
@@ -57,7 +56,7 @@ STREAM_JOBS = {
 }
 EXPECTED_FAILURES = (
     FileNotFoundError,
-    InvalidSourceError,
+    files.InvalidSourceError,
     lake.LandingConflictError,
     build.BuildFailedError,
 )
@@ -88,7 +87,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe a source before loading it: its largest files, its coverage and its faults."""
-    source_files = profile_source_files(spark, args.source)
+    source_files = files.profile_source_files(spark, args.source)
     source_files.orderBy("size_bytes", ascending=False).show(truncate=False, vertical=True)
     profile = profile_source(scan_snapshots(spark, args.source))
     profile.orderBy("section", "item").show(MAX_SHOWN_ROWS, truncate=False)
@@ -113,6 +112,14 @@ def _land_offers(spark: SparkSession, args: argparse.Namespace) -> None:
     report.groupBy("action").count().orderBy("action").show()
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a table of offered files, and keep the raw table and marts in step with the lake."""
+    to = build.Destination(args.lake, args.database, args.database_folder)
+    report = list(sync.sync_steps(spark.read.parquet(args.source), to))
+    _print_steps(report)
+    build.completed(report)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a source into a raw table, unless that table exists."""
     catalog.create_database(spark, args.database, args.database_folder)
@@ -155,7 +162,9 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add one batch of snapshots to a table that is kept current."""
     target = REFRESHED_TABLES[args.table](spark, args.folder)
-    target.apply(scan_snapshots(spark, args.source), args.batch_id or args.source)
+    fingerprints = files.fingerprint_source(spark, args.source)
+    batch_id = args.batch_id or files.combined_checksum(fingerprints)
+    target.apply(scan_snapshots(spark, args.source), batch_id)
     print(f"{target.table.version()} batches applied")
 
 
@@ -231,6 +240,7 @@ def _add_batch_commands(command: AddCommand) -> None:
     command("audit", _audit, "--source")
     command("land", _land, *_LANDING)
     command("land-offers", _land_offers, "--source", "--lake")
+    command("sync", _sync, "--source", "--lake", *_DATABASE)
     command("load", _load, "--source", *_DATABASE).add_argument("--table", default=build.RAW_TABLE)
     command("check", _check, *_DATABASE)
     command("quarantine", _quarantine, "--source", *_DATABASE)
@@ -242,7 +252,7 @@ def _add_feed_commands(command: AddCommand) -> None:
 
     refresh = command("refresh", _refresh, "--source", "--folder")
     refresh.add_argument("table", choices=REFRESHED_TABLES)
-    refresh.add_argument("--batch-id", help="a batch counts once per id; default: --source")
+    refresh.add_argument("--batch-id", help="a batch counts once per id; default: its checksum")
 
     days = command("backfill", _backfill, "--source", "--folder")
     days.add_argument("--arrived", help="the late or new rows; --source must hold all the others")

@@ -4,7 +4,7 @@ The build keeps no state of its own. What to skip is decided from the lake and t
 after a stop at any point it is simply run again, from any process.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -104,6 +104,26 @@ def summarize_checks(results: DataFrame) -> Step:
     return Step("checks", "failed" if failed else "passed", len(failed), "; ".join(failed) or None)
 
 
+def mart_steps(staged: DataFrame, to: Destination, rules: MartRules) -> Iterator[Step]:
+    """Replace both marts and check them."""
+    scored = station_performance(staged, rules.high_score, rules.medium_score)
+    stations = publish_table(scored, to.table(STATION_MART))
+    yield Step("station_mart", "built", stations.count())
+
+    hourly = publish_table(network_hourly(staged, rules.zone), to.table(HOURLY_MART))
+    yield Step("hourly_mart", "built", hourly.count())
+
+    yield summarize_checks(run_checks(staged, stations, hourly))
+
+
+def completed(steps: Iterable[Step]) -> list[Step]:
+    """Take all the steps and return them, or raise ``BuildFailedError`` if the last failed."""
+    report = list(steps)
+    if report[-1].problem:
+        raise BuildFailedError(report)
+    return report
+
+
 def build_steps(
     spark: SparkSession,
     source: str,
@@ -136,16 +156,8 @@ def build_steps(
     yield Step("load", loaded.action, loaded.row_count)
 
     staged = create_staging_view(spark, loaded.table, to.table(STAGING_VIEW))
-    yield Step("stage", "published", staged.count())
-
-    scored = station_performance(staged, rules.high_score, rules.medium_score)
-    stations = publish_table(scored, to.table(STATION_MART))
-    yield Step("station_mart", "built", stations.count())
-
-    hourly = publish_table(network_hourly(staged, rules.zone), to.table(HOURLY_MART))
-    yield Step("hourly_mart", "built", hourly.count())
-
-    yield summarize_checks(run_checks(staged, stations, hourly))
+    yield Step("stage", "published", loaded.row_count)
+    yield from mart_steps(staged, to, rules)
 
 
 def run_pipeline(
@@ -160,7 +172,4 @@ def run_pipeline(
 
     Failing checks fail the run, but leave the marts in place to be looked into.
     """
-    report = list(build_steps(spark, source, to, tag, overwrite, rules))
-    if report[-1].problem:
-        raise BuildFailedError(report)
-    return report
+    return completed(build_steps(spark, source, to, tag, overwrite, rules))

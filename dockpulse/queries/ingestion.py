@@ -5,7 +5,8 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.plans.build import Destination, Step, build_steps
+from dockpulse.plans.build import STATION_MART, Destination, Step, build_steps
+from dockpulse.plans.sync import sync_steps
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.sources import files, lake, snapshots
 from dockpulse.sources.data_folder import (
@@ -17,6 +18,7 @@ from dockpulse.sources.data_folder import (
     read_offers,
     table_path,
 )
+from dockpulse.sources.deliveries import delivery_batches
 from dockpulse.storage.catalog import report_table
 from dockpulse.storage.workspace import new_destination
 
@@ -90,6 +92,15 @@ def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.land_offers(read_offers(spark, data_dir))
 
 
+def sync_lake_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station mart after the offered files have been landed and loaded in three runs."""
+    to = Destination.new(spark)
+    lake.Lake(spark, to.lake).adopt(read_lake_objects(spark, data_dir))
+    for _, offers in delivery_batches(read_offers(spark, data_dir), arrived="offered_at"):
+        list(sync_steps(offers, to))
+    return spark.table(to.table(STATION_MART))
+
+
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each offered file is there, is Parquet, and has the raw columns and a row."""
     verdicts = files.validate_offers(read_offers(spark, data_dir))

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def delivery_batches(feed: DataFrame, count: int = 3) -> Iterator[tuple[str, DataFrame]]:
-    """``count`` equally long spans of ``delivered_at``, oldest first, each with an id naming it."""
-    arrival = F.unix_micros("delivered_at")
+def delivery_batches(
+    feed: DataFrame, count: int = 3, arrived: str = "delivered_at"
+) -> Iterator[tuple[str, DataFrame]]:
+    """``count`` equally long spans of the time ``arrived``, oldest first, each with its id."""
+    arrival = F.unix_micros(arrived)
     start, end = feed.agg(F.min(arrival), F.max(arrival) + 1).fillna(0).first()
     cuts = [start + (end - start) * number // count for number in range(count + 1)]
     for since, until in pairwise(cuts):
         span = f"timestamp_micros({since}) AND timestamp_micros({until - 1})"
-        yield f"delivered-{since}-{until}", feed.where(f"delivered_at BETWEEN {span}")
+        yield f"delivered-{since}-{until}", feed.where(f"{arrived} BETWEEN {span}")

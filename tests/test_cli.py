@@ -85,6 +85,14 @@ def test_a_source_is_refreshed_from_once(run, spark, source, tmp_path):
     assert all(superseded.rpartition("/")[2] in file for file in mart.inputFiles())
 
 
+def test_new_bytes_under_the_same_path_are_a_new_batch(run, spark, tmp_path):
+    for minute in (0, 5):
+        source = write_parquet(tmp_path / "latest.parquet", table([snapshot(minute=minute)]))
+        run("refresh", "station_mart", source=source, folder=tmp_path / "mart")
+    mart = StationMart(spark, str(tmp_path / "mart")).read()
+    assert records(mart, "total_observations") == [(2,)]
+
+
 def test_a_stream_catches_up_with_its_inbox_and_stops(run, spark, tmp_path):
     for minute in (15, 30):
         rows = delivered({minute: [snapshot(minute=minute - 5, bikes=minute // 15)]})
