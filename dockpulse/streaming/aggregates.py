@@ -23,8 +23,8 @@ from dockpulse.plans.incremental import BinSummaries, HourlyMart
 from dockpulse.schema import FEED_SCHEMA
 from dockpulse.storage.versioned import VersionedTable
 from dockpulse.streaming.job import OnTimeJob, StreamJob
+from dockpulse.streaming.lateness import is_on_time
 from dockpulse.streaming.sinks import append_to, pass_changes_to
-from dockpulse.streaming.state import is_on_time
 
 
 class UpsertJob(StreamJob):

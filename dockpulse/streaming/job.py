@@ -11,7 +11,7 @@ from dockpulse.schema import FEED_SCHEMA
 from dockpulse.session import changed_settings
 from dockpulse.sources.deliveries import delivery_batches
 from dockpulse.storage.versioned import VersionedTable
-from dockpulse.streaming.state import is_on_time
+from dockpulse.streaming.lateness import is_on_time
 
 
 def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
