@@ -62,13 +62,15 @@ class Training:
     """How a classifier is fitted.
 
     ``max_rows`` bounds the labelled sample, which is drawn by the hash of the ids, and
-    ``max_features`` the model. ``sparsity`` is the loss that a weight of 1 must save to be kept.
-    ``fairness`` weighs the squared logit gap of a counterfactual pair against one row's loss.
+    ``max_features`` the model. ``sparsity`` is the loss that a weight of 1 must save to be kept,
+    and ``ridge`` spreads weight over words that occur together. ``fairness`` weighs the squared
+    logit gap of a counterfactual pair against one row's loss.
     """
 
     max_rows: int = 40_000
     max_features: int = 2_000
-    sparsity: float = 0.5
+    sparsity: float = 0.2
+    ridge: float = 0.05
     fairness: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -236,8 +238,8 @@ def _fit(examples: pa.Table, telling: pa.Table, training: Training) -> ToxicityM
         errors, pulls = _sigmoid(logits) - toxic, 2 * training.fairness * gaps
         loss = (np.logaddexp(0, logits) - toxic * logits).sum() + training.fairness * gaps @ gaps
         slopes = per_feature(actual, errors - pulls) + per_feature(swapped, pulls)
-        gradient = np.append(errors.sum(), slopes + training.sparsity)
-        return loss + training.sparsity * weights.sum(), gradient
+        gradient = np.append(errors.sum(), slopes + training.sparsity + training.ridge * weights)
+        return loss + weights @ (training.sparsity + training.ridge * weights / 2), gradient
 
     floor = np.append(-np.inf, np.zeros(len(known)))
     bias, *weights = minimize(objective, np.zeros(len(floor)), floor).tolist()
