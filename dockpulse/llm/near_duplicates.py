@@ -37,7 +37,9 @@ from dockpulse.storage.workspace import materialize
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
+# A bucket is divided so that a cell gets about this many documents and shingles of it at most.
 CELL_DOCUMENTS = 256
+CELL_SHINGLES = 1 << 20
 # By what factor the number of cells that a stray has seen grows with each pass.
 VISIT_GROWTH = 16
 _ROW = ["doc_id", "text_hash"]
@@ -90,7 +92,7 @@ def _full_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 def _originals(sketches: DataFrame) -> DataFrame:
     """The first row with each ``set_hash``."""
-    first = F.min(F.struct(*_ROW, "buckets")).alias("first")
+    first = F.min(F.struct(*_ROW, "n_shingles", "buckets")).alias("first")
     firsts = sketches.where("set_hash IS NOT NULL").groupBy("set_hash").agg(first)
     return materialize(firsts.select("set_hash", "first.*"))
 
@@ -101,11 +103,16 @@ def _candidates(originals: DataFrame, texts: DataFrame, width: int) -> DataFrame
     A seat names a ``bucket``, its ``pivot`` and its number of ``cells``. That number is a power of
     two, so buckets with much the same members are divided alike and can be verified together.
     """
-    entries = originals.select(*_ROW, F.explode("buckets").alias("bucket"))
-    cells = F.expr(f"shiftleft(1L, int(greatest(ceil(log2(size / {CELL_DOCUMENTS})), 0)))")
+    entries = originals.select(*_ROW, "n_shingles", F.explode("buckets").alias("bucket"))
+    needed = f"least(greatest(size / {CELL_DOCUMENTS}, shingles / {CELL_SHINGLES}, 1), size / 2)"
+    cells = F.expr(f"shiftleft(1L, int(ceil(log2({needed}))))")
     shared = materialize(
         entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+        .agg(
+            F.min("doc_id").alias("pivot"),
+            F.count("*").alias("size"),
+            F.sum("n_shingles").alias("shingles"),
+        )
         .where("size > 1")
         .select("bucket", "pivot", cells.alias("cells"))
     )

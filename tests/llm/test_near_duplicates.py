@@ -74,11 +74,12 @@ def test_estimates_are_unbiased_and_vary_less_than_independent_hashes_would():
 
 @pytest.fixture(scope="module")
 def corpus():
-    """Copies, a crowd of near copies, a chain, a shared passage and pairs at the threshold."""
+    """Copies, long texts, a crowd of near copies, a chain, a shared passage, pairs at the limit."""
     rng, base, long, passage = random.Random(1), words(100, 1), words(400, 2), prose(70, 3)
     unique = [f"u{index}" for index in range(24)]
     texts = [
         *ODD_TEXTS * 2,
+        *[prose(count, 5) for count in (60_000, 55_000)],
         *[prose(30, 4), prose(30, 4).replace("k", "K").replace(" ", "\n ")] * 20,
         *[edited(base, rng.sample(range(100), rng.randint(1, 3)), mark) for mark in range(170)],
         *[" ".join(long[start : start + 150]) for start in range(0, 200, 9)],
