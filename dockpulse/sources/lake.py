@@ -174,12 +174,13 @@ class Lake:
         if action == "conflict":
             raise LandingConflictError(object_name, stored.row_count)
 
-        path = f"{self._root}/{folder}"
         # An adopted object is known by its tags alone; its bytes are needed before it is loaded.
-        if action != "skipped" or stored.folder is None:
-            if self._copy(source, path) != checksum:
-                raise OSError(f"{source.path} changed while it was being landed")
-            self._manifest.upsert(entry, ["object_name"])
+        if action == "skipped" and stored.folder:
+            return Landing(action, checksum, source.row_count, f"{self._root}/{stored.folder}")
+        path = f"{self._root}/{folder}"
+        if self._copy(source, path) != checksum:
+            raise OSError(f"{source.path} changed while it was being landed")
+        self._manifest.upsert(entry, ["object_name"])
         return Landing(action, checksum, source.row_count, path)
 
     def read_objects(self, objects: DataFrame) -> DataFrame:
