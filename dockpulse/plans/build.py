@@ -16,6 +16,7 @@ from dockpulse.operators.checks import run_checks
 from dockpulse.operators.network import network_hourly
 from dockpulse.operators.staging import create_staging_view
 from dockpulse.operators.stations import station_performance
+from dockpulse.session import side_by_side
 from dockpulse.sources.files import InvalidSourceError, validate_source
 from dockpulse.sources.lake import Lake, LandingConflictError
 from dockpulse.sources.raw_table import load_raw_table
@@ -107,12 +108,13 @@ def summarize_checks(results: DataFrame) -> Step:
 def mart_steps(staged: DataFrame, to: Destination, rules: MartRules) -> Iterator[Step]:
     """Replace both marts and check them."""
     scored = station_performance(staged, rules.high_score, rules.medium_score)
-    stations = publish_table(scored, to.table(STATION_MART))
+    stations, hourly = side_by_side(
+        staged.sparkSession,
+        lambda: publish_table(scored, to.table(STATION_MART)),
+        lambda: publish_table(network_hourly(staged, rules.zone), to.table(HOURLY_MART)),
+    )
     yield Step("station_mart", "built", stations.count())
-
-    hourly = publish_table(network_hourly(staged, rules.zone), to.table(HOURLY_MART))
     yield Step("hourly_mart", "built", hourly.count())
-
     yield summarize_checks(run_checks(staged, stations, hourly))
 
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import audit, checks, cleaning, directory, feed, profiling
+from dockpulse.operators.network import network_hourly
+from dockpulse.operators.stations import station_performance
 from dockpulse.plans import screening
-from dockpulse.queries._inputs import hourly_mart, staged_history, station_mart
+from dockpulse.queries._inputs import staged_history
+from dockpulse.session import side_by_side
 from dockpulse.sources.data_folder import SNAPSHOT_TABLES, read_feed, read_history, table_path
 from dockpulse.sources.snapshots import scan_snapshots
 from dockpulse.storage.catalog import new_database
@@ -79,9 +82,13 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 29 assertions on staging and both marts, with the failures of each."""
-    stations = materialize(station_mart(spark, data_dir))
-    hourly = materialize(hourly_mart(spark, data_dir))
-    return checks.run_checks(staged_history(spark, data_dir), stations, hourly)
+    staged = staged_history(spark, data_dir)
+    stations, hourly = side_by_side(
+        spark,
+        lambda: materialize(station_performance(staged)),
+        lambda: materialize(network_hourly(staged)),
+    )
+    return checks.run_checks(staged, stations, hourly)
 
 
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
