@@ -1,6 +1,7 @@
 """Staying balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +9,28 @@ from pyspark.sql import functions as F
 from dockpulse.functions.columns import hash_bucket
 
 SALTS = 1024
-# The most values that the broadcast filter of ``split_by_keys`` can hold.
-FILTER_SLOTS = 1 << 20
+# The filter of ``split_by_keys`` has at most this many 64-bit words, and sets four bits per key.
+FILTER_WORDS = 1 << 20
+_BIT_CHOICES = (32, 40, 48, 56)
 
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``keys`` may occur in ``wanted``, and the rest, without shuffling them.
 
-    The keys are hashed to a fixed number of slots, so the broadcast is bounded. The more of them
-    are taken, the more keys get into the first part that do not occur after all.
+    The keys go into a Bloom filter of a fixed size, so the broadcast is bounded. Beyond some ten
+    million keys, ever more rows get into the first part whose keys do not occur after all.
     """
-    slot = hash_bucket(F.struct(*keys), FILTER_SLOTS)
-    taken = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
-    matches = slot == F.col("wanted_slot")
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(digest, by).bitwiseAND(63).cast("int") for by in _BIT_CHOICES)
+    bits = reduce(
+        lambda some, more: some.bitwiseOR(more),
+        (F.call_function("shiftleft", one, place) for place in places),
+    )
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    taken = F.broadcast(words)
+    matches = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
     return rows.join(taken, matches, "left_semi"), rows.join(taken, matches, "left_anti")
 
 
