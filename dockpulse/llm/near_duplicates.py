@@ -38,10 +38,10 @@ from dockpulse.storage.workspace import materialize
 Counts = TypeVar("Counts", Column, np.ndarray)
 
 # A bucket is divided so that a cell gets about this many documents and shingles of it at most.
-CELL_DOCUMENTS = 256
+CELL_DOCUMENTS = 128
 CELL_SHINGLES = 1 << 20
 # By what factor the number of cells that a stray has seen grows with each pass.
-VISIT_GROWTH = 16
+VISIT_GROWTH = 32
 _ROW = ["doc_id", "text_hash"]
 
 
@@ -100,8 +100,9 @@ def _originals(sketches: DataFrame) -> DataFrame:
 def _candidates(originals: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The originals that share a bucket, with their full ``shingles`` and their ``seats``.
 
-    A seat names a ``bucket``, its ``pivot`` and its number of ``cells``. That number is a power of
-    two, so buckets with much the same members are divided alike and can be verified together.
+    A seat names a ``bucket``, its ``pivot``, its ``last`` document and its number of ``cells``, a
+    power of two. Buckets that agree on the latter three mostly have the same members, and share
+    their cells.
     """
     entries = originals.select(*_ROW, "n_shingles", F.explode("buckets").alias("bucket"))
     needed = f"least(greatest(size / {CELL_DOCUMENTS}, shingles / {CELL_SHINGLES}, 1), size / 2)"
@@ -110,11 +111,12 @@ def _candidates(originals: DataFrame, texts: DataFrame, width: int) -> DataFrame
         entries.groupBy("bucket")
         .agg(
             F.min("doc_id").alias("pivot"),
+            F.max("doc_id").alias("last"),
             F.count("*").alias("size"),
             F.sum("n_shingles").alias("shingles"),
         )
         .where("size > 1")
-        .select("bucket", "pivot", cells.alias("cells"))
+        .select("bucket", "pivot", "last", cells.alias("cells"))
     )
     seated = materialize(
         narrowed_to(entries, shared, "bucket")
@@ -178,9 +180,8 @@ def _links(visits: DataFrame, similarity: Similarity) -> DataFrame:
 def _cells(seat: Column, steps: Column) -> Column:
     """The cells of a seat's bucket that lie so many ``steps`` from the document's own."""
     own = F.pmod(F.xxhash64("doc_id"), seat["cells"])
-    return F.transform(
-        steps, lambda step: F.xxhash64(seat["pivot"], seat["cells"], (own + step) % seat["cells"])
-    )
+    alike = seat["pivot"], seat["last"], seat["cells"]
+    return F.transform(steps, lambda step: F.xxhash64(*alike, (own + step) % seat["cells"]))
 
 
 def _own_cells(seat: Column) -> Column:
@@ -191,7 +192,7 @@ def _own_cells(seat: Column) -> Column:
 def _open_buckets(seats: DataFrame, components: DataFrame) -> DataFrame | None:
     """The seats of the buckets that have a stray, if any, with ``component`` and ``is_stray``."""
     labelled = materialize(
-        seats.select("doc_id", "bucket", "pivot", "cells")
+        seats.select("doc_id", "bucket", "pivot", "last", "cells")
         .join(components.toDF("doc_id", "component"), "doc_id", "left")
         .join(components.toDF("pivot", "home"), "pivot", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
@@ -223,7 +224,7 @@ def _still_linkable(seats: DataFrame, candidates: DataFrame, similarity: Similar
 
 def _visits(seats: DataFrame, candidates: DataFrame, steps: range) -> DataFrame:
     """Every member in its own cell, and every stray also in those that are ``steps`` further on."""
-    seat = F.struct("pivot", "cells")
+    seat = F.struct("pivot", "last", "cells")
     further = F.sequence(F.lit(steps.start).cast("long"), F.least("cells", F.lit(steps.stop)) - 1)
     visited = F.when(F.col("is_stray"), F.array_append(further, 0)).otherwise(F.array(F.lit(0)))
     cells = F.flatten(F.collect_list(_cells(seat, visited))).alias("cells")

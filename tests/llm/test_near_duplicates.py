@@ -91,7 +91,7 @@ def corpus():
 
 @pytest.mark.parametrize(
     "similarity, cell_documents",
-    [(Similarity(percent=85), 256), (Similarity(bands=12, band_slots=1), 3)],
+    [(Similarity(percent=85), 128), (Similarity(bands=12, band_slots=1), 3)],
     ids=["usual bands", "crowded buckets in tiny cells"],
 )
 def test_groups_are_those_of_comparing_every_pair(
