@@ -2,8 +2,8 @@
 
 Bikes are first paired with the docks that need them, within grid cells that grow from a street to
 as far as a van can go. Each grid is shifted against the last, so no border parts two stations for
-long. The transfers are then ordered along a curve that keeps neighbours together, and a van takes
-one after the other until its shift is full.
+long. The transfers are then grouped along a curve that keeps neighbours together. In each group, a
+van always goes on to the nearest load that is left, until its shift is full.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockpulse.algorithms.ordering import range_slices, total, with_preceding
 from dockpulse.functions import clock
 from dockpulse.functions.clock import LOCAL_ZONE
-from dockpulse.functions.columns import union_all
+from dockpulse.functions.columns import added, union_all
 from dockpulse.functions.conditions import is_valid
 from dockpulse.functions.geo import AXES, squared_chord
 from dockpulse.functions.rates import HIGH, state_counts
@@ -153,6 +153,30 @@ def _loads_in_order(transfers: DataFrame, fleet: Fleet) -> DataFrame:
     return with_preceding(sliced, ["service_date"], order, turn=total(F.lit(1)))
 
 
+def _nearest_next(loads: DataFrame) -> DataFrame:
+    """Deal the turns of each run anew, so that a load starts near where the one before ended."""
+
+    def choose(chain: Column, settled: Column) -> Column:
+        here = F.element_at(chain, settled)["receiver"]["spot"]
+
+        def with_distance(load: Column) -> Column:
+            gaps = (load["donor"]["spot"][axis] - here[axis] for axis in AXES)
+            return F.struct(added(gap * gap for gap in gaps).alias("away"), load.alias("load"))
+
+        rest = F.transform(F.slice(chain, settled + 1, _LOADS_PER_RUN), with_distance)
+        return F.concat(F.slice(chain, 1, settled), F.sort_array(rest)["load"])
+
+    load = F.struct("turn", "donor", "receiver", "bikes")
+    chain = F.aggregate(F.sequence(F.lit(1), F.size("loads")), "loads", choose)
+    return (
+        loads.groupBy("service_date", F.expr(f"turn - turn % {_LOADS_PER_RUN} AS first_turn"))
+        .agg(F.sort_array(F.collect_list(load)).alias("loads"))
+        .select("service_date", "first_turn", F.posexplode(chain).alias("place", "load"))
+        .select("service_date", "first_turn", "place", "load.*")
+        .withColumn("turn", F.col("first_turn") + F.col("place"))
+    )
+
+
 def _with_shifts(loads: DataFrame, fleet: Fleet) -> DataFrame:
     """Add each load's ``shift``, which is the turn of the first load that its van carries."""
 
@@ -226,5 +250,6 @@ def plan_van_routes(needs: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
         "'unserved' AS action",
         "-surplus AS bikes",
     )
-    stops = _stops(_with_shifts(_loads_in_order(transfers, fleet), fleet), fleet)
+    loads = _nearest_next(_loads_in_order(transfers, fleet))
+    stops = _stops(_with_shifts(loads, fleet), fleet)
     return stops.unionByName(unserved, allowMissingColumns=True)
