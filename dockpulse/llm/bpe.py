@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm.batches import list_array, releasing_memory, sized_slices, text_slices
@@ -32,6 +32,8 @@ _SLICE_BYTES = 2 << 20
 _BUCKETS_PER_PARTITION = 4
 _REMEMBERED_WORDS = 1 << 19
 _WORDS_AT_ONCE = 1 << 16
+_TOKENS_AT_ONCE = 1 << 19
+_UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 _IDS = pa.list_(pa.int32())
 
 
@@ -239,50 +241,38 @@ def encode_documents(
         partial(_encode_words, ranks=ranks),
         "block binary, bucket long, id_counts array<int>, ids array<int>",
     )
+    # A block's key begins with the number of the task that read it, which deals blocks evenly.
+    reader = F.expr("int(conv(hex(substring(block, 1, 4)), 16, 10)) >> 1")
     return (
         encoded.unionByName(layouts, allowMissingColumns=True)
-        .repartition(partitions, "block")
+        .repartitionById(partitions, reader)
         .sortWithinPartitions("block", F.asc_nulls_first("part"), "bucket")
         .mapInArrow(_reassemble, "doc_id long, ids array<int>")
     )
 
 
-def token_table(spark: SparkSession, vocabulary: str | Path) -> DataFrame:
+def token_table(vocabulary: str | Path) -> pa.RecordBatch:
     """The ``token_bytes`` of every ``token_id``."""
     ranks = read_ranks(vocabulary)
     ids = pa.array(ranks.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"token_id": ids, "token_bytes": list(ranks)}))
+    return pa.record_batch({"token_id": ids, "token_bytes": list(ranks)})
 
 
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes of consecutive tokens, up to each that is the last of its document."""
-    unfinished = []
-    for batch in batches:
-        lasts = np.flatnonzero(batch["is_last"].to_numpy(zero_copy_only=False))
-        runs = list_array(batch["token_bytes"], np.diff([-1, *lasts, len(batch) - 1]))
-        *contents, rest = pc.binary_join(runs, b"").to_pylist()
-        if contents:
-            contents[0], unfinished = b"".join([*unfinished, contents[0]]), []
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(lasts), "content": contents})
-        unfinished.append(rest)
+def _join_bytes(batches: Iterable[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Explode a batch's ids, left-join the token table, and concatenate each row's bytes."""
+    for batch in sized_slices(batches, "ids", pc.list_value_length, _TOKENS_AT_ONCE):
+        matches = pc.index_in(batch["ids"].flatten(), table.value["token_id"])
+        tokens = table.value["token_bytes"].take(matches).fill_null(_UNKNOWN_TOKEN)
+        by_row = list_array(tokens, batch["ids"].value_lengths().fill_null(0).to_numpy())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "content": pc.binary_join(by_row, b"")})
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | Path) -> DataFrame:
     """The ``doc_id`` and ``content`` in bytes of each row of ``encoded`` (``doc_id``, ``ids``).
 
+    The token table is as large as the vocabulary, so it is broadcast and joined where the ids are.
     Null or no ids give no bytes. An id that is null or not in the vocabulary gives U+FFFD.
     """
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"),
-        F.array_size("ids").alias("n_tokens"),
-        F.posexplode_outer("ids").alias("position", "token_id"),
-    )
-    # The table is as large as the vocabulary. Broadcast, it leaves the tokens in their order.
-    table = F.broadcast(token_table(encoded.sparkSession, vocabulary))
-    missing = F.when(F.isnull("position"), b"").otherwise("\N{REPLACEMENT CHARACTER}".encode())
-    spelled = tokens.join(table, "token_id", "left").select(
-        "doc_id",
-        F.expr("position IS NULL OR position = n_tokens - 1").alias("is_last"),
-        F.coalesce("token_bytes", missing).alias("token_bytes"),
-    )
-    return spelled.mapInArrow(_concatenate, "doc_id long, content binary")
+    table = encoded.sparkSession.sparkContext.broadcast(token_table(vocabulary))
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
+    return rows.mapInArrow(partial(_join_bytes, table=table), "doc_id long, content binary")
