@@ -22,6 +22,11 @@ def block_start() -> Column:
     return F.expr(f"timestamp_micros(unix_micros(time_bin) - {_SLOT} * {BIN}) AS block_start")
 
 
+def slot() -> Column:
+    """The place of ``time_bin`` in its block. The null bin is slot 0."""
+    return F.expr(f"coalesce({_SLOT}, 0) AS slot")
+
+
 def slots_where(condition: str) -> Column:
     """An aggregate over a block: a bit for each bin in which a row meets the SQL ``condition``."""
     return F.expr(f"bit_or(if({condition}, shiftleft(1L, CAST(coalesce({_SLOT}, 0) AS INT)), 0L))")
@@ -32,6 +37,12 @@ def seen_slots() -> Column:
     return slots_where("true").alias("seen")
 
 
+def rows_in_shared_slots() -> Column:
+    """An aggregate over a block: how many of its rows have the same ``slot`` as another."""
+    counts = ", ".join(f"count_if(slot = {place})" for place in range(SLOTS))
+    return F.expr(f"aggregate(array({counts}), 0L, (rows, n) -> rows + if(n > 1, n, 0))")
+
+
 def presence(rows: DataFrame) -> DataFrame:
     """One bitmap per ``station_id`` and block of ``time_bin``, null keys included."""
     return rows.groupBy("station_id", block_start()).agg(seen_slots())

@@ -4,14 +4,13 @@ The profiler is stricter than the audit: NaN counts as missing, a total with a m
 counts as inconsistent, and every row of a repeated key counts as a duplicate.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from dockpulse.algorithms.presence import block_start, rows_that_may_repeat, seen_slots
+from dockpulse.algorithms.presence import block_start, rows_in_shared_slots, seen_slots, slot
 from dockpulse.functions import clock, conditions
 from dockpulse.functions.columns import quoted, sum_or_zero
-from dockpulse.storage.workspace import materialize
 
 _VALIDITY = {
     "negative_bikes": "bikes < 0",
@@ -34,14 +33,20 @@ def _validity_counts() -> dict[str, Column]:
     return {name: F.expr(f"count_if({rule})") for name, rule in _VALIDITY.items()}
 
 
-def _measured(rows: DataFrame, **sections: dict[str, Column]) -> DataFrame:
-    """Compute the aggregates of all sections in one scan, as (section, item, value) rows."""
-    measures = [
-        F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), value.alias("value"))
+def _measure(section: str, item: Column, value: Column) -> Column:
+    return F.struct(F.lit(section).alias("section"), item.alias("item"), value.alias("value"))
+
+
+def _measured(
+    rows: DataFrame | GroupedData, *measures: Column, **sections: dict[str, Column]
+) -> DataFrame:
+    """Compute ``measures`` and all sections in one aggregate, as (section, item, value) rows."""
+    named = [
+        _measure(section, F.lit(item), value)
         for section, items in sections.items()
         for item, value in items.items()
     ]
-    return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
+    return rows.agg(F.array(*measures, *named).alias("measures")).select(F.inline("measures"))
 
 
 def profile_coverage(raw: DataFrame) -> DataFrame:
@@ -83,44 +88,57 @@ def profile_validity(raw: DataFrame) -> DataFrame:
     return raw.agg(*[count.alias(name) for name, count in _validity_counts().items()])
 
 
-def profile_source(raw: DataFrame) -> DataFrame:
-    """The whole profile as one (section, item, value) row per measure.
-
-    One scan reduces the rows to a summary per station, block of bins and status. A second counts
-    the duplicates, in those blocks that the summary shows to have any.
-    """
-    counts = {"missing": _missing_counts(raw), "validity": _validity_counts()}
+def _key_profile(raw: DataFrame, **constants: dict[str, Column]) -> DataFrame:
+    """The coverage and the duplicates, from one shuffled row per station and block of bins."""
     # The profile tells bins apart to the nanosecond.
     nanos = (F.col("tbin_utc") % clock.NANOS_PER_MICRO).alias("nanos")
-    binned = raw.withColumn("time_bin", clock.time_bin())
-    summary = materialize(
-        binned.groupBy("station_id", block_start(), nanos, "status").agg(
+    keys = raw.select("station_id", "ts_utc", clock.time_bin().alias("time_bin"), nanos)
+    per_station, per_block = ["station_id"], ["block_start", "nanos"]
+    blocks = (
+        keys.select("*", block_start(), slot())
+        .groupBy(*per_station, *per_block)
+        .agg(
             seen_slots(),
-            F.count("*").alias("row_count"),
-            F.min("ts_utc").alias("earliest_ts"),
-            F.max("ts_utc").alias("latest_ts"),
-            *[F.array(*items.values()).alias(section) for section, items in counts.items()],
+            rows_in_shared_slots().alias("duplicated"),
+            F.min("ts_utc").alias("earliest"),
+            F.max("ts_utc").alias("latest"),
         )
     )
-    merged = [F.bit_or("seen").alias("seen"), F.sum("row_count").alias("row_count")]
-    totals = _measured(
-        summary,
-        shape={"rows": sum_or_zero("row_count"), "columns": F.lit(len(raw.columns)).cast("long")},
-        coverage={
-            "earliest_ts": F.min("earliest_ts"),
-            "latest_ts": F.max("latest_ts"),
-            "stations": F.count_distinct("station_id"),
-        },
-        **{
-            section: {item: sum_or_zero(F.col(section)[place]) for place, item in enumerate(items)}
-            for section, items in counts.items()
-        },
-    ).where("section != 'missing' OR value > 0")
-    bins = summary.where("block_start IS NOT NULL").groupBy("block_start", "nanos").agg(*merged)
-    blocks = summary.groupBy("station_id", "block_start").agg(*merged)
-    duplicates = profile_duplicates(rows_that_may_repeat(binned, blocks))
-    return (
-        totals.union(_measured(bins, coverage={"time_bins": sum_or_zero(F.bit_count("seen"))}))
-        .union(summary.groupBy("status").agg(*merged).selectExpr("'status'", "status", "row_count"))
-        .union(duplicates.selectExpr("'duplicates'", "'rows'", "duplicated_rows"))
+    rolled_up = blocks.groupingSets([per_station, per_block], *per_station, *per_block).agg(
+        F.expr("if(block_start IS NULL, 0, bit_count(bit_or(seen))) AS bins"),
+        F.expr("if(grouping(station_id) = 0, sum(duplicated), 0) AS duplicated"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+    )
+    coverage = {
+        "earliest_ts": F.min("earliest"),
+        "latest_ts": F.max("latest"),
+        "time_bins": sum_or_zero("bins"),
+        "stations": F.count("station_id"),
+    }
+    duplicates = {"rows": sum_or_zero("duplicated")}
+    return _measured(rolled_up, coverage=coverage, duplicates=duplicates, **constants)
+
+
+def profile_source(raw: DataFrame) -> DataFrame:
+    """The whole profile as one (section, item, value) row per measure.
+
+    One scan counts the rows and their faults per status. A second, of only the station and the two
+    times, gives the coverage and the duplicates. Nothing is stored, joined or broadcast.
+    """
+    per_status = _measured(
+        raw.groupBy("status"),
+        _measure("status", F.col("status").cast("string"), F.count("*")),
+        shape={"rows": F.count("*")},
+        missing=_missing_counts(raw),
+        validity=_validity_counts(),
+    )
+    # A source without rows has no status, but its counts are still reported.
+    zero = F.lit(0).cast("long")
+    overall = _key_profile(
+        raw,
+        shape={"rows": zero, "columns": zero + len(raw.columns)},
+        validity=dict.fromkeys(_VALIDITY, zero),
     )
+    totals = overall.union(per_status).groupBy("section", "item").agg(F.sum("value").alias("value"))
+    return totals.where("section != 'missing' OR value > 0")

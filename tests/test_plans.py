@@ -10,6 +10,7 @@ from dockpulse.operators import cleaning, coverage, flows, outages, patterns, re
 from dockpulse.operators.audit import raw_quality_report
 from dockpulse.operators.checks import run_checks
 from dockpulse.operators.network import network_hourly
+from dockpulse.operators.profiling import profile_source
 from dockpulse.operators.readings import latest_readings
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.operators.stations import station_performance
@@ -75,14 +76,19 @@ def history_scans(rows):
         ("daily_trend", 1),
         ("weather_relationship", 1),
         ("hourly_rates", 1),
-        # Its summary took another.
-        ("profile_source", 1),
+        ("profile_source", 2),
     ],
 )
 def test_reports_scan_no_more_than_they_need(spark, tiny_dir, name, scans):
     assert history_scans(all_queries()[name](spark, tiny_dir)) == scans
 
 
+def test_the_profile_reads_nothing_stored_and_needs_no_join(raw):
+    steps = steps_of(profile_source(raw))
+    assert steps.count("Scan") == 2
+    assert not re.search("Join|Broadcast", " ".join(steps))
+
+
 def test_the_checks_scan_three_times_and_count_keys_only_behind_a_filter(raw):
     staged = stage_snapshots(raw)
     marts = materialize(station_performance(staged)), materialize(network_hourly(staged))
