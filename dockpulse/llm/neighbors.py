@@ -9,7 +9,6 @@ and the best of all shards are merged.
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,10 +23,11 @@ from dockpulse.llm.batches import list_array
 from dockpulse.llm.corpus import shuffle_partitions
 from dockpulse.storage.workspace import materialize
 
-QUERIES_PER_BLOCK = 4096
+# Every forest is copied once per block of queries, so a block is about as large as a forest.
+QUERIES_PER_BLOCK = 16_384
 _FOREST_COLUMNS = (
-    "dimensions int, shard long, depth int, vec_ids array<long>, vector_of array<long>, "
-    "vectors array<double>, planes array<float>, leaf_order array<int>"
+    "dimensions int, shard long, depth int, vec_ids array<long>, vector_of array<int>, "
+    "vectors {vector_type}, poles array<int>, offsets array<double>, leaf_order binary"
 )
 
 
@@ -49,8 +49,8 @@ class _Forest(NamedTuple):
     """Complete trees. Node n has the children 2n and 2n + 1, and the root is node 1.
 
     They hold each of the distinct ``vectors`` once, and ``vector_of`` says which one an id has.
-    ``planes`` has, per tree and inner node, a unit normal followed by its offset. ``leaf_order``
-    lists each tree's vectors from its first leaf to its last.
+    ``planes`` has, per tree and inner node from the root on, a unit normal followed by its offset.
+    ``leaf_order`` lists each tree's vectors from its first leaf to its last.
     """
 
     depth: int
@@ -62,8 +62,9 @@ class _Forest(NamedTuple):
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The rows that have an id and a direction, with their vectors in double precision."""
-    vector = F.col("embedding").cast("array<double>")
+    """The rows that have an id and a direction. Single precision is kept, to halve the shuffles."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return vectors.where(
         F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
@@ -90,29 +91,41 @@ def _cell_starts(count: int, level: int) -> np.ndarray:
     return np.arange(2**level + 1) * count >> level
 
 
+def _normals(vectors: np.ndarray, poles: np.ndarray) -> np.ndarray:
+    """The unit vector along the line through each pair of ``poles``, two different vectors."""
+    normals = vectors[poles[..., 0]] - vectors[poles[..., 1]]
+    normals /= np.abs(normals).max(axis=-1, keepdims=True)
+    return normals / np.linalg.norm(normals, axis=-1, keepdims=True)
+
+
+def _place_type(count: int) -> np.dtype:
+    """The narrowest integers that can number ``count`` vectors."""
+    return np.min_scalar_type(count).newbyteorder("<")
+
+
 def _grow_tree(
     vectors: np.ndarray, depth: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Split all cells of a level at once, each along the line through two of its vectors."""
-    order = random.permutation(len(vectors))
-    planes = np.zeros((2**depth, vectors.shape[1] + 1), np.float32)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split all cells of a level at once, each along the line through two of its vectors.
+
+    Returns those two poles and the offset of the split for each inner node, and the leaf order.
+    """
+    order = np.arange(len(vectors))
+    poles, offsets = np.zeros((2**depth - 1, 2), np.int32), np.zeros(2**depth - 1)
     for level in range(depth):
+        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
         starts = _cell_starts(len(vectors), level)
         sizes = np.diff(starts)
-        one, other = vectors[order[starts[:-1] + random.integers(sizes, size=(2, len(sizes)))]]
-        normals = one - other
-        coincide = ~normals.any(axis=1)
-        normals[coincide] = random.normal(size=normals[coincide].shape)
-        normals /= np.abs(normals).max(axis=1, keepdims=True)
-        normals /= np.linalg.norm(normals, axis=1, keepdims=True)
-        cell = np.repeat(np.arange(len(sizes)), sizes)
-        heights = np.einsum("ij,ij->i", vectors[order], normals[cell])
-        rising = np.lexsort((heights, cell))
+        one = random.integers(sizes)
+        other = (one + random.integers(1, sizes)) % sizes
+        poles[nodes] = order[starts[:-1] + [one, other]].T
+        cells = zip(np.split(order, starts[1:-1]), _normals(vectors, poles[nodes]))
+        heights = np.concatenate([np.einsum("ij,j", vectors[cell], line) for cell, line in cells])
+        rising = np.lexsort((heights, np.repeat(np.arange(len(sizes)), sizes)))
         order, heights = order[rising], heights[rising]
         middles = _cell_starts(len(vectors), level + 1)[1::2]
-        offsets = (heights[np.maximum(middles - 1, starts[:-1])] + heights[middles]) / 2
-        planes[2**level : 2 ** (level + 1)] = np.column_stack([normals, offsets])
-    return planes, order.astype(np.int32)
+        offsets[nodes] = (heights[middles - 1] + heights[middles]) / 2
+    return poles, offsets, order
 
 
 def _grow_forest(rows: pa.Table, shape: ForestShape) -> pa.Table:
@@ -120,14 +133,22 @@ def _grow_forest(rows: pa.Table, shape: ForestShape) -> pa.Table:
     vectors, vector_of = np.unique(vectors, axis=0, return_inverse=True)
     depth = max(math.ceil(math.log2(len(vectors) / shape.leaf_rows)), 0)
     random = np.random.default_rng([shape.seed, rows["shard"][0].as_py()])
-    planes, orders = zip(*(_grow_tree(vectors, depth, random) for _ in range(shape.trees)))
-    arrays = dict(zip(_Forest._fields[1:], (vec_ids, vector_of, vectors, planes, orders)))
+    precise = vectors.astype(float)
+    poles, offsets, orders = zip(*(_grow_tree(precise, depth, random) for _ in range(shape.trees)))
+    arrays = {
+        "vec_ids": vec_ids,
+        "vector_of": vector_of.astype(np.int32),
+        "vectors": vectors,
+        "poles": poles,
+        "offsets": offsets,
+    }
     return pa.table(
         {
             "dimensions": rows["dimensions"][:1],
             "shard": rows["shard"][:1],
             "depth": pa.array([depth], pa.int32()),
             **{name: list_array(np.ravel(a), [np.size(a)]) for name, a in arrays.items()},
+            "leaf_order": [np.array(orders, _place_type(len(vectors))).tobytes()],
         }
     )
 
@@ -140,62 +161,74 @@ def build_index(vectors: DataFrame, shape: ForestShape = ForestShape()) -> DataF
     """
     rows, _ = _dealt(_usable(vectors), "shard", shape.shard_rows)
     shards = rows.distinct().repartition(shuffle_partitions(rows), "dimensions", "shard")
+    columns = _FOREST_COLUMNS.format(vector_type=dict(rows.dtypes)["vector"])
     return materialize(
         shards.groupBy("dimensions", "shard").applyInArrow(
-            lambda shard: _grow_forest(shard, shape), _FOREST_COLUMNS
+            lambda shard: _grow_forest(shard, shape), columns
         )
     )
 
 
 def _read_forest(row: pa.Table) -> _Forest:
-    vec_ids, vector_of, vectors, planes, leaf_order = (
-        pc.list_flatten(row[name]).to_numpy() for name in _Forest._fields[1:]
-    )
-    depth, vectors = row["depth"][0].as_py(), vectors.reshape(-1, row["dimensions"][0].as_py())
-    leaf_order = leaf_order.reshape(-1, len(vectors))
-    planes = planes.reshape(len(leaf_order), 2**depth, -1)
-    return _Forest(depth, vec_ids, vector_of, vectors, planes, leaf_order)
+    def values(name: str) -> np.ndarray:
+        return pc.list_flatten(row[name]).to_numpy()
+
+    depth = row["depth"][0].as_py()
+    vectors = values("vectors").astype(float).reshape(-1, row["dimensions"][0].as_py())
+    places = np.frombuffer(row["leaf_order"][0].as_py(), _place_type(len(vectors)))
+    leaf_order = places.astype(np.intp).reshape(-1, len(vectors))
+    nodes = len(leaf_order), 2**depth - 1
+    normals = _normals(vectors, values("poles").reshape(*nodes, 2))
+    planes = np.concatenate([normals, values("offsets").reshape(*nodes, 1)], axis=-1)
+    return _Forest(depth, values("vec_ids"), values("vector_of"), vectors, planes, leaf_order)
 
 
 def _candidates(forest: _Forest, query: np.ndarray, budget: int) -> np.ndarray:
-    """The rows in the most promising leaves of all trees, up to ``budget`` distinct vectors."""
-    first_leaf, count = 2**forest.depth, len(forest.vectors)
-    point, seen, found = np.append(query, -1), np.zeros(count, bool), 0
+    """Which vectors lie in the most promising leaves of all trees; about ``budget`` do."""
+    depth, planes, leaf_order = forest.depth, forest.planes, forest.leaf_order
+    first_leaf, count = 2**depth, len(forest.vectors)
+    point, seen, missing = np.append(query, -1), np.zeros(count, bool), min(budget, count)
     # A cell's cost is the sum of the squared distances to the planes that part it from the query.
-    queue = [(0.0, tree, 1) for tree in range(len(forest.planes))]
-    while queue and found < min(budget, count):
+    queue = [(0.0, tree, 1) for tree in range(len(planes))]
+    while missing > 0:
         cost, tree, node = heapq.heappop(queue)
         while node < first_leaf:
-            margin = float(forest.planes[tree, node] @ point)
+            margin = float(point.dot(planes[tree, node - 1]))
             node = 2 * node + (margin > 0)
             heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
         leaf = node - first_leaf
-        members = forest.leaf_order[
-            tree, leaf * count >> forest.depth : (leaf + 1) * count >> forest.depth
-        ]
-        found += len(members) - np.count_nonzero(seen[members])
+        members = leaf_order[tree, leaf * count >> depth : (leaf + 1) * count >> depth]
+        missing -= len(members) - np.count_nonzero(seen[members])
         seen[members] = True
-    return np.flatnonzero(seen[forest.vector_of])
+    return seen
 
 
 def _nearest_in_shard(
-    forest: _Forest, queries: Iterable[tuple[int, np.ndarray]], k: int, budget: int
-) -> Iterator[dict]:
-    for query_id, query in queries:
-        found = _candidates(forest, query, budget)
-        found = found[forest.vec_ids[found] != query_id]
-        distances = np.linalg.norm(forest.vectors[forest.vector_of[found]] - query, axis=1)
-        for best in np.argsort(distances, kind="stable")[:k]:
-            vec_id = forest.vec_ids[found[best]]
-            yield {"query_id": query_id, "vec_id": vec_id, "score": distances[best]}
+    forest: _Forest, query_id: int, query: np.ndarray, k: int, budget: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the ``k`` nearest candidates, and their exact distances."""
+    seen = _candidates(forest, query, budget)
+    gaps = forest.vectors[seen]
+    gaps -= query
+    by_vector = np.zeros(len(seen))
+    by_vector[seen] = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+    found = seen[forest.vector_of] & (forest.vec_ids != query_id)
+    vec_ids, distances = forest.vec_ids[found], by_vector[forest.vector_of[found]]
+    reach = np.partition(distances, k)[k] if len(distances) > k else math.inf
+    near = np.flatnonzero(distances <= reach)
+    best = near[np.argsort(distances[near], kind="stable")[:k]]
+    return vec_ids[best], distances[best]
 
 
 def _search(forests: pa.Table, queries: pa.Table, k: int, budget: int) -> pa.Table:
     columns = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not len(forests) or not len(queries):
         return columns.empty_table()
-    nearest = _nearest_in_shard(_read_forest(forests), zip(*_matrix(queries)), k, budget)
-    return pa.Table.from_pylist(list(nearest), columns)
+    nearest = partial(_nearest_in_shard, _read_forest(forests), k=k, budget=budget)
+    query_ids, vectors = _matrix(queries)
+    vec_ids, scores = zip(*map(nearest, query_ids, vectors.astype(float)))
+    askers = np.repeat(query_ids, [len(found) for found in vec_ids])
+    return pa.table([askers, np.concatenate(vec_ids), np.concatenate(scores)], schema=columns)
 
 
 def search_index(

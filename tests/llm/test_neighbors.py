@@ -63,6 +63,15 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     assert records(found, *COLUMNS) == [(0, 1, 2, 1), (0, 2, 1, 5)]
 
 
+def test_doubles_keep_their_precision_in_trees_with_the_smallest_leaves(spark):
+    steps = [(place, [1 + place * 2.0**-40, 0.0]) for place in range(300)]
+    steps.append((300, [1.0, -0.0]))
+    rows = spark.createDataFrame(steps, "vec_id long, embedding array<double>")
+    index = build_index(rows, ForestShape(trees=3, leaf_rows=2))
+    found = search_index(index, rows.where("vec_id = 0"), k=3, candidates=10)
+    assert records(found, *COLUMNS) == [(0, 1, 300, 0), (0, 2, 1, 2.0**-40), (0, 3, 2, 2.0**-39)]
+
+
 def test_no_vectors_have_no_neighbours(spark):
     rows = embeddings(spark, [])
     assert search_index(build_index(rows), rows).isEmpty()
