@@ -8,6 +8,7 @@ where backslashes already stand there. Nothing else changes, and the escaping ca
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.skew import split_by_keys
 from dockpulse.functions.columns import ColumnOrName
 from dockpulse.llm.corpus import or_empty, shuffle_partitions
 
@@ -30,7 +31,6 @@ def unescape(text: ColumnOrName) -> Column:
 
 def _transcripts(turns: DataFrame, trained_role: str) -> DataFrame:
     """Per conversation, its whole ``transcript`` and the ``cuts`` at which examples end."""
-    turns = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
     said = escape("text")
     written = F.concat(F.lit(TURN_START), escape("role"), F.lit(TEXT_START), said, F.lit(TURN_END))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
@@ -51,6 +51,16 @@ def _transcripts(turns: DataFrame, trained_role: str) -> DataFrame:
     )
 
 
+def _example_groups(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Each ``transcript`` once per group of its ``cuts``, with the number of the ``first``."""
+    firsts = F.sequence(F.lit(0), F.size("cuts") - 1, F.lit(EXAMPLES_PER_GROUP))
+    return (
+        _transcripts(turns, trained_role)
+        .withColumn("first", F.explode(firsts))
+        .withColumn("cuts", F.slice("cuts", F.col("first") + 1, EXAMPLES_PER_GROUP))
+    )
+
+
 def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One example per reply in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -64,12 +74,15 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFra
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. The last
     example is a single value, so a conversation must fit in a row.
     """
-    transcripts = _transcripts(turns, trained_role)
-    firsts = F.sequence(F.lit(0), F.size("cuts") - 1, F.lit(EXAMPLES_PER_GROUP))
+    turns = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
+    replies = turns.where(F.col("role") == trained_role).groupBy("conv_id").count()
+    several_groups = replies.where(F.col("count") > EXAMPLES_PER_GROUP)
+    long, short = split_by_keys(turns, several_groups, "conv_id")
+    # Only long conversations are shuffled a second time, to spread their groups over the tasks.
     groups = (
-        transcripts.withColumn("first", F.explode(firsts))
-        .withColumn("cuts", F.slice("cuts", F.col("first") + 1, EXAMPLES_PER_GROUP))
+        _example_groups(long, trained_role)
         .repartition(shuffle_partitions(turns), "conv_id", "first")
+        .union(_example_groups(short, trained_role))
     )
     cut = F.col("cut")
     loss_length = F.zeroifnull(cut["reply_length"])

@@ -2,7 +2,7 @@
 
 import random
 
-from dockpulse.llm.chat import expand_replies, read_turns, trained_text
+from dockpulse.llm.chat import EXAMPLES_PER_GROUP, expand_replies, read_turns, trained_text
 from tests.rows import records
 
 
@@ -56,5 +56,19 @@ def test_nulls_ties_repeats_and_unanswered_turns_are_all_kept(spark):
     ]
 
 
+def test_long_and_short_conversations_each_give_every_example_once(spark):
+    sizes = {None: 40, 1: 1, 2: EXAMPLES_PER_GROUP, 3: EXAMPLES_PER_GROUP + 1}
+    rows = [
+        (conv_id, turn, "assistant" if turn % 2 else "user", str(turn))
+        for conv_id, replies in sizes.items()
+        for turn in range(2 * replies + 1)
+    ]
+    assert records(expanded(spark, rows), "conv_id", "example", "trained") == [
+        (conv_id, example, str(2 * example + 1) if example < replies else "")
+        for conv_id, replies in sizes.items()
+        for example in range(replies + 1)
+    ]
+
+
 def test_no_turns_give_no_examples(spark):
     assert expanded(spark, []).isEmpty()
