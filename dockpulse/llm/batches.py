@@ -1,6 +1,7 @@
 """Helpers for the steps that work on Arrow batches inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,18 @@ def text_slices(
     return sized_slices(batches, column, pc.binary_length, size)
 
 
-def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's output. Workers outlive tasks, so afterwards Arrow gives back what it freed."""
-    yield from batches
-    pa.default_memory_pool().release_unused()
+def releasing_memory(step: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """A task's ``step``, after which Arrow gives back the memory that it freed.
+
+    Workers outlive tasks, and would otherwise hold one stage's peak through all later stages.
+    """
+
+    @wraps(step)
+    def run(*arguments, **options) -> Iterator:
+        yield from step(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+
+    return run
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:

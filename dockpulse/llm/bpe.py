@@ -141,6 +141,7 @@ def _decompressed(content: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
 
 
+@releasing_memory
 def _word_lists(blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
     """Per block and bucket, the distinct words that hash there, in the dictionary's order."""
     for block in blocks:
@@ -150,6 +151,7 @@ def _word_lists(blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": keys, "bucket": used, "words": words})
 
 
+@releasing_memory
 def _layouts(blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
     """Per slice, its documents and their words' positions. A block's first also has its buckets."""
     for block in blocks:
@@ -195,6 +197,7 @@ def _ids_by_word(encoded: list[pa.RecordBatch], buckets: np.ndarray) -> pa.ListA
     return list_array(ids, counts).take(np.argsort(np.argsort(buckets, kind="stable")))
 
 
+@releasing_memory
 def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge-join each block's encoded word lists to its slices, which follow them."""
     rows = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
@@ -229,12 +232,12 @@ def encode_documents(
     ordered = texts_of(documents).sortWithinPartitions("doc_id", "text")
     texts = ordered.withColumn("row", F.monotonically_increasing_id())
     layouts = texts.mapInArrow(
-        lambda batches: releasing_memory(_layouts(blocks(batches))),
+        lambda batches: _layouts(blocks(batches)),
         "block binary, part long, buckets binary, doc_ids array<long>, word_counts array<int>, "
         "positions binary",
     )
     word_lists = texts.mapInArrow(
-        lambda batches: releasing_memory(_word_lists(blocks(batches))),
+        lambda batches: _word_lists(blocks(batches)),
         "block binary, bucket long, words array<binary>",
     )
     encoded = word_lists.repartition(partitions, "bucket").mapInArrow(
@@ -258,6 +261,7 @@ def token_table(vocabulary: str | Path) -> pa.RecordBatch:
     return pa.record_batch({"token_id": ids, "token_bytes": list(ranks)})
 
 
+@releasing_memory
 def _join_bytes(batches: Iterable[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
     """Explode a batch's ids, left-join the token table, and concatenate each row's bytes."""
     for batch in sized_slices(batches, "ids", pc.list_value_length, _TOKENS_AT_ONCE):

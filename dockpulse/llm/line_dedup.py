@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.algorithms.skew import narrowed_to, salted_lookup
-from dockpulse.llm.batches import scramble
+from dockpulse.llm.batches import releasing_memory, scramble
 from dockpulse.llm.corpus import sharing_a_key, shuffle_partitions
 from dockpulse.storage.workspace import materialize
 
@@ -138,6 +138,7 @@ def deletion_variants(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, n
             yield variants[later], gaps[later]
 
 
+@releasing_memory
 def _variant_rows(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     def gathered(owners: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
         rows, variants, gaps = map(np.concatenate, zip(*found))

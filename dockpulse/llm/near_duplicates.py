@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.algorithms.graph import connected_components
 from dockpulse.algorithms.skew import narrowed_to, salted_lookup
-from dockpulse.llm.batches import list_array, text_slices
+from dockpulse.llm.batches import list_array, releasing_memory, text_slices
 from dockpulse.llm.corpus import or_empty, sharing_a_key, texts_of
 from dockpulse.llm.minhash import band_keys, shingle_sets, super_minhash
 from dockpulse.storage.workspace import materialize
@@ -65,6 +65,7 @@ class Similarity:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
 
+@releasing_memory
 def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -83,6 +84,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
+@releasing_memory
 def _full_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], width)
@@ -150,6 +152,7 @@ def _roots(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
     return roots
 
 
+@releasing_memory
 def _verify_cells(
     batches: Iterable[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dockpulse.llm.batches import text_slices
+from dockpulse.llm.batches import releasing_memory, text_slices
 from dockpulse.llm.corpus import texts_of
 from dockpulse.llm.vocabulary import read_ranks, text_encoder
 
@@ -145,6 +145,7 @@ def pack_sequences(
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 yield from classes.cut(doc_id, np.append(encoder.encode_to_numpy(text), end_id))
 
+    @releasing_memory
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = classes.fill(pieces_of(batches))
         rows = (_sequence_row(pieces, classes.capacity, pad_id) for pieces in sequences)

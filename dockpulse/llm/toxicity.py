@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.llm.batches import list_array, scramble, text_slices
+from dockpulse.llm.batches import list_array, releasing_memory, scramble, text_slices
 from dockpulse.llm.corpus import or_empty, texts_of
 from dockpulse.llm.optimize import minimize
 
@@ -160,8 +160,9 @@ def _swapped(words: _Incidence, groups: Sequence[Sequence[str]], seeds: np.ndarr
     return _Incidence.of(words.rows, terms, names)
 
 
+@releasing_memory
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, size=4 << 20):
+    for batch in text_slices(batches):
         found = _features(_words(batch["text"]))
         toxic = found.terms[batch["toxic"].to_numpy()[found.rows] == 1]
         count = partial(np.bincount, minlength=len(found.names))
@@ -186,6 +187,7 @@ def _telling_features(labelled: DataFrame, toxic_share: float, limit: int) -> pa
     return best.limit(limit).select("feature", (evidence < _PROOF).alias("is_hint")).toArrow()
 
 
+@releasing_memory
 def _examples(
     batches: Iterable[pa.RecordBatch], known: pa.Array, groups: Sequence[Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
@@ -298,7 +300,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "sc
             logits.append(model.bias + np.bincount(rows, weights[terms] * strengths, len(batch)))
         return pa.array(_sigmoid(np.concatenate(logits)))
 
-    return documents.withColumn(column, F.arrow_udf(score, "double")(or_empty("text")))
+    @releasing_memory
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(score, batches)
+
+    return documents.withColumn(column, F.arrow_udf(scores, "double")(or_empty("text")))
 
 
 def drop_toxic(
