@@ -25,6 +25,10 @@ CARRY_OVER = 0.5
 
 _START = "hour_start_utc"
 _STATION_HOUR = ["station_id", _START]
+_STOCK_FEATURES = {
+    "usual_change": "coalesce(usual_bikes_later - usual_bikes, 0)",
+    "departure": "coalesce(bikes - usual_bikes, 0)",
+}
 
 
 def _hour_start() -> Column:
@@ -63,21 +67,40 @@ def _usual_now_and_later(
 
 def _hour_ahead_examples(
     series: DataFrame, measures: Sequence[str], cutoff: datetime, zone: str
-) -> DataFrame:
-    """Each reading with every measure an hour later, and its usual level now and then."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each reading with every measure an hour later, and the usual levels of its station's hour."""
     examples = materialize(_with_values_an_hour_on(series, "time_bin", measures))
     usual = materialize(_usual_now_and_later(examples, measures, cutoff, zone))
-    return examples.select("*", _hour_start()).join(usual, _STATION_HOUR, "left")
+    return examples.select("*", _hour_start()), usual
+
+
+def _finished(examples: DataFrame, measure: str, cutoff: datetime) -> DataFrame:
+    """The examples that ended before the cutoff, with the ``change`` of a measure."""
+    ended = examples.where(F.col("time_bin") < clock.shifted(F.lit(cutoff), -HOUR))
+    changes = ended.withColumn("change", F.expr(f"{measure}_later - {measure}"))
+    return changes.where("change IS NOT NULL")
+
+
+def _stock_features(rows: DataFrame, usual: DataFrame) -> DataFrame:
+    features = {name: F.expr(rule) for name, rule in _STOCK_FEATURES.items()}
+    return rows.join(usual, _STATION_HOUR, "left").withColumns(features)
 
 
-def _learned_change(
-    examples: DataFrame, features: Sequence[str], measure: str, cutoff: datetime
-) -> Column:
-    """The predicted change of a measure, fitted on the examples that ended before the cutoff."""
-    finished = examples.where(clock.shifted("time_bin", HOUR) < cutoff)
-    labelled = finished.withColumn("change", F.expr(f"{measure}_later - {measure}"))
-    weights = least_squares.fit(labelled.where("change IS NOT NULL"), features, "change")
-    return least_squares.prediction(weights)
+def _stock_weights(finished: DataFrame, usual: DataFrame) -> dict[str, float]:
+    """Only the stock varies within a station's hour, so examples are reduced before the join."""
+    hours = finished.groupBy(*_STATION_HOUR).agg(
+        F.count("*").alias("row_count"),
+        F.avg("bikes").alias("bikes"),
+        F.avg("change").alias("change"),
+        F.var_pop("bikes").alias("with_departure"),
+        F.covar_pop("bikes", "change").alias("with_change"),
+    )
+    covariances = {
+        ("departure", name): F.expr(f"if(usual_bikes IS NULL, 0, with_{name})")
+        for name in ("departure", "change")
+    }
+    groups = _stock_features(hours, usual)
+    return least_squares.fit_groups(groups, list(_STOCK_FEATURES), "change", covariances)
 
 
 def forecast_station_bikes(raw: DataFrame, cutoff: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -87,13 +110,10 @@ def forecast_station_bikes(raw: DataFrame, cutoff: datetime, zone: str = LOCAL_Z
     """
     readings = reading_series(raw, back=0, ahead=HOUR)
     series = readings.where(is_valid()).select(*SLICE_KEYS, "time_bin", "bikes", "capacity")
-    features = {
-        "usual_change": F.expr("coalesce(usual_bikes_later - usual_bikes, 0)"),
-        "departure": F.expr("coalesce(bikes - usual_bikes, 0)"),
-    }
-    examples = _hour_ahead_examples(series, ["bikes"], cutoff, zone).withColumns(features)
-    expected = F.col("bikes") + _learned_change(examples, list(features), "bikes", cutoff)
-    return examples.where(F.col("time_bin") >= cutoff).select(
+    examples, usual = _hour_ahead_examples(series, ["bikes"], cutoff, zone)
+    weights = _stock_weights(_finished(examples, "bikes", cutoff), usual)
+    expected = F.col("bikes") + least_squares.prediction(weights)
+    return _stock_features(examples.where(F.col("time_bin") >= cutoff), usual).select(
         "station_id",
         "time_bin",
         F.col("bikes").alias("bikes_now"),
@@ -135,8 +155,10 @@ def predict_station_issues(raw: DataFrame, cutoff: datetime, zone: str = LOCAL_Z
         "issue_and_usual": F.col("issue") * usual_later,
         "near_and_usual": near_now * usual_later,
     }
-    examples = _hour_ahead_examples(series, ["issue", "stock"], cutoff, zone).withColumns(features)
-    chance = F.col("issue") + _learned_change(examples, list(features), "issue", cutoff)
+    examples, usual = _hour_ahead_examples(series, ["issue", "stock"], cutoff, zone)
+    examples = examples.join(usual, _STATION_HOUR, "left").withColumns(features)
+    weights = least_squares.fit(_finished(examples, "issue", cutoff), list(features), "change")
+    chance = F.col("issue") + least_squares.prediction(weights)
     return examples.where(F.col("time_bin") >= cutoff).select(
         "station_id",
         "time_bin",

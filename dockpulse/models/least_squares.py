@@ -22,17 +22,40 @@ def symmetric_matrix(triangle: Sequence[float | None], size: int) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
+def _solved(rows: DataFrame, features: Sequence[str], products: list[Column]) -> dict[str, float]:
+    moments = symmetric_matrix(rows.agg(*map(F.sum, products)).first(), len(features) + 1)
+    weights = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)[0]
+    return dict(zip(features, weights.tolist()))
+
+
+def _product(one: str, other: str) -> Column:
+    return F.expr(f"CAST({one} AS DOUBLE) * {other}")
+
+
 def fit(rows: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
     """The weight of each feature. Only the sums of products leave the executors.
 
     With no rows or redundant features the smallest fitting weights are returned, so a fit never
     fails; a model that predicts a correction then simply makes none.
     """
-    names = [*features, label]
-    products = [F.expr(f"sum(CAST({a} AS DOUBLE) * {b})") for a, b in column_pairs(names)]
-    moments = symmetric_matrix(rows.agg(*products).first(), len(names))
-    weights = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)[0]
-    return dict(zip(features, weights.tolist()))
+    return _solved(rows, features, [_product(*pair) for pair in column_pairs([*features, label])])
+
+
+def fit_groups(
+    groups: DataFrame,
+    features: Sequence[str],
+    label: str,
+    covariances: Mapping[tuple[str, str], Column],
+) -> dict[str, float]:
+    """What ``fit`` gives for the rows, from each group's ``row_count`` and its means.
+
+    ``covariances`` are those within a group, for the ``column_pairs`` in which both vary there.
+    """
+    products = [
+        F.col("row_count") * (_product(*pair) + covariances.get(pair, 0.0))
+        for pair in column_pairs([*features, label])
+    ]
+    return _solved(groups, features, products)
 
 
 def prediction(weights: Mapping[str, float]) -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dockpulse.models import clusters, faults, forecasts, lost_demand, weather_effect
+from dockpulse.models import clusters, faults, forecasts, least_squares, lost_demand, weather_effect
 from dockpulse.operators.readings import full_readings, latest_readings
 from dockpulse.queries import learning, sql_definition
 from dockpulse.queries.learning import HOLDOUT_START
@@ -277,3 +277,17 @@ def test_every_station_gets_a_finite_score_from_dirty_rows(spark, request, folde
     stations = exact("SELECT DISTINCT station_id FROM readings", data_dir)
     assert [row[:1] for row in found] == sorted(stations)
     assert all(0 <= value < np.inf for _, value in found)
+
+
+def test_a_fit_on_group_moments_equals_the_fit_on_the_rows(spark):
+    rows = spark.range(500).selectExpr("id % 7 AS level", "sin(id) AS wave", "cos(id / 3) AS noise")
+    rows = rows.withColumn("label", F.expr("2 * level - 3 * wave + noise"))
+    groups = rows.groupBy("level").agg(
+        F.count("*").alias("row_count"),
+        *[F.avg(name).alias(name) for name in ("wave", "label")],
+        *[F.covar_pop("wave", name).alias(f"with_{name}") for name in ("wave", "label")],
+    )
+    covariances = {("wave", name): F.col(f"with_{name}") for name in ("wave", "label")}
+    weights = least_squares.fit_groups(groups, ["level", "wave"], "label", covariances)
+    assert weights == pytest.approx(least_squares.fit(rows, ["level", "wave"], "label"))
+    assert weights == pytest.approx({"level": 2, "wave": -3}, abs=0.05)
