@@ -3,11 +3,13 @@
 Bikes are first paired with the docks that need them, within grid cells that grow from a street to
 as far as a van can go. Each grid is shifted against the last, so no border parts two stations for
 long. The transfers are then grouped along a curve that keeps neighbours together. In each group, a
-van always goes on to the nearest load that is left, until its shift is full.
+van always goes on to the nearest load that is left, until its shift is full. Loads share a trip
+whenever the van has room for them and that saves time.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,82 +155,116 @@ def _loads_in_order(transfers: DataFrame, fleet: Fleet) -> DataFrame:
     return with_preceding(sliced, ["service_date"], order, turn=total(F.lit(1)))
 
 
-def _nearest_next(loads: DataFrame) -> DataFrame:
-    """Deal the turns of each run anew, so that a load starts near where the one before ended."""
+def _metres(here: Column, there: Column) -> Column:
+    gaps = (here["spot"][axis] - there["spot"][axis] for axis in AXES)
+    return F.sqrt(added(gap * gap for gap in gaps))
+
+
+def _is_same(here: Column, there: Column) -> Column:
+    return here["station_id"] == there["station_id"]
+
+
+def _nearest_next(loads: Column) -> Column:
+    """A run's loads, each followed by one that shares a station with it or else starts nearest."""
 
     def choose(chain: Column, settled: Column) -> Column:
-        here = F.element_at(chain, settled)["receiver"]["spot"]
+        last = F.element_at(chain, settled)
 
-        def with_distance(load: Column) -> Column:
-            gaps = (load["donor"]["spot"][axis] - here[axis] for axis in AXES)
-            return F.struct(added(gap * gap for gap in gaps).alias("away"), load.alias("load"))
+        def ranked(load: Column) -> Column:
+            shares = [_is_same(load[end], last[end]) for end in ("donor", "receiver")]
+            return F.struct(
+                (~shares[0] & ~shares[1]).alias("is_apart"),
+                _metres(last["receiver"], load["donor"]).alias("away"),
+                load.alias("load"),
+            )
 
-        rest = F.transform(F.slice(chain, settled + 1, _LOADS_PER_RUN), with_distance)
+        rest = F.transform(F.slice(chain, settled + 1, _LOADS_PER_RUN), ranked)
         return F.concat(F.slice(chain, 1, settled), F.sort_array(rest)["load"])
 
-    load = F.struct("turn", "donor", "receiver", "bikes")
-    chain = F.aggregate(F.sequence(F.lit(1), F.size("loads")), "loads", choose)
-    return (
-        loads.groupBy("service_date", F.expr(f"turn - turn % {_LOADS_PER_RUN} AS first_turn"))
-        .agg(F.sort_array(F.collect_list(load)).alias("loads"))
-        .select("service_date", "first_turn", F.posexplode(chain).alias("place", "load"))
-        .select("service_date", "first_turn", "place", "load.*")
-        .withColumn("turn", F.col("first_turn") + F.col("place"))
-    )
+    return F.aggregate(F.sequence(F.lit(1), F.size(loads)), loads, choose)
+
 
+def _dealt_to_vans(loads: Column, first_turn: Column, fleet: Fleet) -> Column:
+    """For each of a run's loads, the state of the van once it has taken that ``load`` on.
 
-def _with_shifts(loads: DataFrame, fleet: Fleet) -> DataFrame:
-    """Add each load's ``shift``, which is the turn of the first load that its van carries."""
+    On a trip, a van calls at all donors and then at all receivers. A ``trip`` and a ``shift`` are
+    named by the ``turn`` of their first load.
+    """
 
-    def minutes(here: str, there: str) -> Column:
-        return fleet.leg_minutes(F.sqrt(squared_chord(here, there)))
+    def minutes(here: Column, there: Column) -> Column:
+        return F.when(_is_same(here, there), 0.0).otherwise(fleet.leg_minutes(_metres(here, there)))
 
-    run = ["service_date", F.expr(f"turn div {_LOADS_PER_RUN}")]
-    in_turn = Window.partitionBy(*run).orderBy("turn")
-    timed = (
-        loads.withColumn("last", F.lag("receiver.spot").over(in_turn))
-        .withColumn("fetch", minutes("last", "donor.spot"))
-        .withColumn("carry", minutes("donor.spot", "receiver.spot"))
-    )
+    def changed(van: Column, **fields: Column) -> Column:
+        return reduce(lambda state, field: state.withField(*field), fields.items(), van)
+
+    def new_shift(load: Column, turn: Column) -> Column:
+        return F.struct(
+            load.alias("load"),
+            *[turn.alias(name) for name in ("turn", "trip", "shift")],
+            load["receiver"].alias("first_drop"),
+            load["bikes"].alias("aboard"),
+            (fleet.stop_minutes + minutes(load["donor"], load["receiver"])).alias("worked"),
+        )
 
     def take_on(vans: Column, load: Column) -> Column:
-        van = F.try_element_at(vans, F.lit(-1))
-        worked = van["worked"] + load["fetch"] + load["carry"]
-        goes_on = F.struct(van["shift"].alias("shift"), worked.alias("worked"))
-        starts = F.struct(
-            load["turn"].alias("shift"), (fleet.stop_minutes + load["carry"]).alias("worked")
+        van, donor, receiver = F.element_at(vans, -1), load["donor"], load["receiver"]
+        last, turn, aboard = van["load"], van["turn"] + 1, van["aboard"] + load["bikes"]
+        afterwards = van["worked"] + minutes(last["receiver"], donor) + minutes(donor, receiver)
+        together = (
+            van["worked"]
+            - minutes(last["donor"], van["first_drop"])
+            + minutes(last["donor"], donor)
+            + minutes(donor, van["first_drop"])
+            + minutes(last["receiver"], receiver)
+        )
+        saves_time = together <= F.least(afterwards, F.lit(fleet.shift_minutes))
+        same_trip = changed(van, load=load, turn=turn, aboard=aboard, worked=together)
+        next_trip = changed(new_shift(load, turn), shift=van["shift"], worked=afterwards)
+        return F.array_append(
+            vans,
+            F.when((aboard <= fleet.van_bikes) & saves_time, same_trip)
+            .when(afterwards <= fleet.shift_minutes, next_trip)
+            .otherwise(new_shift(load, turn)),
         )
-        has_time = worked <= fleet.shift_minutes
-        return F.array_append(vans, F.when(has_time, goes_on).otherwise(starts))
 
-    load = F.struct("turn", "donor", "receiver", "bikes", "fetch", "carry")
-    no_vans = F.array().cast("array<struct<shift: bigint, worked: double>>")
+    first = F.array(new_shift(loads[0], first_turn))
+    return F.aggregate(F.slice(loads, 2, _LOADS_PER_RUN), first, take_on)
+
+
+def _with_trips(loads: DataFrame, fleet: Fleet) -> DataFrame:
+    """The loads with their final ``turn``, and the ``trip`` and ``shift`` that carry them."""
+    load = F.struct("turn", "donor", "receiver", "bikes")
+    vans = _dealt_to_vans(F.col("loads"), F.col("first_turn"), fleet)
     return (
-        timed.groupBy(*run)
-        .agg(F.sort_array(F.collect_list(load)).alias("load"))
-        .withColumn("van", F.aggregate("load", no_vans, take_on))
-        .select("service_date", F.inline(F.arrays_zip("load", "van")))
-        .select("service_date", "load.*", "van.shift")
+        loads.groupBy("service_date", F.expr(f"turn - turn % {_LOADS_PER_RUN} AS first_turn"))
+        .agg(F.sort_array(F.collect_list(load)).alias("loads"))
+        .withColumn("loads", _nearest_next(F.col("loads")))
+        .select("service_date", F.inline(vans))
+        .select("service_date", "shift", "trip", "turn", "load")
     )
 
 
 def _stops(loads: DataFrame, fleet: Fleet) -> DataFrame:
-    ends = "stack(2, donor, 'pick_up', bikes, receiver, 'drop_off', 0L) AS (at, action, load_after)"
-    route = Window.partitionBy("service_date", "shift").orderBy("turn", F.desc("load_after"))
-    leg = F.zeroifnull(F.sqrt(squared_chord("last", "at.spot")))
+    """One stop per trip and station, however many of the trip's loads start or end there."""
+    ends = "stack(2, load.donor, load.bikes, load.receiver, -load.bikes) AS (at, loaded)"
+    trip = ["service_date", "shift", "trip"]
+    station = ["station_id", "latitude", "longitude"]
+    is_drop = F.col("loaded") < 0
+    route = Window.partitionBy("service_date", "shift").orderBy("trip", is_drop, "turn")
+    leg = F.zeroifnull(F.sqrt(squared_chord("last", "spot")))
     return (
-        loads.selectExpr("service_date", "shift", "turn", "bikes", ends)
-        .withColumn("last", F.lag("at.spot").over(route))
+        loads.selectExpr(*trip, "turn", ends)
+        .groupBy(*trip, *[f"at.{name}" for name in (*station, "spot")])
+        .agg(F.min("turn").alias("turn"), F.sum("loaded").alias("loaded"))
+        .withColumn("last", F.lag("spot").over(route))
         .select(
             "service_date",
             F.concat_ws("-", "service_date", "shift").alias("route_id"),
             F.row_number().over(route).cast("long").alias("stop_number"),
-            "at.station_id",
-            "at.latitude",
-            "at.longitude",
-            "action",
-            "bikes",
-            "load_after",
+            *station,
+            F.when(is_drop, "drop_off").otherwise("pick_up").alias("action"),
+            F.abs("loaded").alias("bikes"),
+            F.sum("loaded").over(route).alias("load_after"),
             F.round(leg).cast("long").alias("leg_m"),
             F.sum(fleet.leg_minutes(leg)).over(route).alias("shift_minutes"),
         )
@@ -250,6 +286,5 @@ def plan_van_routes(needs: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
         "'unserved' AS action",
         "-surplus AS bikes",
     )
-    loads = _nearest_next(_loads_in_order(transfers, fleet))
-    stops = _stops(_with_shifts(loads, fleet), fleet)
+    stops = _stops(_with_trips(_loads_in_order(transfers, fleet), fleet), fleet)
     return stops.unionByName(unserved, allowMissingColumns=True)

@@ -8,6 +8,7 @@ import pytest
 
 from dockpulse.algorithms import proximity
 from dockpulse.algorithms.graph import connected_components
+from dockpulse.functions.geo import spot_at
 from dockpulse.operators import dispatch, routes
 from dockpulse.operators.directory import locate_stations
 from dockpulse.operators.neighbors import nearest_alternative
@@ -187,5 +188,27 @@ def test_routes_keep_to_their_limits_and_account_for_every_shortage(spark, reque
         assert load == 0 and minutes <= fleet.shift_minutes
 
 
+@pytest.mark.parametrize(
+    "surpluses, van_bikes, expected",
+    [
+        ([10, -6, -4], 20, [(0, 10), (1, 4), (2, 0)]),
+        ([6, 4, -10], 20, [(0, 6), (1, 10), (2, 0)]),
+        ([10, -6, -4], 8, [(0, 6), (1, 0), (0, 4), (2, 0)]),
+    ],
+)
+def test_loads_share_a_trip_if_the_van_has_room(spark, surpluses, van_bikes, expected):
+    street = spark.createDataFrame(enumerate(surpluses), "station_id long, surplus long")
+    needs = street.selectExpr(
+        "*",
+        "DATE '2025-10-20' AS service_date",
+        "48.85D + station_id / 100000 AS latitude",
+        "2.35D AS longitude",
+        "1L AS urgency",
+    ).withColumn("spot", spot_at("latitude", "longitude"))
+    stops = routes.plan_van_routes(needs, routes.Fleet(van_bikes=van_bikes))
+    in_order = records(stops, "stop_number", "station_id", "load_after")
+    assert [stop[1:] for stop in in_order] == expected
+
+
 def test_no_stations_need_no_routes(spark, empty_dir):
     assert spatial.plan_van_routes(spark, empty_dir).isEmpty()
