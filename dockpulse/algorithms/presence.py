@@ -8,13 +8,14 @@ Repeats fall on the same bit, so bitmaps of overlapping batches can be merged to
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.skew import narrowed_to
+from dockpulse.algorithms.skew import narrowed_to, split_by_keys
 from dockpulse.functions.clock import BIN, shifted
 
 SLOTS = 48
 BLOCK = SLOTS * BIN
 
 _SLOT = f"(pmod(unix_micros(time_bin), {BLOCK}) div {BIN})"
+_BIT = f"shiftleft(1L, CAST(coalesce({_SLOT}, 0) AS INT))"
 
 
 def block_start() -> Column:
@@ -29,7 +30,7 @@ def slot() -> Column:
 
 def slots_where(condition: str) -> Column:
     """An aggregate over a block: a bit for each bin in which a row meets the SQL ``condition``."""
-    return F.expr(f"bit_or(if({condition}, shiftleft(1L, CAST(coalesce({_SLOT}, 0) AS INT)), 0L))")
+    return F.expr(f"bit_or(if({condition}, {_BIT}, 0L))")
 
 
 def seen_slots() -> Column:
@@ -61,6 +62,22 @@ def rows_that_may_repeat(rows: DataFrame, blocks: DataFrame | None = None) -> Da
     return narrowed_to(rows.select("*", block_start()), crowded, "station_id", "block_start")
 
 
+def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their station and bin with another, and those that surely do not.
+
+    Only bitmaps are shuffled, and ``rows`` is read once for them and once for each part. A slot
+    that was hit an even number of times repeats. If such slots, taken twice, do not explain all of
+    a block's rows, some slot was hit more often, and the whole block is under suspicion.
+    """
+    blocks = rows.groupBy("station_id", block_start()).agg(
+        seen_slots(), F.expr(f"bit_xor({_BIT}) AS odd"), F.count("*").alias("row_count")
+    )
+    surplus = "row_count - bit_count(seen)"
+    suspects = f"if({surplus} = bit_count(seen ^ odd), seen ^ odd, seen)"
+    keys = unpack(blocks.where(f"{surplus} > 0"), suspects)
+    return split_by_keys(rows, keys, "station_id", "time_bin")
+
+
 def unpack(bitmaps: DataFrame, bits: str = "seen") -> DataFrame:
     """One row per bit set in the SQL expression ``bits``, with its ``slot`` and ``time_bin``."""
     return (

@@ -4,8 +4,9 @@ Terminals report twice, correct themselves and resend. The reading is the row ob
 to the greatest of the following columns in table order, null being lowest and NaN highest, so the
 choice never depends on row order. It is made whatever the values, valid or not.
 
-Every task reduces its rows to one per station and bin before they are shuffled, so a terminal that
-floods the source makes no task larger than the others.
+A row that is alone in its bin is the reading, and is neither sorted nor shuffled. Every task
+reduces the others to one per station and bin before they are shuffled, so a terminal that floods
+the source makes no task larger than the others.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.algorithms.presence import split_by_repeats
 from dockpulse.algorithms.series import overlapped, sliced
 from dockpulse.functions import clock
 from dockpulse.functions.clock import BIN
@@ -49,6 +51,16 @@ def newest_per_bin(rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
     )
 
 
+def one_per_bin(rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
+    """What ``newest_per_bin`` gives, ranking only the rows that may have a rival.
+
+    ``rows`` is read three times, so it must give the same rows each time.
+    """
+    rivals, alone = split_by_repeats(rows)
+    unrivalled = alone.selectExpr("station_id", "time_bin", *ranking, "1L AS rows_merged")
+    return newest_per_bin(rivals, ranking).unionByName(unrivalled)
+
+
 def latest_readings(raw: DataFrame, ranking: Sequence[str] = STATE_PRECEDENCE) -> DataFrame:
     """One row per ``station_id`` and ``time_bin``: the greatest by ``ranking``, with those columns.
 

@@ -8,11 +8,10 @@ their order.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.skew import split_by_keys
 from dockpulse.functions import clock
 from dockpulse.functions.clock import HOUR, LOCAL_ZONE
 from dockpulse.operators import network, stations
-from dockpulse.operators.readings import PRECEDENCE, by_arrival, newest_per_bin, placed_rows
+from dockpulse.operators.readings import PRECEDENCE, by_arrival, one_per_bin, placed_rows
 from dockpulse.operators.staging import stage_snapshots
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.storage.versioned import BatchId, VersionedTable
@@ -44,15 +43,9 @@ class CurrentReadings:
         return self.table.read()
 
     def _winners(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Only the stored rows that the batch may compete with are shuffled and ranked."""
-        arrived = placed_rows(arrived)
-        rivals, others = placed_rows(stored), stored
-        if self.table.exists():
-            rivals, others = split_by_keys(rivals, arrived, "station_id", "time_bin")
-        winners = newest_per_bin(rivals.unionByName(arrived), by_arrival(PRECEDENCE))
-        # Without this, every task would write a small file for every date.
-        by_date = winners.withColumn("date", self.table.partition_key).hint("rebalance", "date")
-        return by_date.select(*self._COLUMNS).unionByName(others.select(*self._COLUMNS))
+        """Only the rows that may compete for a bin, stored or new, are shuffled and ranked."""
+        rows = placed_rows(stored.unionByName(arrived))
+        return one_per_bin(rows, by_arrival(PRECEDENCE)).select(*self._COLUMNS)
 
 
 class StationMart:

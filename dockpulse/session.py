@@ -56,6 +56,24 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, int]) -> Iterator[None]:
+    """Fill in, for one block, those of some tuning settings that the session leaves open.
+
+    The block may be long, since other threads do not wait for it. They see the settings meanwhile,
+    so no result may depend on them.
+    """
+    with _SETTINGS_LOCK:
+        open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in open_keys:
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent jobs at once, so that one's last tasks leave no executors idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:
