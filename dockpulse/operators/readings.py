@@ -66,7 +66,7 @@ def latest_readings(raw: DataFrame, ranking: Sequence[str] = STATE_PRECEDENCE) -
 
     ``rows_merged`` counts the rows it was chosen from.
     """
-    return sliced(newest_per_bin(placed_rows(raw), ranking))
+    return sliced(one_per_bin(placed_rows(raw), ranking))
 
 
 def reading_series(raw: DataFrame, back: int = BIN, ahead: int = BIN) -> DataFrame:

@@ -36,3 +36,9 @@ def test_an_upsert_shuffles_only_the_rows_that_compete(spark, corrected_dir):
     assert sum(row["precip_mm"] for row in rows) == READINGS / 48
     assert sum(row["record_id"] is not None for row in rows) == 3
     assert shuffled < READINGS / 5
+
+
+def test_the_weather_model_shuffles_only_the_rows_that_compete(spark, corrected_dir):
+    rows, shuffled = with_rows_shuffled(spark, "weather_effect_model", corrected_dir)
+    assert [row["readings"] for row in rows] == [READINGS] * 3
+    assert shuffled < READINGS / 5

@@ -61,8 +61,10 @@ def test_a_report_reads_only_the_columns_it_needs(raw):
 )
 def test_readings_are_reduced_before_their_first_shuffle(raw, job, shuffles):
     steps = steps_of(job(raw))
-    assert (steps.count("Scan"), steps.count("Exchange")) == (1, shuffles)
-    assert steps[steps.index("Exchange") - 1] == "SortAggregate"
+    # The filter of repeated keys takes a scan and two shuffles, and is listed for both its uses.
+    assert (steps.count("Scan"), steps.count("Exchange")) == (4, shuffles + 4)
+    feeding = [steps[place - 1] for place, step in enumerate(steps) if step == "Exchange"]
+    assert feeding[:5] == [*["HashAggregate"] * 2, "SortAggregate", *["HashAggregate"] * 2]
 
 
 def history_scans(rows):
