@@ -42,3 +42,10 @@ def test_the_weather_model_shuffles_only_the_rows_that_compete(spark, corrected_
     rows, shuffled = with_rows_shuffled(spark, "weather_effect_model", corrected_dir)
     assert [row["readings"] for row in rows] == [READINGS] * 3
     assert shuffled < READINGS / 5
+
+
+def test_deduplication_shuffles_only_the_rows_that_compete(spark, corrected_dir):
+    rows, shuffled = with_rows_shuffled(spark, "dedupe_snapshots", corrected_dir)
+    assert len(rows) == READINGS
+    assert {(row["rows_merged"], row["precip_mm"]) for row in rows} == {(1, 0.0), (2, 1.0)}
+    assert shuffled < READINGS / 5

@@ -1,6 +1,7 @@
 """Choosing one reading per station and bin, also when a terminal floods the source."""
 
 import math
+from itertools import product
 
 import pytest
 
@@ -8,7 +9,7 @@ from dockpulse.operators.readings import full_readings
 from dockpulse.queries import all_queries, sql_definition
 from tests import awkward
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import frame, snapshot, table, write_data_folder
+from tests.rows import frame, records, snapshot, table, write_data_folder
 from tests.together import run_together
 
 OVER_READINGS = (
@@ -41,6 +42,23 @@ def test_which_of_two_rows_is_the_reading(spark, winner, loser):
     assert reading["rows_merged"].to_pylist() == [3]
 
 
+def test_repeats_are_merged_however_many_share_a_bin_and_a_block(spark):
+    copies = {
+        (station_id, number): count
+        for station_id, counts in enumerate(product(range(1, 6), repeat=3))
+        for number, count in enumerate(counts)
+    }
+    rows = [
+        snapshot(station_id, 5 * number, bikes=number, second=second, ebike=second)
+        for (station_id, number), count in copies.items()
+        for second in range(1, count + 1)
+    ]
+    found = full_readings(frame(spark, rows).repartition(3))
+    assert records(found, "station_id", "bikes", "ebike", "rows_merged") == [
+        (*key, count, count) for key, count in copies.items()
+    ]
+
+
 @pytest.fixture(scope="module")
 def flooded_dir(tmp_path_factory):
     """The made-up network, in which one row is copied, and another re-reported, without end."""
