@@ -8,7 +8,7 @@ Repeats fall on the same bit, so bitmaps of overlapping batches can be merged to
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.skew import narrowed_to, split_by_keys
+from dockpulse.algorithms.skew import split_by_keys
 from dockpulse.functions.clock import BIN, shifted
 
 SLOTS = 48
@@ -49,19 +49,6 @@ def presence(rows: DataFrame) -> DataFrame:
     return rows.groupBy("station_id", block_start()).agg(seen_slots())
 
 
-def rows_that_may_repeat(rows: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
-    """Whole blocks of ``rows``, among them all in which a station has more rows than bins.
-
-    Only these need their keys counted one by one. ``blocks``, if they are at hand, are the bitmaps
-    ``seen`` with their ``row_count``.
-    """
-    if blocks is None:
-        by_block = rows.groupBy("station_id", block_start())
-        blocks = by_block.agg(seen_slots(), F.count("*").alias("row_count"))
-    crowded = blocks.where("row_count > bit_count(seen)")
-    return narrowed_to(rows.select("*", block_start()), crowded, "station_id", "block_start")
-
-
 def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their station and bin with another, and those that surely do not.
 
@@ -75,7 +62,9 @@ def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     surplus = "row_count - bit_count(seen)"
     suspects = f"if({surplus} = bit_count(seen ^ odd), seen ^ odd, seen)"
     keys = unpack(blocks.where(f"{surplus} > 0"), suspects)
-    return split_by_keys(rows, keys, "station_id", "time_bin")
+    key_hash = {"key_hash": F.xxhash64("station_id", "time_bin")}
+    shared, alone = split_by_keys(rows.withColumns(key_hash), keys.withColumns(key_hash), *key_hash)
+    return shared.drop(*key_hash), alone.drop(*key_hash)
 
 
 def unpack(bitmaps: DataFrame, bits: str = "seen") -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.algorithms.presence import rows_that_may_repeat
+from dockpulse.algorithms.presence import split_by_repeats
 from dockpulse.functions.columns import any_of, quoted, stacked, union_all
 from dockpulse.functions.rates import LEVELS
 from dockpulse.operators.network import HOURLY_RATES
@@ -255,7 +255,8 @@ def _staging_results(staged: DataFrame, stations: DataFrame, hourly: DataFrame)
 
 def repeated_keys(staged: DataFrame) -> DataFrame:
     """What ``check_unique_key`` gives for station and bin, without shuffling every row's key."""
-    return check_unique_key(rows_that_may_repeat(staged))
+    suspects, _ = split_by_repeats(staged)
+    return check_unique_key(suspects)
 
 
 def run_checks(staged: DataFrame, stations: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The settings only affect speed and display. Results are the same in any session,
 time zone.
 """
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Sorting this many snapshots takes about 250 MB.
+ROWS_PER_TASK = 1_000_000
+
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -74,6 +78,24 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, int]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def bounded_tasks(scanned: DataFrame) -> Iterator[None]:
+    """Within the block, scan and shuffle in enough tasks that each gets about ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by bytes on disk, and snapshots take some twenty times as much in memory, so
+    a task that sorts its rows would otherwise hold gigabytes. A row group is never divided.
+    """
+    spark = scanned.sparkSession
+    tasks = math.ceil(scanned.count() / ROWS_PER_TASK)
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_tasks,
+    }
+    with default_settings(spark, {key: tasks for key, count in usual.items() if count < tasks}):
+        yield
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent jobs at once, so that one's last tasks leave no executors idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:

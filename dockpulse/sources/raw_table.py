@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from dockpulse.session import bounded_tasks
 from dockpulse.sources.snapshots import read_source
 from dockpulse.storage.catalog import attach_table, publish_table
 
@@ -28,7 +29,8 @@ def load_raw_table(spark: SparkSession, source: str, table: str) -> LoadResult:
     if not attach_table(spark, table):
         rows = read_source(spark, source)
         by_time = rows.sortWithinPartitions("tbin_utc") if "tbin_utc" in rows.columns else rows
-        publish_table(by_time, table)
+        with bounded_tasks(rows):
+            publish_table(by_time, table)
         action = "created"
     stored = spark.table(table)
     return LoadResult(table, action, stored.count(), len(stored.columns))

@@ -49,3 +49,9 @@ def test_deduplication_shuffles_only_the_rows_that_compete(spark, corrected_dir)
     assert len(rows) == READINGS
     assert {(row["rows_merged"], row["precip_mm"]) for row in rows} == {(1, 0.0), (2, 1.0)}
     assert shuffled < READINGS / 5
+
+
+def test_a_build_counts_only_the_keys_that_may_repeat(spark, corrected_dir):
+    rows, shuffled = with_rows_shuffled(spark, "batch_build", corrected_dir)
+    assert rows[-1] == {"step": "checks", "action": "failed", "row_count": 1}
+    assert shuffled < READINGS / 2
