@@ -23,7 +23,8 @@ def load_raw_table(spark: SparkSession, source: str, table: str) -> LoadResult:
 
     An existing table, even an empty one, is never appended to or replaced. The table exists only
     once its copy is complete, so an interrupted load is simply done again. Each file is sorted by
-    bin, so that a filter on ``tbin_utc`` skips most of it.
+    bin, so that a filter on ``tbin_utc`` skips most of it. A larger source makes more files, not
+    larger sorts.
     """
     action = "skipped"
     if not attach_table(spark, table):

@@ -1,9 +1,13 @@
 """How much the jobs shuffle, give to one task and send to the application's own process."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockpulse.functions.clock import BIN, NANOS_PER_MICRO
 from dockpulse.queries import all_queries
-from tests.rows import delivered, records, snapshot, sound_rows, write_data_folder
+from dockpulse.sources.data_folder import HISTORY, table_path
+from dockpulse.sources.raw_table import load_raw_table
+from tests.rows import delivered, frame, records, snapshot, sound_rows, write_data_folder
 
 STATIONS, BINS = 20, 1920
 READINGS = STATIONS * BINS
@@ -55,3 +59,33 @@ def test_a_build_counts_only_the_keys_that_may_repeat(spark, corrected_dir):
     rows, shuffled = with_rows_shuffled(spark, "batch_build", corrected_dir)
     assert rows[-1] == {"step": "checks", "action": "failed", "row_count": 1}
     assert shuffled < READINGS / 2
+
+
+def panel(spark, stations, bins, step=1):
+    """Made-up rows in eight parts: stations far apart, empty in every ``step``-th bin."""
+    later = F.expr(f"id div {stations}") * (step * BIN * NANOS_PER_MICRO)
+    varied = {
+        "station_id": F.col("id") % stations,
+        "lon": F.col("id") % stations / 10,
+        **{time: F.col(time) + later for time in ("ts_utc", "tbin_utc")},
+    }
+    numbers = spark.range(stations * bins, numPartitions=8)
+    model = F.broadcast(frame(spark, [snapshot(bikes=0)]))
+    return numbers.crossJoin(model).withColumns(varied).drop("id")
+
+
+@pytest.fixture(scope="module")
+def long_dir(spark, tmp_path_factory):
+    """Four million rows, in files that are small on disk."""
+    folder = str(tmp_path_factory.mktemp("long"))
+    panel(spark, 200, 20_000).write.parquet(table_path(folder, HISTORY))
+    return folder
+
+
+def test_a_load_sorts_a_bounded_number_of_rows_per_task(spark, long_dir, database):
+    before = spark.conf.getAll
+    loaded = load_raw_table(spark, table_path(long_dir, HISTORY), f"{database}.raw")
+    files = spark.table(loaded.table).groupBy("_metadata.file_name").count()
+    assert loaded.row_count == 4_000_000
+    assert max(records(files, "count")) <= (1_000_000,)
+    assert spark.conf.getAll == before
