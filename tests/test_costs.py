@@ -89,3 +89,10 @@ def test_a_load_sorts_a_bounded_number_of_rows_per_task(spark, long_dir, databas
     assert loaded.row_count == 4_000_000
     assert max(records(files, "count")) <= (1_000_000,)
     assert spark.conf.getAll == before
+
+
+def test_weather_bands_shuffle_only_the_rows_that_compete(spark, corrected_dir):
+    rows, shuffled = with_rows_shuffled(spark, "weather_bands", corrected_dir)
+    wet = READINGS / 48
+    assert {row["rain"]: row["readings"] for row in rows} == {"light": wet, "dry": READINGS - wet}
+    assert shuffled < READINGS / 5
