@@ -96,3 +96,9 @@ def test_weather_bands_shuffle_only_the_rows_that_compete(spark, corrected_dir):
     wet = READINGS / 48
     assert {row["rain"]: row["readings"] for row in rows} == {"light": wet, "dry": READINGS - wet}
     assert shuffled < READINGS / 5
+
+
+def test_the_rain_effect_shuffles_only_the_rows_that_compete(spark, corrected_dir):
+    rows, shuffled = with_rows_shuffled(spark, "station_rain_effect", corrected_dir)
+    assert [row["wet_readings"] for row in rows] == [BINS / 48] * STATIONS
+    assert shuffled < READINGS / 5
