@@ -117,6 +117,8 @@ def sample_per_station(raw: DataFrame, size: int = 1000, seed: int = 0) -> DataF
     the lowest hashes of seed and id are drawn, so every row is equally likely and a retried task
     draws the same ones. Spark applies the limit in every task before the shuffle. It does so only
     for small limits, so a large sample is first drawn from parts of each station.
+
+    Every task sorts its rows, so store the sample of a large table in ``session.bounded_tasks``.
     """
 
     def lowest(rows: DataFrame, *group: Column | str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import sketches
+from dockpulse.session import bounded_tasks
 from dockpulse.sources.data_folder import read_feed, read_history
 from dockpulse.sources.snapshots import with_row_id
 from dockpulse.storage.catalog import new_database, publish_table
@@ -34,5 +35,6 @@ def sampled_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue rates estimated from a stored sample of 1,000 rows per station."""
     history = read_history(spark, data_dir)
     table = f"{new_database(spark, 'samples')}.sampled_snapshots"
-    sample = publish_table(sketches.sample_per_station(with_row_id(history)), table)
+    with bounded_tasks(history):
+        sample = publish_table(sketches.sample_per_station(with_row_id(history)), table)
     return sketches.sampled_issue_rates(history, sample)

@@ -1,5 +1,7 @@
 """How much the jobs shuffle, give to one task and send to the application's own process."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,17 @@ def test_the_rain_effect_shuffles_only_the_rows_that_compete(spark, corrected_di
     rows, shuffled = with_rows_shuffled(spark, "station_rain_effect", corrected_dir)
     assert [row["wet_readings"] for row in rows] == [BINS / 48] * STATIONS
     assert shuffled < READINGS / 5
+
+
+def test_a_sample_is_drawn_in_a_task_per_million_rows(spark, long_dir):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rates = all_queries()["sampled_issue_rates"](spark, long_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 4
+    assert records(rates, "operational_observations", "sampled_rows") == [(20_000, 1000)] * 200
