@@ -227,8 +227,10 @@ def touching_groups(
         .where(f"a < b AND ({may_touch})")
     )
     sure = near.where("is_sure").select("a", "b")
-    spots = members.select("patch", "spot").distinct()
-    doubtful = near.where("NOT is_sure").join(sure, ["a", "b"], "left_anti").join(spots, "patch")
+    # These rows are many times larger than their files, whose size would decide on a broadcast.
+    spots = members.select("patch", "spot").distinct().hint("merge")
+    unlinked = near.where("NOT is_sure").join(sure.hint("merge"), ["a", "b"], "left_anti")
+    doubtful = unlinked.join(spots, "patch")
     confirmed = doubtful.join(
         spots.toDF("target_patch", "target"),
         F.expr("other_patch = target_patch") & (distance_m("spot", "target") <= radius_m),

@@ -120,7 +120,8 @@ def _overlapping_spells(spells: DataFrame, radius_m: float) -> DataFrame:
     )
     group = F.struct(F.min("spell").alias("spell"), "since", "until").alias("group")
     alike = ["hour", "clique", "since", "until"]
-    members = materialize(with_group_totals(pieces, alike, [group], spread_by="spell"))
+    # Spells grow with the history, but compress so well that Spark would broadcast them.
+    members = materialize(with_group_totals(pieces.hint("merge"), alike, [group], "spell"))
     overlap = "a.since <= b.until AND b.since <= a.until"
     touching = touching_groups(members, radius_m, on=["hour"], may_touch=overlap)
     return members.select("spell", "group.spell").union(touching.select("a.spell", "b.spell"))
@@ -139,7 +140,7 @@ def outage_spread_events(
     events = connected_components(_overlapping_spells(spells, radius_m)).toDF("spell", "event")
     origin = F.min(F.struct("first_bin", "station_id"))
     return (
-        spells.join(events, "spell", "left")
+        spells.join(events.hint("merge"), "spell", "left")
         .groupBy(F.coalesce("event", "spell").alias("event"))
         .agg(
             origin["station_id"].alias("first_station_id"),

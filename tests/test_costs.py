@@ -118,3 +118,10 @@ def test_a_sample_is_drawn_in_a_task_per_million_rows(spark, long_dir):
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) >= 4
     assert records(rates, "operational_observations", "sampled_rows") == [(20_000, 1000)] * 200
+
+
+def test_spells_are_linked_without_being_collected(spark, tmp_path):
+    panel(spark, 100, 600, step=12).write.parquet(table_path(str(tmp_path), HISTORY))
+    before = counter(spark, "resultSize")
+    assert all_queries()["outage_spread_events"](spark, str(tmp_path)).count() == 60_000
+    assert counter(spark, "resultSize") - before < 1_000_000
