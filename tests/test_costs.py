@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.clock import BIN, NANOS_PER_MICRO
 from dockpulse.queries import all_queries
+from dockpulse.schema import RAW_SCHEMA
 from dockpulse.sources.data_folder import HISTORY, table_path
 from dockpulse.sources.raw_table import load_raw_table
-from tests.rows import delivered, frame, records, snapshot, sound_rows, write_data_folder
+from tests.rows import delivered, records, snapshot, sound_rows, write_data_folder
 
 STATIONS, BINS = 20, 1920
 READINGS = STATIONS * BINS
@@ -72,8 +73,9 @@ def panel(spark, stations, bins, step=1):
         **{time: F.col(time) + later for time in ("ts_utc", "tbin_utc")},
     }
     numbers = spark.range(stations * bins, numPartitions=8)
-    model = F.broadcast(frame(spark, [snapshot(bikes=0)]))
-    return numbers.crossJoin(model).withColumns(varied).drop("id")
+    row = snapshot(bikes=0)
+    model = {field.name: F.lit(row[field.name]).cast(field.dataType) for field in RAW_SCHEMA}
+    return numbers.withColumns(model).withColumns(varied).drop("id")
 
 
 @pytest.fixture(scope="module")
