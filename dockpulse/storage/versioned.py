@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockpulse.functions.columns import all_of
-from dockpulse.session import default_settings
 from dockpulse.storage.filesystem import Location
 
 # Named batches may come in any order. Numbered ones, a stream's, come in order, so only the last
@@ -32,8 +31,16 @@ _PARTITION = "partition_key"
 _WHOLE_TABLE = "all"
 # Up to this many files per task cost less than another shuffle to avoid them.
 _FEW_PARTITIONS = 16
-# A task keeps that many files open, and sorts its rows by partition only once it needs one more.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": _FEW_PARTITIONS + 1}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def _keep_files_open(spark: SparkSession) -> None:
+    """Let a task write a few partitions without sorting its rows, unless the session has chosen.
+
+    This is never undone: a write that another thread has planned without a sort would then fail.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _FEW_PARTITIONS + 1)
 
 
 @dataclass
@@ -196,8 +203,8 @@ class VersionedTable:
         divided = rows.withColumn(_PARTITION, self.partition_key)
         if rebalance:
             divided = divided.hint("rebalance", _PARTITION)
-        with default_settings(rows.sparkSession, _OPEN_FILES):
-            divided.write.partitionBy(_PARTITION).parquet(str(target))
+        _keep_files_open(rows.sparkSession)
+        divided.write.partitionBy(_PARTITION).parquet(str(target))
         keys = [path.rpartition("=")[2] for path in (target / f"{_PARTITION}=*").matches()]
         return {key: f"{batch}/{_PARTITION}={key}" for key in keys}
 
