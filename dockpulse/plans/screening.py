@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions import clock
 from dockpulse.operators import cleaning
+from dockpulse.session import bounded_tasks
 from dockpulse.storage.catalog import publish_table
 from dockpulse.storage.versioned import VersionedTable
 from dockpulse.storage.workspace import materialize
@@ -14,15 +15,26 @@ TRUSTED_TABLE = "trusted_snapshots"
 QUARANTINE_TABLE = "quarantined_snapshots"
 
 
+def _publish_by_station(rows: DataFrame, table: str, scanned: DataFrame) -> DataFrame:
+    """Store snapshots that come from ``scanned``, with each station's rows together in every file.
+
+    In time order, a Parquet page of a large network holds no station twice. The writer then gives
+    up its dictionaries and repeats the id, name and position in every row. Each task sorts its own
+    bounded share of the rows, so the order costs no shuffle.
+    """
+    with bounded_tasks(scanned):
+        return publish_table(rows.sortWithinPartitions("station_id"), table)
+
+
 def dedupe_snapshots(raw: DataFrame, database: str) -> DataFrame:
     """Store one row per station and bin as a table of its own, leaving ``raw`` as it is."""
-    return publish_table(cleaning.dedupe_snapshots(raw), f"{database}.{DEDUPED_TABLE}")
+    return _publish_by_station(cleaning.dedupe_snapshots(raw), f"{database}.{DEDUPED_TABLE}", raw)
 
 
 def quarantine_snapshots(raw: DataFrame, database: str) -> DataFrame:
     """Split ``raw`` into a trusted table and a quarantine, replacing both; return the latter."""
     trusted, quarantined = cleaning.split_by_faults(raw)
-    publish_table(trusted, f"{database}.{TRUSTED_TABLE}")
+    _publish_by_station(trusted, f"{database}.{TRUSTED_TABLE}", raw)
     return publish_table(quarantined, f"{database}.{QUARANTINE_TABLE}")
 
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.functions.clock import BIN, NANOS_PER_MICRO
+from dockpulse.plans import screening
 from dockpulse.queries import all_queries
 from dockpulse.schema import RAW_SCHEMA
-from dockpulse.sources.data_folder import HISTORY, table_path
+from dockpulse.sources.data_folder import HISTORY, read_history, table_path
 from dockpulse.sources.raw_table import load_raw_table
 from tests.rows import delivered, records, snapshot, sound_rows, write_data_folder
 
@@ -95,6 +96,49 @@ def test_a_load_sorts_a_bounded_number_of_rows_per_task(spark, long_dir, databas
     assert spark.conf.getAll == before
 
 
+@pytest.fixture(scope="module")
+def growing_dirs(spark, tmp_path_factory):
+    """Made-up networks by their number of stations, each with 16 bins stored in time order."""
+    scattered = {
+        "station_id": F.xxhash64("station_id"),
+        "lat": F.sin("station_id"),
+        "lon": F.cos("station_id"),
+        "name": F.hex(F.xxhash64("station_id")),
+    }
+    folders = {stations: str(tmp_path_factory.mktemp("growing")) for stations in (2500, 25_000)}
+    for stations, folder in folders.items():
+        rows = panel(spark, stations, 16).withColumn("bikes", F.expr("mechanical + ebike"))
+        rows.withColumns(scattered).coalesce(1).write.parquet(table_path(folder, HISTORY))
+    return folders
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (screening.dedupe_snapshots, screening.DEDUPED_TABLE),
+        (screening.quarantine_snapshots, screening.TRUSTED_TABLE),
+    ],
+)
+def test_a_screened_table_grows_in_step_with_the_network(spark, growing_dirs, database, job, table):
+    sizes = []
+    for stations, folder in growing_dirs.items():
+        job(read_history(spark, folder), database)
+        stored = spark.table(f"{database}.{table}")
+        assert stored.count() == stations * 16
+        files = stored.select("_metadata.file_name", "_metadata.file_size").distinct()
+        sizes.append(files.agg(F.sum("file_size")).first()[0])
+    assert sizes[1] < 11 * sizes[0]
+
+
+def test_deduplication_sorts_a_bounded_number_of_rows_per_task(spark, long_dir, database):
+    before = spark.conf.getAll
+    stored = screening.dedupe_snapshots(read_history(spark, long_dir), database)
+    files = stored.groupBy("_metadata.file_name").count()
+    assert stored.count() == 4_000_000
+    assert max(records(files, "count")) <= (1_000_000,)
+    assert spark.conf.getAll == before
+
+
 def test_weather_bands_shuffle_only_the_rows_that_compete(spark, corrected_dir):
     rows, shuffled = with_rows_shuffled(spark, "weather_bands", corrected_dir)
     wet = READINGS / 48
